@@ -1,3 +1,10 @@
 """Outbreak surveillance analytics on Apache Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks travel with the job, so executors needn't have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("sources", "plans", "jobs")
+AREAS = ("sources", "plans", "jobs", "ingest", "quality", "trends")
 
 
 def named_queries() -> dict[str, Query]:

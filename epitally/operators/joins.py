@@ -32,10 +32,25 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
+def join_null_safe(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join on ``keys`` with null as a value of its own, keeping the left side's key columns."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
 def lookup_join(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", strategy: str | None = None
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Append the columns of ``dimension``, which has one row per ``key``, to matching facts.
+    """Append the columns of ``dimension``, which has one row per key, to the matching facts.
 
     A dimension that is measured to be small is broadcast, and the facts don't move. Otherwise, or
     when ``strategy`` names a shuffle join (``merge`` or ``shuffle_hash``), both sides are
@@ -43,22 +58,20 @@ def lookup_join(
     """
     if strategy not in (None, "merge", "shuffle_hash"):
         raise ValueError(f"unknown join strategy {strategy!r}")
-    columns = [*facts.columns, *(name for name in dimension.columns if name != key)]
+    if how not in ("inner", "left"):
+        raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
+    columns = [*facts.columns, *(name for name in dimension.columns if name not in keys)]
+
+    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+        equi_join = join_null_safe if null_safe else DataFrame.join
+        return equi_join(left, right, list(keys), how).select(*columns)
+
     if strategy is None and fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how).select(*columns)
+        return join(facts, F.broadcast(dimension))
     shuffled = dimension.hint(strategy or "merge")
-    groups = hot_groups(facts, [key])
+    groups = hot_groups(facts, keys)
     if not groups:
-        return facts.join(shuffled, key, how).select(*columns)
-    hot = in_groups([key], groups)
-    in_place = facts.filter(hot).join(F.broadcast(dimension.filter(hot)), key, how)
-    return facts.filter(~hot).join(shuffled, key, how).unionByName(in_place).select(*columns)
-
-
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join on ``keys`` with null as a value of its own, keeping the left side's key columns."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+        return join(facts, shuffled)
+    hot = in_groups(keys, groups)
+    in_place = join(facts.filter(hot), F.broadcast(dimension.filter(hot)))
+    return join(facts.filter(~hot), shuffled).unionByName(in_place)

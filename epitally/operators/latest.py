@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.skew import by_group_size
@@ -14,11 +14,27 @@ ARRIVAL_ORDER = ("received_at", "report_id")
 SERIES_ORDER = ("report_date", *ARRIVAL_ORDER)
 
 
+def _extreme_row(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[[Column], Column]
+) -> DataFrame:
+    payload = [name for name in rows.columns if name not in (*keys, *order)]
+    winners = rows.groupBy(*keys).agg(pick(F.struct(*order, *payload)).alias("_winner"))
+    return winners.select(*keys, "_winner.*").select(*rows.columns)
+
+
 def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each group by ``order``. Each task reduces its rows before the shuffle."""
-    payload = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *payload)).alias("_last"))
-    return winners.select(*keys, "_last.*").select(*rows.columns)
+    return _extreme_row(rows, keys, order, F.max)
+
+
+def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each group by ``order``. Each task reduces its rows before the shuffle."""
+    return _extreme_row(rows, keys, order, F.min)
+
+
+def latest_date(reports: DataFrame) -> Column:
+    """The last ``report_date`` of a whole table, as a scalar subquery."""
+    return reports.agg(F.max("report_date")).scalar()
 
 
 def current_reports(reports: DataFrame, place: str, *values: str) -> DataFrame:

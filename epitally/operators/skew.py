@@ -42,22 +42,36 @@ def in_groups(keys: Sequence[str], groups: Sequence[int]) -> Column:
 
 
 def by_group_size(
-    rows: DataFrame, keys: Sequence[str], ordinary: Transform, oversized: Transform
+    rows: DataFrame,
+    keys: Sequence[str],
+    ordinary: Transform,
+    oversized: Transform,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Send groups that fit one task through ``ordinary``, and all others through ``oversized``.
 
     ``oversized`` must be right for groups of any size: it gets every row when the large groups
-    are too many to list.
+    are too many to list. Where ``rows`` are costly to compute, ``sized_by`` is probed instead: a
+    table of some of the key columns whose groups are at least as large.
     """
-    groups = hot_groups(rows, keys)
+    probed = rows.select(*keys) if sized_by is None else sized_by
+    groups = hot_groups(probed, probed.columns)
     if not groups:
         return ordinary(rows)
     if len(groups) == MAX_LISTED_GROUPS:
         return oversized(rows)
-    hot = in_groups(keys, groups)
+    hot = in_groups(probed.columns, groups)
     return ordinary(rows.filter(~hot)).unionByName(oversized(rows.filter(hot)))
 
 
+def with_one_shuffle(rows: DataFrame, key: str, steps: Transform) -> DataFrame:
+    """Run ``steps`` whose groupings all include ``key`` on a single shuffle by that key.
+
+    Rows of hot keys skip that shuffle and keep the finer, pre-aggregated ones of ``steps``.
+    """
+    return by_group_size(rows, [key], lambda part: steps(part.repartition(key)), steps)
+
+
 def record_counts(rows: DataFrame, key: str) -> DataFrame:
     """Rows per value of ``key``, null included, largest group first."""
     counts = rows.groupBy(key).agg(F.count("*").alias("record_count"))

@@ -6,6 +6,7 @@ from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.sources import files
 from epitally.workspace import cached, side_by_side
@@ -16,6 +17,19 @@ def read_dataset(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>"))).limit(0)
+
+
+def read_if_present(spark: SparkSession, location: str, schema: str) -> DataFrame:
+    """Read a dataset under a declared schema; one that hasn't been written yet has no rows."""
+    empty = no_rows(spark, schema)
+    if not files.exists(spark, location):
+        return empty
+    return spark.read.schema(schema).parquet(location).select(*empty.columns)
+
+
 def replace_dataset(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Replace the dataset at ``location`` with ``rows``, and return it as read back.
 

@@ -34,6 +34,15 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions.
+
+    Naming it in a repartition keeps Spark from merging small partitions whose rows are about to
+    fan out or to cost much CPU.
+    """
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named shared folder that lasts until the application exits."""
     return files.make_temporary_folder(spark, shared_root(spark), f"{label}-{uuid.uuid4().hex}")
