@@ -16,7 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("sources", "plans", "jobs", "ingest", "quality", "trends")
+AREAS = (
+    "sources",
+    "plans",
+    "jobs",
+    "ingest",
+    "quality",
+    "trends",
+    "spatial",
+    "sketches",
+    "models",
+    "streaming",
+)
 
 
 def named_queries() -> dict[str, Query]:

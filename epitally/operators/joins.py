@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from epitally.operators.skew import hot_groups, in_groups
 
 _FIELD_BYTES = 8
+_VARIABLE_SIZE_TYPES = ("string", "binary", "array", "map", "struct")
 
 
 def _broadcast_limit(spark: SparkSession) -> int:
@@ -20,14 +21,18 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a flat table against the session's broadcast threshold.
+    """Measure a table against the session's broadcast threshold.
 
     File sizes say little after compression, so the rows and their text are counted.
     """
     limit = _broadcast_limit(table.sparkSession)
     if limit <= 0:
         return False
-    text = [F.zeroifnull(F.octet_length(name)) for name, kind in table.dtypes if kind == "string"]
+    text = [
+        F.zeroifnull(F.octet_length(F.col(name).cast("string")))
+        for name, kind in table.dtypes
+        if kind.startswith(_VARIABLE_SIZE_TYPES)
+    ]
     row_bytes = sum(text, F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("long"))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
@@ -50,7 +55,7 @@ def lookup_join(
     null_safe: bool = False,
     strategy: str | None = None,
 ) -> DataFrame:
-    """Append the columns of ``dimension``, which has one row per key, to the matching facts.
+    """Join facts to a ``dimension`` that has one row, or a bounded few, for each key.
 
     A dimension that is measured to be small is broadcast, and the facts don't move. Otherwise, or
     when ``strategy`` names a shuffle join (``merge`` or ``shuffle_hash``), both sides are
