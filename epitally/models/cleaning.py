@@ -3,36 +3,40 @@
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from epitally.models.series_fits import never_falling
+# No real day or recount moves a running total by this factor.
+_SLIP_FACTOR = 5
 
-# A last total this many times its predecessor, with no earlier growth to explain it, is a slip.
-_STRAY_FACTOR = 5
 
-
-def _without_strays(totals: np.ndarray) -> np.ndarray:
-    """Medians of three undo one-day slips and leave a rising series as it is."""
-    if len(totals) < 3:
-        return totals
+def _plausible(totals: np.ndarray) -> np.ndarray:
+    """Which totals aren't slips: far off those around them, or outside two neighbours that agree."""
+    usual = np.sort(sliding_window_view(np.pad(totals, 3, "reflect"), 7))[:, 3] + 1
+    sound = totals + 1 <= usual * _SLIP_FACTOR
+    sound &= (totals + 1) * _SLIP_FACTOR >= np.maximum.accumulate(np.minimum(usual, totals + 1))
     before, here, after = totals[:-2], totals[1:-1], totals[2:]
-    inner = np.clip(here, np.minimum(before, after), np.maximum(before, after))
-    last = max(totals[-1], inner[-1])
-    if len(inner) > 1 and last > _STRAY_FACTOR * (2 * inner[-1] - inner[-2] + 1):
-        last = inner[-1]
-    return np.concatenate([[min(totals[0], inner[0])], inner, [last]])
+    sound[1:-1] &= (before > after) | ((before <= here) & (here <= after))
+    return sound if sound.any() else ~sound
+
+
+def _after_recounts(totals: np.ndarray) -> np.ndarray:
+    """Take the cases that a recount removes from all earlier days alike, which keeps the shape."""
+    kept = np.divide(totals[1:], totals[:-1], np.ones(len(totals) - 1), where=np.diff(totals) < 0)
+    return np.maximum.accumulate(totals * np.append(np.cumprod(kept[::-1])[::-1], 1))
 
 
 def daily_totals(days: np.ndarray, totals: np.ndarray, batch_days: int = 14) -> np.ndarray:
     """A total for every day from 0 to the last of ``days``, which never falls.
 
-    Unknown totals (NaN) and gaps are bridged. A rise after a standstill is taken for a batch, and
-    is spread back over up to ``batch_days`` days.
+    Slips, unknown totals (NaN) and gaps are bridged. A rise after a standstill is taken for a
+    batch, and is spread back over up to ``batch_days`` days.
     """
     known = totals >= 0
     if not known.any():
         return np.zeros(days[-1] + 1)
-    reported, repaired = days[known], never_falling(_without_strays(totals[known]))
-    fresh = np.diff(repaired, prepend=-1.0) > 0
+    known[known] = _plausible(totals[known].astype(float))
+    reported, repaired = days[known], _after_recounts(totals[known])
+    fresh = np.diff(totals[known], prepend=-1) > 0
     rises = np.append(reported[fresh], np.iinfo(np.int32).max)
     waited_long = rises[np.cumsum(fresh)] - reported >= batch_days
     firm = fresh | waited_long

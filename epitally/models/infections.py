@@ -1,8 +1,10 @@
 """Work back from reported cases and deaths to the days on which people were infected.
 
-Cases and deaths are two delayed, blurred copies of the same infections. Smoothed
-expectation-maximization (Becker et al., 1991) undoes both delays at once. The reproduction number
-then follows from the renewal equation (Cori et al., 2013).
+Cases and deaths are two delayed, blurred copies of the same infections. The logarithm of the
+infections is modelled as a spline whose slope drifts from week to week, and is fitted to the weekly
+sums of both, which takes out weekday patterns and batches. The noise of each signal is estimated
+along with it, so an erratic one counts for little. The reproduction number follows from the
+renewal equation, and the intervals from the curvature of the fit.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,20 +23,23 @@ from epitally.models.cleaning import daily_totals
 from epitally.operators.latest import daily_series
 from epitally.operators.series import pack_series
 
-_PASSES = 30
-_SMOOTHER = np.array([1, 4, 6, 4, 1]) / 16
-_WEEK = np.ones(7)
-_Z_90 = 1.645
+# Prior standard deviations: of the weekly log growth, of its change per week, and of log fatality.
+GROWTH_SPREAD = 0.7
+GROWTH_DRIFT = 0.2
+_FATALITY_SPREAD = 3.0
 
-# The reproduction number is given once the week's infections have this many possible sources.
-MIN_INFECTIOUS = 10.0
+_MAX_STEPS = 25
+_SETTLED = 0.01
+_Z_90 = 1.645
 
 ESTIMATES = (
     "infections",
-    "completeness",
+    "infections_low",
+    "infections_high",
     "reproduction_number",
     "reproduction_low",
     "reproduction_high",
+    "completeness",
 )
 
 
@@ -62,82 +68,107 @@ class Course:
     to_next_infection: Delay = Delay(5.0, 2.0)
 
 
-def _delayed(series: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.convolve(series, weights)[: len(series)]
-
-
-def _traced_back(series: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _delayed(series[::-1], weights)[::-1]
+@dataclass(frozen=True)
+class _Signal:
+    """Weekly ``counts``, and the ``shares`` of each day's infections that show in each week."""
 
+    counts: np.ndarray
+    shares: np.ndarray
 
-def back_calculate(
-    signals: list[tuple[np.ndarray, np.ndarray]], lead: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Infections from ``lead`` days before the signals begin, and the share of them reported.
 
-    A signal is a series of daily counts, NaN where unknown, with the weights of its delay. The
-    first sets the scale; each other one is an unknown constant fraction of the infections.
-    """
-    padded = [np.concatenate([np.full(lead, np.nan), counts]) for counts, _ in signals]
-    delays = [weights for _, weights in signals]
-    seen = [_traced_back(1.0 - np.isnan(counts), w) for counts, w in zip(padded, delays)]
-    counts = [np.nan_to_num(series) for series in padded]
-    infections = np.full(len(counts[0]), counts[0].mean())
-    if not infections.any():
-        return infections, seen[0]
-
-    for _ in range(_PASSES):
-        credited, exposure = np.zeros_like(infections), np.zeros_like(infections)
-        for index, (observed, weights, share) in enumerate(zip(counts, delays, seen)):
-            credited += _traced_back(observed / (_delayed(infections, weights) + 1e-12), weights)
-            exposure += share * (observed.sum() / (infections @ share + 1e-12) if index else 1.0)
-        infections = infections * (credited + 1e-9) / (exposure + 1e-9)
-        edged = np.concatenate([infections[[0, 0]], infections, infections[[-1, -1]]])
-        infections = np.convolve(edged, _SMOOTHER, mode="valid")
-    return infections * counts[0].sum() / (infections @ seen[0]), seen[0]
-
-
-def reproduction_numbers(infections: np.ndarray, generation: np.ndarray) -> list[np.ndarray]:
-    """The reproduction number over each trailing week, and the ends of its 90% interval."""
-    caused = 1 + _delayed(infections, _WEEK)
-    sources = _delayed(_delayed(infections, generation), _WEEK)
-    mean = np.where(sources >= MIN_INFECTIOUS, caused / (1 + sources), np.nan)
-    # The Wilson-Hilferty approximation to the quantiles of the gamma posterior.
-    ends = [(1 - 1 / (9 * caused) + z / (3 * np.sqrt(caused))) ** 3 for z in (-_Z_90, _Z_90)]
-    return [mean, *(mean * end for end in ends)]
-
-
-def _daily_counts(days: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """The steps of a cleaned total; NaN up to its first known value and after its last."""
+def _weekly_signal(days: np.ndarray, totals: np.ndarray, delay: np.ndarray, lead: int) -> _Signal:
+    """Whole weeks back from the last known total, for infections from ``lead`` days before day 0."""
     known = days[totals >= 0]
-    counts = np.full(days[-1] + 1, np.nan)
-    if len(known):
-        counts[known[0] + 1 : known[-1] + 1] = np.diff(daily_totals(days, totals))[known[0] : known[-1]]
-    return counts
+    edges = np.arange(known[-1], known[0] - 1, -7)[::-1] if len(known) else np.zeros(1, dtype=int)
+    waited = np.clip(edges[:, None] - np.arange(-lead, days[-1] + 1), 0, len(delay) - 1)
+    shares = np.diff(np.cumsum(delay)[waited], axis=0)
+    return _Signal(np.diff(daily_totals(days, totals)[edges]), shares)
+
+
+def _weekly_splines(days: int) -> np.ndarray:
+    """Cubic B-splines with a knot every seven days, one per column."""
+    away = abs(np.arange(days)[:, None] / 7 - np.arange(-1, days // 7 + 3))
+    outer, inner = np.maximum(2 - away, 0), np.maximum(1 - away, 0)
+    return (outer * outer * outer - 4 * inner * inner * inner) / 6
+
+
+def _fit(cases: _Signal, deaths: _Signal, splines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spline coefficients and their covariance, by penalized negative binomial scoring."""
+    knots = splines.shape[1]
+    growth, drift = (np.diff(np.eye(knots), order, axis=0) for order in (1, 2))
+    precision = np.diag([*[1e-6] * knots, _FATALITY_SPREAD**-2])
+    precision[:-1, :-1] += growth.T @ growth / GROWTH_SPREAD**2 + drift.T @ drift / GROWTH_DRIFT**2
+
+    counts, shares = np.append(cases.counts, deaths.counts), np.vstack([cases.shares, deaths.shares])
+    signal = np.repeat([0, 1], [len(cases.counts), len(deaths.counts)])
+    bearing = cases.shares @ splines + 1e-9
+    first_guess = np.log((cases.counts + 0.5) / 7) @ bearing / bearing.sum(axis=0)
+    fitted = np.append(first_guess, np.log((deaths.counts.sum() + 0.5) / cases.counts.sum()))
+    dispersion = np.full(2, 0.02)
+
+    for _ in range(_MAX_STEPS):
+        sources = shares * np.exp(splines @ fitted[:-1]) * np.exp(signal * fitted[-1])[:, None]
+        expected = sources.sum(axis=1) + 1e-9
+        slopes = np.column_stack([sources @ splines, signal * expected])
+        weights = 1 / (expected + dispersion[signal] * expected**2)
+        covariance = np.linalg.inv(slopes.T * weights @ slopes + precision)
+        step = covariance @ (slopes.T @ (weights * (counts - expected)) - precision @ fitted)
+        fitted += np.clip(step, -1, 1)
+        if abs(step).max() < _SETTLED:
+            break
+        # Residuals should be as large as the freedom that the fit leaves them.
+        freedom = 1 - weights * (slopes @ covariance * slopes).sum(axis=1)
+        misfit = weights * (counts - expected) ** 2
+        excess = (np.bincount(signal, misfit, 2) + 1) / (np.bincount(signal, freedom, 2) + 1)
+        dispersion = np.clip(dispersion * excess, 1e-4, 1)
+    return fitted[:-1], covariance[:-1, :-1]
+
+
+def _with_interval(values: np.ndarray, slopes: np.ndarray, covariance: np.ndarray) -> list:
+    """``values`` and their 90% bounds, given the slopes of their logarithms by each coefficient."""
+    margin = np.exp(_Z_90 * np.sqrt(np.maximum((slopes @ covariance * slopes).sum(axis=1), 0)))
+    return [values, values / margin, values * margin]
 
 
-def _reconstruct(batches: Iterator[pd.DataFrame], course: Course) -> Iterator[pd.DataFrame]:
+def back_calculate(
+    days: np.ndarray, confirmed: np.ndarray, deaths: np.ndarray, course: Course
+) -> list[np.ndarray]:
+    """The ``ESTIMATES`` for day 0 to the last of ``days``; empty if no whole week had a case."""
     to_report, to_death = course.to_report.weights(), course.to_death.weights()
     generation = course.to_next_infection.weights()
-    lead = len(to_death)
+    lead = max(map(len, (to_report, to_death, generation)))
+    cases = _weekly_signal(days, confirmed, to_report, lead)
+    if not cases.counts.any():
+        return [np.empty(0)] * len(ESTIMATES)
+    splines = _weekly_splines(cases.shares.shape[1])
+    coefficients, covariance = _fit(cases, _weekly_signal(days, deaths, to_death, lead), splines)
+
+    def of_possible_sources(daily: np.ndarray) -> np.ndarray:
+        recent = sliding_window_view(daily[lead + 1 - len(generation) :], len(generation), axis=0)
+        return recent @ generation[::-1]
+
+    infections = np.exp(splines @ coefficients)
+    infectious = of_possible_sources(infections)
+    source_slopes = of_possible_sources(infections[:, None] * splines) / infectious[:, None]
+    return [
+        *_with_interval(infections[lead:], splines[lead:], covariance),
+        *_with_interval(infections[lead:] / infectious, splines[lead:] - source_slopes, covariance),
+        cases.shares.sum(axis=0)[lead:],
+    ]
 
-    def estimates(days: np.ndarray, confirmed: np.ndarray, deaths: np.ndarray) -> list[np.ndarray]:
-        signals = [(_daily_counts(days, confirmed), to_report), (_daily_counts(days, deaths), to_death)]
-        infections, completeness = back_calculate(signals, lead)
-        found = [infections, completeness, *reproduction_numbers(infections, generation)]
-        return [series[lead:] for series in found]
 
+def _reconstruct(batches: Iterator[pd.DataFrame], course: Course) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        found = map(estimates, batch.day, batch.confirmed, batch.deaths)
+        found = map(partial(back_calculate, course=course), batch.day, batch.confirmed, batch.deaths)
         yield batch[["country", "first_date"]].join(pd.DataFrame(found, columns=ESTIMATES))
 
 
 def infection_backcalculation(country_daily: DataFrame, course: Course = Course()) -> DataFrame:
-    """Estimates for every country and ``infection_date`` from its first report to its last.
+    """Estimates for each country with cases, for every day from its first report to its last.
 
-    ``infections`` counts those that end up as confirmed cases. ``completeness`` is the share of
-    them that can have been reported so far; where it is low, the day's figures are little more
-    than an extrapolation. The interval of the reproduction number covers counting noise only.
+    ``infections`` counts those that end up as confirmed cases, and ``*_low`` and ``*_high`` bound
+    90% intervals. ``completeness`` is the share of a day's infections that the reports can show
+    so far; where it is low, the figures are an extrapolation and the intervals widen.
     """
     packed = pack_series(daily_series(country_daily, "country", "confirmed", "deaths"), "country")
     packed = packed.withColumn("first_date", F.col("report_date")[0]).drop("report_date")

@@ -1,13 +1,15 @@
-"""Describe each country's running case total as a sum of logistic waves, and project the last.
+"""Describe each country's case total as bell-shaped waves over a steady background.
 
-Errors in a running total accumulate, so the curve is fitted to its weekly steps, on a square-root
-scale on which counts are about equally noisy. Waves are added one at a time where most is left
-unexplained, and the Bayesian information criterion says how many to keep. Intervals come from
-the curvature at the optimum. All countries of a batch are fitted in the same array operations.
+Errors in a running total accumulate, so the curve is fitted to its weekly steps, on a scale on
+which small and large counts are about equally noisy, and with extra weight on the last weeks. Waves
+are added one at a time where most is left unexplained, and Akaike's criterion says how many to
+keep. Intervals come from the curvature at the optimum. All countries of a batch are fitted in the
+same array operations.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -22,192 +24,217 @@ from epitally.operators.latest import daily_series
 from epitally.operators.series import pack_series
 
 MAX_WAVES = 5
-MIN_WEEKS = 6
+MIN_WEEKS = 7
 
-# A wave's parameters are its log size, its peak in weeks from the last report, and its log width.
-_LOWEST = np.array([-5.0, -1e4, np.log(0.4)])
-_HIGHEST = np.array([45.0, 12.0, np.log(15.0)])
+# A curve is a row of parameters: the log of the weekly background, then for each wave its log
+# size, its peak in weeks from the last report, and the log of its standard deviation in weeks.
+_LOWEST_WAVE = np.array([-5.0, -1e4, np.log(0.6)])
+_HIGHEST_WAVE = np.array([45.0, 12.0, np.log(15.0)])
 
-# Weak beliefs that keep an unfinished wave in check: waves are about two weeks wide, and about as
-# large as all that came before. The spreads are standard deviations of the parameters.
-_USUAL_WIDTH = 2.0
-_PRIOR_SPREAD = np.array([2.0, 200.0, 0.5])
+# Weak beliefs that keep an unfinished wave in check: that it is about this wide, and holds about
+# this share of all cases so far. The spreads are standard deviations of the parameters.
+_USUAL_WIDTH = 2.2
+_USUAL_SHARE = 0.3
+_WAVE_SPREAD = np.array([1.5, 200.0, 0.35])
+_BACKGROUND_SPREAD = 3.0
 
-_STEPS = 15
-_COUNT_NOISE = 0.25
+# Up to this many cases a week, noise is that of counting; above, it grows with the count.
+_COUNTING_RANGE = 100.0
+_COUNTING_NOISE = 0.25
+
+_STEPS = 12
 _Z_90 = 1.645
-_BATCH_WEEKS = 16_000
+_BATCH_WEEKS = 4_000
 
 _RESULT = (
-    "country string, last_date date, confirmed double, wave_count int, peak_day int,"
-    " peak_day_low int, peak_day_high int, wave_size double, final_size double,"
-    " final_size_low double, final_size_high double, total_in_14_days double, fit_error double"
+    "country string, last_date date, confirmed double, wave_count int, weekly_background double,"
+    " peak_day int, peak_day_low int, peak_day_high int,"
+    " wave_size double, wave_size_low double, wave_size_high double,"
+    " final_total double, final_total_low double, final_total_high double,"
+    " total_in_14_days double, fit_error double"
 )
 
 
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+def _steadied(cases: np.ndarray) -> np.ndarray:
+    return np.sqrt(_COUNTING_RANGE) * np.arcsinh(np.sqrt((cases + 1) / _COUNTING_RANGE))
+
+
+def _bell(place: np.ndarray) -> np.ndarray:
+    return np.exp(-np.minimum(place**2, 100) / 2) / np.sqrt(2 * np.pi)
+
+
+def _share_below(place: np.ndarray) -> np.ndarray:
+    return np.vectorize(math.erfc)(-place / np.sqrt(2)) / 2
+
+
+def _waves(curves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return np.exp(curves[:, 1::3]), curves[:, 2::3], np.exp(curves[:, 3::3])
 
 
 @dataclass(frozen=True)
 class _Weeks:
-    """Weekly new cases of many countries, aligned at their last day, and which weeks they have."""
+    """Weekly new cases of many countries, aligned at their last day; unused weeks weigh nothing."""
 
     cases: np.ndarray
-    observed: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, totals: list[np.ndarray]) -> _Weeks:
+        cases = np.zeros((len(totals), max((len(series) - 1) // 7 for series in totals)))
+        for row, series in zip(cases, totals):
+            steps = np.diff(series[::-7][::-1])
+            row[-len(steps) :] = steps
+        age = np.arange(cases.shape[1])[::-1]
+        # There is no background before the outbreak has taken hold, so those weeks are left out.
+        under_way = cases.cumsum(axis=1) > cases.sum(axis=1, keepdims=True) / 300
+        return cls(cases, (under_way | (age < MIN_WEEKS)) * (1 + 1.5 * np.exp(-age / 3)))
+
+    @property
+    def middles(self) -> np.ndarray:
+        return np.arange(-self.cases.shape[1], 0) + 0.5
 
     @property
-    def edges(self) -> np.ndarray:
-        return np.arange(-self.cases.shape[1], 1.0)
-
-    def expected(self, waves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weekly cases that ``waves`` give, and their derivatives by each parameter."""
-        size, width = np.exp(waves[:, :, :1]), np.exp(waves[:, :, 2:])
-        place = (self.edges - waves[:, :, 1:2]) / width
-        share = _logistic(place)
-        slope = size * share * (1 - share)
-        steps = np.diff(np.stack([size * share, -slope / width, -slope * place], axis=2))
-        return steps[:, :, 0].sum(axis=1), steps.reshape(len(waves), -1, self.cases.shape[1])
+    def used(self) -> np.ndarray:
+        return np.count_nonzero(self.weights, axis=1)
+
+    def expected(self, curves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The weekly cases that ``curves`` give, and their derivatives by each parameter."""
+        size, peak, width = (values[:, :, None] for values in _waves(curves))
+        place = (self.middles - peak) / width
+        heights = size / width * _bell(place)
+        slopes = np.empty((*curves.shape, len(self.middles)))
+        slopes[:, 0] = np.exp(curves[:, :1])
+        slopes[:, 1::3] = heights
+        slopes[:, 2::3] = heights * place / width
+        slopes[:, 3::3] = heights * (place**2 - 1)
+        return slopes[:, 0] + heights.sum(axis=1), slopes
 
     def misfit(self, expected: np.ndarray) -> np.ndarray:
-        return (np.sqrt(self.cases + 1) - np.sqrt(expected + 1)) * self.observed
+        return (_steadied(self.cases) - _steadied(expected)) * self.weights
 
-    def noise(self, waves: np.ndarray) -> np.ndarray:
+    def noise(self, curves: np.ndarray) -> np.ndarray:
         """The variance left per degree of freedom; never below that of pure counting."""
-        freedom = np.maximum(self.observed.sum(axis=1) - waves[0].size, 1)
-        squares = (self.misfit(self.expected(waves)[0]) ** 2).sum(axis=1)
-        return np.maximum(squares / freedom, _COUNT_NOISE)
-
-    def local_model(self, waves: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The cost at ``waves``, the direction in which it falls, and its curvature."""
-        usual = np.zeros_like(waves)
-        usual[:, :, 0] = np.log1p(self.cases.sum(axis=1))[:, None]
-        usual[:, :, 2] = np.log(_USUAL_WIDTH)
-        pull = np.tile(_PRIOR_SPREAD**-2, waves.shape[1])
-        off = (usual - waves).reshape(len(waves), -1)
-
-        expected, slopes = self.expected(waves)
+        squares = (self.misfit(self.expected(curves)[0]) ** 2).sum(axis=1)
+        return np.maximum(squares / np.maximum(self.used - curves.shape[1], 1), _COUNTING_NOISE)
+
+    def local_model(self, curves: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The cost at ``curves``, the direction in which it falls, and its curvature."""
+        total = self.cases.sum(axis=1)
+        usual = np.zeros_like(curves)
+        usual[:, 0] = np.log(total / self.used / 10)
+        usual[:, 1::3] = np.log(total * _USUAL_SHARE)[:, None]
+        usual[:, 3::3] = np.log(_USUAL_WIDTH)
+        pull = np.append(_BACKGROUND_SPREAD, np.tile(_WAVE_SPREAD, curves.shape[1] // 3)) ** -2
+
+        expected, slopes = self.expected(curves)
         scale = np.sqrt(noise)[:, None]
         misfit = self.misfit(expected) / scale
-        slopes = slopes * (self.observed / (2 * np.sqrt(expected + 1) * scale))[:, None]
-        cost = (misfit**2).sum(axis=1) + (pull * off**2).sum(axis=1)
-        downhill = (slopes @ misfit[:, :, None])[:, :, 0] + pull * off
+        stretch = 2 * np.sqrt((expected + 1) * (1 + (expected + 1) / _COUNTING_RANGE))
+        slopes *= (self.weights / stretch / scale)[:, None]
+        cost = (misfit**2).sum(axis=1) + (pull * (usual - curves) ** 2).sum(axis=1)
+        downhill = (slopes @ misfit[:, :, None])[:, :, 0] + pull * (usual - curves)
         return cost, downhill, slopes @ slopes.transpose(0, 2, 1) + np.diag(pull)
 
 
-def _with_another_wave(weeks: _Weeks, waves: np.ndarray) -> np.ndarray:
-    explained = weeks.expected(waves)[0] if waves.shape[1] else np.zeros_like(weeks.cases)
+def _with_another_wave(weeks: _Weeks, curves: np.ndarray) -> np.ndarray:
+    explained = weeks.expected(curves)[0]
     padded = np.pad(weeks.misfit(explained), ((0, 0), (1, 1)), mode="edge")
     week = (padded[:, :-2] + padded[:, 1:-1] + padded[:, 2:]).argmax(axis=1)
     height = np.maximum((weeks.cases - explained)[np.arange(len(week)), week], 0.5)
-    width = np.full(len(week), np.log(_USUAL_WIDTH))
-    added = np.stack([np.log(4 * _USUAL_WIDTH * height), weeks.edges[week] + 0.5, width], axis=1)
-    return np.concatenate([waves, added[:, None]], axis=1)
+    size = height * _USUAL_WIDTH / _bell(0.0)
+    width = np.full(len(week), _USUAL_WIDTH)
+    return np.column_stack([curves, np.log(size), weeks.middles[week], np.log(width)])
 
 
-def _optimized(weeks: _Weeks, waves: np.ndarray) -> np.ndarray:
+def _optimized(weeks: _Weeks, curves: np.ndarray) -> np.ndarray:
     """Levenberg-Marquardt steps, each country with its own damping."""
-    noise = weeks.noise(waves)
-    damping = np.full(len(waves), 0.1)
+    lowest, highest = (np.tile(end, curves.shape[1] // 3) for end in (_LOWEST_WAVE, _HIGHEST_WAVE))
+    damping = np.full(len(curves), 0.1)
     for _ in range(_STEPS):
-        cost, downhill, curvature = weeks.local_model(waves, noise)
-        damped = curvature * (1 + damping[:, None, None] * np.eye(waves[0].size))
-        step = np.linalg.solve(damped, downhill[:, :, None]).reshape(waves.shape)
-        tried = np.clip(waves + step, _LOWEST, _HIGHEST)
+        noise = weeks.noise(curves)
+        cost, downhill, curvature = weeks.local_model(curves, noise)
+        damped = curvature * (1 + damping[:, None, None] * np.eye(curves.shape[1]))
+        tried = curves + np.clip(np.linalg.solve(damped, downhill[:, :, None])[:, :, 0], -2, 2)
+        tried[:, 1:] = np.clip(tried[:, 1:], lowest, highest)
         better = weeks.local_model(tried, noise)[0] < cost
-        waves = np.where(better[:, None, None], tried, waves)
+        curves = np.where(better[:, None], tried, curves)
         damping = np.where(better, damping / 3, damping * 5)
-        noise = weeks.noise(waves)
-    return waves
-
-
-def _projection(weeks: _Weeks, waves: np.ndarray) -> pd.DataFrame:
-    """What one number of waves says about each country, and how well it scores."""
-    noise = weeks.noise(waves)
-    covariance = np.linalg.inv(weeks.local_model(waves, noise)[2])
-    size, peak, width = np.exp(waves[:, :, 0]), waves[:, :, 1], np.exp(waves[:, :, 2])
-    ahead = _logistic(peak / width)
-    to_come = size * ahead
-    pace = to_come * (1 - ahead) / width
-    gradient = np.stack([to_come, pace, -pace * peak], axis=2).reshape(len(waves), -1)
+    return curves
+
+
+def _interval(name: str, values: np.ndarray, log_variance: np.ndarray) -> dict[str, np.ndarray]:
+    margin = np.exp(_Z_90 * np.sqrt(np.maximum(log_variance, 0)))
+    return {name: values, f"{name}_low": values / margin, f"{name}_high": values * margin}
+
+
+def _projection(weeks: _Weeks, curves: np.ndarray, so_far: np.ndarray) -> pd.DataFrame:
+    """What one number of waves says about each country, and its ``criterion``: lower is better."""
+    # The extra weight on the last weeks is no extra knowledge, so it mustn't narrow the intervals.
+    plain = _Weeks(weeks.cases, weeks.weights > 0)
+    covariance = np.linalg.inv(plain.local_model(curves, plain.noise(curves))[2])[:, 1:, 1:]
+    size, peak, width = _waves(curves)
+    to_come = size * _share_below(peak / width)
+    pace = size / width * _bell(peak / width)
+    slopes = np.stack([to_come, pace, -pace * peak], axis=2).reshape(len(curves), -1)
     remaining = to_come.sum(axis=1)
-    variance = np.einsum("bi,bij,bj->b", gradient, covariance, gradient)
-    relative_error = np.sqrt(np.maximum(variance, 0) + remaining) / (remaining + 1)
-
-    country = np.arange(len(waves))
-    current = (np.log(size) - np.logaddexp(0, -peak / width)).argmax(axis=1)
-    peak_variance = covariance[country, 3 * current + 1, 3 * current + 1]
-    count = weeks.observed.sum(axis=1)
-    expected = weeks.expected(waves)[0]
-    squares = np.maximum((weeks.misfit(expected) ** 2).sum(axis=1) / count, _COUNT_NOISE)
-    criterion = count * np.log(squares) + waves[0].size * np.log(count)
+    variance = np.einsum("bi,bij,bj->b", slopes, covariance, slopes) + remaining
+    final = _interval("final_total", remaining, np.log1p(variance / (remaining + 1) ** 2))
+    in_14_days = remaining - (size * _share_below((peak - 2) / width)).sum(axis=1)
+
+    current = np.arange(len(curves)), to_come.argmax(axis=1)
+    variances = np.diagonal(covariance, axis1=1, axis2=2)
+    peak_margin = _Z_90 * np.sqrt(np.maximum(variances[:, 1::3][current], 0))
+    expected = weeks.expected(curves)[0]
+    squares = np.maximum((weeks.misfit(expected) ** 2).sum(axis=1) / weeks.used, _COUNTING_NOISE)
+    criterion = weeks.used * np.log(squares) + 2 * curves.shape[1]
+    misplaced = (abs(weeks.cases - expected) * (weeks.weights > 0)).sum(axis=1)
     return pd.DataFrame(
         {
-            "criterion": np.where(count >= 2 * waves[0].size, criterion, np.inf),
-            "wave_count": waves.shape[1],
-            "peak": 7 * peak[country, current],
-            "peak_margin": 7 * _Z_90 * np.sqrt(np.maximum(peak_variance, 0)),
-            "wave_size": size[country, current],
-            "remaining": remaining,
-            "remaining_factor": np.exp(_Z_90 * np.sqrt(np.log1p(relative_error**2))),
-            "in_14_days": (to_come - size * _logistic((peak - 2) / width)).sum(axis=1),
-            "fit_error": (abs(weeks.cases - expected) * weeks.observed).sum(axis=1)
-            / weeks.cases.sum(axis=1),
+            "criterion": np.where(weeks.used >= 1.5 * curves.shape[1], criterion, np.inf),
+            "confirmed": so_far,
+            "wave_count": size.shape[1],
+            "weekly_background": np.exp(curves[:, 0]),
+            "peak_day": np.rint(7 * peak[current]).astype(int),
+            "peak_day_low": np.floor(7 * (peak[current] - peak_margin)).astype(int),
+            "peak_day_high": np.ceil(7 * (peak[current] + peak_margin)).astype(int),
+            **_interval("wave_size", size[current], variances[:, 0::3][current]),
+            **{name: so_far + values for name, values in final.items()},
+            "total_in_14_days": so_far + in_14_days + 2 * np.exp(curves[:, 0]),
+            "fit_error": misplaced / weeks.cases.sum(axis=1),
         }
     )
 
 
 def fit_waves(totals: list[np.ndarray], max_waves: int = MAX_WAVES) -> pd.DataFrame:
     """Fit clean daily totals that rise and span ``MIN_WEEKS``. Days count from each one's last."""
-    cases = np.full((len(totals), max((len(series) - 1) // 7 for series in totals)), np.nan)
-    for row, series in zip(cases, totals):
-        steps = np.diff(series[::-7][::-1])
-        row[-len(steps) :] = steps
-    weeks = _Weeks(np.nan_to_num(cases), ~np.isnan(cases))
-
-    waves, candidates = np.empty((len(totals), 0, 3)), []
+    weeks, so_far = _Weeks.of(totals), np.array([series[-1] for series in totals])
+    curves, candidates = np.log(weeks.cases.mean(axis=1, keepdims=True) / 4), []
     for _ in range(max_waves):
-        waves = _optimized(weeks, _with_another_wave(weeks, waves))
-        candidates.append(_projection(weeks, waves))
-    best = pd.concat(candidates).sort_values("criterion", kind="stable").groupby(level=0).first()
-
-    so_far = np.array([series[-1] for series in totals])
-    return pd.DataFrame(
-        {
-            "confirmed": so_far,
-            "wave_count": best.wave_count,
-            "peak_day": np.rint(best.peak).astype(int),
-            "peak_day_low": np.floor(best.peak - best.peak_margin).astype(int),
-            "peak_day_high": np.ceil(best.peak + best.peak_margin).astype(int),
-            "wave_size": best.wave_size,
-            "final_size": so_far + best.remaining,
-            "final_size_low": so_far + best.remaining / best.remaining_factor,
-            "final_size_high": so_far + best.remaining * best.remaining_factor,
-            "total_in_14_days": so_far + best.in_14_days,
-            "fit_error": best.fit_error,
-        }
-    )
+        curves = _optimized(weeks, _with_another_wave(weeks, curves))
+        candidates.append(_projection(weeks, curves, so_far))
+    ranked = pd.concat(candidates).sort_values("criterion", kind="stable")
+    return ranked.groupby(level=0).first().drop(columns="criterion")
 
 
 def _fit_batches(batches: Iterator[pd.DataFrame], max_waves: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        batch["totals"] = pd.Series(list(map(daily_totals, batch.day, batch.confirmed)), dtype=object)
-        batch = batch[[series[-1] > series[::-7][-1] for series in batch.totals]]
+        batch["totals"] = pd.Series(map(daily_totals, batch.day, batch.confirmed), dtype=object)
+        batch = batch[[series[-1] >= series[::-7][-1] + 1 for series in batch.totals]]
         size = max(1, 7 * _BATCH_WEEKS // max(map(len, batch.totals), default=1))
         for start in range(0, len(batch), size):
             countries = batch[start : start + size].reset_index()
-            yield countries[["country", "last_date"]].join(
-                fit_waves(list(countries.totals), max_waves)
-            )
+            fits = fit_waves(list(countries.totals), max_waves)
+            yield countries[["country", "last_date"]].join(fits)
 
 
 def wave_model_fit(country_daily: DataFrame, max_waves: int = MAX_WAVES) -> DataFrame:
-    """One row per country whose case total has risen over at least ``MIN_WEEKS`` weeks.
+    """One row per country whose case total has risen and spans at least ``MIN_WEEKS`` weeks.
 
-    The current wave is the one with the most cases still to come: ``peak_date`` and ``wave_size``
-    are its own. ``final_size`` is the country's total once all fitted waves have run out, if no
-    new one starts. ``*_low`` and ``*_high`` bound 90% intervals under the model. ``confirmed`` is
-    the cleaned total on ``last_date``, and ``fit_error`` the share of cases put in the wrong week.
+    The current wave is the one with the most cases still to come; ``peak_date`` and ``wave_size``,
+    its final size, describe it. ``final_total`` is ``confirmed``, the cleaned total on
+    ``last_date``, plus all that is left of the fitted waves: it counts neither the background nor
+    waves that haven't begun. ``*_low`` and ``*_high`` bound 90% intervals under the model, and
+    ``fit_error`` is the absolute weekly error as a share of all cases.
     """
     series = daily_series(country_daily, "country", "confirmed").filter(F.col("confirmed") >= 0)
     fits = (

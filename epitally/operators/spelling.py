@@ -72,7 +72,9 @@ def _refine(entries: DataFrame) -> DataFrame:
     )
 
 
-def close_spellings(words: DataFrame, known_words: DataFrame) -> DataFrame:
+def close_spellings(
+    words: DataFrame, known_words: DataFrame, sparse_side: int = SPARSE_SIDE
+) -> DataFrame:
     """``word``, ``known_word`` and ``edits`` of every pair within ``MAX_EDITS``.
 
     Each input has one text column without repeats. Buckets are hashes; a collision only adds
@@ -93,7 +95,7 @@ def close_spellings(words: DataFrame, known_words: DataFrame) -> DataFrame:
             F.max(F.when(known, F.length("rest"))).alias("undecided"),
         )
         # With two letters left undecided there is nothing to filter on: the words are all close.
-        crowded = (F.col("smaller_side") > SPARSE_SIDE) & (F.col("undecided") > MAX_EDITS)
+        crowded = (F.col("smaller_side") > sparse_side) & (F.col("undecided") > MAX_EDITS)
         shared = buckets.filter("smaller_side > 0").select("bucket", crowded.alias("crowded"))
         entries = checkpoint(entries.join(checkpoint(shared), "bucket").distinct())
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +34,11 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.data_type}" for field in self.fields)
 
+    def needing(self, *names: str) -> Table:
+        """The same table with more columns marked as needed."""
+        fields = (replace(f, needed=f.needed or f.name in names) for f in self.fields)
+        return Table(self.name, tuple(fields))
+
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the Parquet file or folder ``<data_dir>/<name>.parquet``."""
         return spark.read.schema(self.ddl).parquet(files.child(data_dir, f"{self.name}.parquet"))

@@ -93,7 +93,9 @@ class RevisionMatch(StreamJob):
         slot = floor_div(F.col("at"), self.reach)
         revisions = revisions.withColumn("slot", F.explode(F.array(slot - 1, slot)))
         wanted = revisions.select(*key).distinct()
-        reports = lookup_join(reports.withColumn("slot", slot), wanted, key).distinct()
+        reports = lookup_join(reports.withColumn("slot", slot), wanted, key)
+        # A report is new only if no earlier batch brought a copy of it.
+        reports = reports.groupBy(*reports.drop("new").columns).agg(F.every("new").alias("new"))
         revision, report = F.col("revision"), F.col("report")
         return (
             revisions.select(*key, F.struct("*").alias("revision"))
