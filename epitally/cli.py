@@ -59,16 +59,15 @@ JOBS = {
     "refresh-county-dates": commands.refresh_county_dates,
 }
 
-# Each stream job with the tables that it reads. Snapshots arrive as CSV, all others as Parquet.
 STREAMS = {
-    "snapshot-upsert": (SnapshotUpsert, [schemas.SNAPSHOT_LINES]),
-    "report-ingest": (ReportIngest, [schemas.COUNTY_DAILY]),
-    "global-fatality": (GlobalFatalityBoard, [schemas.COUNTRY_DAILY]),
-    "continent-windows": (ContinentWindows, [schemas.COUNTRY_DAILY]),
-    "state-board": (StateBoard, [schemas.COUNTY_DAILY]),
-    "spike-alerts": (SpikeAlerts, [schemas.COUNTRY_DAILY]),
-    "silence-alerts": (SilenceAlerts, [schemas.COUNTY_DAILY]),
-    "revision-match": (RevisionMatch, [schemas.COUNTY_REVISIONS, schemas.COUNTY_DAILY]),
+    "snapshot-upsert": SnapshotUpsert,
+    "report-ingest": ReportIngest,
+    "global-fatality": GlobalFatalityBoard,
+    "continent-windows": ContinentWindows,
+    "state-board": StateBoard,
+    "spike-alerts": SpikeAlerts,
+    "silence-alerts": SilenceAlerts,
+    "revision-match": RevisionMatch,
 }
 
 
@@ -105,7 +104,8 @@ def _run_job(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _run_stream(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    job_type, tables = STREAMS[given.name]
+    """Snapshots arrive as CSV files, all other inputs as Parquet."""
+    job_type = STREAMS[given.name]
     static = []
     if job_type is ContinentWindows:
         static.append(open_table(spark, given.country_profile, schemas.COUNTRY_PROFILE))
@@ -114,7 +114,7 @@ def _run_stream(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
         watch_text(spark, getattr(given, table.name))
         if table is schemas.SNAPSHOT_LINES
         else watch_table(spark, getattr(given, table.name), table)
-        for table in tables
+        for table in job.inputs
     ]
     if given.every:
         job.start(*streams, processingTime=given.every).awaitTermination()
@@ -171,9 +171,9 @@ def build_parser() -> argparse.ArgumentParser:
                 )
 
     add_stream = family("stream", "run a stream job on the files in its inboxes", _run_stream)
-    for name, (job_type, tables) in STREAMS.items():
+    for name, job_type in STREAMS.items():
         command = add_stream(name, job_type)
-        for table in tables:
+        for table in job_type.inputs:
             command.add_argument(_flag(table.name), required=True, metavar="INBOX")
         if job_type is ContinentWindows:
             command.add_argument("--country-profile", required=True)

@@ -12,10 +12,22 @@ def _column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def rounded(value: Column, places: int) -> Column:
+    """Spark's ``round`` of a double: by its shortest decimal form, halves away from zero.
+
+    Spelling a double out is slow and matters only next to a half, so other values skip it.
+    """
+    scaled = value * 10**places
+    nearest = F.rint(scaled)
+    clear_cut = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e11)
+    # Adding zero turns a negative zero into a plain one.
+    return F.when(clear_cut, nearest / 10**places + 0.0).otherwise(F.round(value, places))
+
+
 def rate(part: Column | str, whole: Column | str, per: int, places: int | None = None) -> Column:
-    """``(part / whole) * per``, rounded to ``places`` if given, halves away from zero."""
+    """``(part / whole) * per``, ``rounded`` to ``places`` if given."""
     value = F.try_divide(part, whole) * per
-    return value if places is None else F.round(value, places)
+    return value if places is None else rounded(value, places)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -43,8 +55,8 @@ def deviation_if_varied(value: Column | str) -> Column:
 
 
 def z_score(value: Column | str, mean: Column | str, deviation: Column | str) -> Column:
-    """Standard deviations above the mean, to two places. Thresholds apply to this rounded score."""
-    return F.round(F.try_divide(_column(value) - _column(mean), deviation), 2)
+    """Standard deviations above the mean, to two places. Thresholds apply after rounding."""
+    return rounded(F.try_divide(_column(value) - _column(mean), deviation), 2)
 
 
 def hundredths(value: Column | str) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_start, utc_date
-from epitally.operators.latest import ARRIVAL_ORDER
+from epitally.operators.latest import last_arrival
 from epitally.sources import files
 from epitally.sources.parquet import read_if_present, replace_dataset
 from epitally.sources.schemas import COUNTRY_DAILY
-from epitally.sources.stored import PartitionedTable
+from epitally.sources.stored import UpsertTable
 from epitally.workspace import side_by_side
 
 
@@ -27,7 +27,7 @@ class CountryPanel:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.quarantine = files.child(location, "quarantine")
-        self.table = PartitionedTable(
+        self.table = UpsertTable(
             spark,
             files.child(location, "current"),
             f"{COUNTRY_DAILY.ddl}, report_month date",
@@ -46,7 +46,7 @@ class CountryPanel:
         side_by_side(
             self.spark,
             {
-                "upsert": partial(self.table.upsert, accepted, day, ARRIVAL_ORDER),
+                "upsert": partial(self.table.merge, accepted, day, last_arrival),
                 "quarantine": partial(replace_dataset, reports.filter(~named), rejects),
             },
         )

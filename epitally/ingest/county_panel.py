@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +12,10 @@ from epitally.functions.dates import month_start
 from epitally.functions.text import ascii_lower
 from epitally.sources import files
 from epitally.sources.schemas import COUNTY_REVISIONS
-from epitally.sources.stored import PartitionedTable
+from epitally.sources.stored import PartitionedDataset, UpsertTable
 from epitally.workspace import side_by_side
 
+_DAY = ("county_id", "report_date")
 _REPORT = "struct<received_at timestamp, report_id bigint, confirmed bigint, deaths bigint>"
 _REVISION = (
     "struct<issued_at timestamp, revision_id bigint, withdraws boolean,"
@@ -35,8 +37,8 @@ def _evidence(rows: DataFrame, report: Column, revision: Column) -> DataFrame:
     )
 
 
-def _settle(evidence: DataFrame) -> DataFrame:
-    days = evidence.groupBy("county_id", "report_date", "report_month").agg(
+def _settle(evidence: DataFrame, day: Sequence[str]) -> DataFrame:
+    days = evidence.groupBy(*day).agg(
         F.max("report").alias("report"), F.max("revision").alias("revision")
     )
     outcome = (
@@ -65,8 +67,8 @@ class CorrectedCountyPanel:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.table = PartitionedTable(spark, files.child(location, "days"), _SCHEMA, "report_month")
-        self.quarantine = PartitionedTable(
+        self.table = UpsertTable(spark, files.child(location, "days"), _SCHEMA, "report_month")
+        self.quarantine = PartitionedDataset(
             spark,
             files.child(location, "quarantine"),
             f"{COUNTY_REVISIONS.ddl}, report_month date",
@@ -76,7 +78,7 @@ class CorrectedCountyPanel:
     def load_reports(self, county_daily: DataFrame) -> None:
         """Insert or update the reported figures."""
         report = F.struct("received_at", "report_id", "confirmed", "deaths")
-        self.table.merge(_evidence(county_daily, report, F.lit(None)), _settle)
+        self.table.merge(_evidence(county_daily, report, F.lit(None)), _DAY, _settle)
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge ``set`` and ``withdraw`` corrections, and quarantine those of any other kind."""
@@ -84,12 +86,11 @@ class CorrectedCountyPanel:
         valid = kind.isNotNull() & kind.isin("set", "withdraw")
         revision = F.struct("issued_at", "revision_id", kind == "withdraw", "confirmed", "deaths")
         accepted = _evidence(revisions.filter(valid), F.lit(None), revision)
-        rejected = revisions.filter(~valid).distinct()
-        rejected = rejected.withColumn("report_month", month_start("report_date"))
+        rejected = revisions.filter(~valid).withColumn("report_month", month_start("report_date"))
         side_by_side(
             self.spark,
             {
-                "merge": partial(self.table.merge, accepted, _settle),
+                "merge": partial(self.table.merge, accepted, _DAY, _settle),
                 "quarantine": partial(self.quarantine.append_new, rejected, ["revision_id"]),
             },
         )

@@ -5,49 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.latest import ARRIVAL_ORDER
+from epitally.operators.latest import last_arrival
 from epitally.sources.schemas import COUNTY_DAILY
-from epitally.sources.stored import PartitionedTable
+from epitally.sources.stored import PartitionedDataset
 from epitally.workspace import checkpoint
 
-_DAY = ["county_id", "report_date"]
-
 
 class DailyCountyDataset:
     """The latest report of every county and day, as a plain Parquet dataset at ``location``."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self.table = PartitionedTable(spark, location, COUNTY_DAILY.ddl, "report_date")
+        self.dataset = PartitionedDataset(spark, location, COUNTY_DAILY.ddl, "report_date")
 
     def publish(self, reports: DataFrame) -> None:
         """Fold ``reports`` in. The files of dates without such a report stay as they are."""
-        self.table.upsert(reports.select(*COUNTY_DAILY.columns), _DAY, ARRIVAL_ORDER)
+        self.dataset.merge(reports.select(*COUNTY_DAILY.columns), ["county_id"], last_arrival)
 
     def refresh(self, reports: DataFrame) -> DataFrame:
         """``publish``, and account for the change date by date from the stored rows."""
-        self.table.recover()
-        stored = self.table.read()
-        touched = reports.select(*_DAY).distinct()
-        sizes = checkpoint(stored.groupBy("report_date").agg(F.count("*").alias("rows_before")))
-        contested = stored.join(touched, _DAY, "left_semi")
-        contested = checkpoint(contested.select(*_DAY, F.col("report_id").alias("earlier_id")))
+        self.dataset.recover()
+        dates = reports.select("report_date").distinct().collect()
+        rewritten = F.col("report_date").isin([day for (day,) in dates])
+        before = self.dataset.read()
+        sizes = checkpoint(before.groupBy("report_date").agg(F.count("*").alias("rows_before")))
+        at_stake = checkpoint(before.filter(rewritten).select("report_date", "report_id"))
 
         self.publish(reports)
 
-        dates = (
-            self.table.read()
-            .join(contested, _DAY, "left")
+        after = self.dataset.read()
+        replaced = (
+            at_stake.join(after.filter(rewritten), "report_id", "left_anti")
             .groupBy("report_date")
-            .agg(
-                F.count("*").alias("rows_after"),
-                F.count_if(F.col("report_id") != F.col("earlier_id")).alias("rows_replaced"),
-                F.sum("confirmed").alias("total_confirmed"),
-            )
+            .agg(F.count("*").alias("rows_replaced"))
         )
-        rewritten = reports.select("report_date", F.lit(True).alias("rewritten")).distinct()
         return (
-            dates.join(sizes, "report_date", "left")
-            .join(rewritten, "report_date", "left")
-            .fillna({"rows_before": 0, "rewritten": False})
-            .select("report_date", "rows_before", *dates.columns[1:], "rewritten")
+            after.groupBy("report_date")
+            .agg(F.count("*").alias("rows_after"), F.sum("confirmed").alias("total_confirmed"))
+            .join(sizes, "report_date", "left")
+            .join(replaced, "report_date", "left")
+            .select("report_date", "rows_before", "rows_after", "rows_replaced", "total_confirmed")
+            .fillna(0, subset=["rows_before", "rows_replaced"])
+            .withColumn("rewritten", rewritten)
         )

@@ -1,43 +1,121 @@
-"""Turn a reported running total into one that a curve can be fitted to."""
+"""Turn reported running totals into daily and weekly counts that a model can be fitted to."""
 
 from __future__ import annotations
 
-import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
+from collections.abc import Sequence
 
-# No real day or recount moves a running total by this factor.
+from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from epitally.operators.latest import daily_series
+
+BATCH_DAYS = 14
+
+# A newest total has no successor to check it against; no real day multiplies it by this much.
 _SLIP_FACTOR = 5
 
 
-def _plausible(totals: np.ndarray) -> np.ndarray:
-    """Which totals aren't slips: far off those around them, or outside two neighbours that agree."""
-    usual = np.sort(sliding_window_view(np.pad(totals, 3, "reflect"), 7))[:, 3] + 1
-    sound = totals + 1 <= usual * _SLIP_FACTOR
-    sound &= (totals + 1) * _SLIP_FACTOR >= np.maximum.accumulate(np.minimum(usual, totals + 1))
-    before, here, after = totals[:-2], totals[1:-1], totals[2:]
-    sound[1:-1] &= (before > after) | ((before <= here) & (here <= after))
-    return sound if sound.any() else ~sound
+def _without_slips(totals: DataFrame, in_time: WindowSpec) -> DataFrame:
+    """Drop stray zeros, and totals that lie outside two neighbours which agree with each other."""
+    total, before, after = F.col("total"), F.col("before"), F.col("after")
+    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
+    neighbours = {
+        "before": F.zeroifnull(F.last(F.nullifzero(total), ignorenulls=True).over(earlier)),
+        "after": F.lead(total).over(in_time),
+    }
+    far_off = (total == 0) | (after.isNull() & (total / _SLIP_FACTOR > before))
+    outside = after.isNotNull() & (before <= after) & ~total.between(before, after)
+    slip = ((before > 0) & far_off) | outside
+    return totals.filter(total >= 0).withColumns(neighbours).filter(~slip).drop(*neighbours)
+
+
+def repaired_totals(
+    totals: DataFrame, keys: Sequence[str], batch_days: int = BATCH_DAYS
+) -> DataFrame:
+    """A ``total`` that never falls, and its ``rise``, for each day of each daily series of totals.
+
+    Slips, unknown totals and gaps are bridged. A rise after a standstill is taken for a batch and
+    spread back over up to ``batch_days``. What a recount removes is taken from all earlier days
+    in proportion. Columns other than ``report_date`` and ``total`` must be constant in a series.
+    """
+    total, previous, ago = F.col("total"), F.col("previous"), F.col("days_ago")
+    in_time = Window.partitionBy(*keys).orderBy("report_date")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    always = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days_since_last_row = F.datediff("report_date", F.lag("report_date").over(in_time))
+
+    moves = (
+        _without_slips(totals, in_time)
+        .withColumns(
+            {
+                "previous": F.lag(total).over(in_time),
+                "gap": days_since_last_row,
+                "newest": F.lead(total).over(in_time).isNull(),
+            }
+        )
+        .filter(~total.eqNullSafe(previous) | F.col("newest"))
+    )
+    recount = F.when(total < previous, F.log(total / previous)).otherwise(0)
+    moves = moves.withColumns(
+        {
+            "span": F.coalesce(days_since_last_row, F.lit(1)),
+            "upheld": F.exp(F.sum(recount).over(always) - F.sum(recount).over(so_far)),
+        }
+    )
+    step = (F.greatest(total, previous) - previous) * F.col("upheld")
+    spread = F.least("span", F.greatest("gap", F.lit(batch_days)))
+    days = moves.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
+    return days.withColumns(
+        {
+            "report_date": F.date_sub("report_date", ago),
+            "total": total * F.col("upheld") - F.zeroifnull(step) * F.least(ago, spread) / spread,
+            "rise": F.when(ago < spread, step / spread).otherwise(0),
+        }
+    ).select(*totals.columns, "rise")
 
 
-def _after_recounts(totals: np.ndarray) -> np.ndarray:
-    """Take the cases that a recount removes from all earlier days alike, which keeps the shape."""
-    kept = np.divide(totals[1:], totals[:-1], np.ones(len(totals) - 1), where=np.diff(totals) < 0)
-    return np.maximum.accumulate(totals * np.append(np.cumprod(kept[::-1])[::-1], 1))
+def country_repaired_series(country_daily: DataFrame, batch_days: int = BATCH_DAYS) -> DataFrame:
+    """Each country's ``repaired_totals`` of cases. ``new_cases`` is null on its first day."""
+    series = daily_series(country_daily, "country", "confirmed")
+    repaired = repaired_totals(series.withColumnRenamed("confirmed", "total"), ["country"], batch_days)
+    return repaired.withColumnsRenamed({"total": "confirmed", "rise": "new_cases"})
 
 
-def daily_totals(days: np.ndarray, totals: np.ndarray, batch_days: int = 14) -> np.ndarray:
-    """A total for every day from 0 to the last of ``days``, which never falls.
+def weekly_rises(country_daily: DataFrame, *measures: str) -> DataFrame:
+    """One row per country with the repaired rises of some running totals in whole weeks.
 
-    Slips, unknown totals (NaN) and gaps are bridged. A rise after a standstill is taken for a
-    batch, and is spread back over up to ``batch_days`` days.
+    Weeks count back from ``last_date``, the last day on which the first measure was positive;
+    ``latest_total`` is its total then, and ``weeks`` their number since ``first_date``. In
+    ``rises``, week w of measure m has the index w * len(measures) + m, and is null if unknown.
+    Countries whose first measure didn't rise by 1 are left out.
     """
-    known = totals >= 0
-    if not known.any():
-        return np.zeros(days[-1] + 1)
-    known[known] = _plausible(totals[known].astype(float))
-    reported, repaired = days[known], _after_recounts(totals[known])
-    fresh = np.diff(totals[known], prepend=-1) > 0
-    rises = np.append(reported[fresh], np.iinfo(np.int32).max)
-    waited_long = rises[np.cumsum(fresh)] - reported >= batch_days
-    firm = fresh | waited_long
-    return np.interp(np.arange(days[-1] + 1), reported[firm], repaired[firm])
+    country = Window.partitionBy("country")
+    counted = F.when(F.col(measures[0]) > 0, F.col("report_date"))
+    series = daily_series(country_daily, "country", *measures).withColumns(
+        {"first_date": F.min("report_date").over(country), "last_date": F.max(counted).over(country)}
+    )
+    dated = ["country", "first_date", "last_date"]
+    totals = series.select(
+        *dated, "report_date", F.posexplode(F.array(*measures)).alias("measure", "total")
+    )
+    week = F.floor(F.datediff("last_date", "report_date") / 7).cast("int")
+    weeks = (
+        repaired_totals(totals, ["country", "measure"])
+        .groupBy(*dated, "measure", (week * len(measures) + F.col("measure")).alias("index"))
+        .agg(
+            F.count("rise").alias("days"),
+            F.sum("rise").alias("rise"),
+            F.max("total").alias("total"),
+        )
+        .filter(F.col("days") == 7)
+    )
+    leading = F.col("measure") == 0
+    countries = weeks.groupBy(*dated).agg(
+        F.map_from_entries(F.collect_list(F.struct("index", "rise"))).alias("by_index"),
+        F.max(F.when(leading, F.col("total"))).alias("latest_total"),
+        F.sum(F.when(leading, F.col("rise"))).alias("risen"),
+        F.floor(F.datediff("last_date", "first_date") / 7).cast("int").alias("weeks"),
+    )
+    indexes = F.sequence(F.lit(0), F.col("weeks") * len(measures) - 1)
+    rises = F.transform(indexes, lambda index: F.col("by_index")[index]).alias("rises")
+    return countries.filter(F.col("risen") >= 1).select(*dated, "weeks", "latest_total", rises)

@@ -1,46 +1,40 @@
 """Work back from reported cases and deaths to the days on which people were infected.
 
-Cases and deaths are two delayed, blurred copies of the same infections. The logarithm of the
-infections is modelled as a spline whose slope drifts from week to week, and is fitted to the weekly
-sums of both, which takes out weekday patterns and batches. The noise of each signal is estimated
-along with it, so an erratic one counts for little. The reproduction number follows from the
-renewal equation, and the intervals from the curvature of the fit.
+Cases and deaths are two delayed, blurred copies of the same infections. Infections are modelled by
+their level at one point in each week, and are fitted to the weekly sums of both, which takes out
+weekday patterns and batches. The noise of each signal is estimated along with them, so an erratic
+one counts for little. The reproduction number follows from their rate of growth (Wallinga and
+Lipsitch, 2007), and the intervals from the curvature of the fit.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.models.cleaning import daily_totals
-from epitally.operators.latest import daily_series
-from epitally.operators.series import pack_series
+from epitally.functions.intervals import with_bounds
+from epitally.models.cleaning import weekly_rises
+from epitally.operators.series import per_stack
 
 # Prior standard deviations: of the weekly log growth, of its change per week, and of log fatality.
 GROWTH_SPREAD = 0.7
 GROWTH_DRIFT = 0.2
 _FATALITY_SPREAD = 3.0
 
-_MAX_STEPS = 25
-_SETTLED = 0.01
-_Z_90 = 1.645
+# Growth mostly drifts but can turn abruptly, so its change follows Student's t with this freedom.
+_DRIFT_FREEDOM = 3
 
-ESTIMATES = (
-    "infections",
-    "infections_low",
-    "infections_high",
-    "reproduction_number",
-    "reproduction_low",
-    "reproduction_high",
-    "completeness",
-)
+# A week that is off by more standard deviations than this says nothing more about the usual noise.
+_ODD_WEEK = 2.5
+
+_STEPS = 12
+
+# What the fit gives for each week: log infections, their daily growth, and both standard errors.
+_FITTED = ("level", "level_error", "growth", "growth_error")
 
 
 @dataclass(frozen=True)
@@ -50,14 +44,21 @@ class Delay:
     mean: float
     deviation: float
 
+    @property
+    def shape(self) -> float:
+        return (self.mean / self.deviation) ** 2
+
     def weights(self) -> np.ndarray:
         """The chance of a delay of 0, 1, 2 and more days."""
         days = np.arange(1, np.ceil(self.mean + 5 * self.deviation))
-        shape, scale = (self.mean / self.deviation) ** 2, self.deviation**2 / self.mean
-        log_density = (shape - 1) * np.log(days) - days / scale
+        log_density = (self.shape - 1) * np.log(days) - days * self.shape / self.mean
         density = np.exp(log_density - log_density.max())
         return np.concatenate([[0.0], density / density.sum()])
 
+    def weekly_weights(self) -> np.ndarray:
+        """What the daily level at a week's end adds to that week's count and to later ones."""
+        return np.convolve(np.convolve(self.weights(), np.ones(7)), np.bartlett(15))[7::7]
+
 
 @dataclass(frozen=True)
 class Course:
@@ -68,112 +69,84 @@ class Course:
     to_next_infection: Delay = Delay(5.0, 2.0)
 
 
-@dataclass(frozen=True)
-class _Signal:
-    """Weekly ``counts``, and the ``shares`` of each day's infections that show in each week."""
-
-    counts: np.ndarray
-    shares: np.ndarray
-
-
-def _weekly_signal(days: np.ndarray, totals: np.ndarray, delay: np.ndarray, lead: int) -> _Signal:
-    """Whole weeks back from the last known total, for infections from ``lead`` days before day 0."""
-    known = days[totals >= 0]
-    edges = np.arange(known[-1], known[0] - 1, -7)[::-1] if len(known) else np.zeros(1, dtype=int)
-    waited = np.clip(edges[:, None] - np.arange(-lead, days[-1] + 1), 0, len(delay) - 1)
-    shares = np.diff(np.cumsum(delay)[waited], axis=0)
-    return _Signal(np.diff(daily_totals(days, totals)[edges]), shares)
-
-
-def _weekly_splines(days: int) -> np.ndarray:
-    """Cubic B-splines with a knot every seven days, one per column."""
-    away = abs(np.arange(days)[:, None] / 7 - np.arange(-1, days // 7 + 3))
-    outer, inner = np.maximum(2 - away, 0), np.maximum(1 - away, 0)
-    return (outer * outer * outer - 4 * inner * inner * inner) / 6
-
-
-def _fit(cases: _Signal, deaths: _Signal, splines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The spline coefficients and their covariance, by penalized negative binomial scoring."""
-    knots = splines.shape[1]
-    growth, drift = (np.diff(np.eye(knots), order, axis=0) for order in (1, 2))
-    precision = np.diag([*[1e-6] * knots, _FATALITY_SPREAD**-2])
-    precision[:-1, :-1] += growth.T @ growth / GROWTH_SPREAD**2 + drift.T @ drift / GROWTH_DRIFT**2
-
-    counts, shares = np.append(cases.counts, deaths.counts), np.vstack([cases.shares, deaths.shares])
-    signal = np.repeat([0, 1], [len(cases.counts), len(deaths.counts)])
-    bearing = cases.shares @ splines + 1e-9
-    first_guess = np.log((cases.counts + 0.5) / 7) @ bearing / bearing.sum(axis=0)
-    fitted = np.append(first_guess, np.log((deaths.counts.sum() + 0.5) / cases.counts.sum()))
-    dispersion = np.full(2, 0.02)
-
-    for _ in range(_MAX_STEPS):
-        sources = shares * np.exp(splines @ fitted[:-1]) * np.exp(signal * fitted[-1])[:, None]
-        expected = sources.sum(axis=1) + 1e-9
-        slopes = np.column_stack([sources @ splines, signal * expected])
-        weights = 1 / (expected + dispersion[signal] * expected**2)
-        covariance = np.linalg.inv(slopes.T * weights @ slopes + precision)
-        step = covariance @ (slopes.T @ (weights * (counts - expected)) - precision @ fitted)
-        fitted += np.clip(step, -1, 1)
-        if abs(step).max() < _SETTLED:
-            break
-        # Residuals should be as large as the freedom that the fit leaves them.
-        freedom = 1 - weights * (slopes @ covariance * slopes).sum(axis=1)
-        misfit = weights * (counts - expected) ** 2
-        excess = (np.bincount(signal, misfit, 2) + 1) / (np.bincount(signal, freedom, 2) + 1)
-        dispersion = np.clip(dispersion * excess, 1e-4, 1)
-    return fitted[:-1], covariance[:-1, :-1]
-
-
-def _with_interval(values: np.ndarray, slopes: np.ndarray, covariance: np.ndarray) -> list:
-    """``values`` and their 90% bounds, given the slopes of their logarithms by each coefficient."""
-    margin = np.exp(_Z_90 * np.sqrt(np.maximum((slopes @ covariance * slopes).sum(axis=1), 0)))
-    return [values, values / margin, values * margin]
-
+def _variances(combinations: np.ndarray, covariance: np.ndarray) -> np.ndarray:
+    return np.maximum((combinations @ covariance * combinations).sum(axis=-1), 0)
 
-def back_calculate(
-    days: np.ndarray, confirmed: np.ndarray, deaths: np.ndarray, course: Course
-) -> list[np.ndarray]:
-    """The ``ESTIMATES`` for day 0 to the last of ``days``; empty if no whole week had a case."""
-    to_report, to_death = course.to_report.weights(), course.to_death.weights()
-    generation = course.to_next_infection.weights()
-    lead = max(map(len, (to_report, to_death, generation)))
-    cases = _weekly_signal(days, confirmed, to_report, lead)
-    if not cases.counts.any():
-        return [np.empty(0)] * len(ESTIMATES)
-    splines = _weekly_splines(cases.shares.shape[1])
-    coefficients, covariance = _fit(cases, _weekly_signal(days, deaths, to_death, lead), splines)
 
-    def of_possible_sources(daily: np.ndarray) -> np.ndarray:
-        recent = sliding_window_view(daily[lead + 1 - len(generation) :], len(generation), axis=0)
-        return recent @ generation[::-1]
-
-    infections = np.exp(splines @ coefficients)
-    infectious = of_possible_sources(infections)
-    source_slopes = of_possible_sources(infections[:, None] * splines) / infectious[:, None]
-    return [
-        *_with_interval(infections[lead:], splines[lead:], covariance),
-        *_with_interval(infections[lead:] / infectious, splines[lead:] - source_slopes, covariance),
-        cases.shares.sum(axis=0)[lead:],
-    ]
+def _deconvolve(rises: np.ndarray, course: Course) -> list[list[np.ndarray]]:
+    """Fit rows of weekly cases and deaths by penalized negative binomial scoring.
 
+    A row's parameters are its log levels, newest first, and last its log fatality.
+    """
+    seen, counts = ~np.isnan(rises), np.nan_to_num(rises)
+    week, is_death = np.divmod(np.arange(rises.shape[1]), 2)
+    delays = course.to_report.weekly_weights(), course.to_death.weekly_weights()
+    blur = np.zeros((len(week), week[-1] + max(map(len, delays)) + 3))
+    for row, start, signal in zip(blur, week, is_death):
+        row[start : start + len(delays[signal])] = delays[signal]
+    levels = np.eye(blur.shape[1])[:-1]
+    growth, drift = -np.diff(levels, axis=0), np.diff(levels, 2, axis=0)
+    steady = np.diag([*[1e-6] * len(levels), _FATALITY_SPREAD**-2])
+    steady += growth.T @ growth / GROWTH_SPREAD**2
+
+    cases, bearing = counts[:, ::2], blur[::2] + 1e-9
+    fitted = (np.log((cases + 0.5) / 7) * seen[:, ::2]) @ bearing / (seen[:, ::2] @ bearing)
+    fitted[:, -1] = np.log((counts[:, 1::2].sum(axis=1) + 0.5) / cases.sum(axis=1))
+    dispersion, same_signal = np.full(counts.shape, 0.02), 1.0 * (is_death[:, None] == is_death)
+    for _ in range(_STEPS):
+        slopes = blur * np.exp(fitted)[:, None] * np.exp(is_death * fitted[:, -1:])[:, :, None]
+        expected = slopes.sum(axis=2) + 1e-9
+        slopes[:, :, -1] = is_death * expected
+        weights, residuals = seen / (expected + dispersion * expected**2), counts - expected
+        turns = (fitted @ drift.T) ** 2
+        stiffness = (_DRIFT_FREEDOM + 1) / (_DRIFT_FREEDOM * GROWTH_DRIFT**2 + turns)
+        prior = steady + drift.T * stiffness[:, None] @ drift
+        covariance = np.linalg.inv(slopes.mT * weights[:, None] @ slopes + prior)
+        pull = slopes.mT @ (weights * residuals)[:, :, None] - prior @ fitted[:, :, None]
+        fitted += np.clip((covariance @ pull)[:, :, 0], -1, 1)
+        # A signal's residuals should be as large as the freedom that the fit leaves them.
+        freedom = seen - weights * _variances(slopes, covariance)
+        misfit = np.minimum(weights * residuals**2, _ODD_WEEK**2)
+        excess = (misfit @ same_signal + 1) / (freedom @ same_signal + 1)
+        dispersion = np.clip(dispersion * excess, 1e-4, 1)
 
-def _reconstruct(batches: Iterator[pd.DataFrame], course: Course) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = map(partial(back_calculate, course=course), batch.day, batch.confirmed, batch.deaths)
-        yield batch[["country", "first_date"]].join(pd.DataFrame(found, columns=ESTIMATES))
+    found = []
+    for combinations in (levels, -np.gradient(levels, axis=0) / 7):
+        found += [fitted @ combinations.T, np.sqrt(_variances(combinations, covariance))]
+    return list(map(list, zip(*found)))
 
 
 def infection_backcalculation(country_daily: DataFrame, course: Course = Course()) -> DataFrame:
-    """Estimates for each country with cases, for every day from its first report to its last.
+    """Estimates for each country with cases, for every day up to its last report of a case total.
 
     ``infections`` counts those that end up as confirmed cases, and ``*_low`` and ``*_high`` bound
     90% intervals. ``completeness`` is the share of a day's infections that the reports can show
     so far; where it is low, the figures are an extrapolation and the intervals widen.
     """
-    packed = pack_series(daily_series(country_daily, "country", "confirmed", "deaths"), "country")
-    packed = packed.withColumn("first_date", F.col("report_date")[0]).drop("report_date")
-    arrays = ", ".join(f"{name} array<double>" for name in ESTIMATES)
-    days = packed.mapInPandas(
-        partial(_reconstruct, course=course), f"country string, first_date date, {arrays}"
-    ).select("country", "first_date", F.posexplode(F.arrays_zip(*ESTIMATES)).alias("day", "found"))
-    return days.select("country", F.date_add("first_date", "day").alias("infection_date"), "found.*")
+    ago = F.col("days_ago")
+
+    def between_weeks(weekly: Column) -> Column:
+        week, part = (ago / 7).cast("int"), ago % 7 / 7
+        return weekly[week] * (1 - part) + weekly[week + 1] * part
+
+    def reproduction(growth: Column) -> Column:
+        generation = course.to_next_infection
+        base = 1 + growth * generation.mean / generation.shape
+        return F.pow(F.greatest(base, F.lit(0.0)), generation.shape)
+
+    fit = per_stack(partial(_deconvolve, course=course), "array<array<double>>", "rises")
+    days = (
+        weekly_rises(country_daily, "confirmed", "deaths")
+        .withColumn("fit", fit)
+        .withColumn("days", F.datediff("last_date", "first_date"))
+        .withColumn("days_ago", F.explode(F.sequence(F.lit(0), "days")))
+        .withColumns({name: between_weeks(F.col("fit")[at]) for at, name in enumerate(_FITTED)})
+    )
+    reported = F.lit(np.cumsum(course.to_report.weights())[:-1].tolist())
+    return days.select(
+        "country",
+        F.date_sub("last_date", ago).alias("infection_date"),
+        *with_bounds("infections", F.col("level"), F.col("level_error"), F.exp),
+        *with_bounds("reproduction", F.col("growth"), F.col("growth_error"), reproduction),
+        F.coalesce(F.get(reported, ago), F.lit(1.0)).alias("completeness"),
+    ).withColumnRenamed("reproduction", "reproduction_number")

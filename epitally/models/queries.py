@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.models import curves, forecasts, imputation, infections, series_fits, waves
+from epitally.models import cleaning, curves, forecasts, imputation, infections, series_fits, waves
 from epitally.sources.files import child
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE, COUNTY_DAILY, COUNTY_PROFILE
 from epitally.workspace import scratch_folder
@@ -76,6 +76,11 @@ def missing_deaths_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.missing_deaths_imputation(COUNTRY_PROFILE.load(spark, data_dir))
 
 
+def country_repaired_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's daily cases, with slips, gaps, batches and recounts evened out."""
+    return cleaning.country_repaired_series(COUNTRY_DAILY.load(spark, data_dir))
+
+
 def wave_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The peak date and final size of each country's current wave, with intervals."""
     return waves.wave_model_fit(COUNTRY_DAILY.load(spark, data_dir))

@@ -1,41 +1,35 @@
 """Describe each country's case total as bell-shaped waves over a steady background.
 
-Errors in a running total accumulate, so the curve is fitted to its weekly steps, on a scale on
+Errors in a running total accumulate, so the curve is fitted to its weekly rises, on a scale on
 which small and large counts are about equally noisy, and with extra weight on the last weeks. Waves
-are added one at a time where most is left unexplained, and Akaike's criterion says how many to
-keep. Intervals come from the curvature at the optimum. All countries of a batch are fitted in the
-same array operations.
+are added one at a time where most is left unexplained. Akaike's criterion says how many to keep,
+and intervals come from the curvature at the optimum.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.models.cleaning import daily_totals
-from epitally.operators.latest import daily_series
-from epitally.operators.series import pack_series
+from epitally.functions.intervals import normal_density, normal_share_below, with_bounds
+from epitally.models.cleaning import weekly_rises
+from epitally.operators.series import per_stack
 
 MAX_WAVES = 5
 MIN_WEEKS = 7
 
 # A curve is a row of parameters: the log of the weekly background, then for each wave its log
 # size, its peak in weeks from the last report, and the log of its standard deviation in weeks.
-_LOWEST_WAVE = np.array([-5.0, -1e4, np.log(0.6)])
-_HIGHEST_WAVE = np.array([45.0, 12.0, np.log(15.0)])
+_WAVE_BOUNDS = np.array([[-5.0, -1e4, np.log(0.6)], [45.0, 12.0, np.log(15.0)]])
 
 # Weak beliefs that keep an unfinished wave in check: that it is about this wide, and holds about
 # this share of all cases so far. The spreads are standard deviations of the parameters.
 _USUAL_WIDTH = 2.2
 _USUAL_SHARE = 0.3
-_WAVE_SPREAD = np.array([1.5, 200.0, 0.35])
+_WAVE_SPREAD = (1.5, 200.0, 0.35)
 _BACKGROUND_SPREAD = 3.0
 
 # Up to this many cases a week, noise is that of counting; above, it grows with the count.
@@ -43,206 +37,165 @@ _COUNTING_RANGE = 100.0
 _COUNTING_NOISE = 0.25
 
 _STEPS = 12
-_Z_90 = 1.645
-_BATCH_WEEKS = 4_000
-
-_RESULT = (
-    "country string, last_date date, confirmed double, wave_count int, weekly_background double,"
-    " peak_day int, peak_day_low int, peak_day_high int,"
-    " wave_size double, wave_size_low double, wave_size_high double,"
-    " final_total double, final_total_low double, final_total_high double,"
-    " total_in_14_days double, fit_error double"
-)
+_FIT = "struct<criterion double, fit_error double, curve array<double>, covariance array<double>>"
 
 
 def _steadied(cases: np.ndarray) -> np.ndarray:
     return np.sqrt(_COUNTING_RANGE) * np.arcsinh(np.sqrt((cases + 1) / _COUNTING_RANGE))
 
 
-def _bell(place: np.ndarray) -> np.ndarray:
-    return np.exp(-np.minimum(place**2, 100) / 2) / np.sqrt(2 * np.pi)
-
-
-def _share_below(place: np.ndarray) -> np.ndarray:
-    return np.vectorize(math.erfc)(-place / np.sqrt(2)) / 2
-
-
-def _waves(curves: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.exp(curves[:, 1::3]), curves[:, 2::3], np.exp(curves[:, 3::3])
-
-
-@dataclass(frozen=True)
-class _Weeks:
-    """Weekly new cases of many countries, aligned at their last day; unused weeks weigh nothing."""
-
-    cases: np.ndarray
-    weights: np.ndarray
-
-    @classmethod
-    def of(cls, totals: list[np.ndarray]) -> _Weeks:
-        cases = np.zeros((len(totals), max((len(series) - 1) // 7 for series in totals)))
-        for row, series in zip(cases, totals):
-            steps = np.diff(series[::-7][::-1])
-            row[-len(steps) :] = steps
-        age = np.arange(cases.shape[1])[::-1]
-        # There is no background before the outbreak has taken hold, so those weeks are left out.
-        under_way = cases.cumsum(axis=1) > cases.sum(axis=1, keepdims=True) / 300
-        return cls(cases, (under_way | (age < MIN_WEEKS)) * (1 + 1.5 * np.exp(-age / 3)))
-
-    @property
-    def middles(self) -> np.ndarray:
-        return np.arange(-self.cases.shape[1], 0) + 0.5
-
-    @property
-    def used(self) -> np.ndarray:
-        return np.count_nonzero(self.weights, axis=1)
-
-    def expected(self, curves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The weekly cases that ``curves`` give, and their derivatives by each parameter."""
-        size, peak, width = (values[:, :, None] for values in _waves(curves))
-        place = (self.middles - peak) / width
-        heights = size / width * _bell(place)
-        slopes = np.empty((*curves.shape, len(self.middles)))
-        slopes[:, 0] = np.exp(curves[:, :1])
-        slopes[:, 1::3] = heights
-        slopes[:, 2::3] = heights * place / width
-        slopes[:, 3::3] = heights * (place**2 - 1)
-        return slopes[:, 0] + heights.sum(axis=1), slopes
-
-    def misfit(self, expected: np.ndarray) -> np.ndarray:
-        return (_steadied(self.cases) - _steadied(expected)) * self.weights
-
-    def noise(self, curves: np.ndarray) -> np.ndarray:
-        """The variance left per degree of freedom; never below that of pure counting."""
-        squares = (self.misfit(self.expected(curves)[0]) ** 2).sum(axis=1)
-        return np.maximum(squares / np.maximum(self.used - curves.shape[1], 1), _COUNTING_NOISE)
-
-    def local_model(self, curves: np.ndarray, noise: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The cost at ``curves``, the direction in which it falls, and its curvature."""
-        total = self.cases.sum(axis=1)
-        usual = np.zeros_like(curves)
-        usual[:, 0] = np.log(total / self.used / 10)
-        usual[:, 1::3] = np.log(total * _USUAL_SHARE)[:, None]
-        usual[:, 3::3] = np.log(_USUAL_WIDTH)
-        pull = np.append(_BACKGROUND_SPREAD, np.tile(_WAVE_SPREAD, curves.shape[1] // 3)) ** -2
-
-        expected, slopes = self.expected(curves)
-        scale = np.sqrt(noise)[:, None]
-        misfit = self.misfit(expected) / scale
-        stretch = 2 * np.sqrt((expected + 1) * (1 + (expected + 1) / _COUNTING_RANGE))
-        slopes *= (self.weights / stretch / scale)[:, None]
-        cost = (misfit**2).sum(axis=1) + (pull * (usual - curves) ** 2).sum(axis=1)
-        downhill = (slopes @ misfit[:, :, None])[:, :, 0] + pull * (usual - curves)
-        return cost, downhill, slopes @ slopes.transpose(0, 2, 1) + np.diag(pull)
-
-
-def _with_another_wave(weeks: _Weeks, curves: np.ndarray) -> np.ndarray:
-    explained = weeks.expected(curves)[0]
-    padded = np.pad(weeks.misfit(explained), ((0, 0), (1, 1)), mode="edge")
-    week = (padded[:, :-2] + padded[:, 1:-1] + padded[:, 2:]).argmax(axis=1)
-    height = np.maximum((weeks.cases - explained)[np.arange(len(week)), week], 0.5)
-    size = height * _USUAL_WIDTH / _bell(0.0)
-    width = np.full(len(week), _USUAL_WIDTH)
-    return np.column_stack([curves, np.log(size), weeks.middles[week], np.log(width)])
-
-
-def _optimized(weeks: _Weeks, curves: np.ndarray) -> np.ndarray:
-    """Levenberg-Marquardt steps, each country with its own damping."""
-    lowest, highest = (np.tile(end, curves.shape[1] // 3) for end in (_LOWEST_WAVE, _HIGHEST_WAVE))
-    damping = np.full(len(curves), 0.1)
+def _evaluate(curves: np.ndarray, weeks: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each curve's weekly cases, newest first, and their steadied slopes by each parameter."""
+    log_size, peak, log_width = (curves[:, first::3, None] for first in (1, 2, 3))
+    place = (-0.5 - np.arange(weeks) - peak) / np.exp(log_width)
+    heights = np.exp(log_size - log_width - np.minimum(place**2, 100) / 2) / np.sqrt(2 * np.pi)
+    slopes = np.empty((*curves.shape, weeks))
+    slopes[:, 0] = np.exp(curves[:, :1])
+    slopes[:, 1::3] = heights
+    slopes[:, 2::3] = heights * place / np.exp(log_width)
+    slopes[:, 3::3] = heights * (place**2 - 1)
+    cases = slopes[:, 0] + heights.sum(axis=1)
+    return cases, slopes / np.sqrt(4 * (cases + 1) * (1 + (cases + 1) / _COUNTING_RANGE))[:, None]
+
+
+def _optimize(
+    curves: np.ndarray, cases: np.ndarray, weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Levenberg-Marquardt steps. Returns the curves, their weekly cases and their covariance."""
+    (rows, size), total, used = curves.shape, cases.sum(axis=1), (weights > 0).sum(axis=1)
+    usual = np.zeros_like(curves)
+    usual[:, 0] = np.log(total / used / 10)
+    usual[:, 1::3], usual[:, 3::3] = np.log(total * _USUAL_SHARE)[:, None], np.log(_USUAL_WIDTH)
+    pull = np.array([_BACKGROUND_SPREAD, *_WAVE_SPREAD * (size // 3)]) ** -2
+    observed, damping = _steadied(cases), np.full((rows, 1, 1), 0.1)
+
+    def precision(expected: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        squares = (((observed - _steadied(expected)) * weights) ** 2).sum(axis=1)
+        noise = np.maximum(squares / np.maximum(used - size, 1), _COUNTING_NOISE)
+        return weights**2 / noise[:, None]
+
+    def cost(curves: np.ndarray, expected: np.ndarray, trust: np.ndarray) -> np.ndarray:
+        squares = (trust * (observed - _steadied(expected)) ** 2).sum(axis=1)
+        return squares + (usual - curves) ** 2 @ pull
+
+    expected, slopes = _evaluate(curves, cases.shape[1])
     for _ in range(_STEPS):
-        noise = weeks.noise(curves)
-        cost, downhill, curvature = weeks.local_model(curves, noise)
-        damped = curvature * (1 + damping[:, None, None] * np.eye(curves.shape[1]))
-        tried = curves + np.clip(np.linalg.solve(damped, downhill[:, :, None])[:, :, 0], -2, 2)
-        tried[:, 1:] = np.clip(tried[:, 1:], lowest, highest)
-        better = weeks.local_model(tried, noise)[0] < cost
-        curves = np.where(better[:, None], tried, curves)
-        damping = np.where(better, damping / 3, damping * 5)
-    return curves
-
-
-def _interval(name: str, values: np.ndarray, log_variance: np.ndarray) -> dict[str, np.ndarray]:
-    margin = np.exp(_Z_90 * np.sqrt(np.maximum(log_variance, 0)))
-    return {name: values, f"{name}_low": values / margin, f"{name}_high": values * margin}
-
-
-def _projection(weeks: _Weeks, curves: np.ndarray, so_far: np.ndarray) -> pd.DataFrame:
-    """What one number of waves says about each country, and its ``criterion``: lower is better."""
+        trust = precision(expected, weights)
+        downhill = slopes @ (trust * (observed - _steadied(expected)))[:, :, None]
+        downhill += (pull * (usual - curves))[:, :, None]
+        curvature = slopes * trust[:, None] @ slopes.mT + np.diag(pull)
+        step = np.linalg.solve(curvature * (1 + damping * np.eye(size)), downhill)[:, :, 0]
+        tried = curves + np.clip(step, -2, 2)
+        tried[:, 1:] = np.clip(tried[:, 1:], *np.tile(_WAVE_BOUNDS, size // 3))
+        tried_cases, tried_slopes = _evaluate(tried, cases.shape[1])
+        better = cost(tried, tried_cases, trust) < cost(curves, expected, trust)
+        for held, new in ((curves, tried), (expected, tried_cases), (slopes, tried_slopes)):
+            held[better] = new[better]
+        damping *= np.where(better, 1 / 3, 5)[:, None, None]
     # The extra weight on the last weeks is no extra knowledge, so it mustn't narrow the intervals.
-    plain = _Weeks(weeks.cases, weeks.weights > 0)
-    covariance = np.linalg.inv(plain.local_model(curves, plain.noise(curves))[2])[:, 1:, 1:]
-    size, peak, width = _waves(curves)
-    to_come = size * _share_below(peak / width)
-    pace = size / width * _bell(peak / width)
-    slopes = np.stack([to_come, pace, -pace * peak], axis=2).reshape(len(curves), -1)
-    remaining = to_come.sum(axis=1)
-    variance = np.einsum("bi,bij,bj->b", slopes, covariance, slopes) + remaining
-    final = _interval("final_total", remaining, np.log1p(variance / (remaining + 1) ** 2))
-    in_14_days = remaining - (size * _share_below((peak - 2) / width)).sum(axis=1)
-
-    current = np.arange(len(curves)), to_come.argmax(axis=1)
-    variances = np.diagonal(covariance, axis1=1, axis2=2)
-    peak_margin = _Z_90 * np.sqrt(np.maximum(variances[:, 1::3][current], 0))
-    expected = weeks.expected(curves)[0]
-    squares = np.maximum((weeks.misfit(expected) ** 2).sum(axis=1) / weeks.used, _COUNTING_NOISE)
-    criterion = weeks.used * np.log(squares) + 2 * curves.shape[1]
-    misplaced = (abs(weeks.cases - expected) * (weeks.weights > 0)).sum(axis=1)
-    return pd.DataFrame(
+    trust = precision(expected, np.sign(weights))
+    return curves, expected, np.linalg.inv(slopes * trust[:, None] @ slopes.mT + np.diag(pull))
+
+
+def _fit_waves(rises: np.ndarray, max_waves: int) -> list[list[tuple]]:
+    """For each row of weekly cases, a ``_FIT`` with each number of waves."""
+    cases, age = np.nan_to_num(rises), np.arange(rises.shape[1])
+    total = cases.sum(axis=1, keepdims=True)
+    # There is no background before the outbreak has taken hold, so those weeks are left out.
+    under_way = (total - cases.cumsum(axis=1) + cases > total / 300) | (age < MIN_WEEKS)
+    counted = under_way & ~np.isnan(rises)
+    weights, used = counted * (1 + 1.5 * np.exp(-age / 3)), counted.sum(axis=1)
+
+    curves, fits = np.log(total / len(age) / 4), []
+    expected = np.exp(curves)
+    misfit = (_steadied(cases) - _steadied(expected)) * weights
+    for _ in range(max_waves):
+        padded = np.pad(misfit, ((0, 0), (1, 1)), mode="edge")
+        week = (padded[:, :-2] + padded[:, 1:-1] + padded[:, 2:]).argmax(axis=1, keepdims=True)
+        height = np.maximum(np.take_along_axis(cases - expected, week, axis=1), 0.5)
+        log_width = np.full(week.shape, np.log(_USUAL_WIDTH))
+        wave = np.log(height * np.sqrt(2 * np.pi)) + log_width, -0.5 - week, log_width
+        curves, expected, covariance = _optimize(np.hstack([curves, *wave]), cases, weights)
+
+        misfit, size = (_steadied(cases) - _steadied(expected)) * weights, curves.shape[1]
+        noise = np.maximum((misfit**2).sum(axis=1) / used, _COUNTING_NOISE)
+        criterion = np.where(used >= 1.5 * size, used * np.log(noise) + 2 * size, np.inf)
+        misplaced = (abs(cases - expected) * counted / total).sum(axis=1)
+        fits.append(zip(criterion, misplaced, curves, covariance.reshape(len(cases), -1)))
+    return list(map(list, zip(*fits)))
+
+
+def _one_row_per_wave(fits: DataFrame) -> DataFrame:
+    """Each wave's parameters, the cases that it has ``to_come``, and their errors."""
+    first, size = F.col("first_parameter"), F.size("curve")
+
+    def covariance(row: int, column: int) -> Column:
+        return F.col("covariance")[(first + row) * size + first + column]
+
+    log_size, peak, log_width = (F.col("curve")[first + offset] for offset in range(3))
+    waves = fits.withColumn("first_parameter", F.explode(F.sequence(F.lit(1), size - 1, F.lit(3))))
+    waves = waves.withColumns({"cases": F.exp(log_size), "peak": peak, "width": F.exp(log_width)})
+    cases, peak, width = F.col("cases"), F.col("peak"), F.col("width")
+    waves = waves.withColumns(
         {
-            "criterion": np.where(weeks.used >= 1.5 * curves.shape[1], criterion, np.inf),
-            "confirmed": so_far,
-            "wave_count": size.shape[1],
-            "weekly_background": np.exp(curves[:, 0]),
-            "peak_day": np.rint(7 * peak[current]).astype(int),
-            "peak_day_low": np.floor(7 * (peak[current] - peak_margin)).astype(int),
-            "peak_day_high": np.ceil(7 * (peak[current] + peak_margin)).astype(int),
-            **_interval("wave_size", size[current], variances[:, 0::3][current]),
-            **{name: so_far + values for name, values in final.items()},
-            "total_in_14_days": so_far + in_14_days + 2 * np.exp(curves[:, 0]),
-            "fit_error": misplaced / weeks.cases.sum(axis=1),
+            "to_come": cases * normal_share_below(peak / width),
+            "after_14_days": cases * normal_share_below((peak - 2) / width),
+            "pace": cases * normal_density(peak / width) / width,
         }
     )
-
-
-def fit_waves(totals: list[np.ndarray], max_waves: int = MAX_WAVES) -> pd.DataFrame:
-    """Fit clean daily totals that rise and span ``MIN_WEEKS``. Days count from each one's last."""
-    weeks, so_far = _Weeks.of(totals), np.array([series[-1] for series in totals])
-    curves, candidates = np.log(weeks.cases.mean(axis=1, keepdims=True) / 4), []
-    for _ in range(max_waves):
-        curves = _optimized(weeks, _with_another_wave(weeks, curves))
-        candidates.append(_projection(weeks, curves, so_far))
-    ranked = pd.concat(candidates).sort_values("criterion", kind="stable")
-    return ranked.groupby(level=0).first().drop(columns="criterion")
-
-
-def _fit_batches(batches: Iterator[pd.DataFrame], max_waves: int) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        batch["totals"] = pd.Series(map(daily_totals, batch.day, batch.confirmed), dtype=object)
-        batch = batch[[series[-1] >= series[::-7][-1] + 1 for series in batch.totals]]
-        size = max(1, 7 * _BATCH_WEEKS // max(map(len, batch.totals), default=1))
-        for start in range(0, len(batch), size):
-            countries = batch[start : start + size].reset_index()
-            fits = fit_waves(list(countries.totals), max_waves)
-            yield countries[["country", "last_date"]].join(fits)
+    slopes = dict(enumerate([F.col("to_come"), F.col("pace"), -F.col("pace") * peak]))
+    variance = sum(slopes[i] * slopes[j] * covariance(i, j) for i in slopes for j in slopes)
+    errors = {"size_error": covariance(0, 0), "peak_error": covariance(1, 1), "error": variance}
+    return waves.withColumns({name: F.sqrt(F.abs(square)) for name, square in errors.items()})
 
 
 def wave_model_fit(country_daily: DataFrame, max_waves: int = MAX_WAVES) -> DataFrame:
     """One row per country whose case total has risen and spans at least ``MIN_WEEKS`` weeks.
 
     The current wave is the one with the most cases still to come; ``peak_date`` and ``wave_size``,
-    its final size, describe it. ``final_total`` is ``confirmed``, the cleaned total on
+    its final size, describe it. ``final_total`` is ``confirmed``, the repaired total on
     ``last_date``, plus all that is left of the fitted waves: it counts neither the background nor
     waves that haven't begun. ``*_low`` and ``*_high`` bound 90% intervals under the model, and
     ``fit_error`` is the absolute weekly error as a share of all cases.
     """
-    series = daily_series(country_daily, "country", "confirmed").filter(F.col("confirmed") >= 0)
+    candidates = per_stack(partial(_fit_waves, max_waves=max_waves), f"array<{_FIT}>", "rises")
+    lowest = F.array_position("candidates.criterion", F.array_min("candidates.criterion"))
     fits = (
-        pack_series(series, "country")
-        .select("country", F.array_max("report_date").alias("last_date"), "day", "confirmed")
-        .filter(F.array_max("day") >= 7 * MIN_WEEKS)
-        .mapInPandas(partial(_fit_batches, max_waves=max_waves), _RESULT)
+        weekly_rises(country_daily, "confirmed")
+        .filter(F.col("weeks") >= MIN_WEEKS)
+        .withColumn("candidates", candidates)
+        .withColumn("best", F.element_at("candidates", lowest.cast("int")))
+        .select("country", "last_date", F.col("latest_total").alias("confirmed"), "best.*")
+        .withColumn("weekly_background", F.exp(F.col("curve")[0]))
+    )
+    countries = (
+        _one_row_per_wave(fits)
+        .groupBy("country", "last_date", "confirmed", "weekly_background", "fit_error")
+        .agg(
+            F.count("*").cast("int").alias("wave_count"),
+            F.max(F.struct("to_come", "peak", "peak_error", "cases", "size_error")).alias("wave"),
+            F.sum("to_come").alias("to_come"),
+            F.sum("after_14_days").alias("after_14_days"),
+            F.sum(F.col("error") ** 2).alias("variance"),
+        )
+    )
+
+    def to_date(weeks: Column) -> Column:
+        return F.date_add("last_date", F.rint(weeks * 7).cast("int"))
+
+    wave, to_come, so_far = F.col("wave"), F.col("to_come"), F.col("confirmed")
+    log_to_come = F.coalesce(F.log(to_come), F.lit(-np.inf))
+    log_error = F.sqrt(F.log1p((F.col("variance") + to_come) / (to_come + 1) ** 2))
+    in_14_days = to_come - F.col("after_14_days") + 2 * F.col("weekly_background")
+    return countries.select(
+        "country",
+        "last_date",
+        "confirmed",
+        "wave_count",
+        "weekly_background",
+        *with_bounds("peak_date", wave.peak, wave.peak_error, to_date),
+        *with_bounds("wave_size", F.log(wave.cases), wave.size_error, F.exp),
+        *with_bounds("final_total", log_to_come, log_error, lambda rest: so_far + F.exp(rest)),
+        (so_far + in_14_days).alias("total_in_14_days"),
+        "fit_error",
     )
-    dates = {f"peak_day{end}": f"peak_date{end}" for end in ("", "_low", "_high")}
-    dated = fits.withColumns({name: F.date_add("last_date", name) for name in dates})
-    return dated.withColumnsRenamed(dates)

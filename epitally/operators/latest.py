@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.skew import by_group_size
+from epitally.operators.skew import thin_hot_groups
 
 # Of two reports on one day, the later arrival counts; the id settles simultaneous arrivals.
 ARRIVAL_ORDER = ("received_at", "report_id")
@@ -32,30 +33,28 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _extreme_row(rows, keys, order, F.min)
 
 
+def last_arrival(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The report of each group that arrived last."""
+    return last_row(reports, keys, ARRIVAL_ORDER)
+
+
 def latest_date(reports: DataFrame) -> Column:
     """The last ``report_date`` of a whole table, as a scalar subquery."""
     return reports.agg(F.max("report_date")).scalar()
 
 
-def current_reports(reports: DataFrame, place: str, *values: str) -> DataFrame:
-    """``place``, ``report_date`` and ``values`` of the report that counts for each place and day."""
-    narrow = reports.select(place, "report_date", *values, *ARRIVAL_ORDER)
-    return last_row(narrow, [place, "report_date"], ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
-
-
-def daily_series(reports: DataFrame, place: str, *values: str) -> DataFrame:
-    """The ``current_reports`` of every named place, laid out for work along each place's series.
+def daily_series(
+    reports: DataFrame, place: str, *values: str, keep: Callable[..., DataFrame] = last_row
+) -> DataFrame:
+    """``place``, ``report_date`` and ``values`` of each named place's last report for each day.
 
     One shuffle by place serves both the deduplication and the caller's windows and groupings.
     A place with too many reports for one task is first cut down to one row per day, so the
-    calendar bounds the length of every series.
+    calendar bounds the length of every series. ``keep=first_row`` takes the first arrivals.
     """
     day = [place, "report_date"]
-    narrow = reports.filter(F.col(place).isNotNull()).select(*day, *values, *ARRIVAL_ORDER)
-    thinned = by_group_size(
-        narrow,
-        [place],
-        ordinary=lambda rows: rows,
-        oversized=lambda rows: last_row(rows, day, ARRIVAL_ORDER),
-    )
-    return last_row(thinned.repartition(place), day, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER)
+    one_per_day = partial(keep, keys=day, order=ARRIVAL_ORDER)
+    needed = dict.fromkeys([*day, *values, *ARRIVAL_ORDER])
+    named = reports.filter(F.col(place).isNotNull()).select(*needed)
+    thinned = thin_hot_groups(named, [place], one_per_day)
+    return one_per_day(thinned.repartition(place)).select(*day, *values)

@@ -4,21 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Fits work on a square matrix per series; a stack holds about this many of their cells.
+_STACK_CELLS = 300_000
+
 
 def pack_series(series: DataFrame, place: str) -> DataFrame:
     """One row per place, with every other column of a ``daily_series`` as an array in date order.
 
-    ``day`` is added: the days since the place's first date. The calendar bounds the arrays.
+    ``day`` is added: each date as a number. The calendar bounds the arrays.
     """
-    values = ["report_date", *(name for name in series.columns if name not in (place, "report_date"))]
-    packed = series.groupBy(place).agg(F.sort_array(F.collect_list(F.struct(*values))).alias("_all"))
-    arrays = packed.select(place, *(F.col("_all")[name].alias(name) for name in values))
-    first_date = F.col("report_date")[0]
-    return arrays.withColumn("day", F.transform("report_date", lambda d: F.datediff(d, first_date)))
+    days = series.withColumn("day", F.unix_date("report_date"))
+    values = ["day", *(name for name in series.columns if name != place)]
+    packed = days.groupBy(place).agg(F.sort_array(F.collect_list(F.struct(*values))).alias("_all"))
+    return packed.select(place, *(F.col("_all")[name].alias(name) for name in values))
 
 
 def per_series(function: Callable, result_type: str, *arrays: Column | str) -> Column:
@@ -29,3 +32,21 @@ def per_series(function: Callable, result_type: str, *arrays: Column | str) -> C
 
     # The flag keeps the optimizer from running the function a second time for a filter.
     return F.pandas_udf(apply, result_type).asNondeterministic()(*arrays)
+
+
+def per_stack(function: Callable, result_type: str, array: Column | str) -> Column:
+    """Call ``function`` with bounded matrices of equally long series, for one result per row.
+
+    That lets an iterative fit advance many series in each array operation.
+    """
+
+    def apply(batch: pd.Series) -> pd.Series:
+        results = {}
+        for length, alike in batch.groupby(batch.map(len)):
+            height = max(1, _STACK_CELLS // length**2)
+            for start in range(0, len(alike), height):
+                stack = alike.iloc[start : start + height]
+                results.update(zip(stack.index, function(np.array(stack.tolist(), dtype=float))))
+        return pd.Series([results[row] for row in batch.index], dtype=object)
+
+    return F.pandas_udf(apply, result_type).asNondeterministic()(array)

@@ -7,6 +7,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.workspace import checkpoint
+
 GROUP_ROWS_SETTING = "spark.epitally.maxGroupRows"
 DEFAULT_GROUP_ROWS = 100_000
 MAX_LISTED_GROUPS = 1_000
@@ -51,8 +53,9 @@ def by_group_size(
     """Send groups that fit one task through ``ordinary``, and all others through ``oversized``.
 
     ``oversized`` must be right for groups of any size: it gets every row when the large groups
-    are too many to list. Where ``rows`` are costly to compute, ``sized_by`` is probed instead: a
-    table of some of the key columns whose groups are at least as large.
+    are too many to list. For ``rows`` that are costly to compute, pass ``sized_by``: a table of
+    some of the key columns whose groups are at least as large. It is probed in their place, and
+    they are computed only once.
     """
     probed = rows.select(*keys) if sized_by is None else sized_by
     groups = hot_groups(probed, probed.columns)
@@ -61,15 +64,28 @@ def by_group_size(
     if len(groups) == MAX_LISTED_GROUPS:
         return oversized(rows)
     hot = in_groups(probed.columns, groups)
+    rows = rows if sized_by is None else checkpoint(rows)
     return ordinary(rows.filter(~hot)).unionByName(oversized(rows.filter(hot)))
 
 
-def with_one_shuffle(rows: DataFrame, key: str, steps: Transform) -> DataFrame:
-    """Run ``steps`` whose groupings all include ``key`` on a single shuffle by that key.
+def thin_hot_groups(rows: DataFrame, keys: Sequence[str], reduce: Transform) -> DataFrame:
+    """Pre-aggregate the oversized groups, so that all rows can then be shuffled by ``keys``.
+
+    Reports are nearly unique, so pre-aggregating the other groups would cost a sort for nothing.
+    """
+    return by_group_size(
+        rows, keys, lambda part: part, lambda part: reduce(part).select(*rows.columns)
+    )
+
+
+def with_one_shuffle(
+    rows: DataFrame, keys: Sequence[str], steps: Transform, sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Run ``steps`` whose groupings all include ``keys`` on a single shuffle by those.
 
     Rows of hot keys skip that shuffle and keep the finer, pre-aggregated ones of ``steps``.
     """
-    return by_group_size(rows, [key], lambda part: steps(part.repartition(key)), steps)
+    return by_group_size(rows, keys, lambda part: steps(part.repartition(*keys)), steps, sized_by)
 
 
 def record_counts(rows: DataFrame, key: str) -> DataFrame:

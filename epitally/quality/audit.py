@@ -46,7 +46,7 @@ def panel_quality_audit(country_daily: DataFrame) -> DataFrame:
     falling days and impossible days (more closed cases than cases) go by each day's last report.
     """
     reports = country_daily.select("country", "report_date", *ARRIVAL_ORDER, *TOTALS)
-    return with_one_shuffle(reports, "country", _audit)
+    return with_one_shuffle(reports, ["country"], _audit)
 
 
 def _versions(reports: DataFrame, days: Groups) -> DataFrame:

@@ -6,33 +6,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import minutes_after_day
-from epitally.operators.latest import ARRIVAL_ORDER, first_row, latest_date
+from epitally.operators.latest import daily_series, first_row, latest_date
 
 DELAY_PERCENTILES = (50, 90, 99)
 LATE_MINUTES = 24 * 60
 
+_BLOCK_DAYS = 64
+
+
+def _run_ends(county_daily: DataFrame) -> DataFrame:
+    """Reported days that may begin or end an unbroken run; ``ends_run`` marks the latter.
+
+    Each block of a county's days is first reduced to one number with a bit per reported day, so
+    little is shuffled, and the days inside a run never become rows again.
+    """
+    day = F.unix_date("report_date")
+    blocks = (
+        county_daily.withColumn("bit", F.pmod(day, F.lit(_BLOCK_DAYS)))
+        .groupBy("county_id", F.date_sub("report_date", "bit").alias("block_start"))
+        .agg(F.expr("bit_or(1L << bit)").alias("days"))
+        .withColumn("starts", F.expr("days & ~(days << 1)"))
+        .withColumn("ends", F.expr("days & ~(days >>> 1)"))
+    )
+    return (
+        blocks.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_DAYS - 1))))
+        .filter("bit_get(starts | ends, bit) = 1")
+        .select(
+            "county_id",
+            F.date_add("block_start", "bit").alias("reported"),
+            (F.bit_get("ends", "bit") == 1).alias("ends_run"),
+        )
+    )
+
 
 def reporting_gaps(county_daily: DataFrame) -> DataFrame:
     """Each run of days without a report, from a county's first report to the table's last day.
 
     A gap that reaches the last day is ``ongoing``: the county has gone silent.
     """
-    counties = county_daily.groupBy("county_id").agg(
-        F.sort_array(F.collect_set("report_date")).alias("reported")
+    resumed = F.lead("reported").over(Window.partitionBy("county_id").orderBy("reported"))
+    gaps = (
+        _run_ends(county_daily)
+        .withColumn("resumed", resumed)
+        .withColumn("gap_end", F.coalesce(F.date_sub("resumed", 1), latest_date(county_daily)))
+        .filter(F.col("ends_run") & (F.col("gap_end") > F.col("reported")))
+    )
+    return gaps.select(
+        "county_id",
+        F.date_add("reported", 1).alias("gap_start"),
+        "gap_end",
+        F.datediff("gap_end", "reported").alias("gap_days"),
+        F.isnull("resumed").alias("ongoing"),
     )
-
-    def gap_after(day: Column, index: Column) -> Column:
-        end = F.coalesce(F.date_sub(F.get("reported", index + 1), 1), "last_day")
-        return F.struct(
-            F.date_add(day, 1).alias("gap_start"),
-            end.alias("gap_end"),
-            F.datediff(end, day).alias("gap_days"),
-            (end == F.col("last_day")).alias("ongoing"),
-        )
-
-    gaps = F.filter(F.transform("reported", gap_after), lambda gap: gap.gap_days > 0)
-    counties = counties.withColumn("last_day", latest_date(county_daily))
-    return counties.withColumn("gaps", gaps).select("county_id", F.inline("gaps"))
 
 
 def reporting_delay_profile(county_daily: DataFrame) -> DataFrame:
@@ -41,10 +66,9 @@ def reporting_delay_profile(county_daily: DataFrame) -> DataFrame:
     The percentiles come from a histogram with one row per minute, whose size depends on the
     span of the delays and not on the number of reports.
     """
-    day = ["county_id", "report_date"]
-    reports = county_daily.select(*day, "province_state", *ARRIVAL_ORDER)
+    first = daily_series(county_daily, "county_id", "province_state", "received_at", keep=first_row)
     delay = minutes_after_day("report_date", "received_at").alias("delay")
-    histogram = first_row(reports, day, ARRIVAL_ORDER).groupBy("province_state", delay).count()
+    histogram = first.groupBy("province_state", delay).count()
     state = Window.partitionBy("province_state")
     cumulated = histogram.withColumns(
         {"arrived": F.sum("count").over(state.orderBy("delay")), "all": F.sum("count").over(state)}

@@ -11,7 +11,7 @@ def child(location: str, *names: str) -> str:
 
 
 def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -21,6 +21,23 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what a folder holds; none if it isn't there."""
+    file_system, path = _resolve(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else []
+    return {entry.getPath().getName() for entry in entries}
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a location that isn't taken yet."""
+    file_system, path = _resolve(spark, target)
+    if file_system.exists(path):
+        raise FileExistsError(target)
+    file_system.mkdirs(path.getParent())
+    if not file_system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"can't move {source} to {target}")
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The name of one data file at a file, folder or glob pattern; None if there is none."""
     file_system, path = _resolve(spark, location)

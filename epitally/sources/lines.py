@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.functions.text import is_blank
 from epitally.operators.joins import lookup_join
 from epitally.operators.skew import max_group_rows
-from epitally.workspace import checkpoint
+from epitally.workspace import checkpoint, on_all_cores
 
 LINE_KEY = ("file_name", "line_no")
 LINE_COLUMNS = (*LINE_KEY, "line_text")
@@ -52,7 +52,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 def record_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines that differ from their file's header, with the other columns of ``headers``."""
     headers = file_headers(lines) if headers is None else headers
-    headed = lookup_join(lines.select(*LINE_COLUMNS), headers, ["file_name"], "left")
+    headed = lookup_join(on_all_cores(lines.select(*LINE_COLUMNS)), headers, ["file_name"], "left")
     return headed.filter(~F.col("line_text").eqNullSafe(F.col("header"))).drop("header")
 
 

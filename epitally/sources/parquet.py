@@ -45,15 +45,23 @@ def replace_dataset(rows: DataFrame, location: str, partition_by: str | None = N
 
 
 def publish(
-    folder: str, datasets: Mapping[str, DataFrame], partition_by: Mapping[str, str] | None = None
+    spark: SparkSession,
+    folder: str,
+    datasets: Mapping[str, DataFrame | Callable[[], DataFrame]],
+    partition_by: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace several named datasets under ``folder`` at once, and return them as read back."""
-    layouts = partition_by or {}
-    writes = {
-        name: partial(replace_dataset, rows, files.child(folder, name), layouts.get(name))
-        for name, rows in datasets.items()
-    }
-    return side_by_side(next(iter(datasets.values())).sparkSession, writes)
+    """Replace several named datasets under ``folder`` at once, and return them as read back.
+
+    Give a dataset as a function if building it runs Spark jobs, as a whole ranking does; those
+    then overlap with the other writes.
+    """
+
+    def write(name: str) -> DataFrame:
+        given = datasets[name]
+        rows = given if isinstance(given, DataFrame) else given()
+        return replace_dataset(rows, files.child(folder, name), (partition_by or {}).get(name))
+
+    return side_by_side(spark, {name: partial(write, name) for name in datasets})
 
 
 def fan_out(
@@ -64,5 +72,5 @@ def fan_out(
 ) -> dict[str, DataFrame]:
     """Read ``rows`` once and ``publish`` several reports on them. The cache is released after."""
     with cached(rows) as shared:
-        datasets = {name: report(shared) for name, report in reports.items()}
-        return publish(folder, datasets, partition_by)
+        datasets = {name: partial(report, shared) for name, report in reports.items()}
+        return publish(rows.sparkSession, folder, datasets, partition_by)

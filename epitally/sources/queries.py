@@ -55,7 +55,7 @@ def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The county records, read under the schema stored with them."""
-    return parquet.read_dataset(spark, files.child(data_dir, f"{COUNTY_DAILY.name}.parquet"))
+    return parquet.read_dataset(spark, COUNTY_DAILY.location(data_dir))
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,10 +21,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A named table with a declared schema."""
+    """A named table with a declared schema. A feed's rows come in the order of ``arrival``."""
 
     name: str
     fields: tuple[Field, ...]
+    arrival: str | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -37,11 +38,19 @@ class Table:
     def needing(self, *names: str) -> Table:
         """The same table with more columns marked as needed."""
         fields = (replace(f, needed=f.needed or f.name in names) for f in self.fields)
-        return Table(self.name, tuple(fields))
+        return replace(self, fields=tuple(fields))
+
+    def only(self, *names: str) -> Table:
+        """The same table for a reader that uses just some of its columns."""
+        return replace(self, fields=tuple(field for field in self.fields if field.name in names))
+
+    def location(self, data_dir: str) -> str:
+        """The table's Parquet file or folder in a data folder."""
+        return files.child(data_dir, f"{self.name}.parquet")
 
     def load(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """Read the Parquet file or folder ``<data_dir>/<name>.parquet``."""
-        return spark.read.schema(self.ddl).parquet(files.child(data_dir, f"{self.name}.parquet"))
+        """Read the table from a data folder."""
+        return spark.read.schema(self.ddl).parquet(self.location(data_dir))
 
 
 _COUNTRY = Field("country", "string", "Country/Region", needed=True)
@@ -74,6 +83,7 @@ COUNTRY_DAILY = Table(
         Field("new_cases", "bigint", "New cases"),
         Field("received_at", "timestamp"),
     ),
+    arrival="received_at",
 )
 
 # One row per delivered report of a county and day.
@@ -89,6 +99,7 @@ COUNTY_DAILY = Table(
         _DEATHS,
         Field("received_at", "timestamp"),
     ),
+    arrival="received_at",
 )
 
 # One row per country: a publisher's snapshot of the latest figures.
@@ -177,11 +188,12 @@ COUNTY_REVISIONS = Table(
         Field("issued_at", "timestamp", needed=True),
         Field("remark", "string"),
     ),
+    arrival="issued_at",
 )
 
 # Archives of raw deliveries, one row per line: weekly snapshots and daily country reports.
-SNAPSHOT_LINES = Table("snapshot_lines", _LINE_FIELDS)
-PANEL_LINES = Table("panel_lines", _LINE_FIELDS)
+SNAPSHOT_LINES = Table("snapshot_lines", _LINE_FIELDS, arrival="line_id")
+PANEL_LINES = Table("panel_lines", _LINE_FIELDS, arrival="line_id")
 
 TABLES = (
     COUNTRY_DAILY,

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import HOUR_MICROS, floor_div
 from epitally.functions.rates import SPIKE_Z_SCORE, z_score
 from epitally.operators.joins import lookup_join
-from epitally.operators.latest import ARRIVAL_ORDER
+from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER
 from epitally.operators.ranking import best_rows
 from epitally.operators.windows import trailing
 from epitally.sources.parquet import read_if_present, replace_dataset
+from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
 from epitally.streaming.base import BatchLog, CarriedState, StreamJob
 from epitally.workspace import checkpoint, side_by_side
 
@@ -25,6 +26,9 @@ class SpikeAlerts(StreamJob):
     and a report older than all of those is taken for a repeat.
     """
 
+    inputs = (COUNTRY_DAILY.only("country", *SERIES_ORDER, "new_cases"),)
+    needs_order = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -46,8 +50,7 @@ class SpikeAlerts(StreamJob):
         )
 
     def prepare(self, country_daily: DataFrame) -> DataFrame:
-        counted = country_daily.dropna(subset=["country", "new_cases"])
-        return counted.select("report_id", "country", "report_date", "new_cases", "received_at")
+        return country_daily.select(*self.inputs[0].columns).dropna(subset=["country", "new_cases"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         recent = self.recent.before(batch_id)
@@ -97,9 +100,12 @@ class SilenceAlerts(StreamJob):
     """Keep an alert for every silence of over ``hours`` in a county's feed; open until it resumes.
 
     The state is each county's spells of unbroken contact. Time is the latest arrival from any
-    county, never the clock's, and the order of the batches doesn't matter.
+    county, never the clock's. A batch that comes out of turn raises alerts that later ones undo.
     """
 
+    inputs = (COUNTY_DAILY.only("county_id", "received_at"),)
+    needs_order = True
+
     def __init__(self, spark: SparkSession, location: str, hours: int = 72) -> None:
         super().__init__(spark, location)
         self.patience = hours * HOUR_MICROS

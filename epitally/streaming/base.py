@@ -15,11 +15,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from epitally.sources import files
 from epitally.sources.parquet import no_rows, read_if_present, replace_dataset
+from epitally.sources.schemas import Table
 
 
 class StreamJob(ABC):
-    """A stream whose checkpoint, state and results all live under ``location``."""
+    """A stream whose checkpoint, state and results all live under ``location``.
 
+    ``inputs`` declares the schema of each stream that the job takes. ``needs_order`` says whether
+    its batches must come in order of arrival.
+    """
+
+    inputs: tuple[Table, ...]
+    needs_order = False
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, location: str) -> None:

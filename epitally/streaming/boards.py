@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from epitally.functions.rates import percent
 from epitally.operators.joins import lookup_join
-from epitally.operators.latest import ARRIVAL_ORDER, last_row
+from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER, latest_date
 from epitally.sources.parquet import read_if_present, replace_dataset
+from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
 from epitally.streaming.base import BatchLog, CarriedState, StreamJob
 from epitally.trends.states import newest_county_reports
 from epitally.workspace import checkpoint
@@ -80,19 +81,30 @@ class RestatedTotals(StreamJob):
         return read_if_present(self.spark, self.path("board"), self.board_schema)
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        arrivals = checkpoint(last_row(batch, _COUNTRY_DAY, ["report"]))
-        oldest = arrivals.agg(F.min("report_date")).first()[0]
-        logged = self.changes.before(batch_id).filter(F.col("report_date") >= oldest)
-        rivals = lookup_join(logged, arrivals.select(*_COUNTRY_DAY), _COUNTRY_DAY)
-        current = rivals.groupBy(*_COUNTRY_DAY).agg(F.max("report").alias("replaced"))
-        newer = F.isnull("replaced") | (F.col("report") > F.col("replaced"))
-        return lookup_join(arrivals, checkpoint(current), _COUNTRY_DAY, "left").filter(newer)
+        rivals = self._rivals(batch, batch_id).withColumn("replaced", F.col("report"))
+        # Spark sorts to compare structs, and sorts fastest on a leading number that rarely ties.
+        days = batch.unionByName(rivals, allowMissingColumns=True).groupBy(
+            F.xxhash64(*_COUNTRY_DAY).alias("hash"), *_COUNTRY_DAY
+        )
+        current = days.agg(F.max("report").alias("report"), F.max("replaced").alias("replaced"))
+        return current.filter(~F.col("report").eqNullSafe(F.col("replaced"))).drop("hash")
+
+    def _rivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The logged reports on the country days of the batch. Only its late rows can have any."""
+        logged = self.changes.before(batch_id)
+        if batch_id == 0:
+            return logged
+        late = batch.filter(F.col("report_date") <= latest_date(self.totals.before(batch_id)))
+        days = checkpoint(late.select(*_COUNTRY_DAY).distinct())
+        oldest = days.agg(F.min("report_date")).first()[0]
+        return lookup_join(logged.filter(F.col("report_date") >= oldest), days, _COUNTRY_DAY)
 
 
 class GlobalFatalityBoard(RestatedTotals):
     """The world's case fatality on each day, from the current report of every country."""
 
     measures = ("confirmed", "deaths")
+    inputs = (COUNTRY_DAILY.only("country", *SERIES_ORDER, *measures),)
     groups = {"report_date": "date"}
     board_schema = (
         "report_date date, country_count bigint, global_confirmed bigint, global_deaths bigint,"
@@ -112,6 +124,7 @@ class ContinentWindows(RestatedTotals):
     """Each continent's new cases in every window of ``days`` calendar days."""
 
     measures = ("new_cases",)
+    inputs = (COUNTRY_DAILY.only("country", *SERIES_ORDER, *measures),)
     groups = {"continent": "string", "report_date": "date"}
     board_schema = (
         "continent string, window_start date, window_end date, new_cases bigint,"
@@ -148,6 +161,9 @@ class StateBoard(StreamJob):
     The state is one row per county, which Spark's own streaming aggregation keeps.
     """
 
+    inputs = (
+        COUNTY_DAILY.only("county_id", *SERIES_ORDER, "province_state", "confirmed", "deaths"),
+    )
     output_mode = "complete"
     board_schema = (
         "province_state string, county_count bigint, confirmed bigint, deaths bigint,"

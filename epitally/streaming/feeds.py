@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -14,6 +15,8 @@ from epitally.sources.schemas import Table
 from epitally.streaming.base import StreamJob
 from epitally.workspace import scratch_folder, side_by_side
 
+BACKFILL_BATCHES = 3
+
 
 def watch_table(spark: SparkSession, inbox: str, table: Table, **options) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``, under the table's declared schema."""
@@ -25,32 +28,61 @@ def watch_text(spark: SparkSession, inbox: str, **options) -> DataFrame:
     return located_lines(spark.readStream.options(**options).text(inbox))
 
 
-def replay(job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: int = 3) -> DataFrame:
-    """Backfill ``job`` from stored tables, and return its result.
+def _arrived_between(rows: DataFrame, order: str, after: object, until: object) -> DataFrame:
+    rows = rows if after is None else rows.filter(F.col(order) > after)
+    return rows if until is None else rows.filter(F.col(order) <= until)
+
+
+def replay(
+    job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: int = BACKFILL_BATCHES
+) -> DataFrame:
+    """Deliver stored rows to ``job`` in order of arrival, and return its result.
 
-    A feed is a table and the column that orders its arrival. All feeds are cut at the same
-    quantiles of the first. Each delivery is put in an inbox, and the job resumes from its
+    A feed is a table and the column that orders it; all feeds are cut at the same quantiles of
+    the first. One delivery at a time is put in the inboxes, and the job resumes from its
     checkpoint to take it in, so that no later row can overtake it.
     """
     spark = job.spark
-    folder = scratch_folder(spark, "inbox")
-    inboxes = {files.child(folder, str(number)): feed for number, feed in enumerate(feeds)}
+    folder = scratch_folder(spark, "replay")
     leading, leading_order = feeds[0]
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
-    quantiles = F.explode(F.percentile_approx(leading_order, shares, 100))
-    # Cuts pass through Python as text: a local time would be ambiguous when the clocks go back.
-    cuts = leading.select(quantiles.alias("cut")).select(F.to_json(F.struct("cut"))).collect()
-    cut_type = leading.select(F.col(leading_order).alias("cut")).schema
-    bounds = [F.from_json(F.lit(cut), cut_type)["cut"] for (cut,) in cuts[:-1]]
-
-    for after, until in zip([None, *bounds], [*bounds, None]):
-        writes = {}
-        for inbox, (rows, order) in inboxes.items():
-            rows = rows if after is None else rows.filter(F.col(order) > after)
-            rows = rows if until is None else rows.filter(F.col(order) <= until)
-            writes[inbox] = partial(rows.write.mode("append").parquet, inbox)
-        side_by_side(spark, writes)
-        job.catch_up(
-            *(spark.readStream.schema(rows.schema).parquet(at) for at, (rows, _) in inboxes.items())
+    shares = [number / deliveries for number in range(deliveries)]
+    quantiles = leading.agg(F.percentile_approx(leading_order, shares, 100)).toArrow()[0][0]
+    cuts = (quantiles.as_py() or [])[1:]
+    periods = list(zip([None, *cuts], [*cuts, None]))
+
+    def place(box: str, feed: int, delivery: int | str) -> str:
+        return files.child(folder, box, str(feed), str(delivery))
+
+    parcels = {
+        place("outbox", feed, delivery): _arrived_between(rows, order, *period)
+        for feed, (rows, order) in enumerate(feeds)
+        for delivery, period in enumerate(periods)
+    }
+    side_by_side(spark, {at: partial(rows.write.parquet, at) for at, rows in parcels.items()})
+
+    for delivery in range(len(periods)):
+        streams = []
+        for feed, (rows, _) in enumerate(feeds):
+            files.move(spark, place("outbox", feed, delivery), place("inbox", feed, delivery))
+            streams.append(spark.readStream.schema(rows.schema).parquet(place("inbox", feed, "*")))
+        job.catch_up(*streams)
+    return job.result()
+
+
+def backfill(job: StreamJob, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """Stream the job's input tables from a data folder through it, and return its result.
+
+    Tables of many files are streamed from where they lie, unless the job needs them in order.
+    """
+    tables = {table: table.load(job.spark, data_dir) for table in job.inputs}
+    file_counts = {table: len(rows.inputFiles()) for table, rows in tables.items()}
+    if job.needs_order or min(file_counts.values()) < max(batches, 2):
+        return replay(job, [(rows, table.arrival) for table, rows in tables.items()], batches)
+    streams = (
+        watch_table(
+            job.spark, table.location(data_dir), table, maxFilesPerTrigger=math.ceil(size / batches)
         )
+        for table, size in file_counts.items()
+    )
+    job.catch_up(*streams)
     return job.result()

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_start, utc_date
 from epitally.ingest.validation import split_snapshot_lines
+from epitally.operators.latest import ARRIVAL_ORDER, last_row
 from epitally.plans.snapshot import CORE_COUNTS, fill_null_counts
 from epitally.sources.lines import LINE_COLUMNS, LINE_KEY, number_lines
-from epitally.sources.schemas import COUNTY_DAILY
-from epitally.sources.stored import PartitionedTable
+from epitally.sources.schemas import COUNTY_DAILY, SNAPSHOT_LINES
+from epitally.sources.stored import PartitionedDataset, UpsertTable
 from epitally.streaming.base import BatchLog, StreamJob
 from epitally.workspace import checkpoint, side_by_side
 
@@ -26,12 +27,14 @@ class SnapshotUpsert(StreamJob):
     over ``buckets`` folders by country; that number must stay the same for the table's life.
     """
 
+    inputs = (SNAPSHOT_LINES,)
+
     def __init__(self, spark: SparkSession, location: str, buckets: int = 8) -> None:
         super().__init__(spark, location)
         self.buckets = buckets
         counts = ", ".join(f"{name} bigint" for name in CORE_COUNTS)
         schema = f"country string, {counts}, file_name string, line_no bigint, bucket int"
-        self.table = PartitionedTable(spark, self.path("countries"), schema, "bucket")
+        self.table = UpsertTable(spark, self.path("countries"), schema, "bucket")
         self.quarantine = BatchLog(
             spark, self.path("quarantine"), "file_name string, line_no bigint, line_text string"
         )
@@ -48,10 +51,11 @@ class SnapshotUpsert(StreamJob):
         figures = fill_null_counts(records.filter(named))
         figures = figures.select("country", *CORE_COUNTS, *LINE_KEY, bucket)
         rejects = records.filter(~named).select(*LINE_COLUMNS)
+        last_line = partial(last_row, order=LINE_KEY)
         side_by_side(
             self.spark,
             {
-                "upsert": partial(self.table.upsert, figures, ["country"], LINE_KEY),
+                "upsert": partial(self.table.merge, figures, ["country"], last_line),
                 "quarantine": partial(self.quarantine.write, batch_id, rejects),
             },
         )
@@ -63,16 +67,19 @@ class SnapshotUpsert(StreamJob):
 class ReportIngest(StreamJob):
     """Store each county report once: by date if it is timely, apart if over ``late_days`` late.
 
-    A repeat falls in the same folder as its original, so only the folders that a batch touches
-    are searched, however long ago the original came.
+    A repeat has the date and the arrival time of its original, so only the batch's own folders and
+    period of arrival are searched, however long ago the original came.
     """
 
+    inputs = (COUNTY_DAILY,)
+
     def __init__(self, spark: SparkSession, location: str, late_days: int = 7) -> None:
         super().__init__(spark, location)
         self.late_days = late_days
-        self.timely = PartitionedTable(spark, self.path("reports"), COUNTY_DAILY.ddl, "report_date")
-        self.late = PartitionedTable(
-            spark, self.path("late"), f"{COUNTY_DAILY.ddl}, arrival_month date", "arrival_month"
+        schema = COUNTY_DAILY.ddl
+        self.timely = PartitionedDataset(spark, self.path("reports"), schema, "report_date")
+        self.late = PartitionedDataset(
+            spark, self.path("late"), f"{schema}, arrival_month date", "arrival_month"
         )
 
     def prepare(self, county_daily: DataFrame) -> DataFrame:
@@ -81,13 +88,13 @@ class ReportIngest(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrival = utc_date("received_at")
         is_late = F.datediff(arrival, "report_date") > self.late_days
-        timely = batch.filter(~is_late).distinct()
-        late = batch.filter(is_late).distinct().withColumn("arrival_month", month_start(arrival))
+        timely = batch.filter(~is_late)
+        late = checkpoint(batch.filter(is_late).withColumn("arrival_month", month_start(arrival)))
         side_by_side(
             self.spark,
             {
-                "timely": partial(self.timely.append_new, timely, ["report_id"]),
-                "late": partial(self.late.append_new, late, ["report_id"]),
+                "timely": partial(self.timely.append_new, timely, ARRIVAL_ORDER),
+                "late": partial(self.late.append_new, late, ARRIVAL_ORDER),
             },
         )
 

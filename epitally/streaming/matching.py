@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import HOUR_MICROS, floor_div
 from epitally.operators.joins import lookup_join
 from epitally.sources import files
+from epitally.sources.schemas import COUNTY_DAILY, COUNTY_REVISIONS
 from epitally.streaming.base import BatchLog, CarriedState, StreamJob
 from epitally.workspace import side_by_side
 
@@ -29,6 +30,11 @@ class RevisionMatch(StreamJob):
     correction counts as unmatched for just as long as it has no pair.
     """
 
+    inputs = (
+        COUNTY_REVISIONS.only("revision_id", "issued_at", *_COUNTY_DAY, "confirmed", "deaths"),
+        COUNTY_DAILY.only("report_id", "received_at", *_COUNTY_DAY, "confirmed", "deaths"),
+    )
+
     def __init__(self, spark: SparkSession, location: str, hours: int = 336) -> None:
         super().__init__(spark, location)
         self.reach = hours * HOUR_MICROS

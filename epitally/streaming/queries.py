@@ -1,19 +1,13 @@
-"""Replay the tables in a data folder through each stream job, storing to a scratch folder."""
+"""Stream the tables in a data folder through each stream job, storing to a scratch folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.sources.schemas import (
-    COUNTRY_DAILY,
-    COUNTRY_PROFILE,
-    COUNTY_DAILY,
-    COUNTY_REVISIONS,
-    SNAPSHOT_LINES,
-)
+from epitally.sources.schemas import COUNTRY_PROFILE
 from epitally.streaming.alerts import SilenceAlerts, SpikeAlerts
 from epitally.streaming.boards import ContinentWindows, GlobalFatalityBoard, StateBoard
-from epitally.streaming.feeds import replay
+from epitally.streaming.feeds import backfill
 from epitally.streaming.intake import ReportIngest, SnapshotUpsert
 from epitally.streaming.matching import RevisionMatch
 from epitally.workspace import scratch_folder
@@ -22,48 +16,47 @@ from epitally.workspace import scratch_folder
 def stream_snapshot_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's figures from the newest snapshot, kept up to date as lines arrive."""
     job = SnapshotUpsert(spark, scratch_folder(spark, "snapshot-upsert"))
-    return replay(job, [(SNAPSHOT_LINES.load(spark, data_dir), "line_id")])
+    return backfill(job, data_dir)
 
 
 def stream_report_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every county report once, late ones apart, and count what is stored for each date."""
     job = ReportIngest(spark, scratch_folder(spark, "report-ingest"))
-    return replay(job, [(COUNTY_DAILY.load(spark, data_dir), "received_at")])
+    return backfill(job, data_dir)
 
 
 def stream_global_death_pct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The world's daily case fatality, corrected as restatements arrive."""
     job = GlobalFatalityBoard(spark, scratch_folder(spark, "global-fatality"))
-    return replay(job, [(COUNTRY_DAILY.load(spark, data_dir), "received_at")])
+    return backfill(job, data_dir)
 
 
 def stream_continent_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding seven-day sums of each continent's new cases, corrected as restatements arrive."""
     profile = COUNTRY_PROFILE.load(spark, data_dir)
     job = ContinentWindows(spark, scratch_folder(spark, "continent-windows"), profile)
-    return replay(job, [(COUNTRY_DAILY.load(spark, data_dir), "received_at")])
+    return backfill(job, data_dir)
 
 
 def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every state's current totals, updated as its counties report."""
     job = StateBoard(spark, scratch_folder(spark, "state-board"))
-    return replay(job, [(COUNTY_DAILY.load(spark, data_dir), "received_at")])
+    return backfill(job, data_dir)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each country report that stands far above the 28 that arrived before it."""
     job = SpikeAlerts(spark, scratch_folder(spark, "spike-alerts"))
-    return replay(job, [(COUNTRY_DAILY.load(spark, data_dir), "received_at")])
+    return backfill(job, data_dir)
 
 
 def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each silence of over 72 hours in a county's feed, closed when it resumes."""
     job = SilenceAlerts(spark, scratch_folder(spark, "silence-alerts"))
-    return replay(job, [(COUNTY_DAILY.load(spark, data_dir), "received_at")])
+    return backfill(job, data_dir)
 
 
 def stream_revision_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every correction with the reports of the two weeks before that it corrects, if any."""
     job = RevisionMatch(spark, scratch_folder(spark, "revision-match"))
-    revisions, reports = COUNTY_REVISIONS.load(spark, data_dir), COUNTY_DAILY.load(spark, data_dir)
-    return replay(job, [(revisions, "issued_at"), (reports, "received_at")])
+    return backfill(job, data_dir)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import month_start, week_start
 from epitally.functions.rates import per_100k
-from epitally.operators.joins import lookup_join
 from epitally.operators.latest import daily_series, latest_date
+from epitally.operators.windows import over_groups
 from epitally.plans.world import with_death_growth
-from epitally.workspace import checkpoint
 
 # A week is one of high incidence from one new case per this many people: 100 per 100,000.
 PEOPLE_PER_CASE_WHEN_HIGH = 1000
@@ -83,24 +82,28 @@ def county_incidence(county_daily: DataFrame, county_profile: DataFrame) -> Data
     """Each county's cases of the last seven days per 100,000 people, beside its state's."""
     a_week_ago = Window.partitionBy("county_id").orderBy(F.unix_date("report_date"))
     a_week_ago = a_week_ago.rangeBetween(-7, -7)
-    counties = checkpoint(
+    places = populated(county_profile, "province_state")
+    counties = (
         daily_series(county_daily, "county_id", "confirmed")
         .withColumn("cases_7d", F.col("confirmed") - F.max("confirmed").over(a_week_ago))
         .dropna(subset=["cases_7d"])
         .drop("confirmed")
-        .join(populated(county_profile, "province_state"), "county_id")
+        .join(places, "county_id")
     )
-    state_day = ["province_state", "report_date"]
-    states = counties.groupBy(*state_day).agg(
-        per_100k(F.sum("cases_7d"), F.sum("population")).alias("state_incidence")
+    sums = {"state_cases": "cases_7d", "state_population": "population"}
+    with_states = over_groups(
+        counties,
+        ["province_state", "report_date"],
+        lambda rows, state_days: state_days.totals(rows, sums),
+        sized_by=places.select("province_state"),
     )
-    return lookup_join(counties, checkpoint(states), state_day, null_safe=True).select(
+    return with_states.select(
         "county_id",
         "report_date",
         "province_state",
         "cases_7d",
         per_100k("cases_7d", "population").alias("incidence"),
-        "state_incidence",
+        per_100k("state_cases", "state_population").alias("state_incidence"),
     )
 
 

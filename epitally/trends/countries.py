@@ -155,10 +155,11 @@ def _best_lag(
     days: np.ndarray, new_cases: np.ndarray, deaths: np.ndarray, max_lag: int, min_pairs: int
 ) -> list[dict]:
     """Correlate all lags at once: row ``k`` of each matrix holds the pairs of lag ``k``."""
-    calendar = np.full((2, days[-1] + 1 + max_lag), np.nan)
-    calendar[:, days] = new_cases, deaths
-    cases = calendar[0, : days[-1] + 1]
-    later_deaths = sliding_window_view(np.diff(calendar[1], prepend=np.nan), len(cases))
+    span = days[-1] - days[0] + 1
+    calendar = np.full((2, span + max_lag), np.nan)
+    calendar[:, days - days[0]] = new_cases, deaths
+    cases = calendar[0, :span]
+    later_deaths = sliding_window_view(np.diff(calendar[1], prepend=np.nan), span)
     paired = ~np.isnan(cases + later_deaths)
     pairs = paired.sum(axis=1)
 

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import utc_date
 from epitally.functions.rates import rate
-from epitally.operators.joins import join_null_safe, lookup_join
-from epitally.operators.latest import SERIES_ORDER, current_reports, last_row
-from epitally.operators.windows import over_groups
+from epitally.operators.joins import lookup_join
+from epitally.operators.latest import SERIES_ORDER, daily_series, last_row
+from epitally.operators.skew import with_one_shuffle
+from epitally.operators.windows import Groups, over_groups
 from epitally.trends.counties import week_before, weekly_cases
 from epitally.workspace import checkpoint
 
+_STATE_DAY = ("province_state", "report_date")
+
 
 def newest_county_reports(county_daily: DataFrame) -> DataFrame:
     """Each county's newest report that has a case total, of a table or of a stream."""
@@ -97,44 +100,34 @@ def weekly_top_counties(
 ) -> DataFrame:
     """Each state's ``k`` counties with the most new cases per week, and their previous places."""
     places = county_profile.select("county_id", "province_state")
-    growing = weekly_cases(county_daily).filter(F.col("week_cases") > 0)
-    growing = checkpoint(growing.join(places, "county_id"))
+    growing = weekly_cases(county_daily).filter(F.col("week_cases") > 0).join(places, "county_id")
     state_week = ["province_state", "week_start"]
-    order = [F.desc("week_cases"), "county_id"]
-    numbered = over_groups(
-        growing,
-        state_week,
-        lambda rows, weeks: weeks.running_totals(rows, order, {"sort_position": F.lit(1)}),
-        sized_by=places.select("province_state"),
-    )
-    leaders = numbered.withColumn("previous_position", week_before("sort_position")).filter(
-        F.col("sort_position") <= k
-    )
-    totals = growing.groupBy(*state_week).agg(F.sum("week_cases").alias("state_cases"))
-    return join_null_safe(leaders, totals, state_week).select(
-        *state_week,
-        "county_id",
-        "week_cases",
-        "sort_position",
-        "previous_position",
-        F.try_divide("week_cases", "state_cases").alias("state_share"),
-    )
 
+    def place_in_state(rows: DataFrame, state_weeks: Groups) -> DataFrame:
+        order = [F.desc("week_cases"), "county_id"]
+        numbered = state_weeks.running_totals(rows, order, {"sort_position": F.lit(1)})
+        return state_weeks.totals(numbered, {"state_cases": "week_cases"})
 
-def state_case_concentration(county_daily: DataFrame) -> DataFrame:
-    """Per state and day: the largest county's share, the counties that hold half, and Gini.
+    return (
+        over_groups(growing, state_week, place_in_state, places.select("province_state"))
+        .withColumn("previous_position", week_before("sort_position"))
+        .filter(F.col("sort_position") <= k)
+        .select(
+            *state_week,
+            "county_id",
+            "week_cases",
+            "sort_position",
+            "previous_position",
+            F.try_divide("week_cases", "state_cases").alias("state_share"),
+        )
+    )
 
-    Counties with equal totals are handled as one row. Distinct whole numbers that add up to T
-    number at most about sqrt(2 T), so a group stays small however many counties a state has.
-    """
-    state_day = ["province_state", "report_date"]
-    reports = current_reports(county_daily, "county_id", "province_state", "confirmed")
-    tiers = (
-        reports.filter(F.col("confirmed") >= 0)
-        .groupBy(*state_day, "confirmed")
-        .agg(F.count("*").alias("counties"), F.sum("confirmed").alias("cases"))
+
+def _concentration(counties: DataFrame) -> DataFrame:
+    tiers = counties.groupBy(*_STATE_DAY, "confirmed").agg(
+        F.count("*").alias("counties"), F.sum("confirmed").alias("cases")
     )
-    largest_first = Window.partitionBy(*state_day).orderBy(F.desc("confirmed"))
+    largest_first = Window.partitionBy(*_STATE_DAY).orderBy(F.desc("confirmed"))
     larger = largest_first.rowsBetween(Window.unboundedPreceding, -1)
     everyone = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     tiers = tiers.withColumns(
@@ -155,8 +148,19 @@ def state_case_concentration(county_daily: DataFrame) -> DataFrame:
     # subtracted once per larger one.
     smaller_minus_larger = F.col("county_count") - F.col("counties") - 2 * F.col("larger_counties")
     differences = F.sum(F.col("cases").cast("decimal(20,0)") * smaller_minus_larger).cast("double")
-    return tiers.groupBy(*state_day, "county_count", "total_confirmed").agg(
+    return tiers.groupBy(*_STATE_DAY, "county_count", "total_confirmed").agg(
         (F.max("confirmed") / F.col("total_confirmed")).alias("top_county_share"),
         F.sum(taken_for_half).alias("counties_for_half"),
         (differences / F.col("county_count") / F.col("total_confirmed")).alias("gini"),
     )
+
+
+def state_case_concentration(county_daily: DataFrame) -> DataFrame:
+    """Per state and day: the largest county's share, the counties that hold half, and Gini.
+
+    Counties with equal totals are handled as one row. Distinct whole numbers that add up to T
+    number at most about sqrt(2 T), so a group stays small however many counties a state has.
+    """
+    reports = daily_series(county_daily, "county_id", "province_state", "confirmed")
+    counties = reports.filter(F.col("confirmed") >= 0).drop("county_id")
+    return with_one_shuffle(counties, _STATE_DAY, _concentration, county_daily.select(*_STATE_DAY))

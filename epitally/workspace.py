@@ -43,6 +43,12 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out rows that are costly to process, if they come in too few files to busy the cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores / 2 else rows
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, uniquely named shared folder that lasts until the application exits."""
     return files.make_temporary_folder(spark, shared_root(spark), f"{label}-{uuid.uuid4().hex}")

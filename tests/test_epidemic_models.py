@@ -9,30 +9,41 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.models import queries
-from epitally.models.cleaning import daily_totals
+from epitally.models.cleaning import country_repaired_series
 from epitally.models.infections import Course, infection_backcalculation
 from epitally.models.waves import wave_model_fit
 from epitally.sources.schemas import COUNTRY_DAILY
 from tests.brute_force import current_values
 from tests.build import day, table
+from tests.compare import rows_of
 
 COLUMNS = "country report_date confirmed deaths"
 
 
-def test_cleaning_undoes_slips_and_spreads_batches():
-    def cleaned(*totals):
-        return daily_totals(np.arange(len(totals)), np.array(totals, dtype=float)).tolist()
+def repaired(spark, *series):
+    rows = [
+        (str(number), day(at), total)
+        for number, totals in enumerate(series)
+        for at, total in enumerate(totals)
+    ]
+    found = rows_of(country_repaired_series(table(spark, COUNTRY_DAILY, COLUMNS, rows)))
+    return [[row[2] for row in found if row[0] == str(number)] for number in range(len(series))]
 
-    assert cleaned(10, 20, 20, 20, 50, np.nan, 70) == [10, 20, 30, 40, 50, 60, 70]
-    assert cleaned(10, 20, 0, 40, 50, 600) == [10, 20, 30, 40, 50, 50]
-    assert max(cleaned(10, 20, 300, 40, 50)) == 50
-    assert cleaned(10, 20, 30, 0, 0, 60, 70, 80) == [10, 20, 30, 40, 50, 60, 70, 80]
-    assert cleaned(np.nan, -4) == [0, 0]
 
+def test_cleaning_undoes_slips_and_spreads_batches(spark):
+    expected = {
+        (10, 20, 20, 20, 50, None, 70): [10, 20, 30, 40, 50, 60, 70],
+        (10, 20, 0, 40, 50, 600): [10, 20, 30, 40, 50],
+        (10, 20, 300, 40, 50): [10, 20, 30, 40, 50],
+        (10, 20, 30, 0, 0, 60, 70, 80): [10, 20, 30, 40, 50, 60, 70, 80],
+        (*[5] * 20, 19, 19): [*[5] * 6, *range(5, 20), 19],
+        (None, -4): [],
+    }
+    assert repaired(spark, *expected) == list(expected.values())
 
-def test_cleaning_takes_a_recount_from_all_earlier_days():
-    totals = np.array([160.0, 180, 200, 100, 110, 120])
-    assert daily_totals(np.arange(6), totals).tolist() == [80, 90, 100, 100, 110, 120]
+
+def test_cleaning_takes_a_recount_from_all_earlier_days(spark):
+    assert repaired(spark, (160, 180, 200, 100, 110, 120)) == [[80, 90, 100, 100, 110, 120]]
 
 
 def test_the_second_of_two_waves_is_recovered_with_honest_intervals(spark):

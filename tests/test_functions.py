@@ -3,6 +3,7 @@
 import csv
 import io
 from datetime import date
+from statistics import NormalDist
 
 import pytest
 from hypothesis import given, settings
@@ -10,8 +11,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import minutes_after_day, utc_date, week_start
+from epitally.functions.intervals import normal_share_below
 from epitally.functions.names import plain_name
-from epitally.functions.rates import exact_sum, percent
+from epitally.functions.rates import exact_sum, percent, rounded
 from epitally.functions.text import csv_fields, is_well_quoted, parse
 from tests.build import day, frame, hour
 
@@ -28,6 +30,21 @@ def test_percent_rounds_halves_away_and_never_fails(spark, configure, ansi):
     assert found == [3.13, -3.13, 0.58, None, None, None, 350.0]
 
 
+@pytest.mark.parametrize("places", [2, 4])
+def test_rounded_equals_the_built_in_rounding(spark, places):
+    ratios = spark.range(400_000).selectExpr("(id % 401 - 200) / (id div 401 * 4 + 4) * 100 AS x")
+    extremes = [-1e-9, 1e-320, 1e9 + 0.005, 123456789012345.67, 1e308, float("inf"), float("nan")]
+    values = ratios.union(frame(spark, "x double", zip([None, *extremes])))
+    ours, built_in = rounded(F.col("x"), places), F.round("x", places)
+    assert values.filter(~ours.cast("string").eqNullSafe(built_in.cast("string"))).isEmpty()
+
+
+def test_normal_shares_are_close_to_the_exact_ones(spark):
+    points = [-1e6, *(step / 10 for step in range(-60, 61)), 1e6]
+    found = evaluate(spark, "z double", zip(points), normal_share_below(F.col("z")))
+    assert found == pytest.approx(list(map(NormalDist().cdf, points)), abs=1.5e-4)
+
+
 def test_exact_sum_does_not_overflow(spark):
     largest = 2**63 - 1
     assert evaluate(spark, "a long", [(largest,)], exact_sum("a", "a", "a")) == [3 * largest]

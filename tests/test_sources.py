@@ -1,5 +1,6 @@
 """Readers, writers, stored tables and the shared scratch space."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,16 +10,19 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from epitally import workspace
-from epitally.sources import csv_files
+from epitally.operators.latest import last_row
+from epitally.sources import csv_files, files
 from epitally.sources.inputs import MissingInputError, open_table
 from epitally.sources.lines import read_lines, restore_files
 from epitally.sources.parquet import fan_out, replace_dataset
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_LATEST, COUNTY_DAILY, GLOBAL_DAILY
-from epitally.sources.stored import PartitionedTable
+from epitally.sources.stored import PartitionedDataset, UpsertTable
 from epitally.sources.views import run_sql
 from tests.build import day, frame, lines
 from tests.compare import assert_same_table, plan_of, rows_of
 
+VERSIONS = "key long, version long, part int"
+
 
 def write(path: Path, *text: str) -> str:
     path.parent.mkdir(exist_ok=True)
@@ -112,10 +116,13 @@ def test_sql_takes_quoted_names_and_parameters(spark):
     assert rows_of(run_sql(spark, views, statement, least=2)) == [("B",)]
 
 
+def upsert(stored, *rows):
+    stored.merge(frame(stored.spark, VERSIONS, rows), ["key"], partial(last_row, order=["version"]))
+
+
 def test_a_stop_while_folders_are_swapped_loses_nothing(spark, tmp_path, monkeypatch):
-    schema = "key long, version long, part int"
-    stored = PartitionedTable(spark, str(tmp_path / "table"), schema, "part")
-    stored.upsert(frame(spark, schema, [(1, 1, 0), (2, 1, 0), (3, 1, 1)]), ["key"], ["version"])
+    stored = PartitionedDataset(spark, str(tmp_path / "table"), VERSIONS, "part")
+    upsert(stored, (1, 1, 0), (2, 1, 0), (3, 1, 1))
 
     def lose_the_old_files(*_):
         for path in (tmp_path / "table" / "part=0").iterdir():
@@ -123,12 +130,38 @@ def test_a_stop_while_folders_are_swapped_loses_nothing(spark, tmp_path, monkeyp
         raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(PartitionedTable, "_overwrite_folders", lose_the_old_files)
-        stored.upsert(frame(spark, schema, [(1, 2, 0)]), ["key"], ["version"])
-    stored.upsert(frame(spark, schema, [(3, 2, 1)]), ["key"], ["version"])
+        patch.setattr(PartitionedDataset, "_overwrite_folders", lose_the_old_files)
+        upsert(stored, (1, 2, 0))
+    upsert(stored, (3, 2, 1))
     assert rows_of(stored.read()) == [(1, 2, 0), (2, 1, 0), (3, 2, 1)]
 
 
+def test_a_merge_whose_note_is_cut_short_changes_nothing(spark, tmp_path, monkeypatch):
+    stored = UpsertTable(spark, str(tmp_path), VERSIONS, "part")
+    upsert(stored, (1, 1, 0), (2, 1, 0), (3, 1, 1))
+    upsert(stored, (2, 2, 0))
+
+    def write_half(session, location, text, write_note=files.write_note):
+        write_note(session, location, text[: len(text) // 2])
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "write_note", write_half)
+        upsert(stored, (1, 9, 0), (3, 9, 1))
+    opened_before = stored.read()
+    upsert(stored, (3, 2, 1), (4, 1, 2))
+    upsert(stored)
+    assert rows_of(opened_before) == [(1, 1, 0), (2, 2, 0), (3, 1, 1)]
+    assert rows_of(stored.read()) == [(1, 1, 0), (2, 2, 0), (3, 2, 1), (4, 1, 2)]
+
+
+def test_appending_adds_one_copy_of_each_new_row(spark, tmp_path, as_if_huge):
+    stored = PartitionedDataset(spark, str(tmp_path), VERSIONS, "part")
+    for rows in ([(5, 1, 0), (7, 1, 1)], [], [(5, 1, 0), (7, 1, 1), *[(6, 1, 0)] * 20]):
+        stored.append_new(frame(spark, VERSIONS, rows), ["key"])
+    assert rows_of(stored.read()) == [(5, 1, 0), (6, 1, 0), (7, 1, 1)]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -10,7 +10,7 @@ from epitally.streaming import queries
 from epitally.streaming.alerts import SilenceAlerts, SpikeAlerts
 from epitally.streaming.base import StreamJob
 from epitally.streaming.boards import GlobalFatalityBoard, StateBoard
-from epitally.streaming.feeds import replay, watch_table, watch_text
+from epitally.streaming.feeds import backfill, replay, watch_table, watch_text
 from epitally.streaming.intake import ReportIngest, SnapshotUpsert
 from epitally.streaming.matching import RevisionMatch
 from tests.build import day, hour, table
@@ -37,7 +37,8 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_without_harm(
 ):
     failures = []
 
-    def replay_with_a_failure(job, feeds):
+    def replay_with_a_failure(job, data_dir):
+        feeds = [(declared.load(spark, data_dir), declared.arrival) for declared in job.inputs]
         process = job.process
 
         def fail_once(batch, batch_id):
@@ -57,12 +58,23 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_without_harm(
             feeds = [(rows.withColumn("lot", F.rand(1)), "lot") for rows, _ in feeds]
         return replay(job, feeds, deliveries=2)
 
-    monkeypatch.setattr(queries, "replay", replay_with_a_failure)
+    monkeypatch.setattr(queries, "backfill", replay_with_a_failure)
     result = STREAMED[name](spark, awkward_tables).toArrow()
     assert len(failures) == 1 and "stopped" in failures[0]
     assert_same_table(result, ask_duckdb(awkward_tables, equivalent_sql(STREAMED[name])))
 
 
+def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_tables, tmp_path):
+    for declared in (COUNTY_DAILY, COUNTY_REVISIONS):
+        rows = declared.load(spark, awkward_tables).repartition(6)
+        rows.write.parquet(declared.location(str(tmp_path)))
+    result = backfill(RevisionMatch(spark, str(tmp_path / "job")), str(tmp_path))
+    batches = list((tmp_path / "job" / "checkpoint" / "sources" / "1").glob("[0-9]"))
+    assert len(batches) == 3 and all(str(tmp_path) in batch.read_text() for batch in batches)
+    expected = ask_duckdb(awkward_tables, equivalent_sql(queries.stream_revision_match))
+    assert_same_table(result.toArrow(), expected)
+
+
 def test_an_older_snapshot_file_that_arrives_later_changes_nothing(spark, tmp_path):
     inbox, rest = tmp_path / "inbox", "," * 10
     inbox.mkdir()
