@@ -15,6 +15,9 @@ from epitally.sources.schemas import COUNTY_REVISIONS
 from epitally.sources.stored import PartitionedDataset, UpsertTable
 from epitally.workspace import side_by_side
 
+# Of two corrections to one day, the later counts; the id settles simultaneous ones.
+ISSUE_ORDER = ("issued_at", "revision_id")
+
 _DAY = ("county_id", "report_date")
 _REPORT = "struct<received_at timestamp, report_id bigint, confirmed bigint, deaths bigint>"
 _REVISION = (
@@ -27,6 +30,12 @@ _SCHEMA = (
 )
 
 
+def withdraws() -> Column:
+    """Whether a correction withdraws its day or sets its figures; null if its kind is unknown."""
+    kind = ascii_lower(F.col("change_kind"))
+    return F.when(kind == "withdraw", True).when(kind == "set", False)
+
+
 def _evidence(rows: DataFrame, report: Column, revision: Column) -> DataFrame:
     return rows.select(
         "county_id",
@@ -82,9 +91,8 @@ class CorrectedCountyPanel:
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge ``set`` and ``withdraw`` corrections, and quarantine those of any other kind."""
-        kind = ascii_lower(F.col("change_kind"))
-        valid = kind.isNotNull() & kind.isin("set", "withdraw")
-        revision = F.struct("issued_at", "revision_id", kind == "withdraw", "confirmed", "deaths")
+        valid = withdraws().isNotNull()
+        revision = F.struct(*ISSUE_ORDER, withdraws(), "confirmed", "deaths")
         accepted = _evidence(revisions.filter(valid), F.lit(None), revision)
         rejected = revisions.filter(~valid).withColumn("report_month", month_start("report_date"))
         side_by_side(

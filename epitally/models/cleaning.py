@@ -77,7 +77,8 @@ def repaired_totals(
 def country_repaired_series(country_daily: DataFrame, batch_days: int = BATCH_DAYS) -> DataFrame:
     """Each country's ``repaired_totals`` of cases. ``new_cases`` is null on its first day."""
     series = daily_series(country_daily, "country", "confirmed")
-    repaired = repaired_totals(series.withColumnRenamed("confirmed", "total"), ["country"], batch_days)
+    totals = series.withColumnRenamed("confirmed", "total")
+    repaired = repaired_totals(totals, ["country"], batch_days)
     return repaired.withColumnsRenamed({"total": "confirmed", "rise": "new_cases"})
 
 
@@ -91,10 +92,11 @@ def weekly_rises(country_daily: DataFrame, *measures: str) -> DataFrame:
     """
     country = Window.partitionBy("country")
     counted = F.when(F.col(measures[0]) > 0, F.col("report_date"))
+    ends = {"first_date": F.min("report_date"), "last_date": F.max(counted)}
     series = daily_series(country_daily, "country", *measures).withColumns(
-        {"first_date": F.min("report_date").over(country), "last_date": F.max(counted).over(country)}
+        {name: end.over(country) for name, end in ends.items()}
     )
-    dated = ["country", "first_date", "last_date"]
+    dated = ["country", *ends]
     totals = series.select(
         *dated, "report_date", F.posexplode(F.array(*measures)).alias("measure", "total")
     )

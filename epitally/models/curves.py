@@ -34,7 +34,7 @@ class WeeklyCurves:
 
 
 def weekly_curves(country_daily: DataFrame) -> WeeklyCurves:
-    """The weekly sums of each country's positive new cases, over all weeks in which any had some."""
+    """Each country's weekly sums of positive new cases, over all weeks in which any had some."""
     series = daily_series(country_daily, "country", "new_cases").filter(F.col("new_cases") > 0)
     sums = series.groupBy("country", week_start("report_date").alias("week")).agg(
         F.sum("new_cases").alias("cases")

@@ -49,7 +49,7 @@ SURGE_FEATURES = (*CASE_FEATURES, "people", "cases_when_high")
 
 @dataclass(frozen=True)
 class Backtest:
-    """A fitted ``model``, its ``predictions`` for the held-out weeks, and its ``scores`` on them."""
+    """A fitted ``model``, its ``predictions`` for held-out weeks, and its ``scores`` on them."""
 
     model: LinearModel
     predictions: DataFrame

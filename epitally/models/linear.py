@@ -57,7 +57,8 @@ def _fit(
         family=family, regParam=_RIDGE, tol=1e-2, weightCol="weight"
     )
     fitted = estimator.fit(points)
-    return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
+    weights = fitted.coefficients.toArray().tolist()
+    return LinearModel(fitted.intercept, dict(zip(features, weights)))
 
 
 def fit_median(

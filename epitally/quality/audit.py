@@ -56,8 +56,9 @@ def _versions(reports: DataFrame, days: Groups) -> DataFrame:
     )
     opening = compared.filter(~totals.eqNullSafe(F.col("replaced"))).drop("replaced")
     numbered = days.running_totals(opening, ARRIVAL_ORDER, {"version_no": F.lit(1)})
+    newest_first = [F.desc("version_no")]
     return days.trailing(
-        numbered, [F.desc("version_no")], 1, lambda day: {"valid_to": F.lag("received_at").over(day)}
+        numbered, newest_first, 1, lambda day: {"valid_to": F.lag("received_at").over(day)}
     )
 
 

@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.quality import audit, reconciliation, timeliness
-from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_LATEST, COUNTRY_PROFILE, COUNTY_DAILY
+from epitally.quality import audit, corrections, reconciliation, timeliness
+from epitally.sources.schemas import (
+    COUNTRY_DAILY,
+    COUNTRY_LATEST,
+    COUNTRY_PROFILE,
+    COUNTY_DAILY,
+    COUNTY_PROFILE,
+    COUNTY_REVISIONS,
+)
 
 
 def panel_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +41,19 @@ def country_name_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def matched_continent_fatality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each continent's current case fatality, after matching differently spelled names."""
+    return reconciliation.matched_continent_fatality(
+        COUNTRY_DAILY.load(spark, data_dir), COUNTRY_PROFILE.load(spark, data_dir)
+    )
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, how much and how late each state's county figures are corrected."""
+    tables = (COUNTY_DAILY, COUNTY_REVISIONS, COUNTY_PROFILE)
+    return corrections.revision_impact(*(table.load(spark, data_dir) for table in tables))
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of days that a county didn't report, and whether it still lasts."""
     return timeliness.reporting_gaps(COUNTY_DAILY.load(spark, data_dir))

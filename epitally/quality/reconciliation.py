@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.names import plain_name
-from epitally.operators.latest import SERIES_ORDER
+from epitally.functions.rates import percent
+from epitally.operators.latest import SERIES_ORDER, last_row
 from epitally.operators.spelling import close_spellings
 from epitally.workspace import checkpoint
 
@@ -83,3 +84,29 @@ def country_name_matching(country_daily: DataFrame, country_profile: DataFrame)
             F.when(unedited.isNotNull(), 0).otherwise(F.col("near.edits")).alias("edit_distance"),
         )
     )
+
+
+def matched_continent_fatality(country_daily: DataFrame, country_profile: DataFrame) -> DataFrame:
+    """Each continent's current fatality, including the countries that an exact join loses.
+
+    All spellings that match one profile name form one country, and its newest report with both
+    totals counts. ``rescued_count`` is the number of countries that no exact name leads to.
+    """
+    figures = [*SERIES_ORDER, "confirmed", "deaths"]
+    reports = country_daily.dropna(subset=["country", "confirmed", "deaths"])
+    spellings = checkpoint(last_row(reports.select("country", *figures), ["country"], SERIES_ORDER))
+    countries = (
+        spellings.join(country_name_matching(spellings, country_profile), "country")
+        .groupBy(F.col("profile_country").alias("country"))
+        .agg(
+            F.max(F.struct(*figures)).alias("newest"),
+            F.every(F.col("match_kind") != "exact").alias("rescued"),
+        )
+    )
+    continents = countries.join(country_profile, "country").groupBy("continent")
+    return continents.agg(
+        F.count("*").alias("country_count"),
+        F.count_if("rescued").alias("rescued_count"),
+        F.sum("newest.confirmed").alias("confirmed"),
+        F.sum("newest.deaths").alias("deaths"),
+    ).withColumn("death_pct", percent("deaths", "confirmed"))

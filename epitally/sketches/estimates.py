@@ -35,7 +35,8 @@ def affected_counties(summaries: DataFrame) -> DataFrame:
         week_start("report_date").alias("week"),
         month_start("report_date").alias("month"),
     ).agg(merged.alias("counties"))
-    groupings = [area + period for area in (["province_state"], []) for period in (["week"], ["month"], [])]
+    areas, periods = (["province_state"], []), (["week"], ["month"], [])
+    groupings = [area + period for area in areas for period in periods]
     kind = F.when(F.grouping("week") == 0, "week").when(F.grouping("month") == 0, "month")
     estimates = pieces.groupingSets(groupings, "province_state", "week", "month").agg(
         F.when(F.grouping("province_state") == 0, "state").otherwise("nation").alias("geo_level"),
@@ -51,9 +52,8 @@ def affected_counties(summaries: DataFrame) -> DataFrame:
 def fatality_quantiles(county_daily: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Quantiles of the county reports' case fatality on each day, off by ``rank_error`` at most."""
     values = county_daily.filter((F.col("confirmed") > 0) & F.col("deaths").isNotNull())
-    found = F.percentile_approx(
-        rate("deaths", "confirmed", 100), list(FATALITY_QUANTILES.values()), math.ceil(1 / rank_error)
-    )
+    levels = list(FATALITY_QUANTILES.values())
+    found = F.percentile_approx(rate("deaths", "confirmed", 100), levels, math.ceil(1 / rank_error))
     return values.groupBy("report_date").agg(
         F.count("*").alias("value_count"),
         *(found[index].alias(name) for index, name in enumerate(FATALITY_QUANTILES)),

@@ -131,11 +131,10 @@ def neighbourhoods(
             break
         residents = lookup_join(residents, cells, _CELL, "left")
         visitors = lookup_join(visitors, cells, _CELL, "left")
-        members.append(residents.filter(~sparse).select("county_id", *_in_block(depth, "lowest_id")))
+        block = _in_block(depth, "lowest_id")
+        members.append(residents.filter(~sparse).select("county_id", *block))
         reach.append(compared(visitors.filter(sparse), residents.filter(sparse)))
-        reach.append(
-            visitors.filter(whole).select("county_id", region, *_in_block(depth, "lowest_id"))
-        )
+        reach.append(visitors.filter(whole).select("county_id", region, *block))
         undecided = visitors.filter(~sparse & ~whole & (nearest <= chord_squared))
         undecided = checkpoint(undecided.select(*inside))
         if undecided.isEmpty():

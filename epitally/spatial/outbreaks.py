@@ -34,6 +34,38 @@ def neighbourhood_incidence(
     )
 
 
+def incidence_autocorrelation(
+    county_daily: DataFrame, county_profile: DataFrame, nearby: Neighbourhoods
+) -> DataFrame:
+    """Moran's I of the located counties' log incidence in each week: how alike neighbours are.
+
+    Near 0, cases are scattered; towards 1, they lie in patches that regional measures can target.
+    It is null for a week without a pair of neighbours or with the same incidence everywhere.
+    """
+    weeks = weekly_cases(county_daily).join(populated(county_profile), "county_id")
+    level = F.log1p(per_100k("week_cases", "population"))
+    weeks = checkpoint(weeks.select(*_COUNTY_WEEK, level.alias("level")))
+    areas = (
+        nearby.gather(weeks, "week_start", F.count("*").alias("size"), F.sum("level").alias("sum"))
+        .groupBy(*_COUNTY_WEEK)
+        .agg((F.sum("size") - 1).alias("neighbours"), F.sum("sum").alias("area_sum"))
+    )
+    own, neighbours = F.col("level"), F.col("neighbours")
+    mean, links = F.avg(own), F.sum(neighbours)
+    products = F.sum(own * (F.col("area_sum") - own)) - 2 * mean * F.sum(own * neighbours)
+    covariance = F.try_divide(products, links) + mean * mean
+    variance = F.when(F.min(own) < F.max(own), F.var_pop(own))
+    return (
+        weeks.join(areas, _COUNTY_WEEK)
+        .groupBy("week_start")
+        .agg(
+            F.count("*").alias("county_count"),
+            (links / 2).cast("long").alias("pair_count"),
+            F.try_divide(covariance, variance).alias("morans_i"),
+        )
+    )
+
+
 def hotspot_clusters(
     county_daily: DataFrame, county_profile: DataFrame, nearby: Neighbourhoods
 ) -> DataFrame:
@@ -61,8 +93,8 @@ def hotspot_clusters(
 
 def spread_chains(county_daily: DataFrame, nearby: Neighbourhoods) -> DataFrame:
     """Link each county's first case to the neighbour hit last before it, and on to the origin."""
-    with_cases = county_daily.filter(F.col("confirmed") > 0)
-    onsets = checkpoint(with_cases.groupBy("county_id").agg(F.min("report_date").alias("onset_date")))
+    with_cases = county_daily.filter(F.col("confirmed") > 0).groupBy("county_id")
+    onsets = checkpoint(with_cases.agg(F.min("report_date").alias("onset_date")))
     sources = (
         nearby.gather(onsets, "onset_date", F.min("county_id").alias("source_id"))
         .withColumnRenamed("onset_date", "source_onset")

@@ -15,6 +15,12 @@ def neighbourhood_incidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return outbreaks.neighbourhood_incidence(reports, profile, neighbourhoods(profile))
 
 
+def incidence_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each week's cases lay in regional patches or were scattered over the map."""
+    reports, profile = COUNTY_DAILY.load(spark, data_dir), COUNTY_PROFILE.load(spark, data_dir)
+    return outbreaks.incidence_autocorrelation(reports, profile, neighbourhoods(profile))
+
+
 def hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The connected areas of high incidence in each week."""
     reports, profile = COUNTY_DAILY.load(spark, data_dir), COUNTY_PROFILE.load(spark, data_dir)

@@ -17,12 +17,14 @@ PEOPLE_PER_CASE_WHEN_HIGH = 1000
 
 def populated(county_profile: DataFrame, *columns: str) -> DataFrame:
     """``county_id``, ``population`` and ``columns`` of the counties in which anybody lives."""
-    return county_profile.filter(F.col("population") > 0).select("county_id", "population", *columns)
+    inhabited = county_profile.filter(F.col("population") > 0)
+    return inhabited.select("county_id", "population", *columns)
 
 
 def is_high_incidence(week_cases: str = "week_cases") -> Column:
     """Whether a week's cases are high for the row's ``population``, in exact arithmetic."""
-    return F.col(week_cases).cast("decimal(20,0)") * PEOPLE_PER_CASE_WHEN_HIGH >= F.col("population")
+    cases = F.col(week_cases).cast("decimal(20,0)")
+    return cases * PEOPLE_PER_CASE_WHEN_HIGH >= F.col("population")
 
 
 def week_before(value: Column | str) -> Column:

@@ -83,7 +83,7 @@ def state_totals_as_known(county_daily: DataFrame) -> DataFrame:
     return (
         counties.withColumn("months", months.scalar())
         .withColumn("month_end", F.explode("months"))
-        .select("month_end", last_by("known_by").alias("known"), last_by("described").alias("final"))
+        .withColumns({"known": last_by("known_by"), "final": last_by("described")})
         .groupBy("month_end", F.col("final.province_state").alias("province_state"))
         .agg(
             F.count("known").alias("known_counties"),

@@ -47,6 +47,8 @@ PLACES = [
 ]
 FIRST_COUNTY = 5_000_000_000
 ODD_FIELDS = ["", "n/a", "inf", "NaN", '"1,234"', "12.0", " 12", "-3", "+7", "1e3", "9" * 20, '""']
+CHANGE_KINDS = ["set", "SET", "withdraw", "Withdraw", "set ", "ſet", None]
+HOURS_TO_CORRECT = [-1, 0, 9, 336, 337]
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -152,7 +154,8 @@ def _snapshot_files(chance: random.Random) -> dict[str, list[str]]:
 def _panel_files(chance: random.Random) -> dict[str, list[str]]:
     def value(header: str) -> str:
         if header.lower() == "date":
-            return chance.choices(["2024-04-10", "2024-04-11", "2024-02-30", "4/12/24"], [9, 9, 1, 1])[0]
+            dates = ["2024-04-10", "2024-04-11", "2024-02-30", "4/12/24"]
+            return chance.choices(dates, [9, 9, 1, 1])[0]
         if header.lower() == "country/region":
             return chance.choice([*map(_quoted, COUNTRIES), 'Half "quoted', '"Open'])
         return str(chance.randrange(500))
@@ -193,10 +196,10 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         {
             "county_id": report["county_id"],
             "report_date": report["report_date"] + timedelta(chance.choice([0, 0, 0, 1])),
-            "change_kind": chance.choice(["set", "SET", "withdraw", "Withdraw", "set ", "ſet", None]),
+            "change_kind": chance.choice(CHANGE_KINDS),
             "confirmed": _spoiled(chance, 500),
             "deaths": chance.choice([None, 4]),
-            "issued_at": report["received_at"] + timedelta(hours=chance.choice([-1, 0, 9, 336, 337])),
+            "issued_at": report["received_at"] + timedelta(hours=chance.choice(HOURS_TO_CORRECT)),
         }
         for report in chance.choices(counties[:900], k=250)
     ]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import threading
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,9 @@ from pyspark.sql import DataFrame
 
 from epitally.sources.schemas import TABLES
 
+# Standard output belongs to the whole process, so only one thread at a time may capture it.
+_STDOUT = threading.Lock()
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
@@ -22,7 +26,7 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def plan_of(frame: DataFrame) -> str:
     """The formatted physical plan."""
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
+    with _STDOUT, contextlib.redirect_stdout(io.StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
 

@@ -31,8 +31,9 @@ def test_a_job_publishes_and_prints_its_reports(spark, counties, tmp_path, capsy
 
 
 def test_a_missing_column_ends_with_a_message(spark, counties, tmp_path, capsys):
+    out = str(tmp_path / "out")
     with pytest.raises(SystemExit) as stop:
-        cli.main(["job", "load-county-reports", "--county-daily", counties, "--table", str(tmp_path)])
+        cli.main(["job", "load-county-reports", "--county-daily", counties, "--table", out])
     assert stop.value.code == 1 and "county_id" in capsys.readouterr().err
 
 

@@ -50,7 +50,8 @@ def test_the_case_forecast_beats_repeating_and_cannot_see_its_week(spark, small_
     reports = COUNTY_DAILY.load(spark, small_tables)
     backtest = forecasts.backtest_case_forecast(reports, CUTOFF)
     found = backtest.predictions.toPandas()
-    errors = [log_error(found[guess], found.week_cases) for guess in ("predicted_cases", "previous_cases")]
+    guesses = found.predicted_cases, found.previous_cases
+    errors = [log_error(guess, found.week_cases) for guess in guesses]
     assert list(backtest.scores.values()) == pytest.approx(errors)
     assert errors[0] <= 0.9 * errors[1]
 
@@ -94,7 +95,8 @@ def test_stored_models_forecast_the_week_under_way(spark, tmp_path):
 
 
 def test_the_outlook_foresees_a_held_out_week(spark, small_tables):
-    reports, profile = COUNTY_DAILY.load(spark, small_tables), COUNTY_PROFILE.load(spark, small_tables)
+    reports = COUNTY_DAILY.load(spark, small_tables)
+    profile = COUNTY_PROFILE.load(spark, small_tables)
     known = reports.filter(F.col("report_date") < date(2024, 3, 27))
     outlook = forecasts.coming_week_outlook(known, profile).toPandas()
     assert set(outlook.week_start) == {date(2024, 3, 25)}

@@ -113,4 +113,5 @@ def test_a_refresh_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     ]
     dataset.publish(table(spark, COUNTY_DAILY, columns, late))
     assert before and first_date_files() == before
-    assert rows_of(spark.read.parquet(str(tmp_path / "days")), "report_id") == list(zip([1, 3, 4, 5]))
+    stored = spark.read.parquet(str(tmp_path / "days"))
+    assert rows_of(stored, "report_id") == list(zip([1, 3, 4, 5]))

@@ -104,7 +104,8 @@ def test_split_groups_agree_with_whole_groups(spark, as_if_huge):
         ),
     ]
     for step in steps:
-        assert_same_table(step(SplitGroups(["key"])).toArrow(), step(WholeGroups(["key"])).toArrow())
+        split, whole = step(SplitGroups(["key"])), step(WholeGroups(["key"]))
+        assert_same_table(split.toArrow(), whole.toArrow())
 
 
 def test_trailing_spreads_a_flood_of_identical_rows(spark, configure):

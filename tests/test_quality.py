@@ -1,11 +1,14 @@
 """Matching of country names, by example and against brute force."""
 
 import unicodedata
+from collections import Counter
 
+from epitally.operators.latest import SERIES_ORDER
 from epitally.quality import queries
-from epitally.quality.reconciliation import country_name_matching
+from epitally.quality.reconciliation import country_name_matching, matched_continent_fatality
+from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE
 from tests.brute_force import edit_distance
-from tests.build import frame
+from tests.build import day, frame, table
 from tests.compare import ask_duckdb, rows_of
 
 
@@ -46,3 +49,38 @@ def test_matches_equal_those_of_a_full_comparison(spark, small_tables):
     expected = sorted(map(match, names("country_daily")))
     assert {kind for _, _, kind, _ in expected} == {"exact", "normalized", "fuzzy", "none"}
     assert rows_of(queries.country_name_matching(spark, small_tables)) == expected
+
+
+def test_all_spellings_of_a_country_count_once_for_its_continent(spark):
+    rows = [
+        *[("Marland", day(0), 10, 1)] * 2,
+        ("MARLAND ", day(1), 20, 1),
+        ("Marland", day(2), 99, None),
+        ("Borlunt", day(0), 12, 0),
+        ("Adrift", day(0), 0, 0),
+        ("Elsewhere", day(0), 7, 7),
+        (None, day(0), 7, 7),
+    ]
+    reports = table(spark, COUNTRY_DAILY, "country report_date confirmed deaths", rows)
+    places = [("Marland", "North"), ("Borlund", "North"), ("Adrift", None), ("Silent", "South")]
+    profile = table(spark, COUNTRY_PROFILE, "country continent", places)
+    found = rows_of(matched_continent_fatality(reports, profile))
+    assert found == [(None, 1, 0, 0, 0, None), ("North", 2, 1, 32, 1, 3.13)]
+
+
+def test_matched_totals_equal_a_walk_through_all_reports(spark, awkward_tables):
+    matching = queries.country_name_matching(spark, awkward_tables)
+    matches = dict(rows_of(matching, "country", "profile_country"))
+    continents = dict(rows_of(COUNTRY_PROFILE.load(spark, awkward_tables), "country", "continent"))
+    reports = COUNTRY_DAILY.load(spark, awkward_tables)
+    in_time = rows_of(reports, *SERIES_ORDER, "country", "confirmed", "deaths")
+    newest = {
+        matches[country]: confirmed
+        for *_, country, confirmed, deaths in in_time
+        if None not in (matches.get(country), confirmed, deaths)
+    }
+    expected = Counter()
+    for country, confirmed in newest.items():
+        expected[continents[country]] += confirmed
+    found = queries.matched_continent_fatality(spark, awkward_tables)
+    assert dict(rows_of(found, "continent", "confirmed")) == expected

@@ -109,7 +109,8 @@ def test_rare_shapes_get_a_cluster_beside_a_flood_of_one(spark, tmp_path, shapes
         for country in range(150)
         for week in range(8)
     ]
-    reports = table(spark, COUNTRY_DAILY, "country report_date new_cases", [*rows, (None, day(0), 5)])
+    rows.append((None, day(0), 5))
+    reports = table(spark, COUNTRY_DAILY, "country report_date new_cases", rows)
     found = curves.curve_clusters(reports, str(tmp_path)).toPandas()
     assert (len(found), found.cluster_no.nunique()) == (150, shapes)
     assert found.centre_distance.max() < 1e-12

@@ -12,8 +12,8 @@ EXACT_COUNTIES = """
            period_kind, period_start, count(DISTINCT county_id) AS county_estimate
     FROM (
         SELECT *, unnest(['week', 'month', 'all']) AS period_kind,
-               unnest([date_trunc('week', report_date), date_trunc('month', report_date), NULL])::DATE
-                   AS period_start
+               unnest([date_trunc('week', report_date), date_trunc('month', report_date),
+                       NULL])::DATE AS period_start
         FROM county_daily WHERE confirmed > 0)
     GROUP BY period_kind, period_start, ROLLUP (province_state)
 """
@@ -86,7 +86,8 @@ def test_heavy_keys_stand_out_among_many_light_ones(spark):
 def test_heavy_keys_of_odd_tables(spark, awkward_tables):
     found = rows_of(queries.approx_heavy_keys(spark, awkward_tables))
     listed = {(key, value): rows for key, value, rows, _ in found}
-    for key, table in {"province_state": "county", "county": "county", "country": "country"}.items():
+    tables = {"province_state": "county", "county": "county", "country": "country"}
+    for key, table in tables.items():
         counts = ask_duckdb(awkward_tables, f"SELECT {key}, count(*) FROM {table}_daily GROUP BY 1")
         values, sizes = counts.to_pydict().values()
         for value, size in zip(values, sizes):

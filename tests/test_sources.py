@@ -162,6 +162,16 @@ def test_appending_adds_one_copy_of_each_new_row(spark, tmp_path, as_if_huge):
     assert rows_of(stored.read()) == [(5, 1, 0), (6, 1, 0), (7, 1, 1)]
 
 
+def test_a_large_folder_is_shared_between_tasks(spark, tmp_path, as_if_huge, monkeypatch):
+    monkeypatch.setattr("epitally.sources.stored.ROWS_PER_FILE", 20)
+    stored = PartitionedDataset(spark, str(tmp_path / "table"), VERSIONS, "part")
+    for version in (1, 2):
+        rows = [(key, version, int(key < 5)) for key in range(200)]
+        upsert(stored, *rows)
+    assert rows_of(stored.read()) == rows
+    assert [len(list(tmp_path.glob(f"table/part={part}/part-*"))) for part in (0, 1)] == [3, 1]
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -35,9 +35,11 @@ def crowded(spark, tmp_path_factory):
 
 def test_reports_on_crowded_counties_equal_those_from_all_pairs(crowded):
     folder, reports, profile, nearby = crowded
+    inputs = reports, profile, nearby
     results = {
-        queries.neighbourhood_incidence: outbreaks.neighbourhood_incidence(reports, profile, nearby),
-        queries.hotspot_clusters: outbreaks.hotspot_clusters(reports, profile, nearby),
+        queries.neighbourhood_incidence: outbreaks.neighbourhood_incidence(*inputs),
+        queries.incidence_autocorrelation: outbreaks.incidence_autocorrelation(*inputs),
+        queries.hotspot_clusters: outbreaks.hotspot_clusters(*inputs),
         queries.spread_chains: outbreaks.spread_chains(reports, nearby),
     }
     for query, result in results.items():

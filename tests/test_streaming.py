@@ -142,5 +142,6 @@ def test_a_late_report_still_finds_its_correction(spark, tmp_path, deliver):
     job.catch_up(revisions, deliver(COUNTY_DAILY))
     assert rows_of(job.result(), "revision_id", "confirmed_change") == [(7, None)]
     rows = [(1, day(0), hour(at), 20 + number) for number, at in enumerate([63.9, 64, 400, 400.1])]
-    job.catch_up(revisions, deliver(COUNTY_DAILY, "county_id report_date received_at confirmed", rows))
+    reports = deliver(COUNTY_DAILY, "county_id report_date received_at confirmed", rows)
+    job.catch_up(revisions, reports)
     assert rows_of(job.result(), "revision_id", "confirmed_change") == [(7, 28), (7, 29)]
