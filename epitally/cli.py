@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.catalog import named_queries
-from epitally.ingest import commands
+from epitally.ingest import commands as loading
 from epitally.ingest.deliveries import ingest_deliveries
 from epitally.ingest.validation import validate_snapshots
 from epitally.jobs import (
@@ -27,11 +27,13 @@ from epitally.jobs import (
     state_drilldown,
 )
 from epitally.jobs.output import JobOutput
+from epitally.models import commands as models
 from epitally.session import build_session
+from epitally.sketches import commands as sketches
 from epitally.sources import schemas
 from epitally.sources.csv_files import read_as_text, read_inferred
 from epitally.sources.inputs import MissingInputError, holds_parquet, open_table
-from epitally.sources.parquet import read_dataset, replace_dataset
+from epitally.sources.parquet import read_dataset
 from epitally.sources.views import run_sql
 from epitally.streaming.alerts import SilenceAlerts, SpikeAlerts
 from epitally.streaming.boards import ContinentWindows, GlobalFatalityBoard, StateBoard
@@ -53,10 +55,16 @@ JOBS = {
     "profile-join": profile_join.run,
     "validate-snapshots": validate_snapshots,
     "ingest-deliveries": ingest_deliveries,
-    "upsert-country-reports": commands.upsert_country_reports,
-    "load-county-reports": commands.load_county_reports,
-    "merge-county-revisions": commands.merge_county_revisions,
-    "refresh-county-dates": commands.refresh_county_dates,
+    "upsert-country-reports": loading.upsert_country_reports,
+    "load-county-reports": loading.load_county_reports,
+    "merge-county-revisions": loading.merge_county_revisions,
+    "refresh-county-dates": loading.refresh_county_dates,
+    "train-case-forecast": models.train_case_forecast,
+    "train-surge-warning": models.train_surge_warning,
+    "forecast-coming-week": models.forecast_coming_week,
+    "cluster-curves": models.cluster_curves,
+    "summarize-counties": sketches.summarize_counties,
+    "count-affected-counties": sketches.count_affected_counties,
 }
 
 STREAMS = {
@@ -147,7 +155,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--rows", type=int, default=30, help="rows to print (default: 30)")
-    shared.add_argument("--output", help="also replace this Parquet dataset with the result")
+    shared.add_argument("--output", help="also write the result to this new Parquet dataset")
     parser = argparse.ArgumentParser(prog="epitally", description=__doc__)
     top = parser.add_subparsers(dest="command", required=True)
 
@@ -159,7 +167,7 @@ def build_parser() -> argparse.ArgumentParser:
             member, help=_summary(documented).replace("%", "%%"), parents=[shared]
         )
 
-    add_job = family("job", "run a publishing job or a loading step", _run_job)
+    add_job = family("job", "publish datasets, load a batch, or fit or apply a model", _run_job)
     for name, job in JOBS.items():
         command = add_job(name, job)
         for parameter in _job_parameters(job):
@@ -203,8 +211,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("epitally.models").setLevel(logging.INFO)
     try:
         result = given.run(SparkSession.getActiveSession() or build_session(), given)
-    except MissingInputError as error:
+    except (MissingInputError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if given.output:
-        result = replace_dataset(result, given.output)
+        result.write.parquet(given.output)
+        result = read_dataset(result.sparkSession, given.output)
     result.show(given.rows, truncate=False)

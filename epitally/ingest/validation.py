@@ -16,7 +16,7 @@ from epitally.sources.inputs import Source, open_lines
 from epitally.sources.lines import LINE_COLUMNS, LINE_KEY, record_lines
 from epitally.sources.parquet import replace_dataset
 from epitally.sources.schemas import COUNTRY_LATEST
-from epitally.workspace import checkpoint
+from epitally.workspace import checkpoint, on_all_cores
 
 
 def split_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def split_snapshot_lines(lines: DataFrame) -> DataFrame:
 
 def failing_lines(lines: DataFrame) -> DataFrame:
     """Each record line that breaks a rule, with the names of all its ``broken_rules``."""
-    records = split_snapshot_lines(record_lines(lines))
+    records = checkpoint(split_snapshot_lines(on_all_cores(record_lines(lines))))
     entry = ["file_name", "country"]
     repeats = (
         records.dropna(subset=["country"])

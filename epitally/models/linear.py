@@ -41,7 +41,7 @@ class LinearModel:
         """Read a stored model."""
         stored = files.read_note(spark, location)
         if stored is None:
-            raise FileNotFoundError(location)
+            raise FileNotFoundError(f"no model at {location}")
         return cls(**json.loads(stored))
 
 

@@ -6,8 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.models import cleaning, curves, forecasts, imputation, infections, series_fits, waves
-from epitally.sources.files import child
+from epitally.models import (
+    cleaning,
+    commands,
+    curves,
+    forecasts,
+    imputation,
+    infections,
+    series_fits,
+    waves,
+)
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE, COUNTY_DAILY, COUNTY_PROFILE
 from epitally.workspace import scratch_folder
 
@@ -41,17 +49,16 @@ def similar_country_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curve_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's place among five families of outbreak shapes, whose means are stored."""
-    location = child(scratch_folder(spark, "model"), "mean_shapes")
-    return curves.curve_clusters(COUNTRY_DAILY.load(spark, data_dir), location)
+    reports = COUNTRY_DAILY.load(spark, data_dir)
+    return commands.cluster_curves(spark, reports, scratch_folder(spark, "models"))
 
 
 def county_case_forecast(
     spark: SparkSession, data_dir: str, cutoff: date = FIRST_TESTED_WEEK
 ) -> DataFrame:
     """Fit and store the weekly case model, and return its forecasts for the held-out weeks."""
-    backtest = forecasts.backtest_case_forecast(COUNTY_DAILY.load(spark, data_dir), cutoff)
-    backtest.model.save(spark, child(scratch_folder(spark, "model"), "cases.json"))
-    return backtest.predictions
+    reports, models = COUNTY_DAILY.load(spark, data_dir), scratch_folder(spark, "models")
+    return commands.train_case_forecast(spark, reports, cutoff.isoformat(), models)
 
 
 def county_surge_warning(
@@ -59,9 +66,8 @@ def county_surge_warning(
 ) -> DataFrame:
     """Fit and store the surge model, and return its warnings for the held-out weeks."""
     reports, profile = COUNTY_DAILY.load(spark, data_dir), COUNTY_PROFILE.load(spark, data_dir)
-    backtest = forecasts.backtest_surge_warning(reports, profile, cutoff)
-    backtest.model.save(spark, child(scratch_folder(spark, "model"), "surges.json"))
-    return backtest.predictions
+    models = scratch_folder(spark, "models")
+    return commands.train_surge_warning(spark, reports, profile, cutoff.isoformat(), models)
 
 
 def county_week_outlook(spark: SparkSession, data_dir: str) -> DataFrame:

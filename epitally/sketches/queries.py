@@ -4,18 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.sketches import estimates
-from epitally.sources.files import child
-from epitally.sources.parquet import replace_dataset
+from epitally.sketches import commands, estimates
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
 from epitally.workspace import scratch_folder
 
 
 def approx_affected_counties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per state and day, and estimate the counties with cases from those alone."""
-    summaries = estimates.affected_county_summaries(COUNTY_DAILY.load(spark, data_dir))
-    stored = replace_dataset(summaries, child(scratch_folder(spark, "summaries"), "counties"))
-    return estimates.affected_counties(stored)
+    reports = COUNTY_DAILY.load(spark, data_dir)
+    return commands.summarize_counties(spark, reports, scratch_folder(spark, "summaries"))
 
 
 def approx_fatality_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

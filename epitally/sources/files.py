@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -21,11 +23,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def names_in(spark: SparkSession, folder: str) -> set[str]:
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of what a folder holds; none if it isn't there."""
     file_system, path = _resolve(spark, folder)
-    entries = file_system.listStatus(path) if file_system.exists(path) else []
-    return {entry.getPath().getName() for entry in entries}
+    if file_system.exists(path):
+        for entry in file_system.listStatus(path):
+            yield entry.getPath().getName()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.sources import csv_files, files
 from epitally.sources.lines import LINE_COLUMNS, read_lines
-from epitally.sources.parquet import read_dataset
+from epitally.sources.parquet import no_rows, read_dataset
 from epitally.sources.schemas import Table
 
 Source = DataFrame | str
@@ -17,6 +17,12 @@ class MissingInputError(ValueError):
     """An input, or a column that the jobs need from it, isn't there."""
 
 
+def delivered_empty(spark: SparkSession, location: str) -> bool:
+    """Whether a folder is marked as complete but has no files, as Spark leaves one for no rows."""
+    complete = files.exists(spark, files.child(location, "_SUCCESS"))
+    return complete and files.first_data_file(spark, location) is None
+
+
 def holds_parquet(spark: SparkSession, location: str) -> bool:
     """Whether the files at ``location`` are Parquet and not text. Fails if there are none."""
     name = files.first_data_file(spark, location)
@@ -44,15 +50,17 @@ def open_table(spark: SparkSession, source: Source, table: Table, **csv_options)
     """``table`` from a DataFrame, or from the location of Parquet or headed CSV files."""
     if isinstance(source, DataFrame):
         return conform(source, table)
+    if delivered_empty(spark, source):
+        return no_rows(spark, table.ddl)
     if holds_parquet(spark, source):
         return conform(read_dataset(spark, source), table)
     return conform(csv_files.read_by_header(spark, source, table, **csv_options), table)
 
 
-def open_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """Numbered lines from a DataFrame, or from the location of a line archive or of text files."""
+def open_lines(spark: SparkSession, source: Source, numbered: bool = True) -> DataFrame:
+    """Lines from a DataFrame, or from the location of a line archive or of text files."""
     if isinstance(source, DataFrame):
         return source.select(*LINE_COLUMNS)
-    if holds_parquet(spark, source):
+    if not delivered_empty(spark, source) and holds_parquet(spark, source):
         return read_dataset(spark, source).select(*LINE_COLUMNS)
-    return read_lines(spark, source)
+    return read_lines(spark, source, numbered)

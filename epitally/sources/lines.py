@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.functions.text import is_blank
 from epitally.operators.joins import lookup_join
 from epitally.operators.skew import max_group_rows
-from epitally.workspace import checkpoint, on_all_cores
+from epitally.workspace import checkpoint
 
 LINE_KEY = ("file_name", "line_no")
 LINE_COLUMNS = (*LINE_KEY, "line_text")
@@ -38,21 +38,29 @@ def number_lines(located: DataFrame) -> DataFrame:
     return lines.join(shifts, split).select("file_name", line_no.alias("line_no"), "line_text")
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
-    """Every line of the text files at ``location``. ``file_name`` is the file's full path."""
-    return number_lines(located_lines(spark.read.text(location, recursiveFileLookup=True)))
+def read_lines(spark: SparkSession, location: str, numbered: bool = True) -> DataFrame:
+    """Every line of the text files at ``location``. ``file_name`` is the file's full path.
+
+    Numbering stores a copy of the lines, so go without it if only their headers matter.
+    """
+    located = located_lines(spark.read.text(location, recursiveFileLookup=True))
+    return number_lines(located) if numbered else located
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_name`` and ``header``, the first line of each file."""
-    first_lines = lines.filter(F.col("line_no") == 1)
-    return first_lines.groupBy("file_name").agg(F.min("line_text").alias("header"))
+    """``file_name`` and ``header``, the first line of each file, of numbered or located lines."""
+    if "line_no" in lines.columns:
+        leading = lines.filter(F.col("line_no") == 1)
+    else:
+        first_splits = lines.filter(F.col("split_start") == 0)
+        leading = first_splits.withColumn("line_no", F.monotonically_increasing_id())
+    return leading.groupBy("file_name").agg(F.min_by("line_text", "line_no").alias("header"))
 
 
 def record_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The lines that differ from their file's header, with the other columns of ``headers``."""
-    headers = file_headers(lines) if headers is None else headers
-    headed = lookup_join(on_all_cores(lines.select(*LINE_COLUMNS)), headers, ["file_name"], "left")
+    headers = checkpoint(file_headers(lines) if headers is None else headers)
+    headed = lookup_join(lines, headers, ["file_name"], "left")
     return headed.filter(~F.col("line_text").eqNullSafe(F.col("header"))).drop("header")
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from epitally.sources import files
 from epitally.workspace import cached, side_by_side
 
+_NAMES_CHECKED = 50
+
 
 def read_dataset(spark: SparkSession, location: str) -> DataFrame:
     """Read a dataset under the schema that is stored with it."""
@@ -30,12 +33,20 @@ def read_if_present(spark: SparkSession, location: str, schema: str) -> DataFram
     return spark.read.schema(schema).parquet(location).select(*empty.columns)
 
 
+def _refuse_other_content(spark: SparkSession, location: str) -> None:
+    for name in islice(files.names_in(spark, location), _NAMES_CHECKED):
+        if not name.startswith(("part-", "_", ".")) and "=" not in name:
+            raise FileExistsError(f"{location} holds {name}, so it isn't a dataset to be replaced")
+
+
 def replace_dataset(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:
     """Replace the dataset at ``location`` with ``rows``, and return it as read back.
 
     With ``partition_by`` there is one folder per value. Rows are rebalanced on that column alone,
-    so a small value gets one file and a very large one is shared between tasks.
+    so a small value gets one file and a very large one is shared between tasks. A folder that
+    doesn't look like Spark's output is left alone, since its location is probably a mistake.
     """
+    _refuse_other_content(rows.sparkSession, location)
     if partition_by is None:
         writer = rows.write
     else:

@@ -3,7 +3,7 @@
 import pytest
 
 from epitally import cli
-from epitally.sources.schemas import COUNTY_DAILY
+from epitally.sources.schemas import COUNTY_DAILY, COUNTY_PROFILE
 from tests.build import day, table
 from tests.compare import rows_of
 
@@ -56,3 +56,19 @@ def test_a_stream_catches_up_with_its_inbox(spark, tmp_path, capsys):
     table(spark, COUNTY_DAILY, columns, [(1, day(0), "Ohm", 4711)]).write.parquet(inbox)
     cli.main(["stream", "state-board", "--county-daily", inbox, "--location", location])
     assert "4711" in capsys.readouterr().out
+
+
+def test_models_and_summaries_are_stored_for_later_commands(spark, tiny_tables, tmp_path, capsys):
+    reports = "--county-daily", COUNTY_DAILY.location(tiny_tables)
+    places = "--county-profile", COUNTY_PROFILE.location(tiny_tables)
+    models, summaries = ("--models", str(tmp_path)), ("--summaries", str(tmp_path))
+    with pytest.raises(SystemExit):
+        cli.main(["job", "forecast-coming-week", *reports, *places, *models])
+    cli.main(["job", "train-case-forecast", *reports, "--cutoff", "2024-03-04", *models])
+    cli.main(["job", "train-surge-warning", *reports, *places, "--cutoff", "2024-03-04", *models])
+    cli.main(["job", "summarize-counties", *reports, *summaries])
+    assert "no model at" in capsys.readouterr().err
+    cli.main(["job", "forecast-coming-week", *reports, *places, *models])
+    assert "2024-04-08" in capsys.readouterr().out
+    cli.main(["job", "count-affected-counties", *summaries])
+    assert "county_estimate" in capsys.readouterr().out

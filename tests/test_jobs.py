@@ -12,6 +12,7 @@ from epitally.sources.csv_files import LOSSLESS, write_csv
 from epitally.sources.inputs import MissingInputError
 from epitally.sources.lines import restore_files
 from epitally.sources.schemas import SNAPSHOT_LINES
+from tests.awkward import write_table
 from tests.compare import ask_duckdb, assert_same_table, rows_of
 
 # Each dataset, the query whose rows it holds, and its number of columns.
@@ -122,6 +123,13 @@ def test_nothing_is_published_if_an_input_or_a_column_is_missing(spark, publishe
     assert not list(tmp_path.iterdir())
 
 
+def test_inputs_without_rows_give_datasets_without_rows(spark, tmp_path):
+    for table in (*publish_all.RAW_TABLES, SNAPSHOT_LINES):
+        write_table(tmp_path, table, [])
+    counts = dict(rows_of(named_queries()["publish_all_job"](spark, str(tmp_path))))
+    assert counts == {**dict.fromkeys(DATASETS, 0), "global_avg_new_cases": 1}
+
+
 def test_mortality_reports_the_highest_fatality(spark, raw, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "epitally"):
         output = mortality.run(spark, *raw, str(tmp_path / "out"))

@@ -13,7 +13,7 @@ from epitally import workspace
 from epitally.operators.latest import last_row
 from epitally.sources import csv_files, files
 from epitally.sources.inputs import MissingInputError, open_table
-from epitally.sources.lines import read_lines, restore_files
+from epitally.sources.lines import read_lines, record_lines, restore_files
 from epitally.sources.parquet import fan_out, replace_dataset
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_LATEST, COUNTY_DAILY, GLOBAL_DAILY
 from epitally.sources.stored import PartitionedDataset, UpsertTable
@@ -77,6 +77,22 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert found == sorted((number, str(number)) for number in [*range(1, 1001), 1, 2])
 
 
+def test_headers_are_found_without_numbering(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
+    write(tmp_path / "long.txt", "5", *"0123456789" * 200)
+    write(tmp_path / "short.txt", "7", "5", "7")
+    records = record_lines(read_lines(spark, str(tmp_path), numbered=False))
+    counts = dict(rows_of(records.groupBy("line_text").count()))
+    assert counts == {**dict.fromkeys("0123456789", 200), "5": 1}
+
+
+def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
+    kept = Path(write(tmp_path / "notes.txt", "keep"))
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        replace_dataset(spark.range(1), str(tmp_path))
+    assert list(tmp_path.iterdir()) == [kept]
+
+
 def test_a_long_file_is_restored_in_headed_parts(spark, tmp_path, as_if_huge):
     archive = lines(spark, {"a.csv": ["n", *"123456789"], "blank.csv": ["", "0"]})
     location = restore_files(archive, str(tmp_path / "raw"))
