@@ -58,14 +58,18 @@ def _length(vector: Column | str) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))
 
 
-def similar_country_curves(country_daily: DataFrame, k: int = 5) -> DataFrame:
-    """The ``k`` other countries whose curves have the highest cosine with each country's."""
+def similar_country_curves(country_daily: DataFrame, k: int = 5, reach: float = 0.5) -> DataFrame:
+    """The ``k`` other countries whose curves have the highest cosine with each country's.
+
+    The default ``reach`` finds about 99% of the true peers. A reach of 1 finds all, for several
+    times the work once there are many countries.
+    """
     curves = weekly_curves(country_daily).rows.withColumn("length", _length("curve"))
     # Repeating the length keeps the optimizer from computing it again for every week.
     lengths = F.array_repeat("length", F.size("curve"))
     unit = F.zip_with("curve", lengths, lambda cases, length: cases / length)
     vectors = curves.select(F.col("country").alias("name"), unit.alias("vector"))
-    return nearest_neighbours(vectors, k).toDF(
+    return nearest_neighbours(vectors, k, reach).toDF(
         "country", "sort_position", "peer_country", "similarity"
     )
 

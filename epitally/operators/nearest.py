@@ -1,4 +1,4 @@
-"""Exact nearest neighbours by cosine, searching only the cells of space that can hold one.
+"""Nearest neighbours by cosine, searching only the cells of space that can hold one.
 
 A bounded number of the vectors serve as pivots, and every vector belongs to the cell of its nearest
 pivot. A first search, within its own cell, gives each vector a radius that its true neighbours
@@ -45,8 +45,8 @@ def _own_cell(pivots: Broadcast) -> Column:
     return F.pandas_udf(nearest_pivot, "int")("vector")
 
 
-def _cells_within_radius(pivots: Broadcast) -> Column:
-    """The other cells that can hold a vector with a cosine above ``at_least``."""
+def _cells_within_reach(pivots: Broadcast, reach: float) -> Column:
+    """The other cells that begin within ``reach`` times the distance of the cosine ``at_least``."""
 
     def reachable(vectors: pd.Series, cells: pd.Series, at_least: pd.Series) -> pd.Series:
         found = []
@@ -55,7 +55,7 @@ def _cells_within_radius(pivots: Broadcast) -> Column:
             radius = np.sqrt(np.maximum(2 - 2 * at_least.to_numpy()[rows, None], 0))
             spacing = np.sqrt(np.maximum(2 - 2 * pivots.value[own[1]] @ pivots.value.T, 0))
             # The plane halfway between two pivots is (difference of cosines) / spacing away.
-            near = cosines[own][:, None] - cosines <= radius * spacing + _SLACK
+            near = cosines[own][:, None] - cosines <= reach * radius * spacing + _SLACK
             near[own] = False
             found.extend(map(np.flatnonzero, near))
         return pd.Series(found, dtype=object)
@@ -116,12 +116,19 @@ def _keep_best(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, cell_size: int = CELL_SIZE, block_size: int = BLOCK_SIZE
+    vectors: DataFrame,
+    k: int,
+    reach: float = 1.0,
+    cell_size: int = CELL_SIZE,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """``name``, ``sort_position``, ``peer`` and ``similarity`` of each row's ``k`` closest others.
 
     Rows have a unique ``name`` and a ``vector`` of length 1. Equal vectors are searched for once,
     and ``k + 1`` of them are enough to answer everyone, themselves included.
+
+    The search is exact at a ``reach`` of 1. A lower one skips the cells that begin beyond that
+    share of the radius, which are many but rarely hold a neighbour. Similarities stay exact.
     """
     spark = vectors.sparkSession
     vectors = vectors.withColumn("direction", F.md5(F.col("vector").cast("string")))
@@ -141,7 +148,7 @@ def nearest_neighbours(
 
     at_least = F.coalesce(F.get("peers", k)["similarity"], unbounded)
     travellers = seekers.join(at_home.select("direction", at_least.alias("at_least")), "direction")
-    travellers = checkpoint(travellers.withColumn("cell", _cells_within_radius(pivots)))
+    travellers = checkpoint(travellers.withColumn("cell", _cells_within_reach(pivots, reach)))
     abroad = _search(travellers.withColumn("cell", F.explode("cell")), members, k + 1, block_size)
     found = abroad.union(at_home.select("direction", F.inline("peers")).drop("sort_position"))
 

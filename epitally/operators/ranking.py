@@ -12,6 +12,12 @@ from epitally.workspace import checkpoint
 Order = Sequence[Column | str]
 
 
+def sorted_evenly(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort a whole table. Ties go by source partition, so that a flood of them spans ranges."""
+    salted = rows.withColumn("_source", F.spark_partition_id())
+    return salted.orderBy(*order, "_source").drop("_source")
+
+
 def ranked(rows: DataFrame, order: Order, k: int | None = None) -> DataFrame:
     """Sort ``rows`` and number them from 1 in ``sort_position``; keep the first ``k`` if given.
 
@@ -24,7 +30,7 @@ def ranked(rows: DataFrame, order: Order, k: int | None = None) -> DataFrame:
 
     # Range bounds are drawn anew on every evaluation, so the sort is pinned before it is counted.
     numbered = checkpoint(
-        rows.orderBy(*order).withColumns(
+        sorted_evenly(rows, order).withColumns(
             {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
         )
     )

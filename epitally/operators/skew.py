@@ -78,16 +78,6 @@ def thin_hot_groups(rows: DataFrame, keys: Sequence[str], reduce: Transform) ->
     )
 
 
-def with_one_shuffle(
-    rows: DataFrame, keys: Sequence[str], steps: Transform, sized_by: DataFrame | None = None
-) -> DataFrame:
-    """Run ``steps`` whose groupings all include ``keys`` on a single shuffle by those.
-
-    Rows of hot keys skip that shuffle and keep the finer, pre-aggregated ones of ``steps``.
-    """
-    return by_group_size(rows, keys, lambda part: steps(part.repartition(*keys)), steps, sized_by)
-
-
 def record_counts(rows: DataFrame, key: str) -> DataFrame:
     """Rows per value of ``key``, null included, largest group first."""
     counts = rows.groupBy(key).agg(F.count("*").alias("record_count"))

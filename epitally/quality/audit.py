@@ -7,16 +7,15 @@ from pyspark.sql import functions as F
 
 from epitally.functions.rates import exact_sum
 from epitally.operators.latest import ARRIVAL_ORDER
-from epitally.operators.skew import with_one_shuffle
 from epitally.operators.windows import Groups, over_groups
 
 TOTALS = ("confirmed", "deaths", "recovered")
 
 
-def _audit(reports: DataFrame) -> DataFrame:
-    deliveries = reports.groupBy(*reports.columns).agg(F.count("*").alias("copies"))
+def _audit(reports: DataFrame, countries: Groups) -> DataFrame:
+    deliveries = countries.gather(reports).groupBy(*reports.columns).count()
     days = deliveries.groupBy("country", "report_date").agg(
-        F.sum("copies").alias("rows"),
+        F.sum("count").alias("rows"),
         F.count("*").alias("reports"),
         F.max(F.struct(*ARRIVAL_ORDER, *TOTALS)).alias("current"),
     )
@@ -46,7 +45,7 @@ def panel_quality_audit(country_daily: DataFrame) -> DataFrame:
     falling days and impossible days (more closed cases than cases) go by each day's last report.
     """
     reports = country_daily.select("country", "report_date", *ARRIVAL_ORDER, *TOTALS)
-    return with_one_shuffle(reports, ["country"], _audit)
+    return over_groups(reports, ["country"], _audit)
 
 
 def _versions(reports: DataFrame, days: Groups) -> DataFrame:

@@ -12,6 +12,7 @@ WITH RECURSIVE levels AS (
     SELECT county_id, radians(lat) AS phi, radians(lon) AS lam
     FROM county_profile
     WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND (lat <> 0 OR lon <> 0)
+      AND NOT isnan(lat + lon)
 ), neighbours AS (
     SELECT a.county_id, b.county_id AS neighbour_id
     FROM located a

@@ -12,7 +12,7 @@ from epitally.functions.rates import SPIKE_Z_SCORE, z_score
 from epitally.operators.joins import lookup_join
 from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER
 from epitally.operators.ranking import best_rows
-from epitally.operators.windows import trailing
+from epitally.operators.windows import Groups, over_groups
 from epitally.sources.parquet import read_if_present, replace_dataset
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
 from epitally.streaming.base import BatchLog, CarriedState, StreamJob
@@ -59,14 +59,12 @@ class SpikeAlerts(StreamJob):
         horizons = horizons.select("country", arrival.alias("horizon"))
         arrivals = lookup_join(batch, horizons, ["country"], "left")
         arrivals = arrivals.filter(F.isnull("horizon") | (arrival > F.col("horizon")))
-        reports = checkpoint(
-            arrivals.select(*batch.columns, F.lit(True).alias("unseen"))
-            .union(recent.select(*batch.columns, F.lit(False)))
-            .groupBy(*batch.columns)
-            .agg(F.every("unseen").alias("unseen"))
+        reports = arrivals.select(*batch.columns, F.lit(True).alias("unseen")).union(
+            recent.select(*batch.columns, F.lit(False))
         )
+        reports = checkpoint(over_groups(reports, ["country"], self._with_history))
         newest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-        kept = best_rows(reports.drop("unseen"), ["country"], newest_first, self.history)
+        kept = best_rows(reports.select(*batch.columns), ["country"], newest_first, self.history)
         side_by_side(
             self.spark,
             {
@@ -78,8 +76,8 @@ class SpikeAlerts(StreamJob):
     def result(self) -> DataFrame:
         return self.alerts.read()
 
-    def _spikes(self, reports: DataFrame) -> DataFrame:
-        def describe_history(series: WindowSpec) -> dict[str, Column]:
+    def _with_history(self, reports: DataFrame, countries: Groups) -> DataFrame:
+        def describe(series: WindowSpec) -> dict[str, Column]:
             before = series.rowsBetween(-self.history, -1)
             return {
                 "history_count": F.count("*").over(before),
@@ -87,9 +85,13 @@ class SpikeAlerts(StreamJob):
                 "deviation": F.stddev_samp("new_cases").over(before),
             }
 
+        copies = countries.gather(reports).groupBy(*reports.drop("unseen").columns)
+        distinct = copies.agg(F.every("unseen").alias("unseen"))
+        return countries.trailing(distinct, ARRIVAL_ORDER, self.history, describe)
+
+    def _spikes(self, reports: DataFrame) -> DataFrame:
         return (
-            trailing(reports, ["country"], ARRIVAL_ORDER, self.history, describe_history)
-            .filter(F.col("unseen") & (F.col("history_count") >= self.min_history))
+            reports.filter(F.col("unseen") & (F.col("history_count") >= self.min_history))
             .withColumn("z_score", z_score("new_cases", "history_mean", "deviation"))
             .filter(F.col("z_score") > self.threshold)
             .drop("received_at", "unseen", "deviation")

@@ -61,9 +61,10 @@ class RevisionMatch(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        in_play = F.col("report_date") >= batch.agg(F.min("report_date")).first()[0]
-        old_revisions = self.revisions.before(batch_id).filter(in_play)
-        old_reports = self.reports.before(batch_id).filter(in_play)
+        # Nothing earlier can be repeated by the batch or pair with it, so Parquet skips it.
+        start = batch.agg(F.min("at")).first()[0] or 0
+        old_revisions = self.revisions.before(batch_id).filter(F.col("at") >= start)
+        old_reports = self.reports.before(batch_id).filter(F.col("at") >= start - self.reach)
         revisions = batch.filter("is_revision").drop("is_revision").distinct()
         revisions = revisions.join(old_revisions, "id", "left_anti")
         reports = batch.filter("NOT is_revision").drop("is_revision")

@@ -9,7 +9,6 @@ from epitally.functions.dates import utc_date
 from epitally.functions.rates import rate
 from epitally.operators.joins import lookup_join
 from epitally.operators.latest import SERIES_ORDER, daily_series, last_row
-from epitally.operators.skew import with_one_shuffle
 from epitally.operators.windows import Groups, over_groups
 from epitally.trends.counties import week_before, weekly_cases
 from epitally.workspace import checkpoint
@@ -123,10 +122,9 @@ def weekly_top_counties(
     )
 
 
-def _concentration(counties: DataFrame) -> DataFrame:
-    tiers = counties.groupBy(*_STATE_DAY, "confirmed").agg(
-        F.count("*").alias("counties"), F.sum("confirmed").alias("cases")
-    )
+def _concentration(counties: DataFrame, state_days: Groups) -> DataFrame:
+    equals = state_days.gather(counties).groupBy(*_STATE_DAY, "confirmed")
+    tiers = equals.agg(F.count("*").alias("counties"), F.sum("confirmed").alias("cases"))
     largest_first = Window.partitionBy(*_STATE_DAY).orderBy(F.desc("confirmed"))
     larger = largest_first.rowsBetween(Window.unboundedPreceding, -1)
     everyone = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -163,4 +161,4 @@ def state_case_concentration(county_daily: DataFrame) -> DataFrame:
     """
     reports = daily_series(county_daily, "county_id", "province_state", "confirmed")
     counties = reports.filter(F.col("confirmed") >= 0).drop("county_id")
-    return with_one_shuffle(counties, _STATE_DAY, _concentration, county_daily.select(*_STATE_DAY))
+    return over_groups(counties, _STATE_DAY, _concentration, county_daily.select(*_STATE_DAY))

@@ -52,6 +52,13 @@ def test_whole_ranking_is_numbered_across_partitions(spark, as_if_huge):
     assert ranking.collect() == [(4999 - place, place + 1) for place in range(5000)]
 
 
+def test_a_flood_of_ties_is_ranked_by_several_tasks(spark, as_if_huge):
+    rows = spark.range(0, 6000, 1, 12).selectExpr("if(id % 10 = 0, id, 7) AS value")
+    found = ranked(rows, ["value"]).withColumn("task", F.spark_partition_id()).toPandas()
+    assert found.value.is_monotonic_increasing and list(found.sort_position) == [*range(1, 6001)]
+    assert found.task.value_counts().max() < 3600
+
+
 def test_top_k_needs_no_shuffle(spark):
     top = ranked(spark.range(1000).selectExpr("id % 7 AS value", "id"), [F.desc("value"), "id"], 2)
     assert "Exchange" not in plan_of(top)
