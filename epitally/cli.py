@@ -164,7 +164,10 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         members = command.add_subparsers(dest="name", required=True, metavar="NAME")
         return lambda member, documented: members.add_parser(
-            member, help=_summary(documented).replace("%", "%%"), parents=[shared]
+            member,
+            help=_summary(documented).replace("%", "%%"),
+            description=inspect.getdoc(documented),
+            parents=[shared],
         )
 
     add_job = family("job", "publish datasets, load a batch, or fit or apply a model", _run_job)

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
@@ -122,6 +122,13 @@ def _settle(shapes: DataFrame, centres: Centres, k: int) -> tuple[DataFrame, Cen
                 return clusters, centres
 
 
+def _mean_shapes(spark: SparkSession, means: Centres, weeks: list[date]) -> DataFrame:
+    families = spark.range(1, numPartitions=1).select(F.posexplode(_literal(means)))
+    by_week = F.map_from_arrays(F.lit(weeks).cast("array<date>"), "col")
+    number = (F.col("pos") + 1).alias("cluster_no")
+    return families.select(number, F.explode(by_week).alias("week_start", "share"))
+
+
 def curve_clusters(
     country_daily: DataFrame, shapes_location: str, k: int = 5, min_weeks: int = 8, starts: int = 3
 ) -> DataFrame:
@@ -136,12 +143,6 @@ def curve_clusters(
     shapes = checkpoint(shapes.select("country", "total_cases", shape))
     clusters, means = _settle(shapes, [] if shapes.isEmpty() else _best_start(shapes, k, starts), k)
 
-    shares = [
-        (number, week, share)
-        for number, mean in enumerate(means, start=1)
-        for week, share in zip(curves.weeks, mean)
-    ]
-    schema = "cluster_no int, week_start date, share double"
-    replace_dataset(shapes.sparkSession.createDataFrame(shares, schema), shapes_location)
+    replace_dataset(_mean_shapes(shapes.sparkSession, means, curves.weeks), shapes_location)
     own_distance = F.element_at("distances", F.col("cluster_no")).alias("centre_distance")
     return clusters.select("country", "total_cases", "cluster_no", own_distance)

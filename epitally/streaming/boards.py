@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.rates import percent
 from epitally.operators.joins import lookup_join
-from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER, latest_date
+from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER, last_row, latest_date
+from epitally.operators.skew import thin_hot_groups
 from epitally.sources.parquet import read_if_present, replace_dataset
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
 from epitally.streaming.base import BatchLog, CarriedState, StreamJob
@@ -60,14 +62,11 @@ class RestatedTotals(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         changes = self.with_groups(self.changes.write(batch_id, self._changes(batch, batch_id)))
-
-        def net(amount) -> Column:
-            return amount(F.col("report")) - amount(F.col("replaced"))
-
-        steps = {"reports": net(lambda report: report.isNotNull().cast("long"))}
+        steps = {"reports": F.isnull("replaced").cast("long")}
         for name in self.measures:
-            steps[name] = net(lambda report: F.zeroifnull(report[name]))
-            steps[f"{name}_count"] = net(lambda report: report[name].isNotNull().cast("long"))
+            new, old = F.col("report")[name], F.col("replaced")[name]
+            steps[name] = F.zeroifnull(new) - F.zeroifnull(old)
+            steps[f"{name}_count"] = new.isNotNull().cast("long") - old.isNotNull().cast("long")
         totals = (
             changes.withColumns(steps)
             .select(*self.groups, *self.amounts)
@@ -82,12 +81,15 @@ class RestatedTotals(StreamJob):
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         rivals = self._rivals(batch, batch_id).withColumn("replaced", F.col("report"))
-        # Spark sorts to compare structs, and sorts fastest on a leading number that rarely ties.
-        days = batch.unionByName(rivals, allowMissingColumns=True).groupBy(
-            F.xxhash64(*_COUNTRY_DAY).alias("hash"), *_COUNTRY_DAY
+        one_per_day = partial(last_row, keys=_COUNTRY_DAY, order=["report"])
+        return (
+            thin_hot_groups(batch, ["country"], one_per_day)
+            .unionByName(rivals, allowMissingColumns=True)
+            .repartition("country")
+            .groupBy(*_COUNTRY_DAY)
+            .agg(F.max("report").alias("report"), F.max("replaced").alias("replaced"))
+            .filter(~F.col("report").eqNullSafe(F.col("replaced")))
         )
-        current = days.agg(F.max("report").alias("report"), F.max("replaced").alias("replaced"))
-        return current.filter(~F.col("report").eqNullSafe(F.col("replaced"))).drop("hash")
 
     def _rivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The logged reports on the country days of the batch. Only its late rows can have any."""

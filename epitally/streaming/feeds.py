@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from epitally.sources import files
 from epitally.sources.lines import located_lines
@@ -18,14 +19,19 @@ from epitally.workspace import scratch_folder, side_by_side
 BACKFILL_BATCHES = 3
 
 
+def _reader(spark: SparkSession, options: dict) -> DataStreamReader:
+    # By default Spark ignores a file that was last changed a week before the newest one.
+    return spark.readStream.options(**{"maxFileAge": "36500d", **options})
+
+
 def watch_table(spark: SparkSession, inbox: str, table: Table, **options) -> DataFrame:
     """The rows of the Parquet files that arrive in ``inbox``, under the table's declared schema."""
-    return spark.readStream.schema(table.ddl).options(**options).parquet(inbox)
+    return _reader(spark, options).schema(table.ddl).parquet(inbox)
 
 
 def watch_text(spark: SparkSession, inbox: str, **options) -> DataFrame:
     """The ``located_lines`` of the text files that arrive in ``inbox``."""
-    return located_lines(spark.readStream.options(**options).text(inbox))
+    return located_lines(_reader(spark, options).text(inbox))
 
 
 def _arrived_between(rows: DataFrame, order: str, after: object, until: object) -> DataFrame:

@@ -1,8 +1,12 @@
 """The command line, from arguments to printed and stored results."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from epitally import cli
+from epitally.catalog import named_queries
 from epitally.sources.schemas import COUNTY_DAILY, COUNTY_PROFILE
 from tests.build import day, table
 from tests.compare import rows_of
@@ -22,6 +26,11 @@ def test_help_lists_the_choices(command, capsys):
     assert "state" in capsys.readouterr().out
 
 
+def test_every_named_query_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(named_queries())
+
+
 def test_a_job_publishes_and_prints_its_reports(spark, counties, tmp_path, capsys):
     out = str(tmp_path / "out")
     cli.main(["job", "state-drilldown", "--county-daily", counties, "--analytics", out])

@@ -171,6 +171,13 @@ def test_a_merge_whose_note_is_cut_short_changes_nothing(spark, tmp_path, monkey
     assert rows_of(stored.read()) == [(1, 1, 0), (2, 2, 0), (3, 2, 1), (4, 1, 2)]
 
 
+def test_a_batch_with_a_null_partition_value_is_refused_whole(spark, tmp_path):
+    stored = UpsertTable(spark, str(tmp_path), VERSIONS, "part")
+    with pytest.raises(ValueError, match="without a part"):
+        upsert(stored, (1, 1, 0), (2, 1, None))
+    assert stored.read().isEmpty()
+
+
 def test_appending_adds_one_copy_of_each_new_row(spark, tmp_path, as_if_huge):
     stored = PartitionedDataset(spark, str(tmp_path), VERSIONS, "part")
     for rows in ([(5, 1, 0), (7, 1, 1)], [], [(5, 1, 0), (7, 1, 1), *[(6, 1, 0)] * 20]):

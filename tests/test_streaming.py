@@ -1,5 +1,7 @@
 """Stream jobs between batches, after a failure and when rows come out of order."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -82,6 +84,7 @@ def test_an_older_snapshot_file_that_arrives_later_changes_nothing(spark, tmp_pa
     (inbox / "week_2.csv").write_text(f"header\nA,20,n/a,,1{rest}\ntoo,short\n")
     job.catch_up(watch_text(spark, str(inbox)))
     (inbox / "week_1.csv").write_text(f"header\nA,10,1,1,1{rest}\n\nB,5,1,2,2{rest}\n")
+    os.utime(inbox / "week_1.csv", (hour(0).timestamp(),) * 2)
     job.catch_up(watch_text(spark, str(inbox)))
     found = rows_of(job.result().drop("file_name"))
     assert found == [("A", 20, 0, 0, 1, 2), ("B", 5, 1, 2, 2, 4)]
