@@ -78,6 +78,7 @@ def test_csv_fields_undo_a_standard_writer(spark, records):
 
 
 def test_broken_quoting_is_recognized(spark):
+    # Made up for the test: deliberately corrupted lines.
     broken = ['"open,1', 'a"b,1', '"a"b,1', ' "a",1', '"a"",1']
     assert not any(evaluate(spark, "line string", zip(broken), is_well_quoted(F.col("line"))))
 

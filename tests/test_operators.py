@@ -115,6 +115,15 @@ def test_split_groups_agree_with_whole_groups(spark, as_if_huge):
         assert_same_table(split.toArrow(), whole.toArrow())
 
 
+def test_a_split_group_is_shared_evenly_between_tasks(spark):
+    rows = spark.range(40_000).selectExpr("'hot' AS key", "id")
+    numbered = SplitGroups(["key"]).running_totals(rows, ["id"], {"place": F.lit(1)})
+    assert "hashpartitioning" not in plan_of(numbered)
+    found = numbered.withColumn("task", F.spark_partition_id()).toPandas()
+    assert (found.place == found.id + 1).all()
+    assert found.task.value_counts().max() < 7500
+
+
 def test_trailing_spreads_a_flood_of_identical_rows(spark, configure):
     configure({skew.GROUP_ROWS_SETTING: 200})
     copies = spark.range(20_000).selectExpr("'hot' AS key", "1 AS value")

@@ -81,6 +81,7 @@ def test_an_older_snapshot_file_that_arrives_later_changes_nothing(spark, tmp_pa
     inbox, rest = tmp_path / "inbox", "," * 10
     inbox.mkdir()
     job = SnapshotUpsert(spark, str(tmp_path / "job"))
+    # Made up for the test: snapshots with a deliberately spoiled field and a cut-off line.
     (inbox / "week_2.csv").write_text(f"header\nA,20,n/a,,1{rest}\ntoo,short\n")
     job.catch_up(watch_text(spark, str(inbox)))
     (inbox / "week_1.csv").write_text(f"header\nA,10,1,1,1{rest}\n\nB,5,1,2,2{rest}\n")
