@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.operators.skew import hot_groups, in_groups
+from epitally.workspace import shuffle_width
 
 _FIELD_BYTES = 8
 _VARIABLE_SIZE_TYPES = ("string", "binary", "array", "map", "struct")
@@ -20,21 +21,30 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the session's broadcast threshold.
-
-    File sizes say little after compression, so the rows and their text are counted.
-    """
-    limit = _broadcast_limit(table.sparkSession)
-    if limit <= 0:
-        return False
+def _measured_bytes(table: DataFrame) -> int:
+    """File sizes say little after compression, so the rows and their text are counted."""
     text = [
         F.zeroifnull(F.octet_length(F.col(name).cast("string")))
         for name, kind in table.dtypes
         if kind.startswith(_VARIABLE_SIZE_TYPES)
     ]
     row_bytes = sum(text, F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("long"))
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return table.agg(F.sum(row_bytes)).first()[0] or 0
+
+
+def strategy_for(dimension: DataFrame) -> str:
+    """Measure a dimension against the session's broadcast threshold, and name the cheapest join.
+
+    That is ``broadcast`` if all of it fits, ``shuffle_hash``, which spares sorting the facts, if
+    one shuffle partition's share of it does, and otherwise ``merge``.
+    """
+    limit = _broadcast_limit(dimension.sparkSession)
+    if limit <= 0:
+        return "merge"
+    size = _measured_bytes(dimension)
+    if size <= limit:
+        return "broadcast"
+    return "shuffle_hash" if size <= limit * shuffle_width(dimension.sparkSession) else "merge"
 
 
 def join_null_safe(
@@ -71,9 +81,10 @@ def lookup_join(
         equi_join = join_null_safe if null_safe else DataFrame.join
         return equi_join(left, right, list(keys), how).select(*columns)
 
-    if strategy is None and fits_broadcast(dimension):
+    strategy = strategy or strategy_for(dimension)
+    if strategy == "broadcast":
         return join(facts, F.broadcast(dimension))
-    shuffled = dimension.hint(strategy or "merge")
+    shuffled = dimension.hint(strategy)
     groups = hot_groups(facts, keys)
     if not groups:
         return join(facts, shuffled)

@@ -72,9 +72,10 @@ def hotspot_clusters(
     """Each week's high-incidence counties, joined into clusters by chains of such neighbours."""
     weeks = weekly_cases(county_daily).join(populated(county_profile), "county_id")
     hot = checkpoint(weeks.filter(is_high_incidence()).drop("population"))
+    # Neighbourhood is mutual, so the edges that lead to a lower id connect everything.
     edges = (
         nearby.gather(hot, "week_start", F.min("county_id").alias("b"))
-        .filter(F.col("county_id") != F.col("b"))
+        .filter(F.col("county_id") > F.col("b"))
         .join(hot, _COUNTY_WEEK, "left_semi")
         .selectExpr("unix_date(week_start) AS scope", "county_id AS a", "b", "region AS locality")
     )

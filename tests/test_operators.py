@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators import skew
 from epitally.operators.graphs import connected_components, follow_to_roots
-from epitally.operators.joins import fits_broadcast, lookup_join
+from epitally.operators.joins import lookup_join, strategy_for
 from epitally.operators.latest import daily_series
 from epitally.operators.nearest import nearest_neighbours
 from epitally.operators.ranking import ranked
@@ -67,8 +67,9 @@ def test_top_k_needs_no_shuffle(spark):
 
 def test_broadcast_is_decided_by_measured_size(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
-    assert fits_broadcast(spark.range(100).selectExpr("id", "'short' AS text"))
-    assert not fits_broadcast(spark.range(100).selectExpr("id", "repeat('long', 50) AS text"))
+    texts = "'short'", "repeat('long', 50)", "repeat('long', 500)"
+    chosen = [strategy_for(spark.range(100).selectExpr("id", f"{text} AS text")) for text in texts]
+    assert chosen == ["broadcast", "shuffle_hash", "merge"]
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
