@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.skew import hot_groups, in_groups
-from epitally.workspace import shuffle_width
+from epitally.operators.skew import MAX_LISTED_GROUPS, hot_groups, in_groups, tasks_per_group
+from epitally.workspace import checkpoint, shuffle_width
 
 _FIELD_BYTES = 8
+_LANES = 256
 _VARIABLE_SIZE_TYPES = ("string", "binary", "array", "map", "struct")
 
 
@@ -56,6 +57,33 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _quoted(name: str) -> str:
+    return "`{}`".format(name.replace("`", "``"))
+
+
+def _salted(
+    facts: DataFrame, dimension: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``_salt`` that deals each oversized key's facts over tasks, and repeats its lookup.
+
+    The table of those keys is joined like any other, so there may be any number of them. They
+    are first found under a fixed salt, as a join on the bare key would be just as skewed.
+    """
+    width = shuffle_width(facts.sparkSession)
+    tasks = checkpoint(tasks_per_group(facts, keys)).toDF("_group", "_tasks")
+    hashable = [_quoted(name) for name, kind in facts.dtypes if "map<" not in kind]
+    lottery, share = F.xxhash64(*hashable), F.least(F.coalesce("_tasks", F.lit(1)), F.lit(width))
+    lanes = tasks.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    facts = facts.withColumns({"_group": F.xxhash64(*keys), "_lane": F.pmod(lottery, _LANES)})
+    facts = facts.join(lanes, ["_group", "_lane"], "left")
+    dimension = dimension.withColumn("_group", F.xxhash64(*keys)).join(tasks, "_group", "left")
+    salts = F.explode(F.sequence(F.lit(0).cast("long"), share - 1))
+    return (
+        facts.withColumn("_salt", F.pmod(lottery, share)).drop("_group", "_lane", "_tasks"),
+        dimension.withColumn("_salt", salts).drop("_group", "_tasks"),
+    )
+
+
 def lookup_join(
     facts: DataFrame,
     dimension: DataFrame,
@@ -69,7 +97,8 @@ def lookup_join(
 
     A dimension that is measured to be small is broadcast, and the facts don't move. Otherwise, or
     when ``strategy`` names a shuffle join (``merge`` or ``shuffle_hash``), both sides are
-    shuffled, except for the facts of hot keys: those stay put and are sent their few rows.
+    shuffled, except for the facts of hot keys: those stay put and are sent their rows. If those
+    rows are measured to be too large for that, or the hot keys too many to list, they are salted.
     """
     if strategy not in (None, "merge", "shuffle_hash"):
         raise ValueError(f"unknown join strategy {strategy!r}")
@@ -77,9 +106,9 @@ def lookup_join(
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     columns = [*facts.columns, *(name for name in dimension.columns if name not in keys)]
 
-    def join(left: DataFrame, right: DataFrame) -> DataFrame:
+    def join(left: DataFrame, right: DataFrame, *salt: str) -> DataFrame:
         equi_join = join_null_safe if null_safe else DataFrame.join
-        return equi_join(left, right, list(keys), how).select(*columns)
+        return equi_join(left, right, [*keys, *salt], how).select(*map(_quoted, columns))
 
     strategy = strategy or strategy_for(dimension)
     if strategy == "broadcast":
@@ -89,5 +118,8 @@ def lookup_join(
     if not groups:
         return join(facts, shuffled)
     hot = in_groups(keys, groups)
+    if len(groups) == MAX_LISTED_GROUPS or strategy_for(dimension.filter(hot)) != "broadcast":
+        dealt, repeated = _salted(facts, dimension, keys)
+        return join(dealt, repeated.hint(strategy), "_salt")
     in_place = join(facts.filter(hot), F.broadcast(dimension.filter(hot)))
     return join(facts.filter(~hot), shuffled).unionByName(in_place)

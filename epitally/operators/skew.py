@@ -24,17 +24,22 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
-def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the groups above the size limit: the ``MAX_LISTED_GROUPS`` largest at most.
+def tasks_per_group(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash of each ``group`` above the size limit, and how many ``tasks`` it would fill.
 
     Sizes are estimated from a thin probe of the key columns, which shuffles next to nothing. The
-    estimate only chooses between two exact ways to process a group, so it can't change a result.
+    estimate only chooses between exact ways to process a group, so it can't change a result.
     """
     limit = max_group_rows(rows.sparkSession)
     fraction = min(1.0, _PROBE_ROWS / limit)
     probe = rows.select(*keys).sample(fraction, seed=0)
-    sizes = probe.groupBy(F.xxhash64(*keys).alias("group")).count()
-    largest = sizes.filter(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    tasks = F.ceil(F.count("*") / (limit * fraction)).alias("tasks")
+    return probe.groupBy(F.xxhash64(*keys).alias("group")).agg(tasks).filter("tasks > 1")
+
+
+def hot_groups(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """Hashes of the groups above the size limit: the ``MAX_LISTED_GROUPS`` largest at most."""
+    largest = tasks_per_group(rows, keys).orderBy(F.desc("tasks"))
     return [row.group for row in largest.take(MAX_LISTED_GROUPS)]
 
 

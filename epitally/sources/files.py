@@ -53,13 +53,25 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
-    """Make a folder that isn't there yet, and have it removed when the application exits."""
-    location = child(parent, name)
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelled out, as tools other than Spark need it."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder that isn't there yet, and return its ``qualified`` location."""
     file_system, path = _resolve(spark, location)
     if file_system.exists(path):
         raise FileExistsError(location)
     file_system.mkdirs(path)
+    return qualified(spark, location)
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a folder that isn't there yet, and have it removed when the application exits."""
+    location = child(parent, name)
+    file_system, path = _resolve(spark, make_folder(spark, location))
     file_system.deleteOnExit(path)
     return location
 
