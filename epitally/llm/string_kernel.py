@@ -6,6 +6,8 @@ it skips. So a word keeps most of its likeness when characters are inserted into
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -14,7 +16,7 @@ from epitally.llm.arrays import code_points, ranges, row_numbers, run_offsets
 
 SUBSEQUENCE_LENGTH = 4
 MAX_SKIPPED = 3
-DECAY = 0.8
+DECAY = 0.9
 DEGREE = 3
 
 _WORD_BITS = 11
@@ -64,9 +66,16 @@ class LandmarkKernel:
         cells = word[shared] * width + self._numbers.repeat(sharing)
         products = weights[shared] * self._weights.repeat(sharing)
         cosines = np.bincount(cells, products, len(words) * width).astype(np.float32)
-        return np.multiply.reduce([cosines] * DEGREE).reshape(len(words), width)
+        return reduce(np.multiply, [cosines] * DEGREE).reshape(len(words), width)
 
-    def __call__(self, words: list[str], reduce=lambda values: values) -> np.ndarray:
-        """One row of values per word, which ``reduce`` may shrink a batch at a time."""
-        firsts = range(0, max(len(words), 1), self.BATCH_WORDS)
-        return np.concatenate([reduce(self._batch(words[at : at + self.BATCH_WORDS])) for at in firsts])
+    def _batches(self, words: list[str]) -> Iterator[np.ndarray]:
+        for first in range(0, max(len(words), 1), self.BATCH_WORDS):
+            yield self._batch(words[first : first + self.BATCH_WORDS])
+
+    def __call__(self, words: list[str]) -> np.ndarray:
+        """A row per word, with its value for each landmark."""
+        return np.concatenate(list(self._batches(words)))
+
+    def weighted(self, words: list[str], weights: np.ndarray) -> np.ndarray:
+        """Each word's weighted sum over the landmarks, without holding all the rows."""
+        return np.concatenate([values @ weights for values in self._batches(words)])

@@ -2,8 +2,8 @@
 
 The kernel of two sentences is the sum of ``string_kernel`` over their pairs of words. It is
 approximated through Nyström landmarks, which are single words, so a sentence's margin is a sum of
-one value per word and each distinct word is compared with the landmarks only once. A document is
-as toxic as its worst sentence.
+one value per word and each distinct word is compared with the landmarks only once. A text's score
+follows from the margins of its two worst sentences.
 """
 
 from __future__ import annotations
@@ -13,138 +13,83 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import (
-    SPACE,
-    ArrayFunction,
-    Memo,
-    as_strings,
-    chunks,
-    offsets_of,
-    per_text,
-    ranges,
-    row_numbers,
-    utf8_bytes,
-)
+from epitally.llm.arrays import ArrayFunction, Memo, chunks, offsets_of, per_text, row_numbers
 from epitally.llm.sampling import labelled_sample
+from epitally.llm.sentences import Sentences
 from epitally.llm.string_kernel import LandmarkKernel
+from epitally.llm.svm import fit_platt, fit_svm, sigmoid
 from epitally.workspace import checkpoint
 
-_SEPARATORS = b',;:()[]{}"/'
-_SENTENCE_ENDS = b".!?"
-_WORD_BYTES = 48
-_SENTENCE_WORDS = 24
-_CLEAN_SENTENCES = 30_000
+_TOXIC_SENTENCES = 10_000
+_CLEAN_SENTENCES = 25_000
+_DISGUISES = 4
 _TELLING_PRECISION = 0.8
 
 
-def _byte_set(members: bytes) -> np.ndarray:
-    return np.isin(np.arange(256), list(members))
-
-
-def _is_continuation(data: np.ndarray) -> np.ndarray:
-    return data & 0xC0 == 0x80
-
-
-def _steps_within(edges: np.ndarray, step: int) -> np.ndarray:
-    """Further cuts that leave no stretch between ``edges`` longer than ``step``."""
-    long = np.flatnonzero(np.diff(edges) > step)
-    cuts = (edges[long + 1] - edges[long] - 1) // step
-    return edges[long].repeat(cuts) + step * ranges(np.ones(len(long), int), cuts)
-
-
-@dataclass(frozen=True)
-class Sentences:
-    """Lower-case ``words``, with the offsets of sentences in them and of texts in the sentences."""
-
-    words: pa.Array
-    sentences: np.ndarray
-    texts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> Sentences:
-        """Split texts without nulls. Every text has at least one word, which may be empty.
-
-        Punctuation inside a word is dropped, and three or more single ASCII characters in a row
-        are read as one word. Overlong words and sentences are cut into several.
-        """
-        data, offsets = utf8_bytes(pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, "\n"))
-        is_gap = _byte_set(bytes(range(SPACE + 1)) + _SEPARATORS)
-        silent = (is_gap | _byte_set(string.punctuation.encode())).take(data)
-        letters, marks = data[~silent], np.flatnonzero(silent)
-        gaps = np.flatnonzero(is_gap.take(data[marks]))
-        gaps, starts = marks[gaps], marks[gaps] - gaps
-        single = np.diff(starts, append=len(letters)) == 1
-        joins = single & np.roll(single, 1) & (data[gaps] != ord("\n"))
-        joins &= np.roll(joins, 1) | np.roll(joins, -1)
-        gaps, starts = gaps[~joins], np.append(starts[~joins], len(letters))
-        opens = (data[gaps] == ord("\n")) | _byte_set(_SENTENCE_ENDS).take(data[gaps - 1])
-        first_words = np.searchsorted(gaps, offsets)
-
-        cuts = _steps_within(starts, _WORD_BYTES)
-        while (inside := _is_continuation(letters[cuts])).any():
-            cuts -= inside
-        places = np.searchsorted(starts, cuts)
-        first_words += np.searchsorted(places, first_words, side="right")
-        sentences = np.flatnonzero(np.append(np.insert(opens, places, False), True))
-        sentences = np.sort(np.append(sentences, _steps_within(sentences, _SENTENCE_WORDS)))
-        words = as_strings(letters, np.insert(starts, places, cuts))
-        return cls(words, sentences, np.searchsorted(sentences, first_words))
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(values / 2)) / 2
+def _worst_margins(by_word: np.ndarray, sentences: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """A row for each text: 1, the margin of its worst sentence, and that of the second worst."""
+    # A word that merely repeats the one before it adds nothing.
+    counts = np.append(True, ~np.isclose(by_word[1:], by_word[:-1], rtol=1e-12, atol=0))
+    counts[sentences[:-1]] = True
+    margins, firsts = np.add.reduceat(by_word * counts, sentences[:-1]), texts[:-1]
+    worst = np.maximum.reduceat(margins, firsts)
+    places = np.flatnonzero(margins == worst.repeat(np.diff(texts)))
+    margins[places[np.searchsorted(places, firsts)]] = 0
+    return np.column_stack([np.ones(len(worst)), worst, np.maximum.reduceat(margins, firsts)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A weight per landmark, and the logistic curve from a text's margin to its score."""
+    """A weight per landmark, and the logistic ``curve`` from a text's margins to its score."""
 
     kernel: LandmarkKernel
     weights: np.ndarray
-    slope: float = 1.0
-    intercept: float = 0.0
+    curve: np.ndarray
 
-    def margins(self):
-        """A function from texts to the largest margin among each one's sentences."""
-        values = Memo(lambda new: pa.array(self.kernel(new.to_pylist(), lambda k: k @ self.weights)))
+    def start_task(self) -> ArrayFunction:
+        """A function from texts without nulls to their scores."""
+        values = Memo(lambda new: pa.array(self.kernel.weighted(new.to_pylist(), self.weights)))
 
-        def of_texts(texts: pa.Array) -> np.ndarray:
+        def score(texts: pa.Array) -> pa.Array:
             split = Sentences.of(texts)
-            by_word = values(split.words).to_numpy().copy()
-            # A word that merely repeats the one before it adds nothing.
-            repeats = np.append(False, by_word[1:] == by_word[:-1])
-            repeats[split.sentences[:-1]] = False
-            by_word[repeats] = 0
-            by_sentence = np.add.reduceat(by_word, split.sentences[:-1])
-            return np.maximum.reduceat(by_sentence, split.texts[:-1])
-
-        return of_texts
+            margins = _worst_margins(values(split.words).to_numpy(), split.sentences, split.texts)
+            return pa.array(sigmoid(margins @ self.curve))
 
-    def start_task(self) -> ArrayFunction:
-        """A function from texts without nulls to their scores."""
-        margins = self.margins()
-        return lambda texts: pa.array(_sigmoid(self.slope * margins(texts) + self.intercept))
+        return score
 
 
 class _Sample:
-    """Labelled texts as numbered words."""
+    """Labelled texts as ``words``, which are numbers into the ``vocabulary``."""
 
     def __init__(self, texts: pa.Array, toxic: np.ndarray):
         parts = [Sentences.of(texts[rows]) for rows in chunks(texts, 1 << 20)]
         coded = pa.concat_arrays([part.words for part in parts]).dictionary_encode()
         self.vocabulary, self.words = coded.dictionary.to_pylist(), coded.indices.to_numpy()
         self.sentences = offsets_of(np.concatenate([np.diff(part.sentences) for part in parts]))
-        text_of = row_numbers(offsets_of(np.concatenate([np.diff(part.texts) for part in parts])))
+        self.texts = offsets_of(np.concatenate([np.diff(part.texts) for part in parts]))
+        text_of, size = row_numbers(self.sentences[self.texts]), len(self.vocabulary)
         self.in_toxic_text, self._toxic = toxic[text_of], toxic
-        pairs = np.sort(text_of.repeat(np.diff(self.sentences)) * len(self.vocabulary) + self.words)
-        self._uses = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(self.vocabulary))
+        pairs = np.sort(text_of * size + self.words)
+        self._uses = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
+
+    def sentence_sums(self, by_word: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(by_word, self.sentences[:-1], dtype=float)
 
-    def sentence(self, number: int) -> np.ndarray:
-        return self.words[self.sentences[number] : self.sentences[number + 1]]
+    def cut_out(self, words: np.ndarray, sentences: np.ndarray) -> list[np.ndarray]:
+        return [words[self.sentences[at] : self.sentences[at + 1]].copy() for at in sentences]
+
+    def disguised(self, places: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        """``words`` with a doubled or a random character inserted into those at ``places``."""
+        words = self.words.copy()
+        for place in places:
+            word, words[place] = self.vocabulary[words[place]], len(self.vocabulary)
+            at = random.integers(1, max(len(word), 2))
+            choices = string.ascii_lowercase + string.digits + word[at - 1 : at] * 12
+            self.vocabulary.append(word[:at] + choices[random.integers(len(choices))] + word[at:])
+        return words
 
     def telling_words(self, limit: int) -> np.ndarray:
         """Words that explain the toxic labels, the most convincing first.
@@ -173,47 +118,22 @@ class _Sample:
         return candidates[picked]
 
 
-def _with_insertion(word: str, random: np.random.Generator) -> str:
-    at = random.integers(1, max(len(word), 2))
-    return word[:at] + random.choice([word[at - 1 : at], *string.ascii_lowercase]) + word[at:]
-
-
-def _fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
-    """Minimise ``|w|² / 2 + cost * Σ max(0, 1 - y w·x)²`` by Newton steps with backtracking."""
-
-    def objective(weights: np.ndarray) -> float:
-        slack = np.maximum(1 - signs * (features @ weights), 0)
-        return weights @ weights / 2 + cost * float(slack @ slack)
-
-    weights = np.zeros(features.shape[1], np.float32)
-    while True:
-        inside = signs * (features @ weights) < 1
-        support = features[inside]
-        system = np.eye(len(weights)) / (2 * cost) + support.T @ support
-        step = np.linalg.solve(system, support.T @ signs[inside]).astype(np.float32) - weights
-        best = min((weights + step / 2**halving for halving in range(8)), key=objective)
-        if objective(best) > (1 - 1e-4) * objective(weights):
-            return weights
-        weights = best
-
-
-def _fit_logistic(margins: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Platt scaling, with softened targets and both labels weighing the same in total."""
-    own_class = np.where(toxic, toxic.sum(), (~toxic).sum())
-    targets = np.where(toxic, own_class + 1, 1) / (own_class + 2)
-    design, curve = np.column_stack([margins, np.ones(len(margins))]), np.zeros(2)
-
-    def loss(curve: np.ndarray) -> float:
-        return float((np.logaddexp(0, design @ curve) - targets * (design @ curve)) @ (1 / own_class))
-
-    while True:
-        scores = _sigmoid(design @ curve)
-        hessian = (design.T * (scores * (1 - scores) / own_class)) @ design + 1e-9 * np.eye(2)
-        step = np.linalg.solve(hessian, design.T @ ((targets - scores) / own_class))
-        best = min((curve + step / 2**halving for halving in range(8)), key=loss)
-        if loss(best) > loss(curve) - 1e-9:
-            return float(curve[0]), float(curve[1])
-        curve = best
+def _landmark_weights(
+    kernel: LandmarkKernel, vocabulary: list[str], toxic: list, clean: list, cost: float
+) -> np.ndarray:
+    """Fit the machine on the Nyström features of sentences, and express it by the landmarks."""
+    spectrum, basis = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
+    whitening = basis[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])
+    sentences = toxic + clean
+    features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
+    for first in range(0, len(sentences), 1_000):
+        some = sentences[first : first + 1_000]
+        used, numbers = np.unique(np.concatenate(some), return_inverse=True)
+        values, edges = kernel([vocabulary[at] for at in used]), offsets_of(list(map(len, some)))
+        sums = np.array([values[numbers[a:b]].sum(axis=0) for a, b in zip(edges, edges[1:])])
+        features[first : first + len(some), :-1] = sums @ whitening
+    signs = np.repeat(np.float32([1, -1]), [len(toxic), len(clean)])
+    return whitening @ fit_svm(features, signs, cost)[:-1]
 
 
 def fit_toxicity(
@@ -222,53 +142,42 @@ def fit_toxicity(
     """Fit the model to a sample of labelled sentences, or of longer texts.
 
     Every sentence of a clean text is labelled clean, and those sentences of a toxic text that
-    hold a telling word are labelled toxic. Each toxic one is learnt again with a character
-    inserted into those words. The landmarks are the telling words and the clean words most like
-    them. With only one label or none, the model gives every text the smoothed share of toxic ones.
+    hold a telling word are labelled toxic. These are learnt again with characters inserted into
+    those words. The landmarks are the telling words and the other words most like them. With only
+    one label or none, the model gives every text the smoothed share of toxic ones.
     """
-    texts, toxic = pa.array(texts, pa.large_string()), np.array(labels, bool)
+    toxic = np.array(labels, bool)
     if toxic.all() or not toxic.any():
         odds = (toxic.sum() + 1) / ((~toxic).sum() + 1)
-        return ToxicityModel(LandmarkKernel([]), np.zeros(0), 0.0, float(np.log(odds)))
-    random, sample = np.random.default_rng(seed), _Sample(texts, toxic)
-    vocabulary, starts = sample.vocabulary, sample.sentences[:-1]
-
-    telling = np.zeros(len(vocabulary), bool)
-    telling[sample.telling_words(landmarks // 2)] = True
-    insults = [vocabulary[number] for number in np.flatnonzero(telling)]
-    likeness = LandmarkKernel(insults)(vocabulary, lambda values: values.sum(axis=1)) * ~telling
-    lookalikes = np.argsort(-likeness, kind="stable")[: landmarks - len(insults)]
-    kernel = LandmarkKernel(insults + [vocabulary[number] for number in lookalikes])
-
-    insulting = np.logical_or.reduceat(telling[sample.words], starts) & sample.in_toxic_text
-    positives = [sample.sentence(number) for number in np.flatnonzero(insulting)]
-    for sentence in positives[:]:
-        disguised, places = sentence.copy(), np.flatnonzero(telling[sentence])
-        disguised[places] = len(vocabulary) + np.arange(len(places))
-        vocabulary += [_with_insertion(vocabulary[number], random) for number in sentence[places]]
-        positives.append(disguised)
-    # Clean sentences that resemble no insult lie far outside the margin and shape nothing.
-    clean = np.flatnonzero(~sample.in_toxic_text)
-    hardest = np.argsort(-np.add.reduceat(likeness[sample.words], starts)[clean], kind="stable")
-    negatives = [sample.sentence(number) for number in clean[hardest[:_CLEAN_SENTENCES]]]
-
-    spectrum, basis = np.linalg.eigh(kernel(kernel.landmarks).astype(float))
-    whitening = (basis[:, spectrum > 1e-4] / np.sqrt(spectrum[spectrum > 1e-4])).astype(np.float32)
-    sentences = positives + negatives
-    features = np.ones((len(sentences), whitening.shape[1] + 1), np.float32)
-    for first in range(0, len(sentences), 1_000):
-        some = sentences[first : first + 1_000]
-        used, numbers = np.unique(np.concatenate(some), return_inverse=True)
-        values = kernel([vocabulary[number] for number in used])
-        edges = offsets_of(list(map(len, some)))
-        sums = np.array([values[numbers[a:b]].sum(axis=0) for a, b in zip(edges, edges[1:])])
-        features[first : first + len(some), :-1] = sums @ whitening
-    signs = np.repeat(np.float32([1, -1]), [len(positives), len(negatives)])
-    weights = (whitening @ _fit_svm(features, signs, cost)[:-1]).astype(float)
-
-    margins = ToxicityModel(kernel, weights).margins()
-    by_text = np.concatenate([margins(texts[rows]) for rows in chunks(texts, 4 << 20)])
-    return ToxicityModel(kernel, weights, *_fit_logistic(by_text, toxic))
+        return ToxicityModel(LandmarkKernel([]), np.zeros(0), np.array([np.log(odds), 0, 0]))
+    random, sample = np.random.default_rng(seed), _Sample(pa.array(texts, pa.large_string()), toxic)
+    vocabulary = sample.vocabulary
+
+    insults = sample.telling_words(landmarks // 2)
+    by_insults = LandmarkKernel([vocabulary[at] for at in insults])
+    likeness = by_insults.weighted(vocabulary, np.ones(len(insults)))
+    likeness[insults] = len(insults) + 1
+    closest = np.argsort(-likeness, kind="stable")[:landmarks]
+    kernel = LandmarkKernel([vocabulary[at] for at in closest])
+
+    insulting = np.isin(sample.words, insults) & sample.in_toxic_text
+    versions = [sample.disguised(np.flatnonzero(insulting), random) for _ in range(_DISGUISES)]
+    found = random.permutation(np.flatnonzero(sample.sentence_sums(insulting)))
+    found = np.resize(found, (_DISGUISES + 1, min(len(found), _TOXIC_SENTENCES // (_DISGUISES + 1))))
+    positives = sum(map(sample.cut_out, [sample.words, *versions], found), [])
+    # Clean sentences that resemble no insult lie far outside the margin and would shape nothing.
+    clean = np.flatnonzero(sample.sentence_sums(sample.in_toxic_text) == 0)
+    hardest = np.argsort(-sample.sentence_sums(likeness[sample.words])[clean], kind="stable")
+    negatives = sample.cut_out(sample.words, clean[hardest[:_CLEAN_SENTENCES]])
+    weights = _landmark_weights(kernel, vocabulary, positives, negatives, cost)
+
+    values = kernel.weighted(vocabulary, weights)
+    plain, disguised = (
+        _worst_margins(values[words], sample.sentences, sample.texts)
+        for words in (sample.words, versions[0])
+    )
+    curve = fit_platt(np.vstack([plain, disguised[toxic]]), np.append(toxic, toxic[toxic]))
+    return ToxicityModel(kernel, weights, curve)
 
 
 def train_toxicity_model(
@@ -297,7 +206,7 @@ def train_toxicity_model(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, for the worst sentence anywhere in ``text``, without a shuffle.
+    """Add ``score``, from 0 to 1, for the worst sentences anywhere in ``text``, without a shuffle.
 
     Null and empty texts score like a sentence without words. Repeated rows each keep their row,
     and an empty table stays empty. Other columns pass through; ``score`` replaces a column of
