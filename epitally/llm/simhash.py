@@ -114,7 +114,7 @@ def _link_buckets(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa
     yield _spanning_links(prints, np.array([0, len(prints)]), radius)
 
 
-def _with_classes(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
+def with_classes(prints: DataFrame, radius: int, max_bucket: int) -> DataFrame:
     """Add ``class``: the lowest fingerprint that a chain of links leads to."""
     if not 0 <= radius <= 8 or max_bucket < 2 << radius:
         raise ValueError("the radius must be 0 to 8, and buckets must hold 2 ** (radius + 1)")
@@ -142,7 +142,7 @@ def near_duplicate_classes(
     gives no rows, and other columns are ignored.
     """
     prints = checkpoint(docs.select("doc_id", fingerprint(shingle_words).alias("fingerprint")))
-    classed = _with_classes(prints, radius, max_bucket)
+    classed = with_classes(prints, radius, max_bucket)
     shared = classed.groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     classed = lookup_join(classed, checkpoint(shared.filter("n > 1").drop("n")), ["class"], "left")
     component = F.coalesce("first", "doc_id").alias("component_id")
@@ -161,7 +161,7 @@ def drop_near_duplicates(
     identity = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text", F.isnull("text")))
     keyed = docs.withColumn(key, identity)
     prints = checkpoint(keyed.select(key, fingerprint(shingle_words).alias("fingerprint")))
-    members = _with_classes(prints, radius, max_bucket).groupBy("class", key).count()
+    members = with_classes(prints, radius, max_bucket).groupBy("class", key).count()
     winners = members.groupBy("class").agg(F.min(F.struct(key, "count")).alias("winner"))
     winners = checkpoint(winners.select("winner.*"))
 
