@@ -5,15 +5,19 @@ from __future__ import annotations
 import json
 import os
 import string
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from epitally.llm.arrays import SPACE, Memo, cut_between, offsets_of
+from epitally.llm.arrays import SPACE, Memo, as_strings, cut_between, offsets_of, utf8_bytes
 
 _LAST_WHITE_SPACE = 0x3000
+_PIECES_PER_CALL = 256
 
 
 def read_tokenizer_file(name: str) -> bytes:
@@ -25,53 +29,78 @@ def read_tokenizer_file(name: str) -> bytes:
         return file.read()
 
 
-def _safe_cuts(definition: dict) -> np.ndarray:
-    """The byte pairs that the standard byte-level pattern always splits; none for other kinds.
+def _is_plain_byte_level(definition: dict) -> bool:
+    """Whether tokens spell out the text's bytes, after a split by the standard pattern."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+    standard = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    greedy = ("lstrip", "rstrip", "single_word")
+    return (
+        not definition["normalizer"]
+        and all(splitter.get(key) == value for key, value in standard.items())
+        and model.get("type") == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token[option] for token in definition["added_tokens"] for option in greedy)
+    )
+
+
+def _safe_cuts(added_tokens: list[bytes]) -> np.ndarray:
+    """The byte pairs that the standard byte-level pattern always splits.
 
     It splits between a visible character and a following space or line end, and between an ASCII
     letter and punctuation. Added tokens are matched before that, so they are never cut.
     """
     cuts = np.zeros((256, 256), bool)
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-    standard = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
-    if definition["normalizer"] or any(splitter.get(key) != standard[key] for key in standard):
-        return cuts
-    if any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
-        return cuts
     blank = [chr(code).encode()[-1] for code in range(_LAST_WHITE_SPACE + 1) if chr(code).isspace()]
     cuts[:, [SPACE, ord("\n")]] = True
     cuts[blank, :] = False
     cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
-    for token in added:
-        content = list(token["content"].encode())
+    for content in map(list, added_tokens):
         cuts[content[:-1], content[1:]] = False
     return cuts
 
 
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """One text per call, so that the library stays on the one core that a task has."""
+    rows = [
+        tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        for text in texts.to_pylist()
+    ]
+    return np.fromiter(chain.from_iterable(rows), np.uint32), offsets_of(list(map(len, rows)))
+
+
 class Encoding:
     """What the library gives for whole texts, without special tokens, truncation or padding."""
 
     def __init__(self, tokenizer_file: str):
-        self._definition = read_tokenizer_file(tokenizer_file).decode()
-        self._cuts = _safe_cuts(json.loads(self._definition))
-        self.largest_id = max(Tokenizer.from_str(self._definition).get_vocab().values())
-
-    def start_task(self):
+        self._content = read_tokenizer_file(tokenizer_file)
+        definition = json.loads(self._content)
+        vocabulary = Tokenizer.from_buffer(self._content).get_vocab()
+        self.largest_id, self._cuts = max(vocabulary.values()), None
+        if _is_plain_byte_level(definition):
+            added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+            self._cuts, self._bytes_of = _safe_cuts([*added.values()]), np.zeros(self.largest_id + 1, int)
+            self._bytes_of[[*vocabulary.values()]] = list(map(len, vocabulary))
+            self._bytes_of[[*added]] = list(map(len, added.values()))
+
+    def _encode_pieces(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+        """Pieces go to the library joined into longer strings, wherever it will part them again."""
+        data, offsets = utf8_bytes(pieces)
+        joints, parted = offsets[1:-1], np.arange(len(offsets)) % _PIECES_PER_CALL == 0
+        parted[1:-1] |= ~self._cuts[data[joints - 1], data[joints]]
+        parted[-1] = True
+        ids, _ = _encode(tokenizer, as_strings(data, offsets[parted]))
+        first_ids = np.searchsorted(offsets_of(self._bytes_of[ids]), offsets)
+        return pa.LargeListArray.from_arrays(first_ids, ids)
+
+    def start_task(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts without nulls to their ids, as a ragged array."""
-        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer = Tokenizer.from_buffer(self._content)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-
-        def encode_pieces(pieces: pa.Array) -> pa.Array:
-            rows = []
-            for first in range(0, len(pieces), 2_000):
-                batch = pieces[first : first + 2_000].to_pylist()
-                encoded = tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-                rows += [row.ids for row in encoded]
-            ids = np.fromiter(chain.from_iterable(rows), np.uint32)
-            return pa.LargeListArray.from_arrays(offsets_of(list(map(len, rows))), ids)
-
-        remembered = Memo(encode_pieces)
+        if self._cuts is None:
+            return partial(_encode, tokenizer)
+        remembered = Memo(partial(self._encode_pieces, tokenizer))
 
         def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             pieces, first_piece = cut_between(texts, self._cuts)
