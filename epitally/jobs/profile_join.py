@@ -1,18 +1,21 @@
-"""Enrich the country panel with the country profile. Nothing is published."""
+"""Enrich the country panel with the country profile."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from epitally.jobs.output import JobOutput
+from epitally.jobs.output import JobOutput, publish_with_reports
 from epitally.plans.panel import case_days, population_join, profile_join
 from epitally.sources.inputs import Source, open_table
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE
 
 
-def run(spark: SparkSession, country_daily: Source, country_profile: Source) -> JobOutput:
-    """Return every report with its whole profile, beside case-days and the population join."""
+def run(
+    spark: SparkSession, country_daily: Source, country_profile: Source, analytics: str
+) -> JobOutput:
+    """Return every report with its whole profile, and store case-days and the population join."""
     panel = open_table(spark, country_daily, COUNTRY_DAILY)
     profile = open_table(spark, country_profile, COUNTRY_PROFILE)
     reports = {"case_days": case_days(panel), "population_join": population_join(panel, profile)}
-    return JobOutput(profile_join(panel, profile), reports=reports)
+    _, stored = publish_with_reports(spark, analytics, {}, reports)
+    return JobOutput(profile_join(panel, profile), reports=stored)

@@ -22,7 +22,7 @@ from epitally.jobs import (
 from epitally.jobs.output import manifest
 from epitally.operators.skew import record_counts
 from epitally.plans.panel import population_join, severe_days
-from epitally.sources.csv_files import LOSSLESS, write_csv
+from epitally.sources.csv_files import write_csv
 from epitally.sources.files import child
 from epitally.sources.lines import restore_files
 from epitally.sources.parquet import fan_out
@@ -114,7 +114,7 @@ def cached_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_join_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country report with its whole profile, joined in the way that suits the sizes."""
     panel, profile = COUNTRY_DAILY.load(spark, data_dir), COUNTRY_PROFILE.load(spark, data_dir)
-    return profile_join.run(spark, panel, profile).result
+    return profile_join.run(spark, panel, profile, scratch_folder(spark, "analytics")).result
 
 
 def publish_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,4 +129,4 @@ def publish_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
         restore_files, SNAPSHOT_LINES.load(spark, data_dir), child(raw, publish_all.RAW_SNAPSHOTS)
     )
     side_by_side(spark, exports)
-    return publish_all.run(spark, raw, staged, analytics, csv_options=LOSSLESS).result
+    return publish_all.run(spark, raw, staged, analytics).result

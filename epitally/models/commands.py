@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.models import curves, forecasts
 from epitally.models.linear import LinearModel
-from epitally.sources.files import child
+from epitally.sources.files import child, write_note
 from epitally.sources.inputs import Source, open_table
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY, COUNTY_PROFILE
 
@@ -20,13 +21,19 @@ _REPORTS = COUNTY_DAILY.needing("county_id", "report_date")
 _PLACES = COUNTY_PROFILE.needing("population")
 
 
+def _store(spark: SparkSession, backtest: forecasts.Backtest, location: str) -> None:
+    """Store a model, and beside it its scores on the held-out weeks."""
+    backtest.model.save(spark, location)
+    write_note(spark, f"{location.removesuffix('.json')}_scores.json", json.dumps(backtest.scores))
+
+
 def train_case_forecast(
     spark: SparkSession, county_daily: Source, cutoff: str, models: str
 ) -> DataFrame:
     """Store a case model fitted to the weeks before an ISO date, and forecast the later ones."""
     reports = open_table(spark, county_daily, _REPORTS)
     backtest = forecasts.backtest_case_forecast(reports, date.fromisoformat(cutoff))
-    backtest.model.save(spark, child(models, CASE_MODEL))
+    _store(spark, backtest, child(models, CASE_MODEL))
     return backtest.predictions
 
 
@@ -37,7 +44,7 @@ def train_surge_warning(
     reports = open_table(spark, county_daily, _REPORTS)
     places = open_table(spark, county_profile, _PLACES)
     backtest = forecasts.backtest_surge_warning(reports, places, date.fromisoformat(cutoff))
-    backtest.model.save(spark, child(models, SURGE_MODEL))
+    _store(spark, backtest, child(models, SURGE_MODEL))
     return backtest.predictions
 
 

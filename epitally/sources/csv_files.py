@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.text import parse
+from epitally.functions.text import csv_fields, field_at, is_blank, parse
+from epitally.sources.lines import after_first_lines, read_lines
 from epitally.sources.schemas import Table
 
 # RFC 4180: inner quotes are doubled, and spaces belong to the field.
@@ -19,13 +21,53 @@ _DIALECT = {
 }
 _TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-# Reader options that give back exactly what ``write_csv`` was given. Values may span lines, and
-# with a null marker that no text holds, a quoted empty field stays apart from an absent one.
-LOSSLESS = {"multiLine": True, "lineSep": "\n", "nullValue": "\uffff"}
+# With a null marker that no text holds, a quoted empty field stays apart from an absent one.
+_NULL_MARKER = "\uffff"
+
+
+class BrokenRecordError(ValueError):
+    """A CSV file has a quote that is never closed, so its records can't be told apart."""
 
 
 def _reader(spark: SparkSession, options: dict):
-    return spark.read.options(**{**_DIALECT, "recursiveFileLookup": True, **options})
+    defaults = {**_DIALECT, "nullValue": _NULL_MARKER, "recursiveFileLookup": True}
+    return spark.read.options(**{**defaults, **options})
+
+
+def _spanning_files(spark: SparkSession, location: str, options: dict) -> tuple[list[str], dict]:
+    """The files in which a quoted value spans lines, and the options that read them faithfully.
+
+    Such a file can't be split between tasks, so one pass over the text looks for lines with an odd
+    number of quotes. Callers who set ``multiLine`` or their own quoting are spared that pass.
+    """
+    if options.keys() & {"multiLine", "quote", "escape"}:
+        return [], options
+    line = F.col("line_text")
+    odd = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
+    found = read_lines(spark, location, numbered=False).filter(odd).groupBy("file_name").count()
+    odd_lines = dict(found.collect())
+    if not odd_lines:
+        return [], options
+    if broken := sorted(name for name, count in odd_lines.items() if count % 2):
+        raise BrokenRecordError(f"unbalanced quotes in {', '.join(broken)}")
+    header = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).first().value
+    line_end = {} if header.endswith("\r") else {"lineSep": "\n"}
+    return list(odd_lines), {"multiLine": True, **line_end, **options}
+
+
+def _read_declared(
+    spark: SparkSession, location: str, type_of: Callable[[str], str], options: dict
+) -> DataFrame:
+    """The columns of the header, each of its type. Only files that need it are read unsplit."""
+    headers = _reader(spark, options).csv(location).columns
+    schema = ", ".join(f"`{header.replace('`', '``')}` {type_of(header)}" for header in headers)
+    spanning, faithful = _spanning_files(spark, location, options)
+    by_line = _reader(spark, options).schema(schema).csv(location)
+    if not spanning:
+        return by_line
+    spans = F.col("_metadata.file_path").isin(spanning)
+    whole = _reader(spark, faithful).schema(schema).csv(location)
+    return by_line.filter(~spans).union(whole.filter(spans))
 
 
 def column_name(header: str, table: Table | None = None) -> str:
@@ -36,23 +78,27 @@ def column_name(header: str, table: Table | None = None) -> str:
     return re.sub(r"\W+", "_", header).strip("_").lower()
 
 
-def read_as_text(
-    spark: SparkSession, location: str, table: Table | None = None, **options
-) -> DataFrame:
-    """Every column as delivered text; empty and missing fields are null.
+def read_as_text(spark: SparkSession, location: str, **options) -> DataFrame:
+    """Every column as delivered text, under the names in the header."""
+    return _read_declared(spark, location, lambda header: "string", options)
+
 
-    With a ``table`` the fields fill its columns by position. Without one, the header names them.
+def read_by_position(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """One row of text for every line but each file's first and those that are all spaces.
+
+    Fields fill the table's columns in order. Empty and missing ones are null, and further ones
+    are dropped. The lines are split here because Spark's CSV source skips those that hold only
+    control characters and fails on those with very many fields.
     """
-    reader = _reader(spark, options)
-    if table is not None:
-        reader = reader.schema(", ".join(f"{name} string" for name in table.columns))
-    return reader.csv(location)
+    lines = after_first_lines(read_lines(spark, location, numbered=False))
+    line = F.col("line_text")
+    records = lines.filter(~is_blank(line)).select(csv_fields(line).alias("fields"))
+    return records.select(*(field_at("fields", at).alias(n) for at, n in enumerate(table.columns)))
 
 
-def read_typed(spark: SparkSession, location: str, table: Table, **options) -> DataFrame:
-    """Fill the table's columns by position. A field that isn't strictly of its type is null."""
-    text = read_as_text(spark, location, table, **options)
-    return text.select(
+def read_typed(spark: SparkSession, location: str, table: Table) -> DataFrame:
+    """``read_by_position`` with the table's types. A field not strictly of its type is null."""
+    return read_by_position(spark, location, table).select(
         *(parse(F.col(field.name), field.data_type).alias(field.name) for field in table.fields)
     )
 
@@ -60,8 +106,9 @@ def read_typed(spark: SparkSession, location: str, table: Table, **options) -> D
 def read_inferred(
     spark: SparkSession, location: str, table: Table | None = None, **options
 ) -> DataFrame:
-    """Let Spark infer the types, at the price of reading the files twice."""
-    rows = _reader(spark, {"inferSchema": True, **options}).csv(location)
+    """Let Spark infer the types, at the price of parsing the files twice."""
+    _, faithful = _spanning_files(spark, location, options)
+    rows = _reader(spark, {"inferSchema": True, **faithful}).csv(location)
     return rows.toDF(*(column_name(header, table) for header in rows.columns))
 
 
@@ -70,15 +117,14 @@ def read_by_header(spark: SparkSession, location: str, table: Table, **options)
 
     All files must have the same header; reading fails on one that doesn't.
     """
-    headers = _reader(spark, options).csv(location).columns
-    names = [column_name(header, table) for header in headers]
     types = {field.name: field.data_type for field in table.fields}
-    schema = ", ".join(
-        f"`{header.replace('`', '``')}` {types.get(name, 'string')}"
-        for header, name in zip(headers, names)
+    rows = _read_declared(
+        spark,
+        location,
+        lambda header: types.get(column_name(header, table), "string"),
+        {"enforceSchema": False, **options},
     )
-    reader = _reader(spark, {"enforceSchema": False, **options})
-    return reader.schema(schema).csv(location).toDF(*names)
+    return rows.toDF(*(column_name(header, table) for header in rows.columns))
 
 
 def write_csv(rows: DataFrame, location: str, table: Table | None = None) -> None:

@@ -23,6 +23,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     """The names of what a folder holds; none if it isn't there."""
     file_system, path = _resolve(spark, folder)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.functions.text import is_blank
 from epitally.operators.joins import lookup_join
 from epitally.operators.skew import max_group_rows
-from epitally.workspace import checkpoint
+from epitally.workspace import checkpoint, shuffle_width
 
 LINE_KEY = ("file_name", "line_no")
 LINE_COLUMNS = (*LINE_KEY, "line_text")
@@ -64,25 +63,33 @@ def record_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFram
     return headed.filter(~F.col("line_text").eqNullSafe(F.col("header"))).drop("header")
 
 
+def after_first_lines(lines: DataFrame) -> DataFrame:
+    """The ``line_text`` of all but each file's first line, with later copies of that line."""
+    headed = lookup_join(lines, checkpoint(file_headers(lines)), ["file_name"], "left")
+    is_header = F.col("line_text").eqNullSafe(F.col("header"))
+    copies = headed.filter(is_header).groupBy("file_name", "line_text").count()
+    repeats = copies.select(F.explode(F.array_repeat("line_text", F.col("count").cast("int") - 1)))
+    return headed.filter(~is_header).select("line_text").union(repeats)
+
+
 def restore_files(lines: DataFrame, location: str) -> str:
     """Write archived lines to a new folder of headed text files, and return its location.
 
     A long file is written in parts by several tasks, and every part starts with the file's header.
+    Parts are named by a hash, as a delivered name may not suit the file system.
     """
-    part = ["file_name", "part"]
     part_lines = max_group_rows(lines.sparkSession)
     parted = lines.select(*LINE_COLUMNS, F.expr(f"line_no div {part_lines}").alias("part"))
-    heads = parted.select(*part).distinct().join(file_headers(lines), "file_name", "left")
-    # CSV readers pass over a blank first line and would take the first record for the header.
-    header = F.when(~is_blank(F.col("header")), F.col("header")).otherwise("(no header)")
-    heads = heads.select(*part, header.alias("line_text"))
+    heads = parted.select("file_name", "part").distinct()
+    heads = heads.join(file_headers(lines), "file_name", "left").fillna("(no header)", "header")
     (
         parted.filter(F.col("line_no") != 1)
-        .unionByName(heads, allowMissingColumns=True)
-        .repartition(*part)
-        .sortWithinPartitions(*part, F.asc_nulls_first("line_no"))
-        .drop("line_no")
-        .write.partitionBy(*part)
+        .unionByName(heads.withColumnRenamed("header", "line_text"), allowMissingColumns=True)
+        .withColumn("part", F.concat_ws("-", F.md5("file_name"), "part"))
+        .repartition(shuffle_width(lines.sparkSession), "part")
+        .sortWithinPartitions("part", F.asc_nulls_first("line_no"))
+        .select("part", "line_text")
+        .write.partitionBy("part")
         .option("maxRecordsPerFile", 0)
         .text(location)
     )

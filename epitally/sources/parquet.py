@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,6 @@ from pyspark.sql import functions as F
 from epitally.sources import files
 from epitally.workspace import cached, side_by_side
 
-_NAMES_CHECKED = 50
-
 
 def read_dataset(spark: SparkSession, location: str) -> DataFrame:
     """Read a dataset under the schema that is stored with it."""
@@ -34,7 +31,7 @@ def read_if_present(spark: SparkSession, location: str, schema: str) -> DataFram
 
 
 def _refuse_other_content(spark: SparkSession, location: str) -> None:
-    for name in islice(files.names_in(spark, location), _NAMES_CHECKED):
+    for name in files.names_in(spark, location):
         if not name.startswith(("part-", "_", ".")) and "=" not in name:
             raise FileExistsError(f"{location} holds {name}, so it isn't a dataset to be replaced")
 

@@ -31,7 +31,7 @@ def _exported(spark: SparkSession, data_dir: str, table: Table) -> str:
 
 def snapshot_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered snapshot files, field by field, without any conversion."""
-    return csv_files.read_as_text(spark, _snapshot_files(spark, data_dir), COUNTRY_LATEST)
+    return csv_files.read_by_position(spark, _snapshot_files(spark, data_dir), COUNTRY_LATEST)
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +42,14 @@ def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A CSV export of the country profile, read as text under the names in its header."""
     location = _exported(spark, data_dir, COUNTRY_PROFILE)
-    text = csv_files.read_as_text(spark, location, **csv_files.LOSSLESS)
+    text = csv_files.read_as_text(spark, location)
     return text.toDF(*(csv_files.column_name(header, COUNTRY_PROFILE) for header in text.columns))
 
 
 def csv_scan_inferred(spark: SparkSession, data_dir: str) -> DataFrame:
     """A CSV export of the country profile, read with inferred types and widened to the table's."""
     location = _exported(spark, data_dir, COUNTRY_PROFILE)
-    inferred = csv_files.read_inferred(spark, location, COUNTRY_PROFILE, **csv_files.LOSSLESS)
+    inferred = csv_files.read_inferred(spark, location, COUNTRY_PROFILE)
     return conform(inferred, COUNTRY_PROFILE)
 
 

@@ -6,7 +6,6 @@ executor never loses data.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,20 +19,28 @@ from epitally.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_ACTIONS_AT_ONCE = 32
+
 Result = TypeVar("Result")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-machine session may leave it unset."""
+    """The session's checkpoint folder or, where that is unset, a new folder in its warehouse."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="epitally-"))
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or _in_warehouse(spark)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
+def _in_warehouse(spark: SparkSession) -> str:
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "file:")
+    one_machine = spark.sparkContext.master.partition("[")[0] == "local"
+    if warehouse.startswith("file:") and not one_machine:
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return files.make_temporary_folder(spark, warehouse, f"scratch-{uuid.uuid4().hex}")
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The session's number of shuffle partitions.
 
@@ -78,7 +85,7 @@ def side_by_side(
     spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:
     """Submit independent actions together, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(action))
             for name, action in actions.items()

@@ -77,6 +77,7 @@ def test_models_and_summaries_are_stored_for_later_commands(spark, tiny_tables,
     cli.main(["job", "train-surge-warning", *reports, *places, "--cutoff", "2024-03-04", *models])
     cli.main(["job", "summarize-counties", *reports, *summaries])
     assert "no model at" in capsys.readouterr().err
+    assert "roc_area" in (tmp_path / "surge_model_scores.json").read_text()
     cli.main(["job", "forecast-coming-week", *reports, *places, *models])
     assert "2024-04-08" in capsys.readouterr().out
     cli.main(["job", "count-affected-counties", *summaries])

@@ -1,6 +1,5 @@
 """What the publishing jobs write, from CSV inputs, when run twice and when stopped."""
 
-import logging
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +7,10 @@ import pytest
 
 from epitally.catalog import equivalent_sql, named_queries
 from epitally.jobs import mortality, panel_layout, profile_join, publish_all, recovery, sql_reports
-from epitally.sources.csv_files import LOSSLESS, write_csv
-from epitally.sources.inputs import MissingInputError
+from epitally.sources.csv_files import write_csv
+from epitally.sources.inputs import MissingInputError, open_table
 from epitally.sources.lines import restore_files
-from epitally.sources.schemas import SNAPSHOT_LINES
+from epitally.sources.schemas import COUNTRY_DAILY, SNAPSHOT_LINES
 from tests.awkward import write_table
 from tests.compare import ask_duckdb, assert_same_table, rows_of
 
@@ -69,8 +68,8 @@ def published(spark, awkward_tables, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError):
         patch.setattr(recovery, "run", stop)
-        publish_all.run(spark, *zones, csv_options=LOSSLESS)
-    return folder, publish_all.run(spark, *zones, csv_options=LOSSLESS)
+        publish_all.run(spark, *zones)
+    return folder, publish_all.run(spark, *zones)
 
 
 @pytest.fixture
@@ -83,7 +82,7 @@ def raw(tmp_path):
 def test_each_zone_holds_exactly_its_datasets(published):
     folder, output = published
     assert [path.name for path in (folder / "staging").iterdir()] == ["country_wise_parquet"]
-    assert len(list((folder / "analytics").iterdir())) == 25
+    assert len(list((folder / "analytics").glob("[!_]*"))) == 25
     assert {row.dataset for row in output.result.collect()} == set(DATASETS)
 
 
@@ -130,12 +129,41 @@ def test_inputs_without_rows_give_datasets_without_rows(spark, tmp_path):
     assert counts == {**dict.fromkeys(DATASETS, 0), "global_avg_new_cases": 1}
 
 
-def test_mortality_reports_the_highest_fatality(spark, raw, tmp_path, caplog):
-    with caplog.at_level(logging.INFO, "epitally"):
-        output = mortality.run(spark, *raw, str(tmp_path / "out"))
+def test_mortality_reports_the_highest_fatality(spark, raw, tmp_path):
+    output = mortality.run(spark, *raw, str(tmp_path / "out"))
     assert rows_of(output.result) == [("North", 6000, 201, 3.35)]
     assert rows_of(output.reports["highest_death_pct"], "country", "death_pct") == [("Beta", 90.0)]
-    assert "highest_death_pct" in caplog.text
+    assert pq.read_table(tmp_path / "out" / "_reports" / "highest_death_pct").num_rows == 1
+
+
+def test_mortality_reads_the_panel_once(spark, raw, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    panel = open_table(spark, raw[0], COUNTRY_DAILY)
+    mortality.run(spark, panel.mapInArrow(counted, panel.schema), raw[1], str(tmp_path / "out"))
+    assert rows_read.value == 3
+
+
+def test_reports_are_stored_whole(spark, small_tables, tmp_path):
+    inputs = [f"{small_tables}/{name}.parquet" for name in ("country_daily", "country_profile")]
+    for job in (panel_layout, profile_join):
+        job.run(spark, *inputs, str(tmp_path))
+    queries = {
+        "country_record_counts": "country_record_counts",
+        "severe_days": "severe_days",
+        "case_days": "case_days_by_country",
+        "population_join": "broadcast_population_join",
+    }
+    for report, query in queries.items():
+        stored = spark.read.parquet(str(tmp_path / "_reports" / report)).toArrow()
+        assert stored.num_rows > 30
+        expected = ask_duckdb(small_tables, equivalent_sql(named_queries()[query]))
+        assert_same_table(stored, expected.select(stored.column_names))
 
 
 def test_panel_layout_outputs_do_not_go_back_to_the_source(spark, raw, tmp_path):
@@ -147,8 +175,8 @@ def test_panel_layout_outputs_do_not_go_back_to_the_source(spark, raw, tmp_path)
     assert len(list((tmp_path / "out" / "optimized_partitioned_data").glob("report_date=*"))) == 2
 
 
-def test_profile_join_keeps_both_of_two_columns_with_one_name(spark, raw):
-    output = profile_join.run(spark, *raw)
+def test_profile_join_keeps_both_of_two_columns_with_one_name(spark, raw, tmp_path):
+    output = profile_join.run(spark, *raw, str(tmp_path / "out"))
     regions = rows_of(output.result, "who_region", "profile_who_region")
     assert regions == [("Far Coast", "FarCoast")] * 2
     assert rows_of(output.reports["case_days"]) == [("Alpha", 6000, 2), ("Beta", 10, 1)]

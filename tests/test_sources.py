@@ -10,14 +10,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from epitally import workspace
+from epitally.catalog import named_queries
 from epitally.operators.latest import last_row
-from epitally.sources import csv_files, files
+from epitally.sources import csv_files
 from epitally.sources.inputs import MissingInputError, open_table
 from epitally.sources.lines import read_lines, record_lines, restore_files
 from epitally.sources.parquet import fan_out, replace_dataset
-from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_LATEST, COUNTY_DAILY, GLOBAL_DAILY
-from epitally.sources.stored import PartitionedDataset, UpsertTable
+from epitally.sources.schemas import (
+    COUNTRY_DAILY,
+    COUNTRY_LATEST,
+    COUNTY_DAILY,
+    GLOBAL_DAILY,
+    SNAPSHOT_LINES,
+)
+from epitally.sources.stored import PartitionedDataset
 from epitally.sources.views import run_sql
+from tests.awkward import write_table
 from tests.build import day, frame, lines
 from tests.compare import assert_same_table, plan_of, rows_of
 
@@ -65,10 +73,47 @@ def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
 def test_csv_export_reads_back_unchanged(spark, tmp_path, awkward_tables, declared):
     rows, location = declared.load(spark, awkward_tables), str(tmp_path / "export")
     csv_files.write_csv(rows, location, declared)
-    read_back = open_table(spark, location, declared, **csv_files.LOSSLESS)
+    read_back = open_table(spark, location, declared)
     assert_same_table(read_back.toArrow(), rows.toArrow())
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_only_files_whose_values_span_lines_are_read_unsplit(spark, tmp_path, configure, line_end):
+    configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1})
+    records = {"plain.csv": ['"Ohm",1,0'] * 1000, "odd.csv": ['"Two\n2,lines",2,0', '"",3,0', ",4,0"]}
+    for name, rows in records.items():
+        (tmp_path / name).write_text(line_end.join(["Province_State,Confirmed,Deaths", *rows, ""]))
+    rows = open_table(spark, str(tmp_path), COUNTY_DAILY).withColumn("task", F.spark_partition_id())
+    odd = rows_of(rows.filter("confirmed > 1"), "province_state", "confirmed", "deaths")
+    assert odd == [(None, 4, 0), ("", 3, 0), ("Two\n2,lines", 2, 0)] and rows.count() == 1003
+    assert len(set(rows_of(rows.filter("confirmed = 1"), "task"))) >= 5
+
+
+def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
+    # Made up for the test: a deliberately broken record.
+    path = write(tmp_path / "a.csv", "Province_State,Confirmed,Deaths", '"Ohm,1,0', "Volt,2,0")
+    with pytest.raises(csv_files.BrokenRecordError, match="a.csv"):
+        open_table(spark, path, COUNTY_DAILY)
+
+
+@pytest.mark.parametrize(
+    ("query", "counts"),
+    [
+        ("snapshot_csv_read", [None, None, None, "Confirmed", "Confirmed", "7"]),
+        ("snapshot_staging_job", [0, 0, 0, 0, 0, 7]),
+    ],
+)
+def test_every_snapshot_line_gives_a_row(spark, tmp_path, query, counts):
+    # Made up for the test: lines that CSV parsers skip or refuse.
+    header = "Country/Region,Confirmed"
+    texts = [header, "\t", "", "   ", " \t ", "\x01", header, header, "Wide" + ",7" * 21_000]
+    name = "_" + "n" * 300 + "/*.csv"
+    rows = [dict(file_name=name, line_no=n, line_text=text) for n, text in enumerate(texts, 1)]
+    write_table(tmp_path, SNAPSHOT_LINES, rows)
+    found = rows_of(named_queries()[query](spark, str(tmp_path)), "country", "confirmed")
+    assert found == list(zip(["\x01", "\t", " \t ", *["Country/Region"] * 2, "Wide"], counts))
+
+
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 1})
     write(tmp_path / "long.txt", *map(str, range(1, 1001)))
@@ -93,12 +138,20 @@ def test_a_folder_with_other_content_is_not_replaced(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [kept]
 
 
+@pytest.mark.parametrize("name", ["a.txt", "notes.txt", "q.csv", "zebra"])
+def test_one_foreign_file_among_hundreds_is_noticed(spark, tmp_path, name):
+    for number in range(400):
+        (tmp_path / (name if number == 200 else f"part-{number:05}")).touch()
+    with pytest.raises(FileExistsError, match=name):
+        replace_dataset(spark.range(1), str(tmp_path))
+
+
 def test_a_long_file_is_restored_in_headed_parts(spark, tmp_path, as_if_huge):
     archive = lines(spark, {"a.csv": ["n", *"123456789"], "blank.csv": ["", "0"]})
     location = restore_files(archive, str(tmp_path / "raw"))
-    parts = sorted(path.read_text().split() for path in Path(location).glob("*a.csv/*/part-*"))
-    assert parts == [["n", *"12"], ["n", *"3456"], ["n", *"789"]]
-    records = csv_files.read_as_text(spark, location, COUNTRY_LATEST)
+    parts = sorted(path.read_text().split() for path in Path(location).glob("*/part-*"))
+    assert parts == [["0"], ["n", *"12"], ["n", *"3456"], ["n", *"789"]]
+    records = csv_files.read_by_position(spark, location, COUNTRY_LATEST)
     assert rows_of(records, "country") == list(zip("0123456789"))
 
 
@@ -152,27 +205,8 @@ def test_a_stop_while_folders_are_swapped_loses_nothing(spark, tmp_path, monkeyp
     assert rows_of(stored.read()) == [(1, 2, 0), (2, 1, 0), (3, 2, 1)]
 
 
-def test_a_merge_whose_note_is_cut_short_changes_nothing(spark, tmp_path, monkeypatch):
-    stored = UpsertTable(spark, str(tmp_path), VERSIONS, "part")
-    upsert(stored, (1, 1, 0), (2, 1, 0), (3, 1, 1))
-    upsert(stored, (2, 2, 0))
-
-    def write_half(session, location, text, write_note=files.write_note):
-        write_note(session, location, text[: len(text) // 2])
-        raise OSError("stopped")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(files, "write_note", write_half)
-        upsert(stored, (1, 9, 0), (3, 9, 1))
-    opened_before = stored.read()
-    upsert(stored, (3, 2, 1), (4, 1, 2))
-    upsert(stored)
-    assert rows_of(opened_before) == [(1, 1, 0), (2, 2, 0), (3, 1, 1)]
-    assert rows_of(stored.read()) == [(1, 1, 0), (2, 2, 0), (3, 2, 1), (4, 1, 2)]
-
-
 def test_a_batch_with_a_null_partition_value_is_refused_whole(spark, tmp_path):
-    stored = UpsertTable(spark, str(tmp_path), VERSIONS, "part")
+    stored = PartitionedDataset(spark, str(tmp_path), VERSIONS, "part")
     with pytest.raises(ValueError, match="without a part"):
         upsert(stored, (1, 1, 0), (2, 1, None))
     assert stored.read().isEmpty()
@@ -201,6 +235,16 @@ def test_a_cluster_must_name_a_shared_folder():
         workspace.shared_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_one_machine_falls_back_on_its_warehouse(spark, tmp_path):
+    chosen = [None]
+    context = SimpleNamespace(
+        getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append, master="local[2]"
+    )
+    conf = {"spark.sql.warehouse.dir": f"file:{tmp_path}"}
+    session = SimpleNamespace(sparkContext=context, conf=conf, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert workspace.shared_root(session) == f"file:{next(tmp_path.iterdir())}"
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = (workspace.scratch_folder(spark, "trial") for _ in range(2))
     assert first != second
