@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine, searching only the cells of space that can hold one.
 
-A bounded number of the vectors serve as pivots, and every vector belongs to the cell of its nearest
-pivot. A first search, within its own cell, gives each vector a radius that its true neighbours
-can't exceed. A second one visits the other cells whose border lies within that radius.
+A bounded number of the vectors serve as pivots. They form a tree, and a vector's cell is the leaf
+that it reaches by always going to the nearest pivot. A first search, within its own cell, gives each
+vector a radius that its true neighbours can't exceed. A second one descends into every branch whose
+border lies within that radius, so the result is exact.
 """
 
 from __future__ import annotations
@@ -25,40 +26,62 @@ CELL_SIZE = 512
 BLOCK_SIZE = 2048
 MAX_PIVOT_BYTES = 32 * 1024**2
 
-# The most cosines that a task holds at once while it compares vectors with pivots.
-_MATRIX_CELLS = 4_000_000
+_MAX_BRANCHES = 64
 _SLACK = 1e-9
 
-
-def _against_pivots(vectors: pd.Series, pivots: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    step = max(1, _MATRIX_CELLS // len(pivots))
-    for start in range(0, len(vectors), step):
-        rows = slice(start, start + step)
-        yield rows, np.stack(vectors.to_numpy()[rows]) @ pivots.T
-
-
-def _own_cell(pivots: Broadcast) -> Column:
-    def nearest_pivot(vectors: pd.Series) -> pd.Series:
-        cells = [cosines.argmax(axis=1) for _, cosines in _against_pivots(vectors, pivots.value)]
-        return pd.Series(np.concatenate(cells))
-
-    return F.pandas_udf(nearest_pivot, "int")("vector")
-
-
-def _cells_within_reach(pivots: Broadcast, reach: float) -> Column:
-    """The other cells that begin within ``reach`` times the distance of the cosine ``at_least``."""
-
-    def reachable(vectors: pd.Series, cells: pd.Series, at_least: pd.Series) -> pd.Series:
-        found = []
-        for rows, cosines in _against_pivots(vectors, pivots.value):
-            own = (np.arange(len(cosines)), cells.to_numpy()[rows])
-            radius = np.sqrt(np.maximum(2 - 2 * at_least.to_numpy()[rows, None], 0))
-            spacing = np.sqrt(np.maximum(2 - 2 * pivots.value[own[1]] @ pivots.value.T, 0))
-            # The plane halfway between two pivots is (difference of cosines) / spacing away.
-            near = cosines[own][:, None] - cosines <= reach * radius * spacing + _SLACK
-            near[own] = False
-            found.extend(map(np.flatnonzero, near))
-        return pd.Series(found, dtype=object)
+# A cell's number, or some pivots with the tree behind each.
+_Tree = int | tuple[np.ndarray, list]
+
+
+def _pivot_tree(pivots: np.ndarray, cells: np.ndarray) -> _Tree:
+    if len(cells) == 1:
+        return int(cells[0])
+    width = len(cells) if len(cells) <= _MAX_BRANCHES else min(math.isqrt(len(cells)), _MAX_BRANCHES)
+    leaders = pivots[cells[:width]]
+    branch = np.append(np.arange(width), (pivots[cells[width:]] @ leaders.T).argmax(axis=1))
+    return leaders, [_pivot_tree(pivots, cells[branch == number]) for number in range(width)]
+
+
+def _descend(
+    tree: _Tree, vectors: np.ndarray, rows: np.ndarray, radius: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each cell with the ``rows`` that lie in it or, given their ``radius``, may reach into it."""
+    if isinstance(tree, int):
+        yield tree, rows
+        return
+    pivots, branches = tree
+    cosines = vectors[rows] @ pivots.T
+    nearest = cosines.argmax(axis=1)
+    if radius is None:
+        enters = nearest[:, None] == np.arange(len(pivots))
+    else:
+        # The plane halfway between two pivots is (difference of cosines) / spacing away.
+        spacing = np.linalg.norm(pivots[:, None] - pivots, axis=2)[nearest]
+        enters = cosines.max(axis=1)[:, None] - cosines <= radius[rows, None] * spacing + _SLACK
+    for number in np.flatnonzero(enters.any(axis=0)):
+        yield from _descend(branches[number], vectors, rows[enters[:, number]], radius)
+
+
+def _own_cell(tree: Broadcast) -> Column:
+    def own_cell(vectors: pd.Series) -> pd.Series:
+        cells = np.empty(len(vectors), np.int32)
+        for cell, rows in _descend(tree.value, np.stack(vectors), np.arange(len(vectors))):
+            cells[rows] = cell
+        return pd.Series(cells)
+
+    return F.pandas_udf(own_cell, "int")("vector")
+
+
+def _cells_within_reach(tree: Broadcast) -> Column:
+    """The other cells that may hold a vector with a cosine above ``at_least``."""
+
+    def reachable(vectors: pd.Series, own: pd.Series, at_least: pd.Series) -> pd.Series:
+        radius, everyone = np.sqrt(np.maximum(2 - 2 * at_least.to_numpy(), 0)), np.arange(len(own))
+        cells, rows = zip(*_descend(tree.value, np.stack(vectors), everyone, radius))
+        cells, rows = np.repeat(cells, list(map(len, rows))), np.concatenate(rows)
+        abroad = np.flatnonzero(cells != own.to_numpy()[rows])
+        abroad = abroad[np.argsort(rows[abroad])]
+        return pd.Series(np.split(cells[abroad], rows[abroad].searchsorted(everyone[1:])))
 
     return F.pandas_udf(reachable, "array<int>").asNondeterministic()("vector", "cell", "at_least")
 
@@ -116,19 +139,12 @@ def _keep_best(found: DataFrame, k: int) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame,
-    k: int,
-    reach: float = 1.0,
-    cell_size: int = CELL_SIZE,
-    block_size: int = BLOCK_SIZE,
+    vectors: DataFrame, k: int, cell_size: int = CELL_SIZE, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """``name``, ``sort_position``, ``peer`` and ``similarity`` of each row's ``k`` closest others.
 
     Rows have a unique ``name`` and a ``vector`` of length 1. Equal vectors are searched for once,
     and ``k + 1`` of them are enough to answer everyone, themselves included.
-
-    The search is exact at a ``reach`` of 1. A lower one skips the cells that begin beyond that
-    share of the radius, which are many but rarely hold a neighbour. Similarities stay exact.
     """
     spark = vectors.sparkSession
     vectors = vectors.withColumn("direction", F.md5(F.col("vector").cast("string")))
@@ -137,9 +153,10 @@ def nearest_neighbours(
     size, width = members.filter(distinct).agg(F.count("*"), F.max(F.size("vector"))).first()
     cells = min(math.ceil(size / cell_size), max(1, MAX_PIVOT_BYTES // (8 * (width or 1))))
     drawn = members.filter(distinct).orderBy("direction").select("vector").take(cells)
-    pivots = spark.sparkContext.broadcast(np.array([row.vector for row in drawn]))
+    pivots = np.array([row.vector for row in drawn])
+    tree = spark.sparkContext.broadcast(_pivot_tree(pivots, np.arange(max(len(pivots), 1))))
 
-    members = checkpoint(members.withColumn("cell", _own_cell(pivots)))
+    members = checkpoint(members.withColumn("cell", _own_cell(tree)))
     seekers = members.filter(distinct).select("direction", "vector", "cell")
     members = members.select("name", "vector", "cell")
     unbounded = F.lit(-2.0)
@@ -148,7 +165,7 @@ def nearest_neighbours(
 
     at_least = F.coalesce(F.get("peers", k)["similarity"], unbounded)
     travellers = seekers.join(at_home.select("direction", at_least.alias("at_least")), "direction")
-    travellers = checkpoint(travellers.withColumn("cell", _cells_within_reach(pivots, reach)))
+    travellers = checkpoint(travellers.withColumn("cell", _cells_within_reach(tree)))
     abroad = _search(travellers.withColumn("cell", F.explode("cell")), members, k + 1, block_size)
     found = abroad.union(at_home.select("direction", F.inline("peers")).drop("sort_position"))
 

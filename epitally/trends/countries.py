@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from bisect import bisect_right
-
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epitally.functions.arrays import count_at_most
 from epitally.functions.rates import SPIKE_Z_SCORE, rate, z_score
 from epitally.operators.latest import daily_series, last_row
 from epitally.operators.series import pack_series, per_series
@@ -125,25 +124,26 @@ def weekday_reporting_profile(country_daily: DataFrame) -> DataFrame:
     )
 
 
-def _days_since_half(days: np.ndarray, totals: np.ndarray) -> list[int | None]:
-    """Only a day whose total no later day undercuts can be the latest; those rise, so bisect."""
-    low_totals: list[int] = []
-    low_days: list[int] = []
-    spans = []
-    for day, total in zip(days.tolist(), totals.tolist()):
-        found = bisect_right(low_totals, total // 2)
-        spans.append(day - low_days[found - 1] if found else None)
-        kept = bisect_right(low_totals, total - 1)
-        low_totals[kept:], low_days[kept:] = [total], [day]
-    return spans
+def _days_since_half(total: Column, earlier_days: Column) -> Column:
+    """The lowest totals from each day on ascend, so the last low enough day is found by bisection.
+
+    Only where the series later falls to half of this total must the earlier days be scanned.
+    """
+    half = F.shiftright(total, 1)
+    earlier = F.slice("confirmed", 1, earlier_days)
+    scanned = F.array_max(F.transform(earlier, lambda other, at: F.when(other <= half, at)))
+    found = F.when(F.col("lowest_ahead")[earlier_days] <= half, scanned)
+    found = found.otherwise(count_at_most("lowest_ahead", half) - 1)
+    return F.col("day")[earlier_days] - F.get("day", found)
 
 
 def doubling_time(country_daily: DataFrame) -> DataFrame:
     """For each day with cases, the latest earlier day whose total was at most half as large."""
     series = daily_series(country_daily, "country", "confirmed").filter(F.col("confirmed") > 0)
-    packed = pack_series(series, "country").withColumn(
-        "doubling_days", per_series(_days_since_half, "array<int>", "day", "confirmed")
-    )
+    backwards = Window.partitionBy("country").orderBy(F.desc("report_date"))
+    series = series.withColumn("lowest_ahead", F.min("confirmed").over(backwards))
+    packed = pack_series(series, "country")
+    packed = packed.withColumn("doubling_days", F.transform("confirmed", _days_since_half))
     days = packed.select(
         "country", F.inline(F.arrays_zip("report_date", "confirmed", "doubling_days"))
     )

@@ -27,6 +27,24 @@ def skewed(spark):
     return spark.range(30_000).selectExpr("if(id % 3 = 0, NULL, id % 500) AS key", "id")
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "1"], ids=["too many", "too large"])
+def test_hot_keys_that_cannot_be_sent_their_rows_are_salted(spark, configure, broadcast_limit):
+    configure(
+        {
+            skew.GROUP_ROWS_SETTING: 10,
+            "spark.sql.autoBroadcastJoinThreshold": broadcast_limit,
+            "spark.sql.adaptive.enabled": False,
+        }
+    )
+    keys = skew.MAX_LISTED_GROUPS + 200 if broadcast_limit == "10m" else 20
+    facts = spark.range(keys * 80).selectExpr(f"id % {keys} AS key", "id")
+    dimension = spark.range(1, keys + 5).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(facts, dimension, ["key"], "left", strategy="merge")
+    assert_same_table(joined.toArrow(), facts.join(dimension, "key", "left").toArrow())
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.agg(F.min("count")).first()[0] > 1
+
+
 def test_only_oversized_groups_are_hot(skewed, configure):
     assert skew.hot_groups(skewed, ["key"]) == []
     configure({skew.GROUP_ROWS_SETTING: 2000})
@@ -173,7 +191,7 @@ def test_follow_to_roots_counts_every_hop(spark):
     assert rows_of(follow_to_roots(frame(spark, "node long, parent long", forest))) == expected
 
 
-@pytest.mark.parametrize(("count", "width"), [(400, 6), (3, 2), (1, 2)])
+@pytest.mark.parametrize(("count", "width"), [(1500, 6), (400, 6), (3, 2), (1, 2)])
 def test_nearest_neighbours_are_exact(spark, count, width):
     vectors = np.random.default_rng(3).random((count, width)) ** 3
     vectors[: count // 3] = vectors[0]

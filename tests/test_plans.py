@@ -6,6 +6,7 @@ import pytest
 
 from epitally.plans import infection, mortality, panel, queries, recovery, snapshot, world
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_LATEST, COUNTRY_PROFILE, GLOBAL_DAILY
+from epitally.trends.queries import doubling_time
 from tests.build import day, lines, table
 from tests.compare import plan_of, rows_of
 
@@ -113,3 +114,7 @@ def test_join_strategies(spark, tiny_tables):
     small = plan_of(queries.broadcast_population_join(spark, tiny_tables))
     assert "BroadcastHashJoin" in small and "hashpartitioning" not in small
     assert "SortMergeJoin" in plan_of(queries.profile_join(spark, tiny_tables))
+
+
+def test_doubling_time_runs_no_python(spark, tiny_tables):
+    assert "Python" not in plan_of(doubling_time(spark, tiny_tables))

@@ -81,7 +81,7 @@ def test_similar_curves_are_the_true_five_closest(spark, awkward_tables, small_t
             assert similarity == pytest.approx(np.sort(others)[-position], abs=1e-12)
 
 
-def test_nearly_all_true_peers_are_found_among_many_countries(spark):
+def test_all_true_peers_are_found_among_many_countries(spark):
     chance, weeks = np.random.default_rng(7), np.arange(20)
     peaks, sizes = chance.uniform(0, 20, (2, 3, 5000, 1))
     cases = chance.poisson((sizes * 30 * np.exp(-((weeks - peaks) ** 2) / 8)).sum(axis=0) + 5)
@@ -92,7 +92,7 @@ def test_nearly_all_true_peers_are_found_among_many_countries(spark):
     unit = cases / np.linalg.norm(cases, axis=1, keepdims=True)
     fifth_best = np.partition(unit @ unit.T, -6, axis=1)[:, -6]
     assert len(found) == 5 * len(cases)
-    assert (found.similarity >= fifth_best[found.country.astype(int)] - 1e-9).mean() >= 0.98
+    assert (found.similarity >= fifth_best[found.country.astype(int)] - 1e-9).all()
 
 
 def test_clusters_are_tight_and_their_means_are_stored(spark, small_tables, tmp_path):
