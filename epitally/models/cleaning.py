@@ -2,31 +2,42 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.operators.latest import daily_series
 
 BATCH_DAYS = 14
 
-# A newest total has no successor to check it against; no real day multiplies it by this much.
+# A newest total has no successor to check it against; few real days multiply it by this much.
 _SLIP_FACTOR = 5
 
+# The status of a country's fit, or why it has none.
+FITTED, NO_RISE, TOO_SHORT = "fitted", "no_rise", "too_short"
+
+
+def _between_neighbours(totals: DataFrame, before: Column, after: Column) -> DataFrame:
+    """Drop the totals that lie outside two sides which agree with each other."""
+    flanked = totals.withColumns({"before": F.zeroifnull(before), "after": after})
+    sound = "after IS NULL OR before > after OR total BETWEEN before AND after"
+    return flanked.filter(sound).drop("before", "after")
+
 
 def _without_slips(totals: DataFrame, in_time: WindowSpec) -> DataFrame:
-    """Drop stray zeros, and totals that lie outside two neighbours which agree with each other."""
-    total, before, after = F.col("total"), F.col("before"), F.col("after")
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = {
-        "before": F.zeroifnull(F.last(F.nullifzero(total), ignorenulls=True).over(earlier)),
-        "after": F.lead(total).over(in_time),
-    }
-    far_off = (total == 0) | (after.isNull() & (total / _SLIP_FACTOR > before))
-    outside = after.isNotNull() & (before <= after) & ~total.between(before, after)
-    slip = ((before > 0) & far_off) | outside
-    return totals.filter(total >= 0).withColumns(neighbours).filter(~slip).drop(*neighbours)
+    """Drop stray zeros, then runs of slips by the medians of three days, then single slips."""
+    total = F.col("total")
+
+    def median(shifted: Callable[[Column, int], Column]) -> Column:
+        near, middle, far = (shifted(total, days).over(in_time) for days in (1, 2, 3))
+        capped = F.when(far.isNotNull(), F.least(far, F.greatest(near, middle)))
+        return F.greatest(F.least(near, middle), capped)
+
+    known = totals.filter(total >= 0).withColumn("highest", F.max(total).over(in_time))
+    counted = known.filter("total > 0 OR highest = 0").drop("highest")
+    steady = _between_neighbours(counted, median(F.lag), median(F.lead))
+    return _between_neighbours(steady, F.lag(total).over(in_time), F.lead(total).over(in_time))
 
 
 def repaired_totals(
@@ -36,7 +47,8 @@ def repaired_totals(
 
     Slips, unknown totals and gaps are bridged. A rise after a standstill is taken for a batch and
     spread back over up to ``batch_days``. What a recount removes is taken from all earlier days
-    in proportion. Columns other than ``report_date`` and ``total`` must be constant in a series.
+    in proportion. A newest total that looks like a slip stays as reported and is ``doubtful``.
+    Columns other than ``report_date`` and ``total`` must be constant in a series.
     """
     total, previous, ago = F.col("total"), F.col("previous"), F.col("days_ago")
     in_time = Window.partitionBy(*keys).orderBy("report_date")
@@ -58,20 +70,22 @@ def repaired_totals(
     recount = F.when(total < previous, F.log(total / previous)).otherwise(0)
     moves = moves.withColumns(
         {
+            "doubtful": F.col("newest") & (total / _SLIP_FACTOR > F.nullifzero(previous)),
             "span": F.coalesce(days_since_last_row, F.lit(1)),
             "upheld": F.exp(F.sum(recount).over(always) - F.sum(recount).over(so_far)),
         }
     )
     step = (F.greatest(total, previous) - previous) * F.col("upheld")
-    spread = F.least("span", F.greatest("gap", F.lit(batch_days)))
+    spread = F.least("span", F.greatest("gap", F.lit(batch_days)), F.when(F.col("doubtful"), 1))
     days = moves.withColumn("days_ago", F.explode(F.sequence(F.lit(0), F.col("span") - 1)))
     return days.withColumns(
         {
             "report_date": F.date_sub("report_date", ago),
             "total": total * F.col("upheld") - F.zeroifnull(step) * F.least(ago, spread) / spread,
             "rise": F.when(ago < spread, step / spread).otherwise(0),
+            "doubtful": F.col("doubtful").eqNullSafe(True) & (ago == 0),
         }
-    ).select(*totals.columns, "rise")
+    ).select(*totals.columns, "rise", "doubtful")
 
 
 def country_repaired_series(country_daily: DataFrame, batch_days: int = BATCH_DAYS) -> DataFrame:
@@ -83,18 +97,17 @@ def country_repaired_series(country_daily: DataFrame, batch_days: int = BATCH_DA
 
 
 def weekly_rises(country_daily: DataFrame, *measures: str) -> DataFrame:
-    """One row per country with the repaired rises of some running totals in whole weeks.
+    """One row for every named country, with the repaired rises of some running totals by week.
 
-    Weeks count back from ``last_date``, the last day on which the first measure was positive;
-    ``latest_total`` is its total then, and ``weeks`` their number since ``first_date``. In
-    ``rises``, week w of measure m has the index w * len(measures) + m, and is null if unknown.
-    Countries whose first measure didn't rise by 1 are left out.
+    Weeks count back from ``last_date``, the last day on which the first measure was positive, and
+    ``weeks`` of them reach to ``first_date``. ``latest_total`` is that measure's last total that
+    isn't doubtful, and ``has_risen`` says whether it rose by 1 or more. Week w of measure m has the
+    index w * len(measures) + m in ``rises``, and in ``known``, the share of its days that count.
     """
-    country = Window.partitionBy("country")
     counted = F.when(F.col(measures[0]) > 0, F.col("report_date"))
     ends = {"first_date": F.min("report_date"), "last_date": F.max(counted)}
     series = daily_series(country_daily, "country", *measures).withColumns(
-        {name: end.over(country) for name, end in ends.items()}
+        {name: end.over(Window.partitionBy("country")) for name, end in ends.items()}
     )
     dated = ["country", *ends]
     totals = series.select(
@@ -103,21 +116,32 @@ def weekly_rises(country_daily: DataFrame, *measures: str) -> DataFrame:
     week = F.floor(F.datediff("last_date", "report_date") / 7).cast("int")
     weeks = (
         repaired_totals(totals, ["country", "measure"])
+        .filter("NOT doubtful")
         .groupBy(*dated, "measure", (week * len(measures) + F.col("measure")).alias("index"))
         .agg(
-            F.count("rise").alias("days"),
-            F.sum("rise").alias("rise"),
+            F.struct(F.sum("rise").alias("rises"), (F.count("rise") / 7).alias("known")).alias("week"),
             F.max("total").alias("total"),
         )
-        .filter(F.col("days") == 7)
     )
     leading = F.col("measure") == 0
     countries = weeks.groupBy(*dated).agg(
-        F.map_from_entries(F.collect_list(F.struct("index", "rise"))).alias("by_index"),
+        F.map_from_entries(F.collect_list(F.when(F.col("index") >= 0, F.struct("index", "week"))))
+        .alias("by_index"),
         F.max(F.when(leading, F.col("total"))).alias("latest_total"),
-        F.sum(F.when(leading, F.col("rise"))).alias("risen"),
-        F.floor(F.datediff("last_date", "first_date") / 7).cast("int").alias("weeks"),
+        F.sum(F.when(leading, F.col("week.rises"))).alias("risen"),
+    )
+    named = country_daily.select("country").dropna().distinct()
+    length = F.ceil(F.datediff("last_date", "first_date") / 7).cast("int")
+    indexes = F.sequence(F.lit(0), length * len(measures) - 1)
+
+    def listed(field: str) -> Column:
+        return F.transform(indexes, lambda at: F.zeroifnull(F.col("by_index")[at][field])).alias(field)
+
+    return named.join(countries, "country", "left").select(
+        *dated,
+        length.alias("weeks"),
+        "latest_total",
+        (F.zeroifnull("risen") >= 1 - 1e-9).alias("has_risen"),
+        listed("rises"),
+        listed("known"),
     )
-    indexes = F.sequence(F.lit(0), F.col("weeks") * len(measures) - 1)
-    rises = F.transform(indexes, lambda index: F.col("by_index")[index]).alias("rises")
-    return countries.filter(F.col("risen") >= 1).select(*dated, "weeks", "latest_total", rises)

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.intervals import with_bounds
-from epitally.models.cleaning import weekly_rises
+from epitally.models.cleaning import FITTED, NO_RISE, weekly_rises
 from epitally.operators.series import per_stack
+from epitally.workspace import shuffle_width
 
 # Prior standard deviations: of the weekly log growth, of its change per week, and of log fatality.
 GROWTH_SPREAD = 0.7
@@ -31,7 +32,15 @@ _DRIFT_FREEDOM = 3
 # A week that is off by more standard deviations than this says nothing more about the usual noise.
 _ODD_WEEK = 2.5
 
-_STEPS = 12
+# A fit has converged once a step moves no log level by more than this.
+TOLERANCE = 1e-4
+
+# No series is known to need this many steps; one that did would be marked as not converged.
+_HOPELESS_STEPS = 10_000
+
+# A long series is fitted a year at a time, with these many further weeks on both sides.
+_STRETCH_WEEKS = 52
+_OVERLAP_WEEKS = 13
 
 # What the fit gives for each week: log infections, their daily growth, and both standard errors.
 _FITTED = ("level", "level_error", "growth", "growth_error")
@@ -73,73 +82,129 @@ def _variances(combinations: np.ndarray, covariance: np.ndarray) -> np.ndarray:
     return np.maximum((combinations @ covariance * combinations).sum(axis=-1), 0)
 
 
-def _deconvolve(rises: np.ndarray, course: Course) -> list[list[np.ndarray]]:
-    """Fit rows of weekly cases and deaths by penalized negative binomial scoring.
+class _Deconvolution:
+    """Penalized negative binomial scoring of rows of weekly cases and deaths.
 
     A row's parameters are its log levels, newest first, and last its log fatality.
     """
-    seen, counts = ~np.isnan(rises), np.nan_to_num(rises)
-    week, is_death = np.divmod(np.arange(rises.shape[1]), 2)
-    delays = course.to_report.weekly_weights(), course.to_death.weekly_weights()
-    blur = np.zeros((len(week), week[-1] + max(map(len, delays)) + 3))
-    for row, start, signal in zip(blur, week, is_death):
-        row[start : start + len(delays[signal])] = delays[signal]
-    levels = np.eye(blur.shape[1])[:-1]
-    growth, drift = -np.diff(levels, axis=0), np.diff(levels, 2, axis=0)
-    steady = np.diag([*[1e-6] * len(levels), _FATALITY_SPREAD**-2])
-    steady += growth.T @ growth / GROWTH_SPREAD**2
-
-    cases, bearing = counts[:, ::2], blur[::2] + 1e-9
-    fitted = (np.log((cases + 0.5) / 7) * seen[:, ::2]) @ bearing / (seen[:, ::2] @ bearing)
-    fitted[:, -1] = np.log((counts[:, 1::2].sum(axis=1) + 0.5) / cases.sum(axis=1))
-    dispersion, same_signal = np.full(counts.shape, 0.02), 1.0 * (is_death[:, None] == is_death)
-    for _ in range(_STEPS):
-        slopes = blur * np.exp(fitted)[:, None] * np.exp(is_death * fitted[:, -1:])[:, :, None]
-        expected = slopes.sum(axis=2) + 1e-9
-        slopes[:, :, -1] = is_death * expected
-        weights, residuals = seen / (expected + dispersion * expected**2), counts - expected
-        turns = (fitted @ drift.T) ** 2
+
+    def __init__(self, observations: int, course: Course) -> None:
+        week, self.is_death = np.divmod(np.arange(observations), 2)
+        delays = course.to_report.weekly_weights(), course.to_death.weekly_weights()
+        self.blur = np.zeros((observations, week[-1] + max(map(len, delays)) + 3))
+        for row, start, signal in zip(self.blur, week, self.is_death):
+            row[start : start + len(delays[signal])] = delays[signal]
+        self.levels = np.eye(self.blur.shape[1])[:-1]
+        growth, self.drift = -np.diff(self.levels, axis=0), np.diff(self.levels, 2, axis=0)
+        self.steady = np.diag([*[1e-6] * len(self.levels), _FATALITY_SPREAD**-2])
+        self.steady += growth.T @ growth / GROWTH_SPREAD**2
+
+    def start(self, counts: np.ndarray, known: np.ndarray) -> np.ndarray:
+        cases, share, bearing = counts[:, ::2], known[:, ::2] + 1e-9, self.blur[::2] + 1e-9
+        fitted = (np.log((cases / share + 0.5) / 7) * share) @ bearing / (share @ bearing)
+        fitted[:, -1] = np.log((counts[:, 1::2].sum(axis=1) + 0.5) / (cases.sum(axis=1) + 1))
+        return fitted
+
+    def _scale(self, fitted: np.ndarray, known: np.ndarray) -> np.ndarray:
+        return known * np.exp(self.is_death * fitted[:, -1:])
+
+    def _expected(self, fitted: np.ndarray, known: np.ndarray) -> np.ndarray:
+        return np.exp(fitted) @ self.blur.T * self._scale(fitted, known) + 1e-9
+
+    def _cost(self, fitted, counts, known, dispersion) -> np.ndarray:
+        excess = dispersion * self._expected(fitted, known)
+        misfit = counts * np.log1p(1 / excess) + np.log1p(excess) / dispersion
+        turns = np.log1p((fitted @ self.drift.T / GROWTH_DRIFT) ** 2 / _DRIFT_FREEDOM)
+        prior = (fitted @ self.steady * fitted).sum(axis=1) + (_DRIFT_FREEDOM + 1) * turns.sum(axis=1)
+        return misfit.sum(axis=1) + prior / 2
+
+    def step(self, fitted, counts, known, dispersion) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A move that lowers each row's cost, its covariance, and its log excess of noise."""
+        expected = self._expected(fitted, known)
+        slopes = self.blur * np.exp(fitted)[:, None] * self._scale(fitted, known)[:, :, None]
+        slopes[:, :, -1] = self.is_death * expected
+        weights, residuals = (known > 0) / (expected + dispersion * expected**2), counts - expected
+        turns = (fitted @ self.drift.T) ** 2
         stiffness = (_DRIFT_FREEDOM + 1) / (_DRIFT_FREEDOM * GROWTH_DRIFT**2 + turns)
-        prior = steady + drift.T * stiffness[:, None] @ drift
+        prior = self.steady + self.drift.T * stiffness[:, None] @ self.drift
         covariance = np.linalg.inv(slopes.mT * weights[:, None] @ slopes + prior)
         pull = slopes.mT @ (weights * residuals)[:, :, None] - prior @ fitted[:, :, None]
-        fitted += np.clip((covariance @ pull)[:, :, 0], -1, 1)
+        move = (covariance @ pull)[:, :, 0]
+        move /= np.maximum(abs(move).max(axis=1, keepdims=True), 1)
+        allowed = self._cost(fitted, counts, known, dispersion) * (1 + 1e-12)
+        while (worse := self._cost(fitted + move, counts, known, dispersion) > allowed).any():
+            move[worse] /= 2
         # A signal's residuals should be as large as the freedom that the fit leaves them.
-        freedom = seen - weights * _variances(slopes, covariance)
+        freedom = (known > 0) - weights * _variances(slopes, covariance)
         misfit = np.minimum(weights * residuals**2, _ODD_WEEK**2)
-        excess = (misfit @ same_signal + 1) / (freedom @ same_signal + 1)
-        dispersion = np.clip(dispersion * excess, 1e-4, 1)
+        same_signal = 1.0 * (self.is_death[:, None] == self.is_death)
+        return move, covariance, np.log((misfit @ same_signal + 1) / (freedom @ same_signal + 1))
+
+
+def _deconvolve(counts: np.ndarray, known: np.ndarray, course: Course, tolerance: float) -> list:
+    """For each row the arrays of ``_FITTED``, then one that holds 1 if the fit converged."""
+    problem = _Deconvolution(counts.shape[1], course)
+    fitted, dispersion = problem.start(counts, known), np.full(counts.shape, 0.02)
+    covariance = np.empty((*fitted.shape, fitted.shape[1]))
+    pace, last_excess = np.ones(counts.shape), np.zeros(counts.shape)
+    rows = np.arange(len(counts))
+    for _ in range(_HOPELESS_STEPS):
+        earlier = dispersion[rows]
+        move, covariance[rows], excess = problem.step(fitted[rows], counts[rows], known[rows], earlier)
+        fitted[rows] += move
+        # The noise estimate speeds up while it keeps its direction, and slows when it swings.
+        pace[rows] = np.minimum(pace[rows] * np.where(excess * last_excess[rows] < 0, 0.5, 1.1), 4)
+        dispersion[rows] = np.clip(earlier * np.exp(pace[rows] * excess), 1e-4, 1)
+        last_excess[rows] = excess
+        moved = np.hstack([move, np.log(dispersion[rows] / earlier)])
+        rows = rows[abs(moved).max(axis=1) > tolerance]
+        if not len(rows):
+            break
 
     found = []
-    for combinations in (levels, -np.gradient(levels, axis=0) / 7):
+    for combinations in (problem.levels, -np.gradient(problem.levels, axis=0) / 7):
         found += [fitted @ combinations.T, np.sqrt(_variances(combinations, covariance))]
-    return list(map(list, zip(*found)))
+    converged = 1.0 - np.isin(np.arange(len(counts)), rows)[:, None]
+    return list(map(list, zip(*found, converged)))
 
 
-def infection_backcalculation(country_daily: DataFrame, course: Course = Course()) -> DataFrame:
-    """Estimates for each country with cases, for every day up to its last report of a case total.
+def infection_backcalculation(
+    country_daily: DataFrame, course: Course = Course(), tolerance: float = TOLERANCE
+) -> DataFrame:
+    """Estimates for each country, for every day up to its last report of a case total.
 
     ``infections`` counts those that end up as confirmed cases, and ``*_low`` and ``*_high`` bound
     90% intervals. ``completeness`` is the share of a day's infections that the reports can show
-    so far; where it is low, the figures are an extrapolation and the intervals widen.
+    so far; where it is low, the figures are an extrapolation and the intervals widen. A country
+    whose cases never rose has one row without estimates, as its ``status`` says.
     """
-    ago = F.col("days_ago")
+    ago, stretch, newest = F.col("days_ago"), F.col("stretch"), F.col("newest_week")
 
     def between_weeks(weekly: Column) -> Column:
-        week, part = (ago / 7).cast("int"), ago % 7 / 7
+        week, part = (ago / 7).cast("int") - newest, ago % 7 / 7
         return weekly[week] * (1 - part) + weekly[week + 1] * part
 
+    def of_stretch(weekly: str) -> Column:
+        length = (stretch + 1) * _STRETCH_WEEKS + _OVERLAP_WEEKS - newest
+        return F.slice(weekly, 2 * newest + 1, 2 * length)
+
     def reproduction(growth: Column) -> Column:
         generation = course.to_next_infection
         base = 1 + growth * generation.mean / generation.shape
         return F.pow(F.greatest(base, F.lit(0.0)), generation.shape)
 
-    fit = per_stack(partial(_deconvolve, course=course), "array<array<double>>", "rises")
+    deconvolve = partial(_deconvolve, course=course, tolerance=tolerance)
+    span, stretch_days = F.datediff("last_date", "first_date"), 7 * _STRETCH_WEEKS
+    stretches = F.sequence(F.lit(0), F.floor(span / stretch_days).cast("int"))
+    own_days = F.sequence(stretch * stretch_days, F.least(span, (stretch + 1) * stretch_days - 1))
     days = (
         weekly_rises(country_daily, "confirmed", "deaths")
-        .withColumn("fit", fit)
-        .withColumn("days", F.datediff("last_date", "first_date"))
-        .withColumn("days_ago", F.explode(F.sequence(F.lit(0), "days")))
+        .withColumn("stretch", F.explode_outer(F.when(F.col("has_risen"), stretches)))
+        .withColumn("newest_week", F.greatest(stretch * _STRETCH_WEEKS - _OVERLAP_WEEKS, F.lit(0)))
+        .withColumns({name: of_stretch(name) for name in ("rises", "known")})
+        .repartition(shuffle_width(country_daily.sparkSession), "country", "stretch")
+        .withColumn("fit", per_stack(deconvolve, "array<array<double>>", "rises", "known"))
+        .withColumn("days_ago", F.explode_outer(own_days))
         .withColumns({name: between_weeks(F.col("fit")[at]) for at, name in enumerate(_FITTED)})
     )
     reported = F.lit(np.cumsum(course.to_report.weights())[:-1].tolist())
@@ -148,5 +213,7 @@ def infection_backcalculation(country_daily: DataFrame, course: Course = Course(
         F.date_sub("last_date", ago).alias("infection_date"),
         *with_bounds("infections", F.col("level"), F.col("level_error"), F.exp),
         *with_bounds("reproduction", F.col("growth"), F.col("growth_error"), reproduction),
-        F.coalesce(F.get(reported, ago), F.lit(1.0)).alias("completeness"),
+        F.when(ago >= 0, F.coalesce(F.get(reported, ago), F.lit(1.0))).alias("completeness"),
+        F.when(F.col("has_risen"), FITTED).otherwise(NO_RISE).alias("status"),
+        (F.col("fit")[len(_FITTED)][0] == 1).alias("converged"),
     ).withColumnRenamed("reproduction", "reproduction_number")

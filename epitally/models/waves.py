@@ -2,8 +2,8 @@
 
 Errors in a running total accumulate, so the curve is fitted to its weekly rises, on a scale on
 which small and large counts are about equally noisy, and with extra weight on the last weeks. Waves
-are added one at a time where most is left unexplained. Akaike's criterion says how many to keep,
-and intervals come from the curvature at the optimum.
+are added one at a time where most is left unexplained. That goes on while Akaike's criterion
+improves, and intervals come from the curvature at the optimum.
 """
 
 from __future__ import annotations
@@ -15,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.intervals import normal_density, normal_share_below, with_bounds
-from epitally.models.cleaning import weekly_rises
+from epitally.models.cleaning import FITTED, NO_RISE, TOO_SHORT, weekly_rises
 from epitally.operators.series import per_stack
+from epitally.workspace import shuffle_width
 
-MAX_WAVES = 5
 MIN_WEEKS = 7
 
+# A fit has converged once a step moves no parameter by more than this.
+TOLERANCE = 1e-5
+
 # A curve is a row of parameters: the log of the weekly background, then for each wave its log
 # size, its peak in weeks from the last report, and the log of its standard deviation in weeks.
 _WAVE_BOUNDS = np.array([[-5.0, -1e4, np.log(0.6)], [45.0, 12.0, np.log(15.0)]])
@@ -36,21 +39,19 @@ _BACKGROUND_SPREAD = 3.0
 _COUNTING_RANGE = 100.0
 _COUNTING_NOISE = 0.25
 
-_STEPS = 12
-_FIT = "struct<criterion double, fit_error double, curve array<double>, covariance array<double>>"
-
 
 def _steadied(cases: np.ndarray) -> np.ndarray:
     return np.sqrt(_COUNTING_RANGE) * np.arcsinh(np.sqrt((cases + 1) / _COUNTING_RANGE))
 
 
-def _evaluate(curves: np.ndarray, weeks: int) -> tuple[np.ndarray, np.ndarray]:
+def _evaluate(curves: np.ndarray, under_way: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each curve's weekly cases, newest first, and their steadied slopes by each parameter."""
+    weeks = under_way.shape[1]
     log_size, peak, log_width = (curves[:, first::3, None] for first in (1, 2, 3))
     place = (-0.5 - np.arange(weeks) - peak) / np.exp(log_width)
     heights = np.exp(log_size - log_width - np.minimum(place**2, 100) / 2) / np.sqrt(2 * np.pi)
     slopes = np.empty((*curves.shape, weeks))
-    slopes[:, 0] = np.exp(curves[:, :1])
+    slopes[:, 0] = np.exp(curves[:, :1]) * under_way
     slopes[:, 1::3] = heights
     slopes[:, 2::3] = heights * place / np.exp(log_width)
     slopes[:, 3::3] = heights * (place**2 - 1)
@@ -59,70 +60,80 @@ def _evaluate(curves: np.ndarray, weeks: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _optimize(
-    curves: np.ndarray, cases: np.ndarray, weights: np.ndarray
+    curves: np.ndarray, cases: np.ndarray, weights: np.ndarray, under_way: np.ndarray, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Levenberg-Marquardt steps. Returns the curves, their weekly cases and their covariance."""
-    (rows, size), total, used = curves.shape, cases.sum(axis=1), (weights > 0).sum(axis=1)
+    """Levenberg-Marquardt steps. Returns the curves, their weekly cases and their covariance.
+
+    Every step lowers a row's cost or is tried again shorter, so every row comes to rest.
+    """
+    size, total, used = curves.shape[1], cases.sum(axis=1), (weights > 0).sum(axis=1)
     usual = np.zeros_like(curves)
     usual[:, 0] = np.log(total / used / 10)
     usual[:, 1::3], usual[:, 3::3] = np.log(total * _USUAL_SHARE)[:, None], np.log(_USUAL_WIDTH)
     pull = np.array([_BACKGROUND_SPREAD, *_WAVE_SPREAD * (size // 3)]) ** -2
-    observed, damping = _steadied(cases), np.full((rows, 1, 1), 0.1)
-
-    def precision(expected: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        squares = (((observed - _steadied(expected)) * weights) ** 2).sum(axis=1)
-        noise = np.maximum(squares / np.maximum(used - size, 1), _COUNTING_NOISE)
-        return weights**2 / noise[:, None]
-
-    def cost(curves: np.ndarray, expected: np.ndarray, trust: np.ndarray) -> np.ndarray:
-        squares = (trust * (observed - _steadied(expected)) ** 2).sum(axis=1)
-        return squares + (usual - curves) ** 2 @ pull
-
-    expected, slopes = _evaluate(curves, cases.shape[1])
-    for _ in range(_STEPS):
-        trust = precision(expected, weights)
-        downhill = slopes @ (trust * (observed - _steadied(expected)))[:, :, None]
-        downhill += (pull * (usual - curves))[:, :, None]
-        curvature = slopes * trust[:, None] @ slopes.mT + np.diag(pull)
-        step = np.linalg.solve(curvature * (1 + damping * np.eye(size)), downhill)[:, :, 0]
-        tried = curves + np.clip(step, -2, 2)
-        tried[:, 1:] = np.clip(tried[:, 1:], *np.tile(_WAVE_BOUNDS, size // 3))
-        tried_cases, tried_slopes = _evaluate(tried, cases.shape[1])
-        better = cost(tried, tried_cases, trust) < cost(curves, expected, trust)
-        for held, new in ((curves, tried), (expected, tried_cases), (slopes, tried_slopes)):
-            held[better] = new[better]
-        damping *= np.where(better, 1 / 3, 5)[:, None, None]
+    lowest, highest = np.hstack([[[-np.inf], [np.inf]], np.tile(_WAVE_BOUNDS, size // 3)])
+    observed, damping = _steadied(cases), np.full((len(curves), 1, 1), 0.1)
+
+    def precision(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        squares = (((observed[rows] - _steadied(expected[rows])) * weights[rows]) ** 2).sum(axis=1)
+        noise = np.maximum(squares / np.maximum(used[rows] - size, 1), _COUNTING_NOISE)
+        return weights[rows] ** 2 / noise[:, None]
+
+    def cost(rows: np.ndarray, tried: np.ndarray, tried_cases: np.ndarray) -> np.ndarray:
+        squares = (trust * (observed[rows] - _steadied(tried_cases)) ** 2).sum(axis=1)
+        return squares + (usual[rows] - tried) ** 2 @ pull
+
+    expected, slopes = _evaluate(curves, under_way)
+    everyone = rows = np.arange(len(curves))
+    while len(rows):
+        trust, held = precision(rows, weights), curves[rows]
+        residuals = trust * (observed[rows] - _steadied(expected[rows]))
+        downhill = (slopes[rows] @ residuals[:, :, None])[:, :, 0] + pull * (usual[rows] - held)
+        # A parameter that presses against its bound takes no part in the step.
+        free = np.where(downhill > 0, held < highest, held > lowest)[:, :, None]
+        curvature = slopes[rows] * free * trust[:, None] @ (slopes[rows] * free).mT + np.diag(pull)
+        damped = curvature * (1 + damping[rows] * np.eye(size))
+        step = np.linalg.solve(damped, downhill[:, :, None] * free)[:, :, 0]
+        tried = np.clip(held + np.clip(step, -2, 2), lowest, highest)
+        tried_cases, tried_slopes = _evaluate(tried, under_way[rows])
+        better = cost(rows, tried, tried_cases) < cost(rows, held, expected[rows])
+        for kept, new in ((curves, tried), (expected, tried_cases), (slopes, tried_slopes)):
+            kept[rows[better]] = new[better]
+        damping[rows] = np.maximum(damping[rows] * np.where(better, 1 / 3, 5)[:, None, None], 1e-6)
+        rows = rows[abs(step).max(axis=1) > tolerance]
     # The extra weight on the last weeks is no extra knowledge, so it mustn't narrow the intervals.
-    trust = precision(expected, np.sign(weights))
+    trust = precision(everyone, np.sign(weights))
     return curves, expected, np.linalg.inv(slopes * trust[:, None] @ slopes.mT + np.diag(pull))
 
 
-def _fit_waves(rises: np.ndarray, max_waves: int) -> list[list[tuple]]:
-    """For each row of weekly cases, a ``_FIT`` with each number of waves."""
-    cases, age = np.nan_to_num(rises), np.arange(rises.shape[1])
+def _fit_waves(rises: np.ndarray, known: np.ndarray, tolerance: float) -> list[list[np.ndarray]]:
+    """For each row of weekly rises: the best curve, its covariance, and its error."""
+    cases, age = rises / np.maximum(known, 1 / 7), np.arange(rises.shape[1])
     total = cases.sum(axis=1, keepdims=True)
-    # There is no background before the outbreak has taken hold, so those weeks are left out.
+    # The background begins only once the outbreak has taken hold.
     under_way = (total - cases.cumsum(axis=1) + cases > total / 300) | (age < MIN_WEEKS)
-    counted = under_way & ~np.isnan(rises)
-    weights, used = counted * (1 + 1.5 * np.exp(-age / 3)), counted.sum(axis=1)
-
-    curves, fits = np.log(total / len(age) / 4), []
-    expected = np.exp(curves)
-    misfit = (_steadied(cases) - _steadied(expected)) * weights
-    for _ in range(max_waves):
-        padded = np.pad(misfit, ((0, 0), (1, 1)), mode="edge")
+    weights = np.sqrt(known) * (1 + 1.5 * np.exp(-age / 3))
+
+    curves, rows = np.log(total / len(age) / 4), np.arange(len(cases))
+    expected, best, fits = np.exp(curves) * under_way, np.inf, {}
+    while len(rows):
+        seen, weight, used = cases[rows], weights[rows], (known[rows] > 0).sum(axis=1)
+        padded = np.pad((_steadied(seen) - _steadied(expected)) * weight, ((0, 0), (1, 1)), "edge")
         week = (padded[:, :-2] + padded[:, 1:-1] + padded[:, 2:]).argmax(axis=1, keepdims=True)
-        height = np.maximum(np.take_along_axis(cases - expected, week, axis=1), 0.5)
+        height = np.maximum(np.take_along_axis(seen - expected, week, axis=1), 0.5)
         log_width = np.full(week.shape, np.log(_USUAL_WIDTH))
         wave = np.log(height * np.sqrt(2 * np.pi)) + log_width, -0.5 - week, log_width
-        curves, expected, covariance = _optimize(np.hstack([curves, *wave]), cases, weights)
+        start = np.hstack([curves, *wave])
+        curves, expected, covariance = _optimize(start, seen, weight, under_way[rows], tolerance)
 
-        misfit, size = (_steadied(cases) - _steadied(expected)) * weights, curves.shape[1]
-        noise = np.maximum((misfit**2).sum(axis=1) / used, _COUNTING_NOISE)
-        criterion = np.where(used >= 1.5 * size, used * np.log(noise) + 2 * size, np.inf)
-        misplaced = (abs(cases - expected) * counted / total).sum(axis=1)
-        fits.append(zip(criterion, misplaced, curves, covariance.reshape(len(cases), -1)))
-    return list(map(list, zip(*fits)))
+        squares, size = (((_steadied(seen) - _steadied(expected)) * weight) ** 2), curves.shape[1]
+        criterion = used * np.log(np.maximum(squares.sum(axis=1) / used, _COUNTING_NOISE)) + 2 * size
+        errors = (abs(seen - expected) * known[rows] / total[rows]).sum(axis=1, keepdims=True)
+        better = (criterion < best) & (np.isinf(best) | (used >= 1.5 * size))
+        for at in np.flatnonzero(better):
+            fits[rows[at]] = [curves[at], covariance[at].ravel(), errors[at]]
+        rows, curves, expected, best = (held[better] for held in (rows, curves, expected, criterion))
+    return [fits[row] for row in range(len(cases))]
 
 
 def _one_row_per_wave(fits: DataFrame) -> DataFrame:
@@ -133,7 +144,7 @@ def _one_row_per_wave(fits: DataFrame) -> DataFrame:
         return F.col("covariance")[(first + row) * size + first + column]
 
     log_size, peak, log_width = (F.col("curve")[first + offset] for offset in range(3))
-    waves = fits.withColumn("first_parameter", F.explode(F.sequence(F.lit(1), size - 1, F.lit(3))))
+    waves = fits.withColumn("first_parameter", F.explode_outer(F.sequence(F.lit(1), size - 1, F.lit(3))))
     waves = waves.withColumns({"cases": F.exp(log_size), "peak": peak, "width": F.exp(log_width)})
     cases, peak, width = F.col("cases"), F.col("peak"), F.col("width")
     waves = waves.withColumns(
@@ -149,8 +160,8 @@ def _one_row_per_wave(fits: DataFrame) -> DataFrame:
     return waves.withColumns({name: F.sqrt(F.abs(square)) for name, square in errors.items()})
 
 
-def wave_model_fit(country_daily: DataFrame, max_waves: int = MAX_WAVES) -> DataFrame:
-    """One row per country whose case total has risen and spans at least ``MIN_WEEKS`` weeks.
+def wave_model_fit(country_daily: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """One row per country. Its ``status`` says why there is no fit without a rise or ``MIN_WEEKS``.
 
     The current wave is the one with the most cases still to come; ``peak_date`` and ``wave_size``,
     its final size, describe it. ``final_total`` is ``confirmed``, the repaired total on
@@ -158,21 +169,23 @@ def wave_model_fit(country_daily: DataFrame, max_waves: int = MAX_WAVES) -> Data
     waves that haven't begun. ``*_low`` and ``*_high`` bound 90% intervals under the model, and
     ``fit_error`` is the absolute weekly error as a share of all cases.
     """
-    candidates = per_stack(partial(_fit_waves, max_waves=max_waves), f"array<{_FIT}>", "rises")
-    lowest = F.array_position("candidates.criterion", F.array_min("candidates.criterion"))
+    too_short = F.datediff("last_date", "first_date") < 7 * MIN_WEEKS
+    status = F.when(~F.col("has_risen"), NO_RISE).when(too_short, TOO_SHORT).otherwise(FITTED)
+    rises = F.when(F.col("status") == FITTED, F.col("rises"))
+    fit = per_stack(partial(_fit_waves, tolerance=tolerance), "array<array<double>>", rises, "known")
     fits = (
         weekly_rises(country_daily, "confirmed")
-        .filter(F.col("weeks") >= MIN_WEEKS)
-        .withColumn("candidates", candidates)
-        .withColumn("best", F.element_at("candidates", lowest.cast("int")))
-        .select("country", "last_date", F.col("latest_total").alias("confirmed"), "best.*")
+        .repartition(shuffle_width(country_daily.sparkSession), "country")
+        .withColumns({"status": status, "confirmed": F.col("latest_total")})
+        .withColumn("fit", fit)
+        .selectExpr("*", "fit[0] AS curve", "fit[1] AS covariance", "fit[2][0] AS fit_error")
         .withColumn("weekly_background", F.exp(F.col("curve")[0]))
     )
     countries = (
         _one_row_per_wave(fits)
-        .groupBy("country", "last_date", "confirmed", "weekly_background", "fit_error")
+        .groupBy("country", "status", "last_date", "confirmed", "weekly_background", "fit_error")
         .agg(
-            F.count("*").cast("int").alias("wave_count"),
+            F.count("cases").cast("int").alias("wave_count"),
             F.max(F.struct("to_come", "peak", "peak_error", "cases", "size_error")).alias("wave"),
             F.sum("to_come").alias("to_come"),
             F.sum("after_14_days").alias("after_14_days"),
@@ -184,7 +197,7 @@ def wave_model_fit(country_daily: DataFrame, max_waves: int = MAX_WAVES) -> Data
         return F.date_add("last_date", F.rint(weeks * 7).cast("int"))
 
     wave, to_come, so_far = F.col("wave"), F.col("to_come"), F.col("confirmed")
-    log_to_come = F.coalesce(F.log(to_come), F.lit(-np.inf))
+    log_to_come = F.when(to_come == 0, -np.inf).otherwise(F.log(to_come))
     log_error = F.sqrt(F.log1p((F.col("variance") + to_come) / (to_come + 1) ** 2))
     in_14_days = to_come - F.col("after_14_days") + 2 * F.col("weekly_background")
     return countries.select(
@@ -198,4 +211,5 @@ def wave_model_fit(country_daily: DataFrame, max_waves: int = MAX_WAVES) -> Data
         *with_bounds("final_total", log_to_come, log_error, lambda rest: so_far + F.exp(rest)),
         (so_far + in_14_days).alias("total_in_14_days"),
         "fit_error",
+        "status",
     )

@@ -34,19 +34,21 @@ def per_series(function: Callable, result_type: str, *arrays: Column | str) -> C
     return F.pandas_udf(apply, result_type).asNondeterministic()(*arrays)
 
 
-def per_stack(function: Callable, result_type: str, array: Column | str) -> Column:
+def per_stack(function: Callable, result_type: str, *arrays: Column | str) -> Column:
     """Call ``function`` with bounded matrices of equally long series, for one result per row.
 
-    That lets an iterative fit advance many series in each array operation.
+    That lets an iterative fit advance many series in each array operation. Rows whose first array
+    is null get a null result.
     """
 
-    def apply(batch: pd.Series) -> pd.Series:
-        results = {}
-        for length, alike in batch.groupby(batch.map(len)):
+    def apply(*batches: pd.Series) -> pd.Series:
+        results, given = {}, batches[0].dropna()
+        for length, alike in given.groupby(given.map(len)):
             height = max(1, _STACK_CELLS // length**2)
             for start in range(0, len(alike), height):
-                stack = alike.iloc[start : start + height]
-                results.update(zip(stack.index, function(np.array(stack.tolist(), dtype=float))))
-        return pd.Series([results[row] for row in batch.index], dtype=object)
+                rows = alike.index[start : start + height]
+                stacks = (np.array(batch[rows].tolist(), dtype=float) for batch in batches)
+                results.update(zip(rows, function(*stacks)))
+        return pd.Series([results.get(row) for row in batches[0].index], dtype=object)
 
-    return F.pandas_udf(apply, result_type).asNondeterministic()(array)
+    return F.pandas_udf(apply, result_type).asNondeterministic()(*arrays)

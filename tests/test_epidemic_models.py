@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.models import queries
+from epitally.models import infections, queries, waves
 from epitally.models.cleaning import country_repaired_series
 from epitally.models.infections import Course, infection_backcalculation
 from epitally.models.waves import wave_model_fit
@@ -18,6 +18,7 @@ from tests.build import day, table
 from tests.compare import rows_of
 
 COLUMNS = "country report_date confirmed deaths"
+HAS_FIT = "status = 'fitted'"
 
 
 def repaired(spark, *series):
@@ -33,7 +34,9 @@ def repaired(spark, *series):
 def test_cleaning_undoes_slips_and_spreads_batches(spark):
     expected = {
         (10, 20, 20, 20, 50, None, 70): [10, 20, 30, 40, 50, 60, 70],
-        (10, 20, 0, 40, 50, 600): [10, 20, 30, 40, 50],
+        (10, 20, 0, 40, 50, 600): [10, 20, 30, 40, 50, 600],
+        (100, 110, 120, 1300, 0, 150, 160): [100, 110, 120, 130, 140, 150, 160],
+        (100, 110, 120, 1300, 1400, 150, 160): [100, 110, 120, 130, 140, 150, 160],
         (10, 20, 300, 40, 50): [10, 20, 30, 40, 50],
         (10, 20, 30, 0, 0, 60, 70, 80): [10, 20, 30, 40, 50, 60, 70, 80],
         (*[5] * 20, 19, 19): [*[5] * 6, *range(5, 20), 19],
@@ -42,6 +45,12 @@ def test_cleaning_undoes_slips_and_spreads_batches(spark):
     assert repaired(spark, *expected) == list(expected.values())
 
 
+def test_a_leap_on_the_newest_day_stays_and_is_flagged(spark):
+    rows = [("A", day(at), total) for at, total in enumerate([1, 1, 2, 2, 2, 2, 12])]
+    found = country_repaired_series(table(spark, COUNTRY_DAILY, COLUMNS, rows))
+    assert found.count() == 7 and rows_of(found.filter("doubtful")) == [("A", day(6), 12, 10, True)]
+
+
 def test_cleaning_takes_a_recount_from_all_earlier_days(spark):
     assert repaired(spark, (160, 180, 200, 100, 110, 120)) == [[80, 90, 100, 100, 110, 120]]
 
@@ -83,32 +92,32 @@ def test_infections_and_their_reproduction_number_are_recovered(spark):
     chance, course = np.random.default_rng(6), Course()
     generation = course.to_next_infection.weights()
     truth = np.where(np.arange(170) < 80, 1.3, 0.8)
-    infections = np.zeros(170)
-    infections[5:15] = 40
+    infected = np.zeros(170)
+    infected[5:15] = 40
     for today in range(15, 170):
-        infections[today] = truth[today] * np.convolve(infections, generation)[today]
-    cases = chance.poisson(np.convolve(infections, course.to_report.weights())[:170]).cumsum()
-    deaths = chance.poisson(np.convolve(infections, course.to_death.weights())[:170] / 50).cumsum()
+        infected[today] = truth[today] * np.convolve(infected, generation)[today]
+    cases = chance.poisson(np.convolve(infected, course.to_report.weights())[:170]).cumsum()
+    deaths = chance.poisson(np.convolve(infected, course.to_death.weights())[:170] / 50).cumsum()
     # Nothing is counted at weekends; Monday's report catches up.
     counted = [d - max(d % 7 - 4, 0) for d in range(170)]
     rows = [("A", day(d), int(cases[at]), int(deaths[at])) for d, at in enumerate(counted)]
     found = infection_backcalculation(table(spark, COUNTRY_DAILY, COLUMNS, rows))
     found = found.orderBy("infection_date").toPandas()
 
-    assert abs(found.infections - infections).sum() < 0.08 * infections.sum()
-    assert abs(found.infections.idxmax() - infections.argmax()) <= 3
+    assert abs(found.infections - infected).sum() < 0.08 * infected.sum()
+    assert abs(found.infections.idxmax() - infected.argmax()) <= 3
     assert found.reproduction_number[45:70].values == pytest.approx(1.3, abs=0.08)
     assert found.reproduction_number[105:140].values == pytest.approx(0.8, abs=0.08)
     assert found.completeness[100] == pytest.approx(1) and found.completeness[167] < 0.1
 
 
 def test_odd_reports_give_finite_ordered_estimates(spark, awkward_tables):
-    fits = queries.wave_model_fit(spark, awkward_tables).toPandas()
+    fits = queries.wave_model_fit(spark, awkward_tables).filter(HAS_FIT).toPandas()
     sizes = fits[["confirmed", "final_total_low", "final_total", "final_total_high"]].values
     assert len(fits) > 5 and np.isfinite(sizes).all() and (np.diff(sizes) >= 0).all()
     assert ((fits.peak_date_low <= fits.peak_date) & (fits.peak_date <= fits.peak_date_high)).all()
 
-    days = queries.infection_backcalculation(spark, awkward_tables).toPandas()
+    days = queries.infection_backcalculation(spark, awkward_tables).filter(HAS_FIT).toPandas()
     assert not days.duplicated(["country", "infection_date"]).any()
     assert np.isfinite(days.infections).all() and (days.infections >= 0).all()
     numbers = days[["reproduction_low", "reproduction_number", "reproduction_high"]].dropna().values
@@ -118,6 +127,40 @@ def test_odd_reports_give_finite_ordered_estimates(spark, awkward_tables):
 def test_series_without_information(spark):
     rows = [("Once", day(0), 5, 1), ("Unknown", day(0), None, None), ("Unknown", day(60), None, 3)]
     rows += [("Flat", day(d), 9, None) for d in range(0, 70, 7)]
+    rows += [("Young", day(d), 10 * d, None) for d in range(4)]
     reports = table(spark, COUNTRY_DAILY, COLUMNS, rows)
-    assert wave_model_fit(reports).count() == 0
-    assert infection_backcalculation(reports).count() == 0
+    blank = [(name, "no_rise", None) for name in ("Flat", "Once", "Unknown")]
+    fits = rows_of(wave_model_fit(reports), "country", "status", "final_total")
+    assert fits == [*blank, ("Young", "too_short", None)]
+    days = rows_of(infection_backcalculation(reports), "country", "status", "infections")
+    assert days == [*blank, *[("Young", "fitted", pytest.approx(10, rel=0.01))] * 4]
+
+
+def test_the_number_of_waves_has_no_limit(spark):
+    curve = [sum(9000 * NormalDist(50 + 90 * k, 12).cdf(d) for k in range(7)) for d in range(640)]
+    rows = [("A", day(d), round(total) + d) for d, total in enumerate(curve)]
+    assert wave_model_fit(table(spark, COUNTRY_DAILY, COLUMNS, rows)).first().wave_count == 7
+
+
+def test_a_mistyped_year_is_fitted_in_stretches(spark):
+    rows = [("A", day(-36_500), 1, 0), *(("A", day(d), 50 * d + 1, d) for d in range(800))]
+    found = infection_backcalculation(table(spark, COUNTRY_DAILY, COLUMNS, rows))
+    found = found.orderBy("infection_date").toPandas()
+    assert len(found) == 37_300 and found.converged.all()
+    assert found.infections[-700:].values == pytest.approx(50, rel=0.01)
+
+
+def test_a_tenfold_tighter_tolerance_moves_no_estimate_by_a_percent(spark, small_tables):
+    reports = COUNTRY_DAILY.load(spark, small_tables)
+    countries = reports.select("country").dropna().distinct().count()
+    for fit, tolerance, order, estimates in (
+        (wave_model_fit, waves.TOLERANCE, [], ["wave_count", "wave_size", "final_total"]),
+        (infection_backcalculation, infections.TOLERANCE, ["infection_date"], ["infections"]),
+    ):
+        usual, tight = (
+            fit(reports, tolerance=limit).toPandas().sort_values(["country", *order])
+            for limit in (tolerance, tolerance / 10)
+        )
+        assert usual.country.nunique() == countries
+        np.testing.assert_allclose(usual[estimates], tight[estimates], rtol=0.01)
+    assert usual.converged.dropna().all()
