@@ -12,26 +12,28 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import month_start, utc_date
 from epitally.operators.latest import last_arrival
 from epitally.sources import files
+from epitally.sources.logs import BatchLog
 from epitally.sources.parquet import read_if_present, replace_dataset
 from epitally.sources.schemas import COUNTRY_DAILY
-from epitally.sources.stored import UpsertTable
 from epitally.workspace import side_by_side
 
 
 class CountryPanel:
-    """The latest report of every country and day, in one folder per month under ``location``.
+    """The latest report of every country and day, stored under ``location``.
 
-    Batches may come in any order and any number of times.
+    Batches may come in any order and any number of times. Each adds its own latest reports and
+    leaves the stored files alone; ``table.compact()`` spares readers the choice between them.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.quarantine = files.child(location, "quarantine")
-        self.table = UpsertTable(
+        self.table = BatchLog(
             spark,
             files.child(location, "current"),
-            f"{COUNTRY_DAILY.ddl}, report_month date",
-            "report_month",
+            COUNTRY_DAILY.ddl,
+            resolve=partial(last_arrival, keys=["country", "report_date"]),
+            cluster_by="report_date",
         )
 
     def load(self, batch_name: str, reports: DataFrame) -> None:
@@ -40,20 +42,18 @@ class CountryPanel:
             raise ValueError(f"batch name {batch_name!r} can't name a folder")
         reports = reports.select(*COUNTRY_DAILY.columns)
         named = F.col("country").isNotNull()
-        accepted = reports.filter(named).withColumn("report_month", month_start("report_date"))
         rejects = files.child(self.quarantine, f"batch={batch_name}")
-        day = ["country", "report_date"]
         side_by_side(
             self.spark,
             {
-                "upsert": partial(self.table.merge, accepted, day, last_arrival),
+                "upsert": partial(self.table.append, reports.filter(named)),
                 "quarantine": partial(replace_dataset, reports.filter(~named), rejects),
             },
         )
 
     def current(self) -> DataFrame:
         """The stored reports."""
-        return self.table.read().drop("report_month")
+        return self.table.read()
 
     def rejected(self) -> DataFrame:
         """The quarantined reports, with the name of the ``batch`` that they came in."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,8 +10,9 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import month_start
 from epitally.functions.text import ascii_lower
 from epitally.sources import files
+from epitally.sources.logs import BatchLog
 from epitally.sources.schemas import COUNTY_REVISIONS
-from epitally.sources.stored import PartitionedDataset, UpsertTable
+from epitally.sources.stored import PartitionedDataset
 from epitally.workspace import side_by_side
 
 # Of two corrections to one day, the later counts; the id settles simultaneous ones.
@@ -24,10 +24,7 @@ _REVISION = (
     "struct<issued_at timestamp, revision_id bigint, withdraws boolean,"
     " confirmed bigint, deaths bigint>"
 )
-_SCHEMA = (
-    "county_id bigint, report_date date, confirmed bigint, deaths bigint, outcome string,"
-    f" revision_id bigint, report {_REPORT}, revision {_REVISION}, report_month date"
-)
+_SCHEMA = f"county_id bigint, report_date date, report {_REPORT}, revision {_REVISION}"
 
 
 def withdraws() -> Column:
@@ -40,43 +37,28 @@ def _evidence(rows: DataFrame, report: Column, revision: Column) -> DataFrame:
     return rows.select(
         "county_id",
         "report_date",
-        month_start("report_date").alias("report_month"),
         report.cast(_REPORT).alias("report"),
         revision.cast(_REVISION).alias("revision"),
     )
 
 
-def _settle(evidence: DataFrame, day: Sequence[str]) -> DataFrame:
-    days = evidence.groupBy(*day).agg(
+def _last_word(evidence: DataFrame) -> DataFrame:
+    return evidence.groupBy(*_DAY).agg(
         F.max("report").alias("report"), F.max("revision").alias("revision")
     )
-    outcome = (
-        F.when(F.isnull("revision"), "kept")
-        .when(F.col("revision.withdraws"), "withdrawn")
-        .when(F.isnull("report"), "inserted")
-        .otherwise("updated")
-    )
-    return days.withColumns(
-        {
-            "confirmed": F.coalesce("revision.confirmed", "report.confirmed"),
-            "deaths": F.coalesce("revision.deaths", "report.deaths"),
-            "outcome": outcome,
-            "revision_id": F.col("revision.revision_id"),
-        }
-    )
 
 
 class CorrectedCountyPanel:
-    """The corrected figures of every county and day, in one folder per month under ``location``.
+    """The corrected figures of every county and day, stored under ``location``.
 
-    Beside its figures, a row keeps the last report and the last correction that they come from,
-    and a withdrawn day stays as a marker. So reports and corrections may be merged in any order
-    and any number of times, and a late report can't bring a withdrawn day back.
+    A day's row keeps its last report and its last correction, and a withdrawn day stays as a
+    marker. So both may be merged in any order and any number of times, and a late report can't
+    bring a withdrawn day back. A merge writes only the days that it brings.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.table = UpsertTable(spark, files.child(location, "days"), _SCHEMA, "report_month")
+        self.table = BatchLog(spark, files.child(location, "days"), _SCHEMA, _last_word, "report_date")
         self.quarantine = PartitionedDataset(
             spark,
             files.child(location, "quarantine"),
@@ -87,7 +69,7 @@ class CorrectedCountyPanel:
     def load_reports(self, county_daily: DataFrame) -> None:
         """Insert or update the reported figures."""
         report = F.struct("received_at", "report_id", "confirmed", "deaths")
-        self.table.merge(_evidence(county_daily, report, F.lit(None)), _DAY, _settle)
+        self.table.append(_evidence(county_daily, report, F.lit(None)))
 
     def apply_revisions(self, revisions: DataFrame) -> None:
         """Merge ``set`` and ``withdraw`` corrections, and quarantine those of any other kind."""
@@ -98,12 +80,19 @@ class CorrectedCountyPanel:
         side_by_side(
             self.spark,
             {
-                "merge": partial(self.table.merge, accepted, _DAY, _settle),
+                "merge": partial(self.table.append, accepted),
                 "quarantine": partial(self.quarantine.append_new, rejected, ["revision_id"]),
             },
         )
 
     def current(self) -> DataFrame:
         """The days that stand, each ``kept``, ``updated`` or ``inserted``."""
-        standing = self.table.read().filter(F.col("outcome") != "withdrawn")
-        return standing.drop("report", "revision", "report_month")
+        outcome = F.when(F.isnull("revision"), "kept").when(F.isnull("report"), "inserted")
+        standing = self.table.read().filter(~F.col("revision.withdraws").eqNullSafe(True))
+        return standing.select(
+            *_DAY,
+            F.coalesce("revision.confirmed", "report.confirmed").alias("confirmed"),
+            F.coalesce("revision.deaths", "report.deaths").alias("deaths"),
+            outcome.otherwise("updated").alias("outcome"),
+            "revision.revision_id",
+        )

@@ -10,20 +10,24 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import HOUR_MICROS, floor_div
 from epitally.functions.rates import SPIKE_Z_SCORE, z_score
 from epitally.operators.joins import lookup_join
-from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER
+from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER, last_row
 from epitally.operators.ranking import best_rows
 from epitally.operators.windows import Groups, over_groups
-from epitally.sources.parquet import read_if_present, replace_dataset
+from epitally.sources import files
+from epitally.sources.logs import BatchLog
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
-from epitally.streaming.base import BatchLog, CarriedState, StreamJob
+from epitally.streaming.base import StreamJob
 from epitally.workspace import checkpoint, side_by_side
 
+_NEVER = -(2**62)
+
 
 class SpikeAlerts(StreamJob):
     """Log each report whose new cases stand far above the country's ``history`` reports before it.
 
     Batches must come in order of arrival. Between them only each country's last reports are kept,
-    and a report older than all of those is taken for a repeat.
+    and a batch reads and adds to those of its own countries alone. A report older than all of them
+    may be a repeat or out of turn, which can't be told, so it goes to the ``quarantine``.
     """
 
     inputs = (COUNTRY_DAILY.only("country", *SERIES_ORDER, "new_cases"),)
@@ -40,9 +44,9 @@ class SpikeAlerts(StreamJob):
         super().__init__(spark, location)
         self.history, self.min_history, self.threshold = history, min_history, threshold
         report = "report_id bigint, country string, report_date date, new_cases bigint"
-        self.recent = CarriedState(
-            spark, self.path("recent"), f"{report}, received_at timestamp, sort_position bigint"
-        )
+        arrived = f"{report}, received_at timestamp"
+        self.recent = BatchLog(spark, self.path("recent"), arrived, self._newest, "country")
+        self.quarantine = BatchLog(spark, self.path("quarantine"), arrived)
         self.alerts = BatchLog(
             spark,
             self.path("alerts"),
@@ -53,29 +57,31 @@ class SpikeAlerts(StreamJob):
         return country_daily.select(*self.inputs[0].columns).dropna(subset=["country", "new_cases"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        recent = self.recent.before(batch_id)
-        arrival = F.struct(*ARRIVAL_ORDER)
+        recent = self._newest(self.recent.matching(batch_id, batch.select("country").distinct()))
+        recent, arrival = checkpoint(recent), F.struct(*ARRIVAL_ORDER)
         horizons = recent.filter(F.col("sort_position") == self.history)
         horizons = horizons.select("country", arrival.alias("horizon"))
         arrivals = lookup_join(batch, horizons, ["country"], "left")
-        arrivals = arrivals.filter(F.isnull("horizon") | (arrival > F.col("horizon")))
-        reports = arrivals.select(*batch.columns, F.lit(True).alias("unseen")).union(
-            recent.select(*batch.columns, F.lit(False))
-        )
+        too_old = F.coalesce(arrival < F.col("horizon"), F.lit(False))
+        reports = arrivals.filter(~too_old).select(*batch.columns, F.lit(True).alias("unseen"))
+        reports = reports.union(recent.select(*batch.columns, F.lit(False)))
         reports = checkpoint(over_groups(reports, ["country"], self._with_history))
-        newest_first = [F.desc(name) for name in ARRIVAL_ORDER]
-        kept = best_rows(reports.select(*batch.columns), ["country"], newest_first, self.history)
+        kept = self._newest(reports.filter("unseen").select(*batch.columns))
         side_by_side(
             self.spark,
             {
                 "alerts": partial(self.alerts.write, batch_id, self._spikes(reports)),
                 "recent": partial(self.recent.write, batch_id, kept),
+                "quarantine": partial(self.quarantine.write, batch_id, arrivals.filter(too_old)),
             },
         )
 
     def result(self) -> DataFrame:
         return self.alerts.read()
 
+    def _newest(self, reports: DataFrame) -> DataFrame:
+        return best_rows(reports, ["country"], list(map(F.desc, ARRIVAL_ORDER)), self.history)
+
     def _with_history(self, reports: DataFrame, countries: Groups) -> DataFrame:
         def describe(series: WindowSpec) -> dict[str, Column]:
             before = series.rowsBetween(-self.history, -1)
@@ -101,8 +107,9 @@ class SpikeAlerts(StreamJob):
 class SilenceAlerts(StreamJob):
     """Keep an alert for every silence of over ``hours`` in a county's feed; open until it resumes.
 
-    The state is each county's spells of unbroken contact. Time is the latest arrival from any
-    county, never the clock's. A batch that comes out of turn raises alerts that later ones undo.
+    Each batch logs its own spells of unbroken contact. It then looks only at the counties that it
+    heard from or whose time has just run out, and logs the alerts that change. Time is the latest
+    arrival from any county, never the clock's. A batch out of turn raises alerts that others undo.
     """
 
     inputs = (COUNTY_DAILY.only("county_id", "received_at"),)
@@ -111,8 +118,14 @@ class SilenceAlerts(StreamJob):
     def __init__(self, spark: SparkSession, location: str, hours: int = 72) -> None:
         super().__init__(spark, location)
         self.patience = hours * HOUR_MICROS
-        self.spells = CarriedState(
-            spark, self.path("spells"), "county_id bigint, first_heard bigint, last_heard bigint"
+        spell = "county_id bigint, first_heard bigint, last_heard bigint"
+        self.spells = BatchLog(spark, self.path("spells"), spell, self._joined, "county_id")
+        self.alerts = BatchLog(
+            spark,
+            self.path("alerts"),
+            "county_id bigint, silent_since timestamp, resumed_at timestamp, stands boolean,"
+            " batch bigint",
+            resolve=partial(last_row, keys=["county_id", "silent_since"], order=["batch", "stands"]),
         )
 
     def prepare(self, county_daily: DataFrame) -> DataFrame:
@@ -122,30 +135,48 @@ class SilenceAlerts(StreamJob):
         # No silence fits inside a slot as long as the patience, so its two ends stand for it.
         slots = batch.groupBy("county_id", floor_div(F.col("heard"), self.patience).alias("slot"))
         pieces = slots.agg(F.min("heard").alias("first_heard"), F.max("heard").alias("last_heard"))
+        new = self.spells.write(batch_id, self._joined(pieces))
+        then, now = self._advance_clock(batch_id, new.agg(F.max("last_heard")).first()[0])
+
+        running_out = F.col("last_heard").between(then - self.patience, now - self.patience)
+        concerned = new.union(self.spells.before(batch_id).filter(running_out)).select("county_id")
+        old = self.spells.matching(batch_id, checkpoint(concerned.distinct()))
+        before = self._silences(self._joined(old), then).withColumn("stands", F.lit(False))
+        after = self._silences(self._joined(old.union(new)), now).withColumn("stands", F.lit(True))
+        both = before.union(after).groupBy("county_id", "silent_since", "resumed_at")
+        changed = both.agg(F.count("*").alias("sides"), F.max("stands").alias("stands"))
+        changed = changed.filter("sides = 1").withColumn("batch", F.lit(batch_id))
+        self.alerts.write(batch_id, self.alerts.resolve(changed))
+
+    def result(self) -> DataFrame:
+        return self.alerts.read().filter("stands").drop("stands", "batch")
+
+    def _advance_clock(self, batch_id: int, heard: int | None) -> tuple[int, int]:
+        """The latest arrival before and after a batch. A repeated batch finds the same start."""
+        then = int(files.read_note(self.spark, self.path(f"clock-{batch_id % 2}")) or _NEVER)
+        now = then if heard is None else max(then, heard)
+        files.write_note(self.spark, self.path(f"clock-{(batch_id + 1) % 2}"), str(now))
+        return then, now
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy("county_id").orderBy("first_heard")
         heard_until = F.max("last_heard").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-        spells = (
-            pieces.drop("slot")
-            .unionByName(self.spells.before(batch_id))
-            .withColumn("resumes", F.col("first_heard") - heard_until > self.patience)
+        return (
+            pieces.withColumn("resumes", F.col("first_heard") - heard_until > self.patience)
             .withColumn("spell", F.count_if("resumes").over(in_time))
             .groupBy("county_id", "spell")
             .agg(F.min("first_heard").alias("first_heard"), F.max("last_heard").alias("last_heard"))
+            .drop("spell")
         )
-        spells = self.spells.write(batch_id, spells.drop("spell"))
 
-        now = spells.agg(F.max("last_heard")).scalar()
-        alerts = (
-            spells.withColumn("resumed", F.lead("first_heard").over(in_time))
-            .filter(F.coalesce("resumed", now) - F.col("last_heard") > self.patience)
+    def _silences(self, spells: DataFrame, now: int) -> DataFrame:
+        resumed = F.lead("first_heard").over(Window.partitionBy("county_id").orderBy("first_heard"))
+        return (
+            spells.withColumn("resumed", resumed)
+            .filter(F.coalesce("resumed", F.lit(now)) - F.col("last_heard") > self.patience)
             .select(
                 "county_id",
                 F.timestamp_micros("last_heard").alias("silent_since"),
                 F.timestamp_micros("resumed").alias("resumed_at"),
             )
         )
-        replace_dataset(alerts, self.path("alerts"))
-
-    def result(self) -> DataFrame:
-        schema = "county_id bigint, silent_since timestamp, resumed_at timestamp"
-        return read_if_present(self.spark, self.path("alerts"), schema)

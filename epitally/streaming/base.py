@@ -1,20 +1,17 @@
-"""The life cycle of a stream job, and two ways to store its output exactly once.
+"""The life cycle of a stream job.
 
-Spark repeats a batch that was interrupted, under the same id. Both stores let a batch read only
+Spark repeats a batch that was interrupted, under the same id. The jobs' stores let a batch read only
 what earlier batches wrote and replace only what is its own, so the repeat changes nothing.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epitally.sources import files
-from epitally.sources.parquet import no_rows, read_if_present, replace_dataset
 from epitally.sources.schemas import Table
 
 
@@ -62,47 +59,3 @@ class StreamJob(ABC):
     def path(self, name: str) -> str:
         """The location of one of the job's datasets."""
         return files.child(self.location, name)
-
-
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only dataset with one folder per batch."""
-
-    spark: SparkSession
-    location: str
-    schema: str
-
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store a batch's rows, and return them as read back."""
-        return replace_dataset(rows, files.child(self.location, f"batch={batch_id}"))
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches."""
-        rows = read_if_present(self.spark, self.location, f"{self.schema}, batch bigint")
-        return rows.filter(F.col("batch") < batch_id).drop("batch")
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return read_if_present(self.spark, self.location, self.schema)
-
-
-@dataclass(frozen=True)
-class CarriedState:
-    """A table that each batch derives from the previous batch's, in two folders used in turn."""
-
-    spark: SparkSession
-    location: str
-    schema: str
-
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Store the state after a batch, and return it as read back."""
-        return replace_dataset(rows, self._folder(batch_id))
-
-    def before(self, batch_id: int) -> DataFrame:
-        """The state that the previous batch left."""
-        if batch_id == 0:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch_id - 1))
-
-    def _folder(self, batch_id: int) -> str:
-        return files.child(self.location, ("even", "odd")[batch_id % 2])

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.rates import percent
-from epitally.operators.joins import lookup_join
 from epitally.operators.latest import ARRIVAL_ORDER, SERIES_ORDER, last_row, latest_date
 from epitally.operators.skew import thin_hot_groups
-from epitally.sources.parquet import read_if_present, replace_dataset
+from epitally.sources.logs import BatchLog, CarriedState
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
-from epitally.streaming.base import BatchLog, CarriedState, StreamJob
+from epitally.streaming.base import StreamJob
 from epitally.trends.states import newest_county_reports
 from epitally.workspace import checkpoint
 
@@ -41,12 +40,15 @@ class RestatedTotals(StreamJob):
             spark,
             self.path("changes"),
             f"country string, report_date date, report {report}, replaced {report}",
+            resolve=partial(last_row, keys=_COUNTRY_DAY, order=["report"]),
+            cluster_by="report_date",
         )
         self.amounts = ["reports", *self.measures, *(f"{name}_count" for name in self.measures)]
         columns = {**self.groups, **dict.fromkeys(self.amounts, "bigint")}
         self.totals = CarriedState(
             spark, self.path("totals"), ", ".join(map(" ".join, columns.items()))
         )
+        self.published = CarriedState(spark, self.path("board"), self.board_schema)
 
     def with_groups(self, changes: DataFrame) -> DataFrame:
         """Add the group columns that reports don't have themselves."""
@@ -74,16 +76,15 @@ class RestatedTotals(StreamJob):
             .groupBy(*self.groups)
             .agg(*(F.sum(name).alias(name) for name in self.amounts))
         )
-        replace_dataset(self.board(self.totals.write(batch_id, totals)), self.path("board"))
+        self.published.write(batch_id, self.board(self.totals.write(batch_id, totals)))
 
     def result(self) -> DataFrame:
-        return read_if_present(self.spark, self.path("board"), self.board_schema)
+        return self.published.read()
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         rivals = self._rivals(batch, batch_id).withColumn("replaced", F.col("report"))
-        one_per_day = partial(last_row, keys=_COUNTRY_DAY, order=["report"])
         return (
-            thin_hot_groups(batch, ["country"], one_per_day)
+            thin_hot_groups(batch, ["country"], self.changes.resolve)
             .unionByName(rivals, allowMissingColumns=True)
             .repartition("country")
             .groupBy(*_COUNTRY_DAY)
@@ -93,13 +94,10 @@ class RestatedTotals(StreamJob):
 
     def _rivals(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The logged reports on the country days of the batch. Only its late rows can have any."""
-        logged = self.changes.before(batch_id)
         if batch_id == 0:
-            return logged
+            return self.changes.before(batch_id)
         late = batch.filter(F.col("report_date") <= latest_date(self.totals.before(batch_id)))
-        days = checkpoint(late.select(*_COUNTRY_DAY).distinct())
-        oldest = days.agg(F.min("report_date")).first()[0]
-        return lookup_join(logged.filter(F.col("report_date") >= oldest), days, _COUNTRY_DAY)
+        return self.changes.matching(batch_id, checkpoint(late.select(*_COUNTRY_DAY).distinct()))
 
 
 class GlobalFatalityBoard(RestatedTotals):
@@ -160,30 +158,59 @@ class ContinentWindows(RestatedTotals):
 class StateBoard(StreamJob):
     """Each state's totals over the newest report of each of its counties.
 
-    The state is one row per county, which Spark's own streaming aggregation keeps.
+    Spark's streaming aggregation emits the newest report of just the counties in a batch. Their
+    states gain it and lose the one that was logged before, and only those states are written. A
+    state keeps its amounts by date, so that its oldest date is known again when a county moves on.
     """
 
     inputs = (
         COUNTY_DAILY.only("county_id", *SERIES_ORDER, "province_state", "confirmed", "deaths"),
     )
-    output_mode = "complete"
-    board_schema = (
-        "province_state string, county_count bigint, confirmed bigint, deaths bigint,"
-        " oldest_date date, newest_date date"
-    )
+    output_mode = "update"
+    _amounts = ("county_count", "confirmed", "deaths", "with_deaths")
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.counties = BatchLog(
+            spark, self.path("counties"), self.inputs[0].ddl, newest_county_reports, "county_id"
+        )
+        amounts = ", ".join(f"{name} bigint" for name in self._amounts)
+        self.states = BatchLog(
+            spark,
+            self.path("board"),
+            f"province_state string, {amounts}, oldest_date date, newest_date date,"
+            f" by_date array<struct<report_date date, {amounts}>>, batch bigint",
+            resolve=partial(last_row, keys=["province_state"], order=["batch"]),
+            cluster_by="province_state",
+        )
 
     def prepare(self, county_daily: DataFrame) -> DataFrame:
         return newest_county_reports(county_daily)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        states = batch.groupBy("province_state").agg(
-            F.count("*").alias("county_count"),
-            F.sum("confirmed").alias("confirmed"),
-            F.sum("deaths").alias("deaths"),
-            F.min("report_date").alias("oldest_date"),
-            F.max("report_date").alias("newest_date"),
-        )
-        replace_dataset(states, self.path("board"))
+        def signed(reports: DataFrame, sign: int) -> DataFrame:
+            counted = reports.withColumns(
+                {"county_count": F.lit(1), "with_deaths": F.col("deaths").isNotNull().cast("int")}
+            )
+            amounts = ((F.col(name) * sign).alias(name) for name in self._amounts)
+            return counted.select("province_state", "report_date", *amounts)
+
+        newest = self.counties.write(batch_id, batch)
+        replaced = self.counties.matching(batch_id, newest.select("county_id"))
+        steps = checkpoint(signed(newest, 1).union(signed(replaced, -1)))
+        touched = self.states.matching(batch_id, steps.select("province_state").distinct())
+        sums = [F.sum(name).alias(name) for name in self._amounts]
+        dates = steps.union(touched.select("province_state", F.inline("by_date")))
+        dates = dates.groupBy("province_state", "report_date").agg(*sums)
+        held = F.when(F.col("county_count") > 0, F.struct("report_date", *self._amounts))
+        states = dates.groupBy("province_state").agg(*sums, F.collect_list(held).alias("by_date"))
+        figures = {
+            "deaths": F.when(F.col("with_deaths") > 0, F.col("deaths")),
+            "oldest_date": F.array_min("by_date.report_date"),
+            "newest_date": F.array_max("by_date.report_date"),
+            "batch": F.lit(batch_id),
+        }
+        self.states.write(batch_id, states.withColumns(figures))
 
     def result(self) -> DataFrame:
-        return read_if_present(self.spark, self.path("board"), self.board_schema)
+        return self.states.read().filter("county_count > 0").drop("with_deaths", "by_date", "batch")

@@ -16,7 +16,8 @@ from epitally.sources.schemas import Table
 from epitally.streaming.base import StreamJob
 from epitally.workspace import scratch_folder, side_by_side
 
-BACKFILL_BATCHES = 3
+MIN_BATCHES = 3
+MAX_BATCH_BYTES = 64 * 1024**3
 
 
 def _reader(spark: SparkSession, options: dict) -> DataStreamReader:
@@ -40,7 +41,7 @@ def _arrived_between(rows: DataFrame, order: str, after: object, until: object)
 
 
 def replay(
-    job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: int = BACKFILL_BATCHES
+    job: StreamJob, feeds: Sequence[tuple[DataFrame, str]], deliveries: int = MIN_BATCHES
 ) -> DataFrame:
     """Deliver stored rows to ``job`` in order of arrival, and return its result.
 
@@ -52,7 +53,7 @@ def replay(
     folder = scratch_folder(spark, "replay")
     leading, leading_order = feeds[0]
     shares = [number / deliveries for number in range(deliveries)]
-    quantiles = leading.agg(F.percentile_approx(leading_order, shares, 100)).toArrow()[0][0]
+    quantiles = leading.agg(F.percentile_approx(leading_order, shares, 30 * deliveries)).toArrow()[0][0]
     cuts = (quantiles.as_py() or [])[1:]
     periods = list(zip([None, *cuts], [*cuts, None]))
 
@@ -75,14 +76,17 @@ def replay(
     return job.result()
 
 
-def backfill(job: StreamJob, data_dir: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+def backfill(job: StreamJob, data_dir: str, batch_bytes: int = MAX_BATCH_BYTES) -> DataFrame:
     """Stream the job's input tables from a data folder through it, and return its result.
 
+    A batch holds about ``batch_bytes`` of files at most, and there are at least ``MIN_BATCHES``.
     Tables of many files are streamed from where they lie, unless the job needs them in order.
     """
     tables = {table: table.load(job.spark, data_dir) for table in job.inputs}
+    total_bytes = sum(files.size(job.spark, table.location(data_dir)) for table in tables)
+    batches = max(MIN_BATCHES, math.ceil(total_bytes / batch_bytes))
     file_counts = {table: len(rows.inputFiles()) for table, rows in tables.items()}
-    if job.needs_order or min(file_counts.values()) < max(batches, 2):
+    if job.needs_order or min(file_counts.values()) < batches:
         return replay(job, [(rows, table.arrival) for table, rows in tables.items()], batches)
     streams = (
         watch_table(

@@ -12,9 +12,10 @@ from epitally.ingest.validation import split_snapshot_lines
 from epitally.operators.latest import ARRIVAL_ORDER, last_row
 from epitally.plans.snapshot import CORE_COUNTS, fill_null_counts
 from epitally.sources.lines import LINE_COLUMNS, LINE_KEY, number_lines
+from epitally.sources.logs import BatchLog
 from epitally.sources.schemas import COUNTY_DAILY, SNAPSHOT_LINES
-from epitally.sources.stored import PartitionedDataset, UpsertTable
-from epitally.streaming.base import BatchLog, StreamJob
+from epitally.sources.stored import PartitionedDataset
+from epitally.streaming.base import StreamJob
 from epitally.workspace import checkpoint, side_by_side
 
 _SNAPSHOT_HEADER_START = "Country/Region,"
@@ -23,18 +24,18 @@ _SNAPSHOT_HEADER_START = "Country/Region,"
 class SnapshotUpsert(StreamJob):
     """Keep each country's figures from the last snapshot file by name, whenever that arrives.
 
-    The input is a stream of numbered lines, or ``watch_text`` of a folder. The table is spread
-    over ``buckets`` folders by country; that number must stay the same for the table's life.
+    The input is a stream of numbered lines, or ``watch_text`` of a folder. A batch adds its
+    winning lines to the table and leaves the stored ones alone.
     """
 
     inputs = (SNAPSHOT_LINES,)
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
-        self.buckets = buckets
         counts = ", ".join(f"{name} bigint" for name in CORE_COUNTS)
-        schema = f"country string, {counts}, file_name string, line_no bigint, bucket int"
-        self.table = UpsertTable(spark, self.path("countries"), schema, "bucket")
+        schema = f"country string, {counts}, file_name string, line_no bigint"
+        last_line = partial(last_row, keys=["country"], order=LINE_KEY)
+        self.table = BatchLog(spark, self.path("countries"), schema, last_line, "country")
         self.quarantine = BatchLog(
             spark, self.path("quarantine"), "file_name string, line_no bigint, line_text string"
         )
@@ -47,21 +48,19 @@ class SnapshotUpsert(StreamJob):
         header = (F.col("line_no") == 1) | F.col("line_text").startswith(_SNAPSHOT_HEADER_START)
         records = checkpoint(split_snapshot_lines(lines.filter(~header)))
         named = F.col("country").isNotNull()
-        bucket = F.pmod(F.hash("country"), F.lit(self.buckets)).alias("bucket")
         figures = fill_null_counts(records.filter(named))
-        figures = figures.select("country", *CORE_COUNTS, *LINE_KEY, bucket)
+        figures = self.table.resolve(figures.select("country", *CORE_COUNTS, *LINE_KEY))
         rejects = records.filter(~named).select(*LINE_COLUMNS)
-        last_line = partial(last_row, order=LINE_KEY)
         side_by_side(
             self.spark,
             {
-                "upsert": partial(self.table.merge, figures, ["country"], last_line),
+                "upsert": partial(self.table.write, batch_id, figures),
                 "quarantine": partial(self.quarantine.write, batch_id, rejects),
             },
         )
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read()
 
 
 class ReportIngest(StreamJob):

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import HOUR_MICROS, floor_div
 from epitally.operators.joins import lookup_join
-from epitally.sources import files
+from epitally.operators.latest import last_row
+from epitally.sources.logs import BatchLog
 from epitally.sources.schemas import COUNTY_DAILY, COUNTY_REVISIONS
-from epitally.streaming.base import BatchLog, CarriedState, StreamJob
+from epitally.streaming.base import StreamJob
 from epitally.workspace import side_by_side
 
 _COUNTY_DAY = ["county_id", "report_date"]
@@ -38,11 +39,14 @@ class RevisionMatch(StreamJob):
     def __init__(self, spark: SparkSession, location: str, hours: int = 336) -> None:
         super().__init__(spark, location)
         self.reach = hours * HOUR_MICROS
-        self.revisions = BatchLog(spark, self.path("revisions"), _EVENT)
-        self.reports = BatchLog(spark, self.path("reports"), _EVENT)
+        self.revisions = BatchLog(spark, self.path("revisions"), _EVENT, cluster_by="at")
+        self.reports = BatchLog(spark, self.path("reports"), _EVENT, cluster_by="at")
         self.matches = BatchLog(spark, self.path("matches"), _MATCH)
-        self.unmatched = CarriedState(
-            spark, self.path("unmatched"), "revision_id bigint, county_id bigint, report_date date"
+        self.unmatched = BatchLog(
+            spark,
+            self.path("unmatched"),
+            "revision_id bigint, county_id bigint, report_date date, matched boolean",
+            resolve=partial(last_row, keys=["revision_id"], order=["matched"]),
         )
 
     def prepare(self, county_revisions: DataFrame, county_daily: DataFrame) -> DataFrame:
@@ -83,15 +87,18 @@ class RevisionMatch(StreamJob):
             flagged(old_revisions, new["revisions"]), flagged(old_reports, new["reports"])
         )
         pairs = self.matches.write(batch_id, pairs)
-        waiting = self.unmatched.before(batch_id).union(new["revisions"].select("id", *_COUNTY_DAY))
-        matched = pairs.select("revision_id").distinct()
-        self.unmatched.write(batch_id, waiting.join(matched, "revision_id", "left_anti"))
-        files.write_note(self.spark, self.path("finished_batches"), str(batch_id + 1))
+        arrivals = new["revisions"].select(F.col("id").alias("revision_id"), *_COUNTY_DAY)
+        matched = pairs.select(*arrivals.columns).distinct().withColumn("matched", F.lit(True))
+        # A correction that is matched by the batch that brings it never needs an entry.
+        news = matched.union(arrivals.withColumn("matched", F.lit(False))).groupBy(*arrivals.columns)
+        news = news.agg(F.max("matched").alias("matched"), F.count("*").alias("entries"))
+        self.unmatched.write(batch_id, news.filter("entries = 1"))
 
     def result(self) -> DataFrame:
-        finished = int(files.read_note(self.spark, self.path("finished_batches")) or 0)
+        finished = self.unmatched.batches()
+        waiting = self.unmatched.resolve(self.unmatched.before(finished)).filter("NOT matched")
         return self.matches.before(finished).unionByName(
-            self.unmatched.before(finished), allowMissingColumns=True
+            waiting.drop("matched"), allowMissingColumns=True
         )
 
     def _new_pairs(self, revisions: DataFrame, reports: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextlib
 import io
 import threading
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from epitally.sources.schemas import TABLES
@@ -31,6 +33,19 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def stored_files(folder: Path) -> dict[Path, int]:
+    """When each Parquet file under a folder was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}
+
+
+def rows_written(folder: Path, change: Callable[[], object]) -> int:
+    """How many rows a change stores in new or rewritten files under a folder."""
+    before = stored_files(folder)
+    change()
+    written = stored_files(folder).items() - before.items()
+    return sum(pq.read_metadata(path).num_rows for path, _ in written)
+
+
 def ask_duckdb(data_dir: str, statement: str) -> pa.Table:
     """Run a statement over views of the tables in a data folder."""
     with duckdb.connect() as connection:

@@ -9,7 +9,7 @@ from epitally.ingest.refresh import DailyCountyDataset
 from epitally.ingest.validation import validate_snapshots
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY, COUNTY_REVISIONS
 from tests.build import day, hour, lines, table
-from tests.compare import rows_of
+from tests.compare import rows_of, rows_written
 
 # Made up for the test: one sound line and one for each way of going wrong.
 DELIVERY = """DEATHS,Country/Region,date,Confirmed
@@ -95,6 +95,18 @@ def test_corrections_hold_whenever_the_reports_arrive(spark, tmp_path):
     assert rows_of(panel.quarantine.read(), "revision_id") == [(5,)]
 
 
+def test_one_late_row_is_all_that_an_upsert_writes(spark, small_tables, tmp_path):
+    countries = CountryPanel(spark, str(tmp_path / "countries"))
+    countries.load("history", COUNTRY_DAILY.load(spark, small_tables))
+    late = table(spark, COUNTRY_DAILY, "country report_date", [("A", day(0))])
+    assert rows_written(tmp_path, lambda: countries.load("late", late)) == 1
+
+    counties = CorrectedCountyPanel(spark, str(tmp_path / "counties"))
+    counties.load_reports(COUNTY_DAILY.load(spark, small_tables))
+    late = table(spark, COUNTY_REVISIONS, "county_id report_date change_kind", [(1, day(0), "set")])
+    assert rows_written(tmp_path, lambda: counties.apply_revisions(late)) == 1
+
+
 def test_a_refresh_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     columns = "report_id county_id report_date received_at confirmed"
     early = [(1, 1, day(0), hour(30), 5), (2, 1, day(1), hour(50), 6)]

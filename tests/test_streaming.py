@@ -7,16 +7,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from epitally.catalog import equivalent_sql, named_queries
-from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY, COUNTY_REVISIONS
+from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE, COUNTY_DAILY, COUNTY_REVISIONS
 from epitally.streaming import queries
 from epitally.streaming.alerts import SilenceAlerts, SpikeAlerts
 from epitally.streaming.base import StreamJob
-from epitally.streaming.boards import GlobalFatalityBoard, StateBoard
+from epitally.streaming.boards import ContinentWindows, GlobalFatalityBoard, StateBoard
 from epitally.streaming.feeds import backfill, replay, watch_table, watch_text
 from epitally.streaming.intake import ReportIngest, SnapshotUpsert
 from epitally.streaming.matching import RevisionMatch
 from tests.build import day, hour, table
-from tests.compare import ask_duckdb, assert_same_table, rows_of
+from tests.compare import ask_duckdb, assert_same_table, rows_of, rows_written
 
 STREAMED = {name: q for name, q in named_queries().items() if q.__module__ == queries.__name__}
 
@@ -66,6 +66,47 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_without_harm(
     assert_same_table(result, ask_duckdb(awkward_tables, equivalent_sql(STREAMED[name])))
 
 
+@pytest.mark.parametrize(
+    "job_type",
+    [
+        SnapshotUpsert,
+        ReportIngest,
+        GlobalFatalityBoard,
+        ContinentWindows,
+        StateBoard,
+        SpikeAlerts,
+        SilenceAlerts,
+        RevisionMatch,
+    ],
+)
+def test_after_a_large_load_a_one_row_batch_writes_next_to_nothing(spark, tmp_path, job_type):
+    def filled(declared, ids):
+        """Three thousand places on one day, which are heard from every hundred hours."""
+        values = {
+            "bigint": "id",
+            "double": "0",
+            "date": "date'2024-01-01'",
+            "string": "id % 3000",
+            "timestamp": "timestamp_seconds(least(id div 3000, 1) * 360000 + id)",
+            "county_id": "id % 3000",
+            "line_text": "concat(id % 3000, repeat(',1', 14))",
+        }
+        cast = "CAST({} AS {field.data_type}) AS {field.name}".format
+        columns = (cast(values.get(f.name, values[f.data_type]), field=f) for f in declared.fields)
+        return spark.range(*ids).selectExpr(*columns)
+
+    static = [filled(COUNTRY_PROFILE, (0, 3000)).withColumn("continent", F.lit("North"))]
+    job = job_type(spark, str(tmp_path / "job"), *static * (job_type is ContinentWindows))
+
+    def load(*ids):
+        for declared in job.inputs:
+            filled(declared, ids).write.mode("append").parquet(str(tmp_path / declared.name))
+        job.catch_up(*(watch_table(spark, str(tmp_path / one.name), one) for one in job.inputs))
+
+    assert rows_written(tmp_path / "job", lambda: load(0, 6000)) >= 3000
+    assert 0 < rows_written(tmp_path / "job", lambda: load(6000, 6001)) <= 10
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_tables, tmp_path):
     for declared in (COUNTY_DAILY, COUNTY_REVISIONS):
         rows = declared.load(spark, awkward_tables).repartition(6)
@@ -125,6 +166,7 @@ def test_repeats_raise_no_second_spike_alert(spark, tmp_path, deliver):
     for _ in range(2):
         job.catch_up(deliver(COUNTRY_DAILY, "country report_date received_at new_cases", rows))
     assert rows_of(job.result(), "report_id", "history_count") == [(10, 10), (45, 28)]
+    assert rows_of(job.quarantine.read(), "report_id") == list(zip(range(22)))
 
 
 def test_a_silence_is_open_while_it_lasts(spark, tmp_path, deliver):
