@@ -31,7 +31,7 @@ from epitally.models import commands as models
 from epitally.session import build_session
 from epitally.sketches import commands as sketches
 from epitally.sources import schemas
-from epitally.sources.csv_files import read_as_text, read_inferred
+from epitally.sources.csv_files import BrokenRecordError, read_as_text, read_inferred
 from epitally.sources.inputs import MissingInputError, holds_parquet, open_table
 from epitally.sources.parquet import read_dataset
 from epitally.sources.views import run_sql
@@ -59,6 +59,8 @@ JOBS = {
     "load-county-reports": loading.load_county_reports,
     "merge-county-revisions": loading.merge_county_revisions,
     "refresh-county-dates": loading.refresh_county_dates,
+    "publish-figures": loading.publish_figures,
+    "refresh-figures": loading.refresh_figures,
     "train-case-forecast": models.train_case_forecast,
     "train-surge-warning": models.train_surge_warning,
     "forecast-coming-week": models.forecast_coming_week,
@@ -214,7 +216,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("epitally.models").setLevel(logging.INFO)
     try:
         result = given.run(SparkSession.getActiveSession() or build_session(), given)
-    except (MissingInputError, FileExistsError, FileNotFoundError) as error:
+    except (MissingInputError, BrokenRecordError, FileExistsError, FileNotFoundError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if given.output:
         result.write.parquet(given.output)

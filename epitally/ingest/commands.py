@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from epitally.ingest.country_panel import CountryPanel
 from epitally.ingest.county_panel import CorrectedCountyPanel
+from epitally.ingest.figures import PublishedFigures
 from epitally.ingest.refresh import DailyCountyDataset
-from epitally.sources.inputs import Source, open_table
+from epitally.sources.inputs import Source, open_lines, open_table
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY, COUNTY_REVISIONS
 
 _COUNTRY_REPORTS = COUNTRY_DAILY.needing("report_id", "received_at")
@@ -41,3 +42,17 @@ def refresh_county_dates(spark: SparkSession, county_daily: Source, dataset: str
     """Fold county reports into the dataset by date, rewriting only the dates that they touch."""
     reports = open_table(spark, county_daily, _COUNTY_REPORTS)
     return DailyCountyDataset(spark, dataset).refresh(reports)
+
+
+def publish_figures(spark: SparkSession, country_daily: Source, figures: str) -> DataFrame:
+    """Publish the daily fatality and recovery figures that deliveries will keep up to date."""
+    published = PublishedFigures(spark, figures)
+    published.publish(open_table(spark, country_daily, COUNTRY_DAILY))
+    return published.current()
+
+
+def refresh_figures(spark: SparkSession, deliveries: Source, figures: str) -> DataFrame:
+    """Bring the published figures up to date from daily CSV deliveries."""
+    published = PublishedFigures(spark, figures)
+    published.apply(open_lines(spark, deliveries, with_ids=True))
+    return published.current()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitally.ingest.country_panel import CountryPanel, monthly_batches
 from epitally.ingest.county_panel import CorrectedCountyPanel
 from epitally.ingest.deliveries import infer_column_types, ingest_deliveries
+from epitally.ingest.figures import PublishedFigures
 from epitally.ingest.refresh import DailyCountyDataset
 from epitally.ingest.validation import validate_snapshots
 from epitally.sources.files import child
@@ -68,3 +69,13 @@ def late_partition_refresh(
     known = F.col("received_at") < published_at
     dataset.publish(reports.filter(known))
     return dataset.refresh(reports.filter(~known))
+
+
+def analytics_refresh_job(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
+    """Publish the daily rates, apply the deliveries batch by batch, and return the stored rows."""
+    figures = PublishedFigures(spark, scratch_folder(spark, "figures"))
+    figures.publish(COUNTRY_DAILY.load(spark, data_dir))
+    lines = PANEL_LINES.load(spark, data_dir)
+    for batch in range(batches):
+        figures.apply(lines.filter(F.pmod(F.hash("file_name"), batches) == batch))
+    return figures.current()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,17 @@ from epitally.models import (
     forecasts,
     imputation,
     infections,
+    nowcast,
+    recoveries,
     series_fits,
+    shrinkage,
     waves,
 )
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE, COUNTY_DAILY, COUNTY_PROFILE
 from epitally.workspace import scratch_folder
 
+log = logging.getLogger(__name__)
+
 FIRST_TESTED_WEEK = date(2024, 2, 26)
 
 
@@ -95,3 +101,23 @@ def wave_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 def infection_backcalculation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's infections by day of infection, and its reproduction number."""
     return infections.infection_backcalculation(COUNTRY_DAILY.load(spark, data_dir))
+
+
+def county_fatality_shrinkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each county's case fatality, with small counts pulled toward the typical rate."""
+    return shrinkage.county_fatality_shrinkage(COUNTY_DAILY.load(spark, data_dir))
+
+
+def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each continent's new cases of a day, as estimated while reports were still outstanding."""
+    panel, profile = COUNTRY_DAILY.load(spark, data_dir), COUNTRY_PROFILE.load(spark, data_dir)
+    nowcasts = nowcast.late_report_nowcast(panel, profile)
+    log.info("nowcast, mean absolute log error: %s", nowcast.nowcast_errors(nowcasts))
+    return nowcasts
+
+
+def unreported_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's recoveries and active cases in the last weeks, estimated from its cases."""
+    estimates = recoveries.estimate_recoveries(COUNTRY_DAILY.load(spark, data_dir), FIRST_TESTED_WEEK)
+    log.info("recovered shares, mean absolute error: %s", recoveries.held_out_errors(estimates))
+    return estimates.drop("last_share")

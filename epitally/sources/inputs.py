@@ -57,10 +57,21 @@ def open_table(spark: SparkSession, source: Source, table: Table, **csv_options)
     return conform(csv_files.read_by_header(spark, source, table, **csv_options), table)
 
 
-def open_lines(spark: SparkSession, source: Source, numbered: bool = True) -> DataFrame:
-    """Lines from a DataFrame, or from the location of a line archive or of text files."""
+def open_lines(
+    spark: SparkSession, source: Source, numbered: bool = True, with_ids: bool = False
+) -> DataFrame:
+    """Lines from a DataFrame, or from the location of a line archive or of text files.
+
+    ``with_ids`` adds the ``line_id`` of an archive, which is 0 for lines that have none.
+    """
     if isinstance(source, DataFrame):
-        return source.select(*LINE_COLUMNS)
-    if not delivered_empty(spark, source) and holds_parquet(spark, source):
-        return read_dataset(spark, source).select(*LINE_COLUMNS)
-    return read_lines(spark, source, numbered)
+        lines, columns = source, LINE_COLUMNS
+    elif not delivered_empty(spark, source) and holds_parquet(spark, source):
+        lines, columns = read_dataset(spark, source), LINE_COLUMNS
+    else:
+        lines = read_lines(spark, source, numbered)
+        columns = lines.columns
+    if not with_ids:
+        return lines.select(*columns)
+    line_id = F.col("line_id") if "line_id" in lines.columns else F.lit(0)
+    return lines.select(*columns, line_id.cast("long").alias("line_id"))
