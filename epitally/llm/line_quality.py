@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.functions.arrays import count_at_most
 from epitally.llm.columns import WORD, text_or_empty, unused_name, with_fields, words
 from epitally.operators.joins import lookup_join
 from epitally.workspace import checkpoint
@@ -53,14 +54,8 @@ def _line_hashes(text: Column) -> Column:
 
 
 def _is_among(value: Column, ascending: Column) -> Column:
-    """Binary search in an array, which may be null."""
-
-    def advance(at: Column, power: Column) -> Column:
-        further = at + F.pow(2, power).cast("int")
-        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
-
-    powers = F.sequence(F.floor(F.log2(F.array_size(ascending))), F.lit(0), F.lit(-1))
-    found = F.get(ascending, F.aggregate(powers, F.lit(0), advance))
+    """Whether a sorted array, which may be null, holds the value."""
+    found = F.get(ascending, count_at_most(ascending, value) - 1)
     return F.coalesce(found == value, F.lit(False))
 
 

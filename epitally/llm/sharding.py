@@ -1,8 +1,8 @@
 """Cut records into shards of near equal size, along splitters drawn from size-weighted samples.
 
 Records are ordered by a *position*: their key, then a hash that orders the records of one key.
-Splitters cut that order into many small ranges, and a shard is a run of consecutive ranges. Tasks
-work on ranges, so a shard may be far larger than one task could sort.
+Splitters cut that order into many small ranges, and a shard is a run of consecutive ranges. Each
+task sorts a bounded part of such a run, so a shard may be far larger than one task could hold.
 """
 
 from __future__ import annotations
@@ -12,9 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import offsets_of, run_offsets
+from epitally.llm.arrays import offsets_of, row_numbers, run_offsets
 from epitally.llm.columns import text_or_empty, uniform, unused_name
-from epitally.workspace import checkpoint
+from epitally.workspace import checkpoint, shuffle_width
 
 _RANGES_PER_SHARD = 128
 _MAX_PLANNED_RANGES = 250_000
@@ -137,14 +137,17 @@ def assign_shards(
     before = offsets_of(measured["size"])
     middle = (before[:-1] + before[1:]) / 2 / max(before[-1], 1)
     shard = np.minimum(middle * shards, shards - 1).astype(np.int64)
-    rows_before = offsets_of(measured["rows"])[:-1]
-    first_slot = rows_before - rows_before[np.searchsorted(shard, shard)]
-
-    name = unused_name(docs, "range")
-    ranged = docs.withColumn(name, _range_of(position, splitters, shard=shard, slot=first_slot))
-    rank = F.row_number().over(Window.partitionBy(F.col(name)["number"]).orderBy(position))
-    places = {"shard": F.col(name)["shard"].cast("int"), "slot": F.col(name)["slot"] + rank - 1}
-    return ranged.withColumns(places).drop(name)
+    part_size = max(min(task_size, before[-1] // shuffle_width(docs.sparkSession)), 1)
+    parts = run_offsets(shard, (before[:-1] - before[np.searchsorted(shard, shard)]) // part_size)
+    part, rows_before = row_numbers(parts), offsets_of(measured["rows"])
+    first_slot = rows_before[parts[part]] - rows_before[np.searchsorted(shard, shard)]
+
+    found, task = unused_name(docs, "range"), unused_name(docs, "part")
+    facts = _range_of(position, splitters, shard=shard, part=part, slot=first_slot)
+    ranged = docs.withColumn(found, facts).withColumn(task, F.col(found)["part"].cast("int"))
+    rank = F.row_number().over(Window.partitionBy(task).orderBy(position))
+    places = {"shard": F.col(found)["shard"].cast("int"), "slot": F.col(found)["slot"] + rank - 1}
+    return ranged.repartitionById(len(parts) - 1, task).withColumns(places).drop(found, task)
 
 
 def write_shards(docs: DataFrame, folder: str, shards: int, **options) -> DataFrame:
