@@ -58,7 +58,8 @@ class CorrectedCountyPanel:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
-        self.table = BatchLog(spark, files.child(location, "days"), _SCHEMA, _last_word, "report_date")
+        days = files.child(location, "days")
+        self.table = BatchLog(spark, days, _SCHEMA, resolve=_last_word, cluster_by="report_date")
         self.quarantine = PartitionedDataset(
             spark,
             files.child(location, "quarantine"),

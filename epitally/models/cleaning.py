@@ -119,29 +119,30 @@ def weekly_rises(country_daily: DataFrame, *measures: str) -> DataFrame:
         .filter("NOT doubtful")
         .groupBy(*dated, "measure", (week * len(measures) + F.col("measure")).alias("index"))
         .agg(
-            F.struct(F.sum("rise").alias("rises"), (F.count("rise") / 7).alias("known")).alias("week"),
+            F.sum("rise").alias("rises"),
+            (F.count("rise") / 7).alias("known"),
             F.max("total").alias("total"),
         )
     )
     leading = F.col("measure") == 0
+    entry = F.struct("index", F.struct("rises", "known"))
     countries = weeks.groupBy(*dated).agg(
-        F.map_from_entries(F.collect_list(F.when(F.col("index") >= 0, F.struct("index", "week"))))
-        .alias("by_index"),
+        F.map_from_entries(F.collect_list(F.when(F.col("index") >= 0, entry))).alias("by_index"),
         F.max(F.when(leading, F.col("total"))).alias("latest_total"),
-        F.sum(F.when(leading, F.col("week.rises"))).alias("risen"),
+        F.sum(F.when(leading, F.col("rises"))).alias("risen"),
     )
     named = country_daily.select("country").dropna().distinct()
     length = F.ceil(F.datediff("last_date", "first_date") / 7).cast("int")
     indexes = F.sequence(F.lit(0), length * len(measures) - 1)
 
     def listed(field: str) -> Column:
-        return F.transform(indexes, lambda at: F.zeroifnull(F.col("by_index")[at][field])).alias(field)
+        return F.transform(indexes, lambda at: F.zeroifnull(F.col("by_index")[at][field]))
 
     return named.join(countries, "country", "left").select(
         *dated,
         length.alias("weeks"),
         "latest_total",
         (F.zeroifnull("risen") >= 1 - 1e-9).alias("has_risen"),
-        listed("rises"),
-        listed("known"),
+        listed("rises").alias("rises"),
+        listed("known").alias("known"),
     )

@@ -115,7 +115,8 @@ class _Deconvolution:
         excess = dispersion * self._expected(fitted, known)
         misfit = counts * np.log1p(1 / excess) + np.log1p(excess) / dispersion
         turns = np.log1p((fitted @ self.drift.T / GROWTH_DRIFT) ** 2 / _DRIFT_FREEDOM)
-        prior = (fitted @ self.steady * fitted).sum(axis=1) + (_DRIFT_FREEDOM + 1) * turns.sum(axis=1)
+        prior = (fitted @ self.steady * fitted).sum(axis=1)
+        prior += (_DRIFT_FREEDOM + 1) * turns.sum(axis=1)
         return misfit.sum(axis=1) + prior / 2
 
     def step(self, fitted, counts, known, dispersion) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,7 +151,9 @@ def _deconvolve(counts: np.ndarray, known: np.ndarray, course: Course, tolerance
     rows = np.arange(len(counts))
     for _ in range(_HOPELESS_STEPS):
         earlier = dispersion[rows]
-        move, covariance[rows], excess = problem.step(fitted[rows], counts[rows], known[rows], earlier)
+        move, covariance[rows], excess = problem.step(
+            fitted[rows], counts[rows], known[rows], earlier
+        )
         fitted[rows] += move
         # The noise estimate speeds up while it keeps its direction, and slows when it swings.
         pace[rows] = np.minimum(pace[rows] * np.where(excess * last_excess[rows] < 0, 0.5, 1.1), 4)

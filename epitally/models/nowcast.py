@@ -16,8 +16,10 @@ from epitally.operators.latest import ARRIVAL_ORDER
 from epitally.workspace import checkpoint
 
 
-def _country_days(country_daily: DataFrame, country_profile: DataFrame, cutoff_days: int) -> DataFrame:
-    """A day's ``final`` and ``known`` cases, and its ``first`` report with when that could be seen."""
+def _country_days(
+    country_daily: DataFrame, country_profile: DataFrame, cutoff_days: int
+) -> DataFrame:
+    """A day's ``final`` and ``known`` cases, and its ``first`` report with when it was seen."""
     cases = F.greatest("new_cases", F.lit(0)).alias("cases")
     seen_from = F.date_sub(utc_date("received_at"), cutoff_days - 1)
     report = F.struct(*ARRIVAL_ORDER, cases, seen_from.alias("seen_from"))

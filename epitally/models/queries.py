@@ -118,6 +118,7 @@ def late_report_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unreported_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's recoveries and active cases in the last weeks, estimated from its cases."""
-    estimates = recoveries.estimate_recoveries(COUNTRY_DAILY.load(spark, data_dir), FIRST_TESTED_WEEK)
+    panel = COUNTRY_DAILY.load(spark, data_dir)
+    estimates = recoveries.estimate_recoveries(panel, FIRST_TESTED_WEEK)
     log.info("recovered shares, mean absolute error: %s", recoveries.held_out_errors(estimates))
     return estimates.drop("last_share")

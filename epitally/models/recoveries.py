@@ -48,7 +48,8 @@ def estimate_recoveries(country_daily: DataFrame, cutoff: date) -> DataFrame:
     """
     series = daily_series(country_daily, "country", "confirmed", "deaths", "recovered")
     in_time = Window.partitionBy("country").orderBy(F.unix_date("report_date"))
-    confirmed, recovered, before = F.col("confirmed"), F.col("recovered"), F.col("report_date") < cutoff
+    confirmed, recovered = F.col("confirmed"), F.col("recovered")
+    before = F.col("report_date") < cutoff
     last_week = F.max(recovered).over(in_time.rangeBetween(-7, -7))
     rising = ((last_week > 0) & (recovered > last_week)).eqNullSafe(True)
     # The median of the last three totals passes over a one-day slip without looking ahead.
@@ -68,12 +69,13 @@ def estimate_recoveries(country_daily: DataFrame, cutoff: date) -> DataFrame:
         F.coalesce(F.col("fit")[at], F.lit(medians[at] or _WITHOUT_EVIDENCE[at])) for at in (0, 1)
     )
 
-    def guess(day: Column) -> Column:
-        return share * F.zeroifnull(F.get("steady", count_at_most("day", day - lag) - 1))
+    def with_guess(day: Column) -> Column:
+        then = count_at_most("day", F.unix_date(day.report_date) - lag) - 1
+        return day.withField("guess", share * F.zeroifnull(F.get("steady", then)))
 
     shown = "report_date", "confirmed", "deaths", "recovered", "scored"
     tested = F.filter(F.arrays_zip(*shown, "last_share"), lambda day: day.report_date >= cutoff)
-    tested = F.transform(tested, lambda day: day.withField("guess", guess(F.unix_date(day.report_date))))
+    tested = F.transform(tested, with_guess)
     estimate = F.least("guess", confirmed.cast("double"))
     active = F.greatest(confirmed - estimate - F.zeroifnull("deaths"), F.lit(0.0))
     return countries.select("country", F.inline(tested)).select(
@@ -87,9 +89,8 @@ def estimate_recoveries(country_daily: DataFrame, cutoff: date) -> DataFrame:
 
 def held_out_errors(estimates: DataFrame) -> dict[str, float | None]:
     """Mean absolute errors of the scored shares: the model's, and that of carrying the last one."""
-    share = F.col("recovered") / F.col("confirmed")
-    errors = estimates.filter("scored").agg(
-        F.avg(F.abs(F.col("estimated_recovered") / F.col("confirmed") - share)).alias("model_error"),
-        F.avg(F.abs(F.zeroifnull("last_share") - share)).alias("carried_error"),
+    errors = estimates.filter("scored").selectExpr(
+        "avg(abs(estimated_recovered - recovered) / confirmed) AS model_error",
+        "avg(abs(zeroifnull(last_share) - recovered / confirmed)) AS carried_error",
     )
     return errors.first().asDict()

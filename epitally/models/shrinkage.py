@@ -81,10 +81,11 @@ def county_fatality_shrinkage(county_daily: DataFrame) -> DataFrame:
     reports = possible.select("county_id", *SERIES_ORDER, "confirmed", "deaths")
     counties = checkpoint(last_row(reports, ["county_id"], SERIES_ORDER).drop(*SERIES_ORDER))
     mean, weight = fit_beta_binomial(counties)
+    shrunk = (F.col("deaths") + mean * weight) / (F.col("confirmed") + weight)
     return counties.withColumns(
         {
             "typical_death_pct": F.lit(100 * mean),
             "prior_cases": F.lit(weight),
-            "shrunk_death_pct": 100 * (counties.deaths + mean * weight) / (counties.confirmed + weight),
+            "shrunk_death_pct": 100 * shrunk,
         }
     )

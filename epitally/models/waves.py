@@ -60,7 +60,11 @@ def _evaluate(curves: np.ndarray, under_way: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _optimize(
-    curves: np.ndarray, cases: np.ndarray, weights: np.ndarray, under_way: np.ndarray, tolerance: float
+    curves: np.ndarray,
+    cases: np.ndarray,
+    weights: np.ndarray,
+    under_way: np.ndarray,
+    tolerance: float,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Levenberg-Marquardt steps. Returns the curves, their weekly cases and their covariance.
 
@@ -126,13 +130,15 @@ def _fit_waves(rises: np.ndarray, known: np.ndarray, tolerance: float) -> list[l
         start = np.hstack([curves, *wave])
         curves, expected, covariance = _optimize(start, seen, weight, under_way[rows], tolerance)
 
-        squares, size = (((_steadied(seen) - _steadied(expected)) * weight) ** 2), curves.shape[1]
-        criterion = used * np.log(np.maximum(squares.sum(axis=1) / used, _COUNTING_NOISE)) + 2 * size
+        misfit, size = (_steadied(seen) - _steadied(expected)) * weight, curves.shape[1]
+        noise = np.maximum((misfit**2).sum(axis=1) / used, _COUNTING_NOISE)
+        criterion = used * np.log(noise) + 2 * size
         errors = (abs(seen - expected) * known[rows] / total[rows]).sum(axis=1, keepdims=True)
         better = (criterion < best) & (np.isinf(best) | (used >= 1.5 * size))
         for at in np.flatnonzero(better):
             fits[rows[at]] = [curves[at], covariance[at].ravel(), errors[at]]
-        rows, curves, expected, best = (held[better] for held in (rows, curves, expected, criterion))
+        rows, best = rows[better], criterion[better]
+        curves, expected = curves[better], expected[better]
     return [fits[row] for row in range(len(cases))]
 
 
@@ -144,7 +150,8 @@ def _one_row_per_wave(fits: DataFrame) -> DataFrame:
         return F.col("covariance")[(first + row) * size + first + column]
 
     log_size, peak, log_width = (F.col("curve")[first + offset] for offset in range(3))
-    waves = fits.withColumn("first_parameter", F.explode_outer(F.sequence(F.lit(1), size - 1, F.lit(3))))
+    firsts = F.sequence(F.lit(1), size - 1, F.lit(3))
+    waves = fits.withColumn("first_parameter", F.explode_outer(firsts))
     waves = waves.withColumns({"cases": F.exp(log_size), "peak": peak, "width": F.exp(log_width)})
     cases, peak, width = F.col("cases"), F.col("peak"), F.col("width")
     waves = waves.withColumns(
@@ -172,7 +179,8 @@ def wave_model_fit(country_daily: DataFrame, tolerance: float = TOLERANCE) -> Da
     too_short = F.datediff("last_date", "first_date") < 7 * MIN_WEEKS
     status = F.when(~F.col("has_risen"), NO_RISE).when(too_short, TOO_SHORT).otherwise(FITTED)
     rises = F.when(F.col("status") == FITTED, F.col("rises"))
-    fit = per_stack(partial(_fit_waves, tolerance=tolerance), "array<array<double>>", rises, "known")
+    fit_waves = partial(_fit_waves, tolerance=tolerance)
+    fit = per_stack(fit_waves, "array<array<double>>", rises, "known")
     fits = (
         weekly_rises(country_daily, "confirmed")
         .repartition(shuffle_width(country_daily.sparkSession), "country")

@@ -1,9 +1,9 @@
 """Nearest neighbours by cosine, searching only the cells of space that can hold one.
 
 A bounded number of the vectors serve as pivots. They form a tree, and a vector's cell is the leaf
-that it reaches by always going to the nearest pivot. A first search, within its own cell, gives each
-vector a radius that its true neighbours can't exceed. A second one descends into every branch whose
-border lies within that radius, so the result is exact.
+that it reaches by always going to the nearest pivot. A first search, within its own cell, gives
+each vector a radius that its true neighbours can't exceed. A second one descends into every branch
+whose border lies within that radius, so the result is exact.
 """
 
 from __future__ import annotations
@@ -36,7 +36,8 @@ _Tree = int | tuple[np.ndarray, list]
 def _pivot_tree(pivots: np.ndarray, cells: np.ndarray) -> _Tree:
     if len(cells) == 1:
         return int(cells[0])
-    width = len(cells) if len(cells) <= _MAX_BRANCHES else min(math.isqrt(len(cells)), _MAX_BRANCHES)
+    few = len(cells) <= _MAX_BRANCHES
+    width = len(cells) if few else min(math.isqrt(len(cells)), _MAX_BRANCHES)
     leaders = pivots[cells[:width]]
     branch = np.append(np.arange(width), (pivots[cells[width:]] @ leaders.T).argmax(axis=1))
     return leaders, [_pivot_tree(pivots, cells[branch == number]) for number in range(width)]

@@ -81,7 +81,8 @@ class CarriedState(_Runs):
 
     def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store the state after a batch, and return it as read back."""
-        return self._read([self._commit(self._before(batch_id)[-1:], self._declared(rows), batch_id)])
+        previous = self._before(batch_id)[-1:]
+        return self._read([self._commit(previous, self._declared(rows), batch_id)])
 
     def before(self, batch_id: int) -> DataFrame:
         """The state that the previous batch left."""
@@ -132,7 +133,7 @@ class BatchLog(_Runs):
         return self._resolved(self._notes()[-1][1])
 
     def before(self, batch_id: int) -> DataFrame:
-        """The rows of all earlier batches, not yet resolved, so that any filter reaches the files."""
+        """The rows of all earlier batches, unresolved, so that any filter reaches the files."""
         return self._read(self._before(batch_id))
 
     def matching(self, batch_id: int, wanted: DataFrame) -> DataFrame:

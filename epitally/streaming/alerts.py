@@ -125,7 +125,7 @@ class SilenceAlerts(StreamJob):
             self.path("alerts"),
             "county_id bigint, silent_since timestamp, resumed_at timestamp, stands boolean,"
             " batch bigint",
-            resolve=partial(last_row, keys=["county_id", "silent_since"], order=["batch", "stands"]),
+            resolve=lambda rows: last_row(rows, ["county_id", "silent_since"], ["batch", "stands"]),
         )
 
     def prepare(self, county_daily: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The life cycle of a stream job.
 
-Spark repeats a batch that was interrupted, under the same id. The jobs' stores let a batch read only
-what earlier batches wrote and replace only what is its own, so the repeat changes nothing.
+Spark repeats a batch that was interrupted, under the same id. The jobs' stores let a batch read
+only what earlier batches wrote and replace only what is its own, so the repeat changes nothing.
 """
 
 from __future__ import annotations

@@ -53,7 +53,8 @@ def replay(
     folder = scratch_folder(spark, "replay")
     leading, leading_order = feeds[0]
     shares = [number / deliveries for number in range(deliveries)]
-    quantiles = leading.agg(F.percentile_approx(leading_order, shares, 30 * deliveries)).toArrow()[0][0]
+    quantiles = F.percentile_approx(leading_order, shares, 30 * deliveries)
+    quantiles = leading.agg(quantiles).toArrow()[0][0]
     cuts = (quantiles.as_py() or [])[1:]
     periods = list(zip([None, *cuts], [*cuts, None]))
 

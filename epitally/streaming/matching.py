@@ -90,8 +90,10 @@ class RevisionMatch(StreamJob):
         arrivals = new["revisions"].select(F.col("id").alias("revision_id"), *_COUNTY_DAY)
         matched = pairs.select(*arrivals.columns).distinct().withColumn("matched", F.lit(True))
         # A correction that is matched by the batch that brings it never needs an entry.
-        news = matched.union(arrivals.withColumn("matched", F.lit(False))).groupBy(*arrivals.columns)
-        news = news.agg(F.max("matched").alias("matched"), F.count("*").alias("entries"))
+        news = matched.union(arrivals.withColumn("matched", F.lit(False)))
+        news = news.groupBy(*arrivals.columns).agg(
+            F.max("matched").alias("matched"), F.count("*").alias("entries")
+        )
         self.unmatched.write(batch_id, news.filter("entries = 1"))
 
     def result(self) -> DataFrame:

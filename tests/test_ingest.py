@@ -2,14 +2,20 @@
 
 from datetime import date
 
+import pytest
+
+from epitally.ingest.commands import publish_figures, refresh_figures
 from epitally.ingest.country_panel import CountryPanel, monthly_batches
 from epitally.ingest.county_panel import CorrectedCountyPanel
 from epitally.ingest.deliveries import ingest_deliveries
+from epitally.ingest.figures import PublishedFigures
 from epitally.ingest.refresh import DailyCountyDataset
 from epitally.ingest.validation import validate_snapshots
+from epitally.plans.mortality import global_daily_death_pct
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY, COUNTY_REVISIONS
+from epitally.sources.stored import PartitionedDataset
 from tests.build import day, hour, lines, table
-from tests.compare import rows_of, rows_written
+from tests.compare import rows_of, rows_written, stored_files
 
 # Made up for the test: one sound line and one for each way of going wrong.
 DELIVERY = """DEATHS,Country/Region,date,Confirmed
@@ -127,3 +133,34 @@ def test_a_refresh_leaves_the_files_of_other_dates_alone(spark, tmp_path):
     assert before and first_date_files() == before
     stored = spark.read.parquet(str(tmp_path / "days"))
     assert rows_of(stored, "report_id") == list(zip([1, 3, 4, 5]))
+
+
+def test_a_restatement_rewrites_only_the_days_that_it_changes(spark, tmp_path, monkeypatch):
+    def delivery(name, *records):
+        return lines(spark, {name: ["Date,Country/Region,Confirmed,Deaths,Recovered", *records]})
+
+    def stop_at_the_world(dataset, *arguments, replace_rows=PartitionedDataset.replace_rows):
+        if dataset.location.endswith("world"):
+            raise OSError("stopped")
+        replace_rows(dataset, *arguments)
+
+    location, columns = str(tmp_path), "country report_date confirmed deaths recovered"
+    history = [("A", day(2 * n), 100, 1, 10) for n in range(16)]
+    publish_figures(spark, table(spark, COUNTRY_DAILY, columns, history), location)
+    before = stored_files(tmp_path / "countries")
+    # Made up for the test: the newer file also holds a deliberately cut-off line.
+    newer, older = delivery("b", "2024-01-15,A,100,,80", "cut"), delivery("a", "2024-01-15,A,5,5,5")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(PartitionedDataset, "replace_rows", stop_at_the_world)
+        refresh_figures(spark, newer, location)
+    for batch in (newer, older):
+        stored = refresh_figures(spark, batch, location)
+
+    trends = [row[1:] for row in rows_of(stored, "report_date", *stored.columns[-2:])]
+    restated = [(20, 70), (20, -70), *[(20, 0)] * 5]
+    assert trends == [(10, None), *[(10, 0)] * 6, *restated, (10, 0), (10, 0)]
+    assert len(before.items() - stored_files(tmp_path / "countries").items()) == 7
+    figures = PublishedFigures(spark, location)
+    world = figures.world.read().drop("report_month")
+    assert rows_of(world) == rows_of(global_daily_death_pct(stored))
+    assert rows_of(figures.quarantine.read(), "line_text", "verdict") == [("cut", "malformed")]

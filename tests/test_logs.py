@@ -47,7 +47,8 @@ def test_small_runs_are_compacted_and_a_large_one_is_left_alone(spark, log, tmp_
     for version in range(1, 3 * COMPACT_FROM_RUNS):
         upsert(log, (version % 2, version))
     assert loaded.items() <= stored_files(tmp_path).items()
-    assert len({name.rpartition("/")[0] for name in log.read().inputFiles()}) <= COMPACT_FROM_RUNS + 1
+    live_runs = {name.rpartition("/")[0] for name in log.read().inputFiles()}
+    assert len(live_runs) <= COMPACT_FROM_RUNS + 1
     assert len(list(tmp_path.glob("run-*"))) <= COMPACT_FROM_RUNS + 3
     for _ in range(2):
         assert rows_of(log.read().filter("key < 3")) == [(0, 22), (1, 23), (2, 0)]

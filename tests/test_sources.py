@@ -80,7 +80,10 @@ def test_csv_export_reads_back_unchanged(spark, tmp_path, awkward_tables, declar
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_only_files_whose_values_span_lines_are_read_unsplit(spark, tmp_path, configure, line_end):
     configure({"spark.sql.files.maxPartitionBytes": 2000, "spark.sql.files.openCostInBytes": 1})
-    records = {"plain.csv": ['"Ohm",1,0'] * 1000, "odd.csv": ['"Two\n2,lines",2,0', '"",3,0', ",4,0"]}
+    records = {
+        "plain.csv": ['"Ohm",1,0'] * 1000,
+        "odd.csv": ['"Two\n2,lines",2,0', '"",3,0', ",4,0"],
+    }
     for name, rows in records.items():
         (tmp_path / name).write_text(line_end.join(["Province_State,Confirmed,Deaths", *rows, ""]))
     rows = open_table(spark, str(tmp_path), COUNTY_DAILY).withColumn("task", F.spark_partition_id())

@@ -37,7 +37,10 @@ USUAL_TABLES = {
         [("A", "North", "East", 1000, 250), ("B", "North", None, 4000), ("C", None, None, 0, 5)],
     ),
     "county_daily": (COUNTY_COLUMNS, COUNTIES),
-    "county_profile": ("county_id province_state population", [(1, "S", 1000), (2, "S", 4000), (3,)]),
+    "county_profile": (
+        "county_id province_state population",
+        [(1, "S", 1000), (2, "S", 4000), (3,)],
+    ),
 }
 
 
@@ -49,7 +52,7 @@ def check(spark, tmp_path):
         for declared in TABLES:
             columns, rows = {**USUAL_TABLES, **tables}.get(declared.name, ("", []))
             named = [dict(zip(columns.split(), row)) for row in rows]
-            filled = [{"report_id": n, "received_at": hour(0), **row} for n, row in enumerate(named)]
+            filled = [{"report_id": n, "received_at": hour(0)} | row for n, row in enumerate(named)]
             write_table(tmp_path, declared, filled)
         found = named_queries()[query](spark, str(tmp_path)).toArrow().to_pylist()
         found.sort(key=lambda row: [(value is not None, value) for value in row.values()])
@@ -70,7 +73,10 @@ def test_rebuild_global_series(check):
 
 
 def test_rebuild_country_snapshot(check):
-    expected = [("A", day(8), 200, 8, 50, 142, 100, 100, 100.0), ("B", day(1), 400, 16, *[None] * 5)]
+    expected = [
+        ("A", day(8), 200, 8, 50, 142, 100, 100, 100.0),
+        ("B", day(1), 400, 16, None, None, None, None, None),
+    ]
     check("rebuild_country_snapshot", expected)
 
 
