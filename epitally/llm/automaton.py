@@ -62,7 +62,11 @@ class BackoffAutomaton:
     """
 
     def __init__(
-        self, grams: list[Grams], counts: list[np.ndarray], unigram: np.ndarray, smoothing: Smoothing
+        self,
+        grams: list[Grams],
+        counts: list[np.ndarray],
+        unigram: np.ndarray,
+        smoothing: Smoothing,
     ):
         self._order, self._words = len(grams), len(unigram)
         first_state = offsets_of([1, *map(len, counts[:-1])])
@@ -81,7 +85,8 @@ class BackoffAutomaton:
                 backoff = np.log10(1 - smoothing.trust(seen))
                 failures.append((first_state[depth] + level.suffix, backoff))
             present = (seen > 0) | (depth == 0)
-            labels = (first_state[depth] + level.context[present]) * self._words + level.word[present]
+            sources = first_state[depth] + level.context[present]
+            labels = sources * self._words + level.word[present]
             arcs.append((labels, np.log10(probability[present]), leads_to[present]))
         self._labels, self._weights, self._targets = map(np.concatenate, zip(*arcs))
         self._fails_to, self._failure_weights = map(np.concatenate, zip(*failures))

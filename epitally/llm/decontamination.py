@@ -232,4 +232,5 @@ def find_contamination(
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item, with their columns unchanged."""
     packed = docs.select("text", F.struct("*").alias("row"))
-    return find_contamination(packed, benchmark, **options).filter("NOT contaminated").select("row.*")
+    marked = find_contamination(packed, benchmark, **options)
+    return marked.filter("NOT contaminated").select("row.*")

@@ -139,7 +139,7 @@ def _inverse_document_frequencies(texts: DataFrame) -> np.ndarray:
 def _batches_of_pieces(
     examples: list[tuple[str, int]], epochs: int, random: np.random.Generator
 ) -> Iterator[tuple[_Counts, np.ndarray]]:
-    """Cut the texts anew for each epoch, from two words to a paragraph, so all lengths are learnt."""
+    """Cut the texts anew for each epoch, into pieces from two words to a paragraph long."""
     fold = WordFolder(np.strings.isalpha)
     for _ in range(epochs):
         pieces = []
@@ -191,7 +191,8 @@ def train_language_model(
             (fitted if number % _CALIBRATION_EVERY else held_back).append((text, label))
 
     random = np.random.default_rng(seed)
-    weights = optimiser.fit(_batches_of_pieces(fitted, optimiser.epochs, random), idf, len(languages))
+    batches = _batches_of_pieces(fitted, optimiser.epochs, random)
+    weights = optimiser.fit(batches, idf, len(languages))
     unseen = _batches_of_pieces(held_back, 1, random)
     scored = [(batch.logits(idf, weights), labels) for batch, labels in unseen]
     temperature = best_temperature(*map(np.concatenate, zip(*scored))) if scored else 1.0

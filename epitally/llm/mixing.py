@@ -90,13 +90,15 @@ def _last_draws(draws: DataFrame) -> DataFrame:
     """
 
     def where_budget_ends(sums: DataFrame, order: str) -> DataFrame:
-        earlier = Window.partitionBy("leaf").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        in_order = Window.partitionBy("leaf").orderBy(order)
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         rest = F.col("rest") - F.zeroifnull(F.sum("tokens").over(earlier))
         return sums.withColumn("rest", rest).filter("rest > 0 AND rest <= tokens").drop("tokens")
 
     tokens = F.sum("tokens").alias("tokens")
     sliced = draws.withColumn("slice", F.floor(F.col("draw") / 2.0**64 * F.col("slices")))
-    final = checkpoint(where_budget_ends(sliced.groupBy("leaf", "rest", "slice").agg(tokens), "slice"))
+    slices = sliced.groupBy("leaf", "rest", "slice").agg(tokens)
+    final = checkpoint(where_budget_ends(slices, "slice"))
     inside = lookup_join(sliced.drop("rest"), final, ["leaf", "slice"])
     last = where_budget_ends(inside.groupBy("leaf", "rest", "draw").agg(tokens), "draw")
     return last.select("leaf", F.col("draw").alias("last"))
@@ -144,7 +146,8 @@ def mix(
     ]
     plan = spark.createDataFrame(pa.Table.from_struct_array(pa.array(plan, fields)))
 
-    draws = narrow.join(F.broadcast(plan), "leaf").withColumn("draw", F.xxhash64("identity", "epochs"))
+    draws = narrow.join(F.broadcast(plan), "leaf")
+    draws = draws.withColumn("draw", F.xxhash64("identity", "epochs"))
     key, quota = unused_name(docs, "leaf"), unused_name(docs, "quota")
     quotas = plan.join(F.broadcast(_last_draws(draws)), "leaf", "left")
     quotas = checkpoint(quotas.select("leaf", F.struct("epochs", "last")).toDF(key, quota))

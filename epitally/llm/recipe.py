@@ -31,7 +31,8 @@ MAX_EPOCHS = 2
 
 def mixture_levels() -> list[Level]:
     """Domains and languages by their target weights, then sources by the root of their size."""
-    named = (F.when(F.col("source").isin(sources), name) for name, sources in SOURCES_BY_DOMAIN.items())
+    source = F.col("source")
+    named = (F.when(source.isin(sources), name) for name, sources in SOURCES_BY_DOMAIN.items())
     return [
         Level(F.coalesce(*named, F.lit("web")), DOMAIN_WEIGHTS),
         Level("lang", LANGUAGE_WEIGHTS, other=OTHER_LANGUAGE_WEIGHT),

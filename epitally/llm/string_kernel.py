@@ -32,7 +32,8 @@ def _unit_vectors(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     for skipped in range(MAX_SKIPPED + 1):
         last = SUBSEQUENCE_LENGTH - 1 + skipped
         starts = np.flatnonzero(word[last:] == word[: max(len(word) - last, 0)])
-        letters, tag = [codes[starts + step] for step in range(last + 1)], word[starts] << _SKIP_BITS
+        letters = [codes[starts + step] for step in range(last + 1)]
+        tag = word[starts] << _SKIP_BITS
         for inner in combinations(range(1, last), SUBSEQUENCE_LENGTH - 2):
             hashes = letters[0] * _MULTIPLIER
             for step in (*inner, last):

@@ -34,7 +34,8 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, cost: float) -> np.ndarray:
 def fit_platt(margins: np.ndarray, positive: np.ndarray) -> np.ndarray:
     """Platt scaling, with softened targets and both labels weighing the same in total."""
     alike = np.where(positive, positive.sum(), (~positive).sum())
-    targets, curve = np.where(positive, alike + 1, 1) / (alike + 2), np.zeros(margins.shape[1])
+    targets = np.where(positive, alike.min() + 1, 1) / (alike.min() + 2)
+    curve = np.zeros(margins.shape[1])
 
     def loss(curve: np.ndarray) -> float:
         losses = np.logaddexp(0, margins @ curve) - targets * (margins @ curve)

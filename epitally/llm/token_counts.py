@@ -43,7 +43,8 @@ class PieceCounter:
             if not any(test(number) for test in reserved)
         }
         self._index(scores)
-        if self.start_task()(pa.array(_PROBES)).to_pylist() != list(map(len, model.encode([*_PROBES]))):
+        expected = [len(model.encode(probe)) for probe in _PROBES]
+        if self.start_task()(pa.array(_PROBES)).to_pylist() != expected:
             raise ValueError(f"{model_file} is no plain BPE model with byte fallback")
 
     def _index(self, scores: dict[str, float]) -> None:

@@ -80,7 +80,8 @@ class _Packer:
         mask = np.arange(len(padded)) < len(ids)
         row, place = np.divmod(ends - 1, length)
         first_end = np.searchsorted(row, np.arange(len(padded) // length + 1)).astype(np.int32)
-        closed = pa.StructArray.from_arrays([doc_ids, place.astype(np.int32) + 1], ["doc_id", "end"])
+        after = place.astype(np.int32) + 1
+        closed = pa.StructArray.from_arrays([doc_ids, after], ["doc_id", "end"])
         return pa.record_batch(
             {
                 "input_ids": pa.FixedSizeListArray.from_arrays(padded, length),

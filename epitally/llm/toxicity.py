@@ -108,7 +108,8 @@ class _Sample:
         while len(picked) < min(limit, len(candidates)):
             support = np.bincount(word, unexplained[text])
             share = (support + 1e-9) / (support + against + 2e-9)
-            evidence = support * np.log(share / chance) + against * np.log((1 - share) / (1 - chance))
+            evidence = support * np.log(share / chance)
+            evidence += against * np.log((1 - share) / (1 - chance))
             evidence[picked] = -np.inf
             best = evidence.argmax()
             if support[best] < 1:
@@ -161,10 +162,11 @@ def fit_toxicity(
     kernel = LandmarkKernel([vocabulary[at] for at in closest])
 
     insulting = np.isin(sample.words, insults) & sample.in_toxic_text
-    versions = [sample.disguised(np.flatnonzero(insulting), random) for _ in range(_DISGUISES)]
+    versions = [sample.words]
+    versions += [sample.disguised(np.flatnonzero(insulting), random) for _ in range(_DISGUISES)]
     found = random.permutation(np.flatnonzero(sample.sentence_sums(insulting)))
-    found = np.resize(found, (_DISGUISES + 1, min(len(found), _TOXIC_SENTENCES // (_DISGUISES + 1))))
-    positives = sum(map(sample.cut_out, [sample.words, *versions], found), [])
+    dealt = np.resize(found, (len(versions), min(len(found), _TOXIC_SENTENCES // len(versions))))
+    positives = [row for rows in map(sample.cut_out, versions, dealt) for row in rows]
     # Clean sentences that resemble no insult lie far outside the margin and would shape nothing.
     clean = np.flatnonzero(sample.sentence_sums(sample.in_toxic_text) == 0)
     hardest = np.argsort(-sample.sentence_sums(likeness[sample.words])[clean], kind="stable")
@@ -173,8 +175,7 @@ def fit_toxicity(
 
     values = kernel.weighted(vocabulary, weights)
     plain, disguised = (
-        _worst_margins(values[words], sample.sentences, sample.texts)
-        for words in (sample.words, versions[0])
+        _worst_margins(values[words], sample.sentences, sample.texts) for words in versions[:2]
     )
     curve = fit_platt(np.vstack([plain, disguised[toxic]]), np.append(toxic, toxic[toxic]))
     return ToxicityModel(kernel, weights, curve)
@@ -200,7 +201,8 @@ def train_toxicity_model(
         labels.filter(F.col("toxic") == label).orderBy(draw).limit(max_texts // 2)
         for label in (True, False)
     )
-    labelled = checkpoint(docs.select("doc_id", "text").join(F.broadcast(toxic.union(clean)), "doc_id"))
+    chosen = F.broadcast(toxic.union(clean))
+    labelled = checkpoint(docs.select("doc_id", "text").join(chosen, "doc_id"))
     sample = labelled_sample(labelled, "toxic", max_texts, max_bytes, seed)
     return fit_toxicity(*sample, seed=seed, **options)
 

@@ -52,7 +52,7 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, texts: Iterable, lang="en", source="src1") -> DataFrame:
     """Documents numbered from 0."""
-    rows = [(number, text, lang, source, text and len(text) or 0) for number, text in enumerate(texts)]
+    rows = [(number, text, lang, source, len(text or "")) for number, text in enumerate(texts)]
     return frame(spark, DOCUMENTS, rows)
 
 

@@ -68,7 +68,8 @@ def test_copies_that_use_up_their_edits_reach_the_target_recall(spark):
     assert all(set(hits) <= {number % 60} for number, hits in enumerate(found))
     assert sum(map(len, found)) >= 0.95 * len(texts)
     for number, hits in enumerate(found[:30]):
-        assert hits in ({}, {number: edits_by_table(items[number], " ".join(texts[number].split()))})
+        edits = edits_by_table(items[number], " ".join(texts[number].split()))
+        assert hits in ({}, {number: edits})
 
 
 def test_what_counts_as_a_copy(spark):

@@ -65,7 +65,8 @@ def test_a_line_goes_only_where_its_host_repeats_it(spark, as_if_huge):
 
 def test_copies_and_repeats_within_a_text_count_once(spark):
     texts = [prose(1, 30)] * 20 + [prose(2, 400) + "\nagain" * 20]
-    assert bag(assess_quality(documents(spark, texts)), "n_removed_lines", "kept") == {(0, True): 21}
+    assessed = assess_quality(documents(spark, texts))
+    assert bag(assessed, "n_removed_lines", "kept") == {(0, True): 21}
 
 
 def test_a_line_must_also_exceed_the_share(spark):

@@ -28,7 +28,8 @@ def plain_scores(rows, order):
         if len(gram) == 1:
             return (counts[gram] + 0.1) / (len(learnt) + 0.1 * (distinct + 1))
         trust = Smoothing().trust(counts[gram[:-1]])
-        return trust * counts[gram] / max(counts[gram[:-1]], 1) + (1 - trust) * probability(gram[1:])
+        frequency = counts[gram] / max(counts[gram[:-1]], 1)
+        return trust * frequency + (1 - trust) * probability(gram[1:])
 
     def result(doc_id, text, learn):
         own = grams(text)
@@ -44,7 +45,9 @@ def assert_same_scores(found, expected):
     def in_order(rows):
         return sorted((str(row[:5]), *row[5:]) for row in rows)
 
-    assert in_order(found.collect()) == [pytest.approx(row, rel=1e-9) for row in in_order(expected)]
+    found, expected = in_order(found.collect()), in_order(expected)
+    assert [row[0] for row in found] == [row[0] for row in expected]
+    assert [row[1:] for row in found] == [pytest.approx(row[1:], rel=1e-9) for row in expected]
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 5])

@@ -22,7 +22,7 @@ def test_random_strings_of_pieces_and_runs(library):
     chance, pieces = random.Random(0), library.id_to_piece(list(range(library.vocab_size())))
     texts = ["".join(chance.choices(pieces, k=size % 12)) for size in range(3000)]
     texts += ["".join(chance.choices(" \n\r=-.aab▁é🦩", k=size % 60)) for size in range(3000)]
-    texts += [f"x{unit * size}y" for unit in (" ", "a", "=", "ab", "*") for size in range(0, 400, 3)]
+    texts += [f"x{unit * size}y" for unit in [*" a=*", "ab"] for size in range(0, 400, 3)]
     counts = PieceCounter(recipe.COUNT_TOKENIZER).start_task()(pa.array(texts))
     assert counts.to_pylist() == list(map(len, library.encode(texts)))
 

@@ -73,7 +73,8 @@ def test_texts_are_split_into_sentences_of_words():
 
 
 def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
-    disguised = ["BLORTHEAD", "g.r.u.n.k.l.e", "g r u n k l e", "snivexlwit", "dorfliing", "blor7thead"]
+    disguised = ["BLORTHEAD", "g.r.u.n.k.l.e", "g r u n k l e"]
+    disguised += ["snivexlwit", "dorfliing", "blor7thead"]
     toxic = [f"{prose(5000 + n, 3000)} {word} {prose(n, 3)}" for n, word in enumerate(disguised)]
     assert min(scores(spark, model, toxic)) >= 0.7
     assert max(scores(spark, model, [prose(7000 + n, 3000) for n in range(20)])) < 0.7
