@@ -98,6 +98,9 @@ class Encoding:
         tokenizer = Tokenizer.from_buffer(self._content)
         tokenizer.no_padding()
         tokenizer.no_truncation()
+        # The library's word cache outlives its tokenizer, so a reused worker would grow per task.
+        if hasattr(tokenizer.model, "_resize_cache"):
+            tokenizer.model._resize_cache(0)
         if self._cuts is None:
             return partial(_encode, tokenizer)
         remembered = Memo(partial(self._encode_pieces, tokenizer))
