@@ -27,8 +27,8 @@ from epitally.llm.arrays import offsets_of, ranges, run_offsets
 from epitally.llm.automaton import END, BackoffAutomaton, Grams, Smoothing
 from epitally.llm.columns import text_or_empty
 
-_REQUESTS = "length long, bucket long, block long, fingerprints binary, counts binary"
-_ANSWERS = "block long, length long, bucket long, counts binary"
+_REQUESTS = "length int, bucket int, block int, fingerprints binary, counts binary"
+_ANSWERS = "block int, length int, bucket int, counts binary"
 _SCORES = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
@@ -122,31 +122,34 @@ class _Model:
     blocks: int
     fingerprint_bits: int
 
-    def _bits(self, length: int) -> int:
-        return 64 if length == 1 else self.fingerprint_bits
+    def first_bucket(self, length: int) -> int:
+        """Each length has its own buckets. Words repeat so often that they need fewer."""
+        word_buckets = math.ceil(self.blocks / _BLOCKS_PER_WORD_BUCKET)
+        return word_buckets + (length - 2) * self.blocks if length > 1 else 0
 
     def request(self, docs: pa.Table) -> pa.Table:
         """A block's messages to the buckets: gaps between sorted fingerprints, and counts."""
         block, messages = _Block(docs["text"]), []
         learnt = np.repeat(docs["trained_on"].to_numpy(), np.diff(block.offsets))
         for length, (_, prints, ending) in enumerate(block.grams(self.order), start=1):
+            if not len(prints):
+                break
             order = np.argsort(prints)
             counts = np.bincount(ending[learnt & (ending >= 0)], minlength=len(prints))[order]
-            buckets = math.ceil(self.blocks / _BLOCKS_PER_WORD_BUCKET) if length == 1 else self.blocks
-            prints = prints[order]
-            bucket, prints = (prints >> 32) * buckets >> 32, prints >> 64 - self._bits(length)
-            edges = run_offsets(bucket)
-            messages += [
-                {
-                    "length": length,
-                    "bucket": int(bucket[start]),
-                    "block": docs["block"][0].as_py(),
-                    "fingerprints": _packed(np.diff(prints[start:end], prepend=np.uint64(0))),
-                    "counts": _packed(counts[start:end]),
-                }
-                for start, end in zip(edges, edges[1:])
-            ]
-        return pa.Table.from_pylist(messages)
+            first, beyond = self.first_bucket(length), self.first_bucket(length + 1)
+            bucket = first + ((prints[order] >> 32) * (beyond - first) >> 32)
+            prints = prints[order] >> (64 - self.fingerprint_bits if length > 1 else 0)
+            starts = run_offsets(bucket)[:-1]
+            gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(prints, starts[1:]))
+            columns = {
+                "length": np.full(len(starts), length, np.int32),
+                "bucket": bucket[starts].astype(np.int32),
+                "block": pa.repeat(docs["block"][0], len(starts)),
+                "fingerprints": list(map(_packed, gaps)),
+                "counts": list(map(_packed, np.split(counts, starts[1:]))),
+            }
+            messages.append(pa.table(columns))
+        return pa.concat_tables(messages)
 
     def score(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
         """Build a block's part of the automaton from the buckets' answers, and walk its texts."""
@@ -205,12 +208,13 @@ def score_texts(
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     model = _Model(order, smoothing, blocks, min(size.bit_length() + _SPARE_FINGERPRINT_BITS, 64))
 
-    rows = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
+    rows = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), blocks))
+    rows = rows.repartitionById(blocks, "block")
     requests = rows.groupBy("block").applyInArrow(lambda docs: model.request(docs), _REQUESTS)
-    buckets = requests.groupBy("length", "bucket")
+    buckets = requests.repartitionById(model.first_bucket(order + 1), "bucket").groupBy("bucket")
     sizes = buckets.applyInArrow(_vocabulary_size, "tokens long, distinct long")
     sizes = sizes.select(F.struct(*(F.sum(name).alias(name) for name in sizes.columns)))
-    answers = buckets.applyInArrow(_answer, _ANSWERS).withColumn("sizes", sizes.scalar())
-    answers = answers.select("*", "sizes.*").drop("sizes")
+    answers = buckets.applyInArrow(_answer, _ANSWERS).repartitionById(blocks, "block")
+    answers = answers.withColumn("sizes", sizes.scalar()).select("*", "sizes.*").drop("sizes")
     paired = rows.groupBy("block").cogroup(answers.groupBy("block"))
     return paired.applyInArrow(lambda docs, answers: model.score(docs, answers), _SCORES)
