@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from epitally.operators.skew import MAX_LISTED_GROUPS, hot_groups, in_groups, tasks_per_group
 from epitally.workspace import checkpoint, shuffle_width
 
+# The lookup rows of hot keys are sent up to this size even if the session turns broadcasts off.
+HOT_LOOKUP_BYTES = 64 * 1024
+
 _FIELD_BYTES = 8
 _LANES = 256
 _VARIABLE_SIZE_TYPES = ("string", "binary", "array", "map", "struct")
@@ -118,7 +121,8 @@ def lookup_join(
     if not groups:
         return join(facts, shuffled)
     hot = in_groups(keys, groups)
-    if len(groups) == MAX_LISTED_GROUPS or strategy_for(dimension.filter(hot)) != "broadcast":
+    limit = max(_broadcast_limit(facts.sparkSession), HOT_LOOKUP_BYTES)
+    if len(groups) == MAX_LISTED_GROUPS or _measured_bytes(dimension.filter(hot)) > limit:
         dealt, repeated = _salted(facts, dimension, keys)
         return join(dealt, repeated.hint(strategy), "_salt")
     in_place = join(facts.filter(hot), F.broadcast(dimension.filter(hot)))

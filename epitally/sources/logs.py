@@ -137,7 +137,7 @@ class BatchLog(_Runs):
         return self._read(self._before(batch_id))
 
     def matching(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows ``before`` a batch whose keys are among the distinct rows of ``wanted``."""
+        """The unresolved rows ``before`` a batch whose keys are distinct rows of ``wanted``."""
         rows = self.before(batch_id)
         if not self._before(batch_id):
             return rows

@@ -197,8 +197,9 @@ class StateBoard(StreamJob):
 
         newest = self.counties.write(batch_id, batch)
         replaced = self.counties.matching(batch_id, newest.select("county_id"))
-        steps = checkpoint(signed(newest, 1).union(signed(replaced, -1)))
+        steps = checkpoint(signed(newest, 1).union(signed(self.counties.resolve(replaced), -1)))
         touched = self.states.matching(batch_id, steps.select("province_state").distinct())
+        touched = self.states.resolve(touched)
         sums = [F.sum(name).alias(name) for name in self._amounts]
         dates = steps.union(touched.select("province_state", F.inline("by_date")))
         dates = dates.groupBy("province_state", "report_date").agg(*sums)

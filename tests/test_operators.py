@@ -38,7 +38,8 @@ def test_hot_keys_that_cannot_be_sent_their_rows_are_salted(spark, configure, br
     )
     keys = skew.MAX_LISTED_GROUPS + 200 if broadcast_limit == "10m" else 20
     facts = spark.range(keys * 80).selectExpr(f"id % {keys} AS key", "id")
-    dimension = spark.range(1, keys + 5).selectExpr("id AS key", "-id AS value")
+    value = f"repeat(id, {100_000 // keys}) AS value"
+    dimension = spark.range(1, keys + 5).selectExpr("id AS key", value)
     joined = lookup_join(facts, dimension, ["key"], "left", strategy="merge")
     assert_same_table(joined.toArrow(), facts.join(dimension, "key", "left").toArrow())
     tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()

@@ -37,6 +37,7 @@ def deliver(spark, tmp_path):
 def test_a_batch_that_fails_after_its_writes_is_repeated_without_harm(
     spark, awkward_tables, monkeypatch, name
 ):
+    monkeypatch.setattr("epitally.sources.logs.COMPACT_FROM_RUNS", 3)
     failures = []
 
     def replay_with_a_failure(job, data_dir):
@@ -45,7 +46,7 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_without_harm(
 
         def fail_once(batch, batch_id):
             process(batch, batch_id)
-            if batch_id == 1 and not failures:
+            if batch_id == 1 + 2 * len(failures):
                 raise OSError("stopped")
 
         def restart_on_failure(*streams):
@@ -58,11 +59,11 @@ def test_a_batch_that_fails_after_its_writes_is_repeated_without_harm(
         job.process, job.catch_up = fail_once, restart_on_failure
         if not isinstance(job, SpikeAlerts):
             feeds = [(rows.withColumn("lot", F.rand(1)), "lot") for rows, _ in feeds]
-        return replay(job, feeds, deliveries=2)
+        return replay(job, feeds, deliveries=4)
 
     monkeypatch.setattr(queries, "backfill", replay_with_a_failure)
     result = STREAMED[name](spark, awkward_tables).toArrow()
-    assert len(failures) == 1 and "stopped" in failures[0]
+    assert len(failures) == 2 and all("stopped" in failure for failure in failures)
     assert_same_table(result, ask_duckdb(awkward_tables, equivalent_sql(STREAMED[name])))
 
 
