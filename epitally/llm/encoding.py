@@ -79,7 +79,8 @@ class Encoding:
         self.largest_id, self._cuts = max(vocabulary.values()), None
         if _is_plain_byte_level(definition):
             added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
-            self._cuts, self._bytes_of = _safe_cuts([*added.values()]), np.zeros(self.largest_id + 1, int)
+            self._cuts = _safe_cuts([*added.values()])
+            self._bytes_of = np.zeros(self.largest_id + 1, int)
             self._bytes_of[[*vocabulary.values()]] = list(map(len, vocabulary))
             self._bytes_of[[*added]] = list(map(len, added.values()))
 

@@ -39,8 +39,8 @@ _BLOCKS_PER_WORD_BUCKET = 4
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Compress 64-bit numbers by planes of bytes, so that their leading zeros cost nothing."""
-    planes, packer = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T, zstandard.ZstdCompressor(1)
-    stream = packer.compressobj(size=planes.size)
+    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
     end_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
     parts = [stream.compress(plane.tobytes()) + stream.flush(end_plane) for plane in planes]
     return b"".join(parts) + stream.flush()

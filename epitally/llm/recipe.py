@@ -18,11 +18,11 @@ TOKEN_LIMIT = 4096
 
 # The tables name no domains, so the recipe assigns them to sources; any other source is "web".
 SOURCES_BY_DOMAIN = {
-    "reference": ["src10", "src11", "src12", "src13"],
+    "books": ["src10", "src11", "src12", "src13"],
     "news": ["src14", "src15", "src16"],
     "forums": ["src17", "src18", "src19"],
 }
-DOMAIN_WEIGHTS = {"web": 0.45, "reference": 0.3, "news": 0.15, "forums": 0.1}
+DOMAIN_WEIGHTS = {"web": 0.45, "books": 0.3, "news": 0.15, "forums": 0.1}
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 OTHER_LANGUAGE_WEIGHT = 0.02
 SOURCE_EXPONENT = 0.5

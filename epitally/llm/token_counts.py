@@ -1,13 +1,14 @@
 """Exact token counts for SentencePiece BPE models, by merging many pre-tokens at once in arrays.
 
 Texts are cut wherever no piece of the vocabulary could span the cut. The distinct pre-tokens lie
-in one ragged array of symbols. In every round each of them merges its pair of the lowest rank,
+in one ragged array of symbols. In every pass each of them merges its pair of the lowest rank,
 the leftmost if there are several, and those with nothing left to merge count their symbols.
 """
 
 from __future__ import annotations
 
 import heapq
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,7 @@ class PieceCounter:
             for cut in range(1, len(piece))
             if piece[:cut] in symbols and piece[cut:] in symbols
         )
+        self._by_pair = {pair: (rank, merged) for pair, rank, merged in merges}
         merges.append((self._width**2, _NO_MERGE, 0))
         self._pairs, self._ranks, self._merged = np.array(merges).T.copy()
 
@@ -74,7 +76,7 @@ class PieceCounter:
         rows = self._pairs.searchsorted(pairs)
         return np.where(self._pairs[rows] == pairs, rows, len(self._pairs) - 1)
 
-    def _merge_in_rounds(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def _merge_in_step(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The tokens of each sequence. Symbol 0, which merges with nothing, closes each one."""
         counts, active = np.zeros(len(lengths), np.int64), np.arange(len(lengths))
         symbols, lengths = np.insert(symbols, np.cumsum(lengths), 0), lengths + 1
@@ -97,22 +99,24 @@ class PieceCounter:
         return counts
 
     def _merge_by_heap(self, sequence: np.ndarray) -> int:
-        """The same merges for one very long pre-token, for which rounds would be quadratic."""
-        symbols = [0, *sequence.tolist(), 0]
-        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
-        waiting: list[tuple[int, int, int, int, int]] = []
+        """The same merges for one very long pre-token, for which the passes would be quadratic."""
+        symbols = array("i", [0, *sequence.tolist(), 0])
+        before, after = (array("i", range(step, len(symbols) + step)) for step in (-1, 1))
+        waiting: list[int] = []
+
+        def merge_at(at: int) -> tuple[int, int]:
+            return self._by_pair.get(symbols[at] * self._width + symbols[after[at]], (_NO_MERGE, 0))
 
         def offer(at: int) -> None:
-            left, right = symbols[at], symbols[after[at]]
-            row = self._merge_of(left, right)
-            if (rank := int(self._ranks[row])) != _NO_MERGE:
-                heapq.heappush(waiting, (rank, at, left, right, int(self._merged[row])))
+            if (rank := merge_at(at)[0]) != _NO_MERGE:
+                heapq.heappush(waiting, rank << 32 | at)
 
         for place in range(1, len(sequence)):
             offer(place)
         while waiting:
-            _, at, left, right, merged = heapq.heappop(waiting)
-            if (symbols[at], symbols[after[at]]) == (left, right):
+            offered_rank, at = divmod(heapq.heappop(waiting), 1 << 32)
+            rank, merged = merge_at(at)
+            if rank == offered_rank:
                 symbols[at], symbols[after[at]] = merged, 0
                 after[at] = after[after[at]]
                 before[after[at]] = at
@@ -129,7 +133,7 @@ class PieceCounter:
             codes, offsets = code_points(pre_tokens.to_pylist())
             symbols, lengths = symbol_of[codes], np.diff(offsets)
             counts, short = np.zeros(len(lengths), np.int64), lengths <= _LONGEST_IN_ARRAYS
-            counts[short] = self._merge_in_rounds(symbols[short.repeat(lengths)], lengths[short])
+            counts[short] = self._merge_in_step(symbols[short.repeat(lengths)], lengths[short])
             for row in np.flatnonzero(~short):
                 counts[row] = self._merge_by_heap(symbols[offsets[row] : offsets[row + 1]])
             return pa.array(counts)

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from epitally.llm.arrays import chunks, offsets_of, row_numbers
 from epitally.llm.columns import text_or_empty
 from epitally.llm.encoding import Encoding
+from epitally.operators.ranking import sorted_evenly
 from epitally.sources import files
 
 MANIFEST = "manifest.json"
@@ -136,7 +137,7 @@ def write_token_files(
     packer = _Packer(Encoding(tokenizer_file), sequence_length, end_id)
     folder = files.make_folder(spark, folder)
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    texts = texts.orderBy("doc_id", F.xxhash64("text"))
+    texts = sorted_evenly(texts, ["doc_id", F.xxhash64("text")])
     written = texts.withColumn("text", F.make_valid_utf8("text")).mapInArrow(
         partial(packer.write, folder), "name string, sequences long, tokens long"
     )
