@@ -9,6 +9,7 @@ improves, and intervals come from the curvature at the optimum.
 from __future__ import annotations
 
 from functools import partial
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -39,11 +40,18 @@ _BACKGROUND_SPREAD = 3.0
 _COUNTING_RANGE = 100.0
 _COUNTING_NOISE = 0.25
 
+# Slopes alone find a valley safely but crawl along it, so later steps use the exact curvature.
+_ROUGH_STEPS = 25
+
 
 def _steadied(cases: np.ndarray) -> np.ndarray:
     return np.sqrt(_COUNTING_RANGE) * np.arcsinh(np.sqrt((cases + 1) / _COUNTING_RANGE))
 
 
+def _steadying_slope(cases: np.ndarray) -> np.ndarray:
+    return 1 / np.sqrt(4 * (cases + 1) * (1 + (cases + 1) / _COUNTING_RANGE))
+
+
 def _evaluate(curves: np.ndarray, under_way: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each curve's weekly cases, newest first, and their steadied slopes by each parameter."""
     weeks = under_way.shape[1]
@@ -56,7 +64,26 @@ def _evaluate(curves: np.ndarray, under_way: np.ndarray) -> tuple[np.ndarray, np
     slopes[:, 2::3] = heights * place / np.exp(log_width)
     slopes[:, 3::3] = heights * (place**2 - 1)
     cases = slopes[:, 0] + heights.sum(axis=1)
-    return cases, slopes / np.sqrt(4 * (cases + 1) * (1 + (cases + 1) / _COUNTING_RANGE))[:, None]
+    return cases, slopes * _steadying_slope(cases)[:, None]
+
+
+def _bending(curves: np.ndarray, cases: np.ndarray, slopes: np.ndarray, pulls: np.ndarray):
+    """The second derivatives of the steadied weekly cases, summed with the weights ``pulls``."""
+    flattening = (1 + 2 * (cases + 1) / _COUNTING_RANGE) * 2 * _steadying_slope(cases)
+    bending = -(slopes * (pulls * flattening)[:, None]) @ slopes.mT
+    size = np.arange(1, curves.shape[1], 3)
+    width = np.exp(curves[:, size + 2, None])
+    place = (-0.5 - np.arange(cases.shape[1]) - curves[:, size + 1, None]) / width
+    square, heights = place**2, slopes[:, size] * pulls[:, None]
+    by_peak, by_width, by_both = place / width, square - 1, place / width * (square - 3)
+    factors = [
+        [np.ones_like(place), by_peak, by_width],
+        [by_peak, by_width / width**2, by_both],
+        [by_width, by_both, by_width**2 - 2 * square],
+    ]
+    own = size[:, None] + np.arange(3)
+    bending[:, own[:, :, None], own[:, None]] += np.einsum("ijrwt,rwt->rwij", factors, heights)
+    return bending
 
 
 def _optimize(
@@ -89,14 +116,17 @@ def _optimize(
 
     expected, slopes = _evaluate(curves, under_way)
     everyone = rows = np.arange(len(curves))
-    while len(rows):
+    for steps in count():
         trust, held = precision(rows, weights), curves[rows]
         residuals = trust * (observed[rows] - _steadied(expected[rows]))
         downhill = (slopes[rows] @ residuals[:, :, None])[:, :, 0] + pull * (usual[rows] - held)
         # A parameter that presses against its bound takes no part in the step.
         free = np.where(downhill > 0, held < highest, held > lowest)[:, :, None]
-        curvature = slopes[rows] * free * trust[:, None] @ (slopes[rows] * free).mT + np.diag(pull)
+        curvature = slopes[rows] * trust[:, None] @ slopes[rows].mT + np.diag(pull)
         damped = curvature * (1 + damping[rows] * np.eye(size))
+        if steps >= _ROUGH_STEPS:
+            damped -= _bending(held, expected[rows], slopes[rows], residuals)
+        damped = np.where(free & free.mT, damped, np.eye(size))
         step = np.linalg.solve(damped, downhill[:, :, None] * free)[:, :, 0]
         tried = np.clip(held + np.clip(step, -2, 2), lowest, highest)
         tried_cases, tried_slopes = _evaluate(tried, under_way[rows])
@@ -105,6 +135,8 @@ def _optimize(
             kept[rows[better]] = new[better]
         damping[rows] = np.maximum(damping[rows] * np.where(better, 1 / 3, 5)[:, None, None], 1e-6)
         rows = rows[abs(step).max(axis=1) > tolerance]
+        if not len(rows):
+            break
     # The extra weight on the last weeks is no extra knowledge, so it mustn't narrow the intervals.
     trust = precision(everyone, np.sign(weights))
     return curves, expected, np.linalg.inv(slopes * trust[:, None] @ slopes.mT + np.diag(pull))

@@ -21,7 +21,9 @@ def pack_series(series: DataFrame, place: str) -> DataFrame:
     days = series.withColumn("day", F.unix_date("report_date"))
     values = ["day", *(name for name in series.columns if name != place)]
     packed = days.groupBy(place).agg(F.sort_array(F.collect_list(F.struct(*values))).alias("_all"))
-    return packed.select(place, *(F.col("_all")[name].alias(name) for name in values))
+    # Behind a generator the arrays are built once, and not again inside every lambda that uses one.
+    arrays = F.struct(*(F.col("_all")[name].alias(name) for name in values))
+    return packed.select(place, F.inline(F.array(arrays)))
 
 
 def per_series(function: Callable, result_type: str, *arrays: Column | str) -> Column:

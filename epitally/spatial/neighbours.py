@@ -9,6 +9,7 @@ it if none of it is, and otherwise looks at its eight parts in the same way.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import count, product
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.operators.joins import lookup_join
+from epitally.sources.parquet import no_rows
 from epitally.workspace import checkpoint
 
 EARTH_RADIUS_KM = 6371.0
@@ -35,20 +37,25 @@ _REGION_KM = 500.0
 class Neighbourhoods:
     """Every located county's neighbourhood, itself included, as a set of disjoint blocks.
 
-    ``members`` has the counties of each block. ``reach`` has the blocks of each county, and its
-    ``region``, a label that nearby counties mostly share.
+    ``members`` has the counties of each block that isn't a single county. ``reach`` has the blocks
+    of each county, and its ``region``, a label that nearby counties mostly share.
     """
 
     members: DataFrame
     reach: DataFrame
 
-    def gather(self, counties: DataFrame, by: str, *summaries: Column) -> DataFrame:
-        """Summarize ``counties`` per block and value of ``by``, and deliver that to all in reach.
+    def gather(
+        self, counties: DataFrame, by: str, combine: Callable[[str], Column], **values: Column
+    ) -> DataFrame:
+        """``combine`` some ``values`` per block and ``by``, and deliver them to all in reach.
 
-        ``by`` is a date, so a block has a bounded number of summaries however large it is.
+        ``counties`` has one row per county and ``by``, so a county alone is its own summary. ``by``
+        is a date, so a block has a bounded number of summaries however large it is.
         """
-        blocks = counties.join(self.members, "county_id").groupBy(*BLOCK, by).agg(*summaries)
-        return lookup_join(self.reach, checkpoint(blocks), BLOCK).drop(*BLOCK)
+        own = counties.select("county_id", by, *(one.alias(name) for name, one in values.items()))
+        alone = own.select(*_in_block(0, "county_id"), by, *values)
+        crowded = own.join(self.members, "county_id").groupBy(*BLOCK, by).agg(*map(combine, values))
+        return lookup_join(self.reach, alone.union(checkpoint(crowded)), BLOCK).drop(*BLOCK)
 
 
 def _located(county_profile: DataFrame) -> DataFrame:
@@ -109,7 +116,7 @@ def neighbourhoods(
     around = F.array(*(_cube(2 * km, shift) for shift in product((-0.5, 0.5), repeat=3)))
     residents = points.withColumn("cell", _cube(2 * km))
     visitors = points.withColumn("cell", F.explode(around))
-    members = [points.select("county_id", *_in_block(0, "county_id"))]
+    members = [no_rows(points.sparkSession, "county_id bigint, block_depth int, block_id bigint")]
     reach = []
 
     sparse = F.isnull("size")

@@ -20,9 +20,13 @@ def neighbourhood_incidence(
 ) -> DataFrame:
     """Weekly incidence over each county and those of its neighbours that reported that week."""
     weeks = checkpoint(weekly_cases(county_daily).join(populated(county_profile), "county_id"))
-    own = {"area_counties": F.lit(1), "area_cases": "week_cases", "area_population": "population"}
+    own = {
+        "area_counties": F.lit(1),
+        "area_cases": F.col("week_cases"),
+        "area_population": F.col("population"),
+    }
     areas = (
-        nearby.gather(weeks, "week_start", *(F.sum(part).alias(name) for name, part in own.items()))
+        nearby.gather(weeks, "week_start", F.sum, **own)
         .groupBy(*_COUNTY_WEEK)
         .agg(*(F.sum(name).alias(name) for name in own))
     )
@@ -46,7 +50,7 @@ def incidence_autocorrelation(
     level = F.log1p(per_100k("week_cases", "population"))
     weeks = checkpoint(weeks.select(*_COUNTY_WEEK, level.alias("level")))
     areas = (
-        nearby.gather(weeks, "week_start", F.count("*").alias("size"), F.sum("level").alias("sum"))
+        nearby.gather(weeks, "week_start", F.sum, size=F.lit(1), sum=F.col("level"))
         .groupBy(*_COUNTY_WEEK)
         .agg((F.sum("size") - 1).alias("neighbours"), F.sum("sum").alias("area_sum"))
     )
@@ -74,7 +78,7 @@ def hotspot_clusters(
     hot = checkpoint(weeks.filter(is_high_incidence()).drop("population"))
     # Neighbourhood is mutual, so the edges that lead to a lower id connect everything.
     edges = (
-        nearby.gather(hot, "week_start", F.min("county_id").alias("b"))
+        nearby.gather(hot, "week_start", F.min, b=F.col("county_id"))
         .filter(F.col("county_id") > F.col("b"))
         .join(hot, _COUNTY_WEEK, "left_semi")
         .selectExpr("unix_date(week_start) AS scope", "county_id AS a", "b", "region AS locality")
@@ -97,7 +101,7 @@ def spread_chains(county_daily: DataFrame, nearby: Neighbourhoods) -> DataFrame:
     with_cases = county_daily.filter(F.col("confirmed") > 0).groupBy("county_id")
     onsets = checkpoint(with_cases.agg(F.min("report_date").alias("onset_date")))
     sources = (
-        nearby.gather(onsets, "onset_date", F.min("county_id").alias("source_id"))
+        nearby.gather(onsets, "onset_date", F.min, source_id=F.col("county_id"))
         .withColumnRenamed("onset_date", "source_onset")
         .join(onsets, "county_id")
         .withColumn("head_start", F.datediff("onset_date", "source_onset"))
