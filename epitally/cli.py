@@ -150,7 +150,7 @@ def _run_sql(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
 
 
 def _run_preview(spark: SparkSession, given: argparse.Namespace) -> DataFrame:
-    return read_as_text(spark, given.location)
+    return read_as_text(spark, given.location, multiLine=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

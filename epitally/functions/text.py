@@ -22,6 +22,7 @@ SPELLINGS = {
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD = rf'(?:{_QUOTED_FIELD}|[^",]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_OPEN_RECORD = rf'\A(?:(?:{_QUOTED_FIELD}|(?!"))[^,]*+,)*+"[^"]*+(?:""[^"]*+)*+\z'
 
 
 def parse(text: Column, data_type: str) -> Column:
@@ -46,6 +47,11 @@ def is_well_quoted(line: Column) -> Column:
     return ~line.contains('"') | line.rlike(_RECORD)
 
 
+def leaves_quote_open(line: Column) -> Column:
+    """Whether a CSV line ends inside a quoted field. A quote in mid-field opens nothing."""
+    return line.rlike(_OPEN_RECORD)
+
+
 def csv_fields(line: Column) -> Column:
     """All fields of a CSV line, unquoted and untrimmed, however many there are.
 

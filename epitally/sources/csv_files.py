@@ -8,7 +8,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.functions.text import csv_fields, field_at, is_blank, parse
+from epitally.functions.text import (
+    csv_fields,
+    field_at,
+    is_blank,
+    is_well_quoted,
+    leaves_quote_open,
+    parse,
+)
 from epitally.sources.lines import after_first_lines, read_lines
 from epitally.sources.schemas import Table
 
@@ -42,17 +49,19 @@ def _spanning_files(spark: SparkSession, location: str, options: dict) -> tuple[
     """
     if options.keys() & {"multiLine", "quote", "escape"}:
         return [], options
-    line = F.col("line_text")
-    odd = line.contains('"') & (F.regexp_count(line, F.lit('"')) % 2 == 1)
-    found = read_lines(spark, location, numbered=False).filter(odd).groupBy("file_name").count()
-    odd_lines = dict(found.collect())
-    if not odd_lines:
+    line, quote = F.col("line_text"), F.lit('"')
+    odd = line.contains(quote) & (F.regexp_count(line, quote) % 2 == 1)
+    by_file = read_lines(spark, location, numbered=False).filter(odd).groupBy("file_name")
+    paired = 2 * F.count_if(is_well_quoted(F.concat(quote, line))) >= F.count("*")
+    judged = by_file.agg(paired, F.some(leaves_quote_open(line)).alias("opens"))
+    closed = {name: is_closed for name, is_closed, _ in judged.filter("opens").collect()}
+    if not closed:
         return [], options
-    if broken := sorted(name for name, count in odd_lines.items() if count % 2):
+    if broken := sorted(name for name in closed if not closed[name]):
         raise BrokenRecordError(f"unbalanced quotes in {', '.join(broken)}")
     header = spark.read.text(location, lineSep="\n", recursiveFileLookup=True).first().value
     line_end = {} if header.endswith("\r") else {"lineSep": "\n"}
-    return list(odd_lines), {"multiLine": True, **line_end, **options}
+    return list(closed), {"multiLine": True, **line_end, **options}
 
 
 def _read_declared(

@@ -92,11 +92,14 @@ def test_only_files_whose_values_span_lines_are_read_unsplit(spark, tmp_path, co
     assert len(set(rows_of(rows.filter("confirmed = 1"), "task"))) >= 5
 
 
-def test_a_quote_that_never_closes_is_refused(spark, tmp_path):
-    # Made up for the test: a deliberately broken record.
-    path = write(tmp_path / "a.csv", "Province_State,Confirmed,Deaths", '"Ohm,1,0', "Volt,2,0")
+@pytest.mark.parametrize("times", [1, 2])
+def test_a_quote_that_never_closes_is_refused(spark, tmp_path, times):
+    # Made up for the test: deliberately broken records, and a harmless quote in mid-field.
+    header, records = "Province_State,Confirmed,Deaths", ['"Ohm,1,0', "Volt,2,0"] * times
     with pytest.raises(csv_files.BrokenRecordError, match="a.csv"):
-        open_table(spark, path, COUNTY_DAILY)
+        open_table(spark, write(tmp_path / "a.csv", header, *records), COUNTY_DAILY)
+    harmless = open_table(spark, write(tmp_path / "b.csv", header, 'O"hm,1,0'), COUNTY_DAILY)
+    assert rows_of(harmless, "province_state") == [('O"hm',)]
 
 
 @pytest.mark.parametrize(
