@@ -1,54 +1,33 @@
 """Score texts with an unpruned n-gram model that no single machine has to hold.
 
-Documents are dealt into blocks of bounded size, and n-grams into buckets by their fingerprints.
-Each block sends every bucket one packed message with its distinct n-grams and their counts in its
-training texts. Buckets add the counts up and answer in the same order. A block then has the part
-of the backoff automaton that its own texts can reach, and walks it.
-
-However frequent an n-gram is, it travels once per block, so no key is hot. Every step is a pure
-function of its rows, so lost tasks are simply run again.
+Documents are dealt into blocks of bounded size. Each block offers the counts of the n-grams in its
+training texts, and learns the corpus-wide counts of all its n-grams (see ``count_exchange``). It
+then has the part of the backoff automaton that its own texts can reach, and walks it. Every step is
+a pure function of its rows, so lost tasks are simply run again.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from epitally.llm.arrays import offsets_of, ranges, run_offsets
+from epitally.llm.arrays import offsets_of, ranges
 from epitally.llm.automaton import END, BackoffAutomaton, Grams, Smoothing
 from epitally.llm.columns import text_or_empty
+from epitally.llm.count_exchange import REQUESTS, CountExchange, answered_counts, dealt_by
 
-_REQUESTS = "length int, bucket int, block int, fingerprints binary, counts binary"
-_ANSWERS = "block int, length int, bucket int, counts binary"
 _SCORES = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long,"
     " base_score double, score double"
 )
 _SPARE_FINGERPRINT_BITS = 20
-_BLOCKS_PER_WORD_BUCKET = 4
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers by planes of bytes, so that their leading zeros cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    end_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    parts = [stream.compress(plane.tobytes()) + stream.flush(end_plane) for plane in planes]
-    return b"".join(parts) + stream.flush()
-
-
-def _unpacked(messages: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = (np.frombuffer(zstandard.decompress(one), np.uint8) for one in messages.to_pylist())
-    return [plane.reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -97,82 +76,40 @@ class _Block:
         return np.add.reduceat(token_values, self.offsets[:-1])
 
 
-def _added_up(requests: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The total count of each distinct n-gram, and those totals in the order of each request."""
-    prints = [np.cumsum(gaps) for gaps in _unpacked(requests["fingerprints"])]
-    numbers = np.unique(np.concatenate(prints), return_inverse=True)[1]
-    totals = np.bincount(numbers, np.concatenate(_unpacked(requests["counts"]))).astype(np.int64)
-    return totals, np.split(totals[numbers], np.cumsum(list(map(len, prints)))[:-1])
-
-
-def _answer(requests: pa.Table) -> pa.Table:
-    counts = pa.array(map(_packed, _added_up(requests)[1]), pa.binary())
-    return requests.select(["block", "length", "bucket"]).append_column("counts", counts)
-
-
-def _vocabulary_size(requests: pa.Table) -> pa.Table:
-    totals = _added_up(requests)[0] if requests["length"][0].as_py() == 1 else np.zeros(1, int)
-    return pa.table({"tokens": [totals.sum()], "distinct": [np.count_nonzero(totals)]})
-
-
-@dataclass(frozen=True)
-class _Model:
-    order: int
-    smoothing: Smoothing
-    blocks: int
-    fingerprint_bits: int
-
-    def first_bucket(self, length: int) -> int:
-        """Each length has its own buckets. Words repeat so often that they need fewer."""
-        word_buckets = math.ceil(self.blocks / _BLOCKS_PER_WORD_BUCKET)
-        return word_buckets + (length - 2) * self.blocks if length > 1 else 0
-
-    def request(self, docs: pa.Table) -> pa.Table:
-        """A block's messages to the buckets: gaps between sorted fingerprints, and counts."""
-        block, messages = _Block(docs["text"]), []
-        learnt = np.repeat(docs["trained_on"].to_numpy(), np.diff(block.offsets))
-        for length, (_, prints, ending) in enumerate(block.grams(self.order), start=1):
-            if not len(prints):
-                break
+def _requests(docs: pa.Table, key_bits: list[int], exchange: CountExchange) -> pa.Table:
+    """A block's n-grams as leading bits of their fingerprints, with their training counts."""
+    block, number, requests = _Block(docs["text"]), docs["block"][0].as_py(), []
+    learnt = np.repeat(docs["trained_on"].to_numpy(), np.diff(block.offsets))
+    for kind, (_, prints, ending) in enumerate(block.grams(len(key_bits))):
+        if len(prints):
             order = np.argsort(prints)
-            counts = np.bincount(ending[learnt & (ending >= 0)], minlength=len(prints))[order]
-            first, beyond = self.first_bucket(length), self.first_bucket(length + 1)
-            bucket = first + ((prints[order] >> 32) * (beyond - first) >> 32)
-            prints = prints[order] >> (64 - self.fingerprint_bits if length > 1 else 0)
-            starts = run_offsets(bucket)[:-1]
-            gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(prints, starts[1:]))
-            columns = {
-                "length": np.full(len(starts), length, np.int32),
-                "bucket": bucket[starts].astype(np.int32),
-                "block": pa.repeat(docs["block"][0], len(starts)),
-                "fingerprints": list(map(_packed, gaps)),
-                "counts": list(map(_packed, np.split(counts, starts[1:]))),
-            }
-            messages.append(pa.table(columns))
-        return pa.concat_tables(messages)
-
-    def score(self, docs: pa.Table, answers: pa.Table) -> pa.Table:
-        """Build a block's part of the automaton from the buckets' answers, and walk its texts."""
-        block, grams, counts = _Block(docs["text"]), [], []
-        for length, (level, prints, _) in enumerate(block.grams(self.order), start=1):
-            messages = answers.filter(pc.equal(answers["length"], length)).sort_by("bucket")
-            grams.append(level)
-            counts.append(np.empty(len(prints), np.int64))
-            counts[-1][np.argsort(prints)] = np.concatenate(_unpacked(messages["counts"]) or [[]])
-        tokens, distinct = answers["tokens"][0].as_py(), answers["distinct"][0].as_py()
-        unigram = self.smoothing.unigram(counts[0], tokens, distinct)
-        automaton = BackoffAutomaton(grams, counts, unigram, self.smoothing)
-        return pa.table(
-            {
-                "doc_id": docs["doc_id"],
-                "trained_on": docs["trained_on"],
-                "n_tokens": np.diff(block.offsets),
-                "n_known": block.sums(np.sign(counts[0])[block.tokens]),
-                "train_tokens": np.full(len(docs), tokens),
-                "base_score": block.sums(np.log10(unigram)[block.tokens]),
-                "score": block.sums(automaton.traverse(block.tokens)),
-            }
-        )
+            counts = np.bincount(ending[learnt & (ending >= 0)], minlength=len(prints))
+            keys = prints[order] >> 64 - key_bits[kind]
+            requests.append(exchange.requests(kind, number, keys, counts[order]))
+    return pa.concat_tables(requests)
+
+
+def _scores(docs: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing) -> pa.Table:
+    """Build a block's part of the automaton from the answers to its requests, and walk it."""
+    block, grams, counts = _Block(docs["text"]), [], []
+    for kind, (level, prints, _) in enumerate(block.grams(order)):
+        grams.append(level)
+        counts.append(np.empty(len(prints), np.int64))
+        counts[kind][np.argsort(prints)] = answered_counts(answers.filter(pc.field("kind") == kind))
+    words = answers["words"][0].as_py()
+    unigram = smoothing.unigram(counts[0], words["total"], words["distinct"])
+    automaton = BackoffAutomaton(grams, counts, unigram, smoothing)
+    return pa.table(
+        {
+            "doc_id": docs["doc_id"],
+            "trained_on": docs["trained_on"],
+            "n_tokens": np.diff(block.offsets),
+            "n_known": block.sums(np.sign(counts[0])[block.tokens]),
+            "train_tokens": np.full(len(docs), words["total"]),
+            "base_score": block.sums(np.log10(unigram)[block.tokens]),
+            "score": block.sums(automaton.traverse(block.tokens)),
+        }
+    )
 
 
 def score_texts(
@@ -206,15 +143,14 @@ def score_texts(
     )
     size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    model = _Model(order, smoothing, blocks, min(size.bit_length() + _SPARE_FINGERPRINT_BITS, 64))
+    longer_bits = min(max(size.bit_length() + _SPARE_FINGERPRINT_BITS, 40), 64)
+    key_bits = [64] + [longer_bits] * (order - 1)
+    exchange = CountExchange(blocks, key_bits)
 
     rows = rows.withColumn("block", F.pmod(F.hash("doc_id", "text"), blocks))
-    rows = rows.repartitionById(blocks, "block")
-    requests = rows.groupBy("block").applyInArrow(lambda docs: model.request(docs), _REQUESTS)
-    buckets = requests.repartitionById(model.first_bucket(order + 1), "bucket").groupBy("bucket")
-    sizes = buckets.applyInArrow(_vocabulary_size, "tokens long, distinct long")
-    sizes = sizes.select(F.struct(*(F.sum(name).alias(name) for name in sizes.columns)))
-    answers = buckets.applyInArrow(_answer, _ANSWERS).repartitionById(blocks, "block")
-    answers = answers.withColumn("sizes", sizes.scalar()).select("*", "sizes.*").drop("sizes")
-    paired = rows.groupBy("block").cogroup(answers.groupBy("block"))
-    return paired.applyInArrow(lambda docs, answers: model.score(docs, answers), _SCORES)
+    by_block = dealt_by(rows, "block", blocks)
+    requests = by_block.applyInArrow(lambda own: _requests(own, key_bits, exchange), REQUESTS)
+    answers, words = exchange.answers(requests)
+    answers = answers.withColumn("words", words.select(F.struct("*")).scalar())
+    paired = by_block.cogroup(dealt_by(answers, "sender", blocks))
+    return paired.applyInArrow(lambda own, told: _scores(own, told, order, smoothing), _SCORES)

@@ -50,8 +50,9 @@ def assert_same_scores(found, expected):
     assert [row[1:] for row in found] == [pytest.approx(row[1:], rel=1e-9) for row in expected]
 
 
-@pytest.mark.parametrize("order", [1, 2, 3, 5])
-def test_the_automaton_over_many_blocks_equals_the_formula(spark, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 99), (2, 3), (3, 5), (3, 99), (5, 99)])
+def test_the_automaton_over_many_blocks_equals_the_formula(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr("epitally.llm.count_exchange.MAX_FAN_OUT", fan_out)
     texts = [" ".join(prose(n, n * 7 % 90, "ab ")) for n in range(80)]
     found = score_texts(documents(spark, texts), F.col("doc_id") % 4 > 0, order, block_bytes=2500)
     rows = [(number, text, number % 4 > 0) for number, text in enumerate(texts)]
