@@ -72,6 +72,8 @@ class BackoffAutomaton:
         first_state = offsets_of([1, *map(len, counts[:-1])])
         failures, arcs = [(np.array([_ROOT]), np.zeros(1))], []
         probability, leads_to = unigram, np.array([_ROOT])
+        # An n-gram's arc leads to the longest of its suffixes that is a context, so each length
+        # starts from the probabilities and targets of the one before.
         for depth, (level, seen) in enumerate(zip(grams, counts)):
             if depth:
                 context_count = counts[depth - 1][level.context]
@@ -96,6 +98,7 @@ class BackoffAutomaton:
         weights, waiting = np.zeros(len(words)), np.arange(len(words))
         while len(waiting):
             at, word = states[waiting], words[waiting]
+            # The root has an arc for every word, and those come first.
             labels, arcs = at * self._words + word, word.astype(np.int64)
             arcs[at != _ROOT] = np.searchsorted(self._labels, labels[at != _ROOT])
             fits = self._labels.take(arcs, mode="clip") == labels

@@ -128,6 +128,7 @@ class BenchmarkIndex:
         selective = int(0.5 / max(edit_rate, 0.5 / _LONGEST_GRAM))
         self._gram = min(selective, *(size.length // (size.edits + 1) for size in self._tables))
         self._screen_bits = min(sum(map(len, items)).bit_length() + 4, 24)
+        # Bit n of a gram's slot says that an item of the nth window size may hold that gram.
         self._screen = np.zeros(1 << self._screen_bits, np.uint16)
         for number, tables in enumerate(self._tables):
             for passage in tables.passages:
@@ -211,8 +212,9 @@ def find_contamination(
     Texts are compared as case-folded words of letters and digits. A document matches an item of
     ``benchmark`` (``item_id``, ``text``) if some stretch of it is at most ``edit_rate`` edits per
     character away. No match is false. Copies that use up all those edits are found with
-    probability ``recall``, closer ones more often, and unedited ones always. A benchmark of more
-    than ``block_chars`` characters is searched for block by block, in one pass each.
+    probability ``recall``, closer ones more often, and unedited ones always. Higher edit rates
+    weaken the screen and need more walks, so they cost far more. A benchmark of more than
+    ``block_chars`` characters is searched for block by block, in one pass each.
 
     Null and empty texts match nothing. Items that are null or shorter than ``min_item_chars``
     would match by chance and are ignored. Repeated items count once, and repeated documents each

@@ -17,11 +17,12 @@ def labelled_sample(
     """Distinct whole texts and their labels: at most ``max_rows`` and ``max_bytes`` of them.
 
     Every label gets the same share of the bounds, so that rare labels are taken in full. Rows
-    without a text or label are left out, and so is a text that alone exceeds its label's share.
+    without a text or label are left out, as is a text of over a sixteenth of ``max_bytes``.
     The sample and its order depend on the rows and the seed, not on how rows are partitioned.
     """
     rows = labelled.select(F.make_valid_utf8("text").alias("text"), F.col(label).alias("label"))
     rows = rows.dropna().withColumn("size", F.octet_length("text"))
+    rows = rows.filter(F.col("size") <= max_bytes / 16)
     supply = checkpoint(
         rows.groupBy("label").agg(F.count("*").alias("texts"), F.sum("size").alias("bytes"))
     )
@@ -29,8 +30,7 @@ def labelled_sample(
     excess = F.greatest(F.col("texts") / max_rows, F.col("bytes") / max_bytes) * labels
     drawn = lookup_join(rows, supply.select("label", excess.alias("excess")), ["label"])
     drawn = drawn.withColumn("rank", uniform("text", "label", F.lit(seed)) * F.col("excess"))
-    drawn = drawn.filter((F.col("rank") < 1) & (F.col("size") <= max_bytes / labels))
-    drawn = checkpoint(drawn.drop("excess").distinct())
+    drawn = checkpoint(drawn.filter("rank < 1").drop("excess").distinct())
 
     first = drawn.select("rank", "size").orderBy("rank").take(max_rows)
     fitting = np.searchsorted(np.cumsum([row.size for row in first]), max_bytes, side="right")

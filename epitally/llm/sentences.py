@@ -21,10 +21,6 @@ def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
-def _is_continuation(data: np.ndarray) -> np.ndarray:
-    return data & 0xC0 == 0x80
-
-
 def _steps_within(edges: np.ndarray, step: int) -> np.ndarray:
     """Further cuts that leave no stretch between ``edges`` longer than ``step``."""
     long = np.flatnonzero(np.diff(edges) > step)
@@ -32,6 +28,29 @@ def _steps_within(edges: np.ndarray, step: int) -> np.ndarray:
     return edges[long].repeat(cuts) + step * ranges(np.ones(len(long), int), cuts)
 
 
+def _letters_and_gaps(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all words, each gap's place in ``data``, and where the word after it starts."""
+    is_gap = _byte_set(bytes(range(SPACE + 1)) + _SEPARATORS)
+    is_dropped = (is_gap | _byte_set(string.punctuation.encode())).take(data)
+    dropped = np.flatnonzero(is_dropped)
+    dropped_before = np.flatnonzero(is_gap.take(data[dropped]))
+    letters, gaps = data[~is_dropped], dropped[dropped_before]
+    starts = gaps - dropped_before
+
+    # Two or more gaps in a row that each lie between single characters don't part words.
+    single = np.diff(starts, append=len(letters)) == 1
+    spaced_out = single & np.roll(single, 1) & (data[gaps] != ord("\n"))
+    spaced_out &= np.roll(spaced_out, 1) | np.roll(spaced_out, -1)
+    return letters, gaps[~spaced_out], np.append(starts[~spaced_out], len(letters))
+
+
+def _cuts_in_long_words(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    cuts = _steps_within(starts, _WORD_BYTES)
+    while (in_mid_character := letters[cuts] & 0xC0 == 0x80).any():
+        cuts -= in_mid_character
+    return cuts
+
+
 @dataclass(frozen=True)
 class Sentences:
     """Lower-case ``words``, with the offsets of sentences in them and of texts in the sentences."""
@@ -48,24 +67,15 @@ class Sentences:
         are read as one word. Overlong words and sentences are cut into several.
         """
         data, offsets = utf8_bytes(pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, "\n"))
-        is_gap = _byte_set(bytes(range(SPACE + 1)) + _SEPARATORS)
-        silent = (is_gap | _byte_set(string.punctuation.encode())).take(data)
-        letters, marks = data[~silent], np.flatnonzero(silent)
-        gaps = np.flatnonzero(is_gap.take(data[marks]))
-        gaps, starts = marks[gaps], marks[gaps] - gaps
-        single = np.diff(starts, append=len(letters)) == 1
-        joins = single & np.roll(single, 1) & (data[gaps] != ord("\n"))
-        joins &= np.roll(joins, 1) | np.roll(joins, -1)
-        gaps, starts = gaps[~joins], np.append(starts[~joins], len(letters))
+        letters, gaps, starts = _letters_and_gaps(data)
         opens = (data[gaps] == ord("\n")) | _byte_set(_SENTENCE_ENDS).take(data[gaps - 1])
         first_words = np.searchsorted(gaps, offsets)
 
-        cuts = _steps_within(starts, _WORD_BYTES)
-        while (inside := _is_continuation(letters[cuts])).any():
-            cuts -= inside
+        cuts = _cuts_in_long_words(letters, starts)
         places = np.searchsorted(starts, cuts)
+        starts, opens = np.insert(starts, places, cuts), np.insert(opens, places, False)
         first_words += np.searchsorted(places, first_words, side="right")
-        sentences = np.flatnonzero(np.append(np.insert(opens, places, False), True))
+
+        sentences = np.flatnonzero(np.append(opens, True))
         sentences = np.sort(np.append(sentences, _steps_within(sentences, _SENTENCE_WORDS)))
-        words = as_strings(letters, np.insert(starts, places, cuts))
-        return cls(words, sentences, np.searchsorted(sentences, first_words))
+        return cls(as_strings(letters, starts), sentences, np.searchsorted(sentences, first_words))

@@ -134,6 +134,7 @@ def assign_shards(
     placed = checkpoint(docs.select(position.alias("position"), size.alias("size")))
     splitters, measured = _choose_splitters(placed, shards, tolerance, task_size)
 
+    # A range joins the shard that its middle byte falls in, and the part that its first one does.
     before = offsets_of(measured["size"])
     middle = (before[:-1] + before[1:]) / 2 / max(before[-1], 1)
     shard = np.minimum(middle * shards, shards - 1).astype(np.int64)

@@ -23,10 +23,15 @@ from epitally.llm.string_kernel import LandmarkKernel
 from epitally.llm.svm import fit_platt, fit_svm, sigmoid
 from epitally.workspace import checkpoint
 
+# The most sentences of each label that the machine is fitted on.
 _TOXIC_SENTENCES = 10_000
 _CLEAN_SENTENCES = 25_000
+
 _DISGUISES = 4
+
+# A telling word's texts are toxic at least this often, and count this much once it is picked.
 _TELLING_PRECISION = 0.8
+_EXPLAINED_WEIGHT = 0.2
 
 
 def _worst_margins(by_word: np.ndarray, sentences: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -76,9 +81,11 @@ class _Sample:
         self._uses = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
 
     def sentence_sums(self, by_word: np.ndarray) -> np.ndarray:
+        """Add up one value per word within each sentence."""
         return np.add.reduceat(by_word, self.sentences[:-1], dtype=float)
 
     def cut_out(self, words: np.ndarray, sentences: np.ndarray) -> list[np.ndarray]:
+        """Some sentences of a version of ``words``."""
         return [words[self.sentences[at] : self.sentences[at + 1]].copy() for at in sentences]
 
     def disguised(self, places: np.ndarray, random: np.random.Generator) -> np.ndarray:
@@ -115,7 +122,7 @@ class _Sample:
             if support[best] < 1:
                 break
             picked.append(best)
-            unexplained[text[word == best]] *= 0.2
+            unexplained[text[word == best]] *= _EXPLAINED_WEIGHT
         return candidates[picked]
 
 
