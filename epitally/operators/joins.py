@@ -117,7 +117,9 @@ def lookup_join(
     if strategy == "broadcast":
         return join(facts, F.broadcast(dimension))
     shuffled = dimension.hint(strategy)
-    groups = hot_groups(facts, keys)
+    # Hot keys are known by their hashes, which agree only between keys of the same types.
+    comparable = facts.select(*keys).dtypes == dimension.select(*keys).dtypes
+    groups = hot_groups(facts, keys) if comparable else []
     if not groups:
         return join(facts, shuffled)
     hot = in_groups(keys, groups)

@@ -43,6 +43,14 @@ class _Runs:
         """The number after that of the last finished batch."""
         return max((run.last_batch + 1 for run in self._notes()[-1][1]), default=0)
 
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced and unfinished runs, which may be deleted between batches."""
+        names = sorted(set(files.names_in(self.spark, self.location)) - self._in_use())
+        return [files.child(self.location, name) for name in names if name.startswith("run-")]
+
+    def _in_use(self) -> set[str]:
+        return {run.folder for _, runs in self._notes() for run in runs}
+
     def _notes(self) -> list[tuple[int, list[_Run]]]:
         """The last notes, oldest first. Two files take turns; one without its line end is torn."""
         texts = (files.read_note(self.spark, self._note(number)) for number in (0, 1))
@@ -66,12 +74,16 @@ class _Runs:
         return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in columns))
 
     def _commit(self, kept: Sequence[_Run], rows: DataFrame, batch_id: int) -> _Run:
-        """Make the table the ``kept`` runs and ``rows``, in a folder that no recent reader uses."""
-        notes = self._notes()
-        in_use = {run.folder for _, runs in notes for run in runs}
-        folder = next(name for name in map("run-{}".format, count()) if name not in in_use)
+        """Make the table the ``kept`` runs and ``rows``, in a folder that no recent reader uses.
+
+        An application reuses only folders of its own, so it never removes another's files.
+        """
+        in_use, application = self._in_use(), self.spark.sparkContext.applicationId
+        own_folders = (f"run-{application}-{number}" for number in count())
+        folder = next(name for name in own_folders if name not in in_use)
         replace_dataset(rows, location := files.child(self.location, folder))
-        run, number = _Run(files.size(self.spark, location), folder, batch_id), notes[-1][0] + 1
+        run = _Run(files.size(self.spark, location), folder, batch_id)
+        number = self._notes()[-1][0] + 1
         files.write_note(self.spark, self._note(number), json.dumps([number, [*kept, run]]) + "\n")
         return run
 

@@ -82,3 +82,12 @@ def test_readers_keep_a_whole_state_while_it_is_replaced(spark, tmp_path):
         [(2, 2)],
         [(2, 3)],
     ]
+
+
+def test_what_another_application_left_is_listed_and_not_touched(log, tmp_path):
+    left_over = tmp_path / "run-earlier-0" / "part-0.parquet"
+    left_over.parent.mkdir()
+    left_over.touch()
+    upsert(log, (1, 1))
+    assert log.obsolete_folders() == [str(left_over.parent)] and left_over.exists()
+    assert rows_of(log.read()) == [(1, 1)]

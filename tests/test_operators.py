@@ -46,6 +46,11 @@ def test_hot_keys_that_cannot_be_sent_their_rows_are_salted(spark, configure, br
     assert tasks.agg(F.min("count")).first()[0] > 1
 
 
+def test_hot_keys_of_another_type_still_match(spark, as_if_huge):
+    facts = spark.range(50).selectExpr("7 AS key")
+    assert lookup_join(facts, spark.range(9).toDF("key"), ["key"]).count() == 50
+
+
 def test_only_oversized_groups_are_hot(skewed, configure):
     assert skew.hot_groups(skewed, ["key"]) == []
     configure({skew.GROUP_ROWS_SETTING: 2000})
