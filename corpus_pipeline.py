@@ -7,6 +7,8 @@ empty by the others, nulls in other columns pass through, and an empty table sta
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from epitally.llm.line_quality import keep_good_documents
 from epitally.llm.mixing import mix
 from epitally.llm.simhash import drop_near_duplicates
 from epitally.llm.token_files import document_digests, write_token_files
+from epitally.session import build_session
 from epitally.sources import files
 from epitally.workspace import on_all_cores, scratch_folder
 
@@ -45,11 +48,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.select(COLUMNS)
 
 
-def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write Arrow token files, and return each row's place, checksum and the files' ``folder``."""
-    folder = files.child(scratch_folder(spark, "tokens"), "sequences")
+def write_token_ids(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write Arrow token files, and return each row's place and checksum as read back."""
+    folder = folder or files.child(scratch_folder(spark, "tokens"), "sequences")
     write_token_files(docs, folder, recipe.ID_TOKENIZER, recipe.END_ID)
-    return document_digests(spark, folder).withColumn("folder", F.lit(folder))
+    return document_digests(spark, folder)
 
 
 STAGES = [
@@ -61,15 +66,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply the stages to the ``documents`` in ``sf_dir``, storing each result as Parquet.
 
-    The results lie in the session's shared folder until the application exits.
+    The token files go to the new ``token_folder``, if one is given. Everything else lies in the
+    session's shared folder until the application exits.
     """
-    folder = scratch_folder(spark, "corpus")
+    scratch = scratch_folder(spark, "corpus")
     docs = spark.read.parquet(files.child(sf_dir, "documents.parquet"))
     for name, stage in STAGES:
-        result, location = stage(spark, docs, sf_dir), files.child(folder, name)
+        options = {"folder": token_folder} if stage is write_token_ids else {}
+        result, location = stage(spark, docs, sf_dir, **options), files.child(scratch, name)
         result.write.parquet(location)
         docs = spark.read.schema(result.schema).parquet(location)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("token_folder", help="new folder for the token files")
+    given = parser.parse_args()
+    written = run(build_session(), given.tables, given.token_folder)
+    written.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()

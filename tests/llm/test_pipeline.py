@@ -24,9 +24,10 @@ def test_planted_documents_leave_at_their_stages(spark, tmp_path):
         assert bag(docs, "doc_id") == bag(zip(left))
     assert bag(docs) == bag(documents(spark, good))
 
-    result = corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect()
+    tokens = str(tmp_path / "tokens")
+    result = corpus_pipeline.run(spark, str(tmp_path), tokens).orderBy("start").collect()
     assert [row.doc_id for row in result] == list(range(8))
-    stored = sum(mask.true_count for _, mask in TokenSequences(result[0].folder))
+    stored = sum(mask.true_count for _, mask in TokenSequences(tokens))
     assert stored == sum(row.n_tokens for row in result)
 
 
