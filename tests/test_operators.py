@@ -11,7 +11,7 @@ from epitally.operators import skew
 from epitally.operators.graphs import connected_components, follow_to_roots
 from epitally.operators.joins import lookup_join, strategy_for
 from epitally.operators.latest import daily_series
-from epitally.operators.nearest import nearest_neighbours
+from epitally.operators.nearest import _pivot_tree, nearest_neighbours
 from epitally.operators.ranking import ranked
 from epitally.operators.spelling import close_spellings
 from epitally.operators.windows import SplitGroups, WholeGroups, trailing
@@ -212,3 +212,12 @@ def test_nearest_neighbours_are_exact(spark, count, width):
         best = np.sort(np.delete(cosines[int(name)], int(name)))[::-1]
         assert similarity == pytest.approx(best[position - 1], abs=1e-12)
         assert similarity == pytest.approx(cosines[int(name), int(peer)], abs=1e-12)
+
+
+def test_no_way_down_the_pivot_tree_meets_a_tenth_of_the_pivots():
+    def most_met(tree):
+        return 0 if isinstance(tree, int) else len(tree[0]) + max(map(most_met, tree[1]))
+
+    pivots = np.random.default_rng(0).random((5000, 8))
+    pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+    assert most_met(_pivot_tree(pivots, np.arange(5000))) < 500
