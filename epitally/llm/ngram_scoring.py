@@ -22,10 +22,11 @@ from epitally.llm.arrays import offsets_of, ranges
 from epitally.llm.automaton import END, BackoffAutomaton, Grams, Smoothing
 from epitally.llm.columns import text_or_empty
 from epitally.llm.count_exchange import REQUESTS, CountExchange, answered_counts, dealt_by
+from epitally.operators.skew import by_group_size
 
 _SCORES = (
     "doc_id long, trained_on boolean, n_tokens long, n_known long, train_tokens long,"
-    " base_score double, score double"
+    " base_score double, score double, copies long"
 )
 _SPARE_FINGERPRINT_BITS = 20
 
@@ -79,11 +80,12 @@ class _Block:
 def _requests(docs: pa.Table, key_bits: list[int], exchange: CountExchange) -> pa.Table:
     """A block's n-grams as leading bits of their fingerprints, with their training counts."""
     block, number, requests = _Block(docs["text"]), docs["block"][0].as_py(), []
-    learnt = np.repeat(docs["trained_on"].to_numpy(), np.diff(block.offsets))
+    learnt = docs["trained_on"].to_numpy() * docs["copies"].to_numpy().astype(float)
+    learnt = learnt.repeat(np.diff(block.offsets))
     for kind, (_, prints, ending) in enumerate(block.grams(len(key_bits))):
         if len(prints):
             order = np.argsort(prints)
-            counts = np.bincount(ending[learnt & (ending >= 0)], minlength=len(prints))
+            counts = np.bincount(ending + 1, learnt)[1:]
             keys = prints[order] >> 64 - key_bits[kind]
             requests.append(exchange.requests(kind, number, keys, counts[order]))
     return pa.concat_tables(requests)
@@ -108,6 +110,7 @@ def _scores(docs: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing)
             "train_tokens": np.full(len(docs), words["total"]),
             "base_score": block.sums(np.log10(unigram)[block.tokens]),
             "score": block.sums(automaton.traverse(block.tokens)),
+            "copies": docs["copies"],
         }
     )
 
@@ -141,6 +144,13 @@ def score_texts(
         F.make_valid_utf8(text_or_empty()).alias("text"),
         F.coalesce(training, F.lit(False)).alias("trained_on"),
     )
+    # Equal rows would all meet in one block, so a flood of them goes as one row with a weight.
+    rows = by_group_size(
+        rows,
+        rows.columns,
+        lambda few: few.withColumn("copies", F.lit(1).cast("long")),
+        lambda many: many.groupBy(*many.columns).agg(F.count("*").alias("copies")),
+    )
     size = rows.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     blocks = max(math.ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     longer_bits = min(max(size.bit_length() + _SPARE_FINGERPRINT_BITS, 40), 64)
@@ -153,4 +163,5 @@ def score_texts(
     answers, words = exchange.answers(requests)
     answers = answers.withColumn("words", words.select(F.struct("*")).scalar())
     paired = by_block.cogroup(dealt_by(answers, "sender", blocks))
-    return paired.applyInArrow(lambda own, told: _scores(own, told, order, smoothing), _SCORES)
+    scores = paired.applyInArrow(lambda own, told: _scores(own, told, order, smoothing), _SCORES)
+    return scores.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")

@@ -1,6 +1,7 @@
 """Benchmark items are found within the edit rate, at the target recall, and nowhere else."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -72,6 +73,12 @@ def test_copies_that_use_up_their_edits_reach_the_target_recall(spark):
         assert hits in ({}, {number: edits})
 
 
+def test_the_screen_passes_a_copy_whose_edits_spoil_the_most_grams(spark):
+    items = [prose(seed, 60).replace(" ", "")[: 40 + 20 * seed] for seed in range(10)]
+    copies = [re.sub("(.{10}).(.{9})", r"\g<1>0\2", item) for item in items]
+    assert matches(spark, copies, items) == [{number: 2 + number} for number in range(10)]
+
+
 def test_what_counts_as_a_copy(spark):
     item, long_item = prose(1, 30) + " straße", prose(2, 400)
     expected = {

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from epitally.llm import queries
 from epitally.llm.automaton import Smoothing
 from epitally.llm.ngram_scoring import score_texts
+from tests.build import frame
 from tests.llm.corpus import bag, documents, odd_documents, odd_rows, prose
 
 
@@ -73,6 +74,12 @@ def test_odd_rows(spark):
     assert_same_scores(found, plain_scores(rows, 3))
 
 
+def test_a_flood_of_equal_rows_counts_in_full(spark, as_if_huge):
+    rows = [(7, "a b a", True)] * 50 + [(7, "a b a", False), (8, "b a c", True)]
+    docs = frame(spark, "doc_id long, text string, learn boolean", rows)
+    assert_same_scores(score_texts(docs, F.col("learn")), plain_scores(rows, 3))
+
+
 def test_no_training_and_no_rows(spark):
     unlearnt = score_texts(documents(spark, ["a b", None]), F.lit(False))
     assert bag(unlearnt) == bag([(0, False, 3, 0, 0, 0.0, 0.0), (1, False, 1, 0, 0, 0.0, 0.0)])
