@@ -121,6 +121,12 @@ class Memo:
         return values.take(coded.indices[known:])
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Arrow and NumPy keep theirs apart, so it would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
     """Runs of whole texts, each of at most ``chunk_bytes`` plus its last text."""
     sizes = pc.binary_length(texts).to_numpy() + 1

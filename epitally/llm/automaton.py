@@ -69,9 +69,9 @@ class BackoffAutomaton:
         smoothing: Smoothing,
     ):
         self._order, self._words = len(grams), len(unigram)
-        first_state = offsets_of([1, *map(len, counts[:-1])])
-        failures, arcs = [(np.array([_ROOT]), np.zeros(1))], []
-        probability, leads_to = unigram, np.array([_ROOT])
+        first_state = offsets_of([1, *map(len, counts[:-1])]).tolist()
+        probability, leads_to = unigram, np.array([_ROOT], np.int32)
+        failures, arcs = [(leads_to, np.zeros(1))], []
         # An n-gram's arc leads to the longest of its suffixes that is a context, so each length
         # starts from the probabilities and targets of the one before.
         for depth, (level, seen) in enumerate(zip(grams, counts)):
@@ -87,7 +87,7 @@ class BackoffAutomaton:
                 backoff = np.log10(1 - smoothing.trust(seen))
                 failures.append((first_state[depth] + level.suffix, backoff))
             present = (seen > 0) | (depth == 0)
-            sources = first_state[depth] + level.context[present]
+            sources = first_state[depth] + level.context[present].astype(np.int64)
             labels = sources * self._words + level.word[present]
             arcs.append((labels, np.log10(probability[present]), leads_to[present]))
         self._labels, self._weights, self._targets = map(np.concatenate, zip(*arcs))

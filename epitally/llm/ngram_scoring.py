@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from epitally.llm.arrays import offsets_of, ranges
+from epitally.llm.arrays import offsets_of, ranges, release_memory
 from epitally.llm.automaton import END, BackoffAutomaton, Grams, Smoothing
 from epitally.llm.columns import text_or_empty
 from epitally.llm.count_exchange import REQUESTS, CountExchange, answered_counts, dealt_by
@@ -38,21 +38,26 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def _numbered_words(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts as a ragged array of word numbers, each closed by ``END``, and the words' hashes."""
+    split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
+    split = split.combine_chunks()
+    # The empty string gets number 0. Splitting leaves it only at the edges of texts.
+    coded = pa.concat_arrays([pa.array([""], pa.large_string()), split.flatten()])
+    coded = coded.dictionary_encode()
+    words, edges = coded.indices.to_numpy()[1:], offsets_of(split.value_lengths().to_numpy())
+    edges -= np.searchsorted(np.flatnonzero(words == END), edges)
+    spellings = coded.dictionary.cast(pa.large_binary()).to_pylist()
+    prints = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+    return np.insert(words[words != END], edges[1:], END), edges + np.arange(len(edges)), prints
+
+
 class _Block:
-    """Some texts as one stream of numbered words, in which ``END`` closes each text."""
+    """Some texts as one stream of numbered words."""
 
     def __init__(self, texts: pa.ChunkedArray):
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
-        split = split.combine_chunks()
-        # The empty string gets number 0. Splitting leaves it only at the edges of texts.
-        coded = pa.concat_arrays([pa.array([""], pa.large_string()), split.flatten()])
-        coded = coded.dictionary_encode()
-        words, edges = coded.indices.to_numpy()[1:], offsets_of(split.value_lengths().to_numpy())
-        edges -= np.searchsorted(np.flatnonzero(words == END), edges)
-        self.tokens = np.insert(words[words != END], edges[1:], END)
-        self.offsets = edges + np.arange(len(edges))
-        spellings = coded.dictionary.cast(pa.large_binary()).to_pylist()
-        self._word_prints = np.fromiter(map(xxh3_64_intdigest, spellings), np.uint64)
+        self.tokens, self.offsets, self._word_prints = _numbered_words(texts)
+        release_memory()
 
     def grams(self, order: int) -> Iterator[tuple[Grams, np.ndarray, np.ndarray]]:
         """By length: the n-grams, their fingerprints, and which ends at each token (or -1)."""
@@ -100,6 +105,7 @@ def _scores(docs: pa.Table, answers: pa.Table, order: int, smoothing: Smoothing)
         counts[kind][np.argsort(prints)] = answered_counts(answers.filter(pc.field("kind") == kind))
     words = answers["words"][0].as_py()
     unigram = smoothing.unigram(counts[0], words["total"], words["distinct"])
+    release_memory()
     automaton = BackoffAutomaton(grams, counts, unigram, smoothing)
     return pa.table(
         {
