@@ -152,5 +152,7 @@ def per_text(
             compute = compute or start_task()
             for rows in chunks(texts, chunk_bytes):
                 yield compute(texts[rows])
+        del compute
+        release_memory()
 
     return F.arrow_udf(compute_in_chunks, result_type)(F.make_valid_utf8(text_or_empty(text)))

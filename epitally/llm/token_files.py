@@ -27,7 +27,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import chunks, offsets_of, row_numbers
+from epitally.llm.arrays import chunks, offsets_of, release_memory, row_numbers
 from epitally.llm.columns import text_or_empty
 from epitally.llm.encoding import Encoding
 from epitally.operators.ranking import sorted_evenly
@@ -118,6 +118,7 @@ class _Packer:
                     writer.write_batch(batch)
                     line["sequences"] += batch.num_rows
                     line["tokens"] += batch["attention_mask"].values.true_count
+        release_memory()
         yield pa.RecordBatch.from_pylist([line])
 
 
