@@ -154,8 +154,12 @@ class BatchLog(_Runs):
         if not self._before(batch_id):
             return rows
         values = wanted.select(self.cluster_by).distinct().take(_LISTED_VALUES + 1)
-        if len(values) <= _LISTED_VALUES and (None,) not in values:
-            rows = rows.filter(F.col(self.cluster_by).isin([value for (value,) in values]))
+        if len(values) <= _LISTED_VALUES:
+            column = F.col(self.cluster_by)
+            listed = column.isin([value for (value,) in values if value is not None])
+            rows = rows.filter(listed | column.isNull() if (None,) in values else listed)
+            if wanted.columns == [self.cluster_by]:
+                return rows
         return lookup_join(rows, wanted, wanted.columns, null_safe=True)
 
     def _resolved(self, runs: Sequence[_Run]) -> DataFrame:
