@@ -6,9 +6,10 @@ it skips. So a word keeps most of its likeness when characters are inserted into
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,12 +21,22 @@ DECAY = 0.9
 DEGREE = 3
 
 _WORD_BITS = 11
+_BATCH_WORDS = 1 << _WORD_BITS
 _SKIP_BITS = MAX_SKIPPED.bit_length()
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _unit_vectors(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subsequence hash, word number and weight, sorted by hash. Spaces mark a word's two ends."""
+class _Vectors(NamedTuple):
+    """The sparse vectors of ``size`` words, as entries that are sorted by their subsequences."""
+
+    size: int
+    hashes: np.ndarray
+    word: np.ndarray
+    weights: np.ndarray
+
+
+def _unit_vectors(words: list[str]) -> _Vectors:
+    """The weighted subsequences of at most a batch of words. Spaces mark a word's two ends."""
     codes, offsets = code_points([f" {word} " for word in words])
     codes, word = codes.astype(np.uint64), row_numbers(offsets, np.uint64)
     low_bits, entries = _WORD_BITS + _SKIP_BITS, []
@@ -45,38 +56,51 @@ def _unit_vectors(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     weights = np.add.reduceat(discount[(entries & len(discount) - 1).view(np.int64)], runs)
     entries = entries[runs] >> _SKIP_BITS
     word = (entries & (1 << _WORD_BITS) - 1).view(np.int64)
-    return entries >> _WORD_BITS, word, weights / np.sqrt(np.bincount(word, weights**2))[word]
+    weights = weights / np.sqrt(np.bincount(word, weights**2))[word]
+    return _Vectors(len(words), entries >> _WORD_BITS, word, weights)
+
+
+def _batches(words: list[str]) -> Iterator[_Vectors]:
+    for first in range(0, max(len(words), 1), _BATCH_WORDS):
+        yield _unit_vectors(words[first : first + _BATCH_WORDS])
+
+
+def _cosines(many: _Vectors, few: _Vectors) -> np.ndarray:
+    first = np.searchsorted(many.hashes, few.hashes)
+    sharing = np.searchsorted(many.hashes, few.hashes, side="right") - first
+    shared = ranges(first, sharing)
+    cells = many.word[shared] * few.size + few.word.repeat(sharing)
+    products = many.weights[shared] * few.weights.repeat(sharing)
+    sums = np.bincount(cells, products, many.size * few.size)
+    return sums.astype(np.float32).reshape(many.size, few.size)
+
+
+def cosines_with(words: list[str]) -> Callable[[str], np.ndarray]:
+    """A function from one word to its normalised kernel with each of ``words``."""
+    batches = list(_batches(words))
+
+    def cosines(word: str) -> np.ndarray:
+        vector = _unit_vectors([word])
+        return np.concatenate([_cosines(batch, vector) for batch in batches]).ravel()
+
+    return cosines
 
 
 class LandmarkKernel:
     """The normalised kernel, raised to ``DEGREE``, between any word and a fixed list of words."""
 
-    BATCH_WORDS = 1 << _WORD_BITS
-
     def __init__(self, landmarks: list[str]):
-        if len(landmarks) > self.BATCH_WORDS:
-            raise ValueError(f"there can be at most {self.BATCH_WORDS} landmarks")
-        self.landmarks = landmarks
-        self._hashes, self._numbers, self._weights = _unit_vectors(landmarks)
-
-    def _batch(self, words: list[str]) -> np.ndarray:
-        hashes, word, weights = _unit_vectors(words)
-        first = np.searchsorted(hashes, self._hashes)
-        sharing = np.searchsorted(hashes, self._hashes, side="right") - first
-        shared, width = ranges(first, sharing), len(self.landmarks)
-        cells = word[shared] * width + self._numbers.repeat(sharing)
-        products = weights[shared] * self._weights.repeat(sharing)
-        cosines = np.bincount(cells, products, len(words) * width).astype(np.float32)
-        return reduce(np.multiply, [cosines] * DEGREE).reshape(len(words), width)
-
-    def _batches(self, words: list[str]) -> Iterator[np.ndarray]:
-        for first in range(0, max(len(words), 1), self.BATCH_WORDS):
-            yield self._batch(words[first : first + self.BATCH_WORDS])
+        if len(landmarks) > _BATCH_WORDS:
+            raise ValueError(f"there can be at most {_BATCH_WORDS} landmarks")
+        self.landmarks, self._vectors = landmarks, _unit_vectors(landmarks)
+
+    def _rows(self, batch: _Vectors) -> np.ndarray:
+        return reduce(np.multiply, [_cosines(batch, self._vectors)] * DEGREE)
 
     def __call__(self, words: list[str]) -> np.ndarray:
         """A row per word, with its value for each landmark."""
-        return np.concatenate(list(self._batches(words)))
+        return np.concatenate([self._rows(batch) for batch in _batches(words)])
 
     def weighted(self, words: list[str], weights: np.ndarray) -> np.ndarray:
         """Each word's weighted sum over the landmarks, without holding all the rows."""
-        return np.concatenate([values @ weights for values in self._batches(words)])
+        return np.concatenate([self._rows(batch) @ weights for batch in _batches(words)])

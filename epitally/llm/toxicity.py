@@ -8,7 +8,6 @@ follows from the margins of its two worst sentences.
 
 from __future__ import annotations
 
-import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import ArrayFunction, Memo, chunks, offsets_of, per_text, row_numbers
+from epitally.llm.arrays import ArrayFunction, Memo, offsets_of, per_text, release_memory
+from epitally.llm.insults import LabelledWords, find_insults
 from epitally.llm.sampling import labelled_sample
 from epitally.llm.sentences import Sentences
 from epitally.llm.string_kernel import LandmarkKernel
@@ -28,10 +28,7 @@ _TOXIC_SENTENCES = 10_000
 _CLEAN_SENTENCES = 25_000
 
 _DISGUISES = 4
-
-# A telling word's texts are toxic at least this often, and count this much once it is picked.
-_TELLING_PRECISION = 0.8
-_EXPLAINED_WEIGHT = 0.2
+_CALIBRATION_FOLDS = 3
 
 
 def _worst_margins(by_word: np.ndarray, sentences: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -66,66 +63,6 @@ class ToxicityModel:
         return score
 
 
-class _Sample:
-    """Labelled texts as ``words``, which are numbers into the ``vocabulary``."""
-
-    def __init__(self, texts: pa.Array, toxic: np.ndarray):
-        parts = [Sentences.of(texts[rows]) for rows in chunks(texts, 1 << 20)]
-        coded = pa.concat_arrays([part.words for part in parts]).dictionary_encode()
-        self.vocabulary, self.words = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        self.sentences = offsets_of(np.concatenate([np.diff(part.sentences) for part in parts]))
-        self.texts = offsets_of(np.concatenate([np.diff(part.texts) for part in parts]))
-        text_of, size = row_numbers(self.sentences[self.texts]), len(self.vocabulary)
-        self.in_toxic_text, self._toxic = toxic[text_of], toxic
-        pairs = np.sort(text_of * size + self.words)
-        self._uses = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], size)
-
-    def sentence_sums(self, by_word: np.ndarray) -> np.ndarray:
-        """Add up one value per word within each sentence."""
-        return np.add.reduceat(by_word, self.sentences[:-1], dtype=float)
-
-    def cut_out(self, words: np.ndarray, sentences: np.ndarray) -> list[np.ndarray]:
-        """Some sentences of a version of ``words``."""
-        return [words[self.sentences[at] : self.sentences[at + 1]].copy() for at in sentences]
-
-    def disguised(self, places: np.ndarray, random: np.random.Generator) -> np.ndarray:
-        """``words`` with a doubled or a random character inserted into those at ``places``."""
-        words = self.words.copy()
-        for place in places:
-            word, words[place] = self.vocabulary[words[place]], len(self.vocabulary)
-            at = random.integers(1, max(len(word), 2))
-            choices = string.ascii_lowercase + string.digits + word[at - 1 : at] * 12
-            self.vocabulary.append(word[:at] + choices[random.integers(len(choices))] + word[at:])
-        return words
-
-    def telling_words(self, limit: int) -> np.ndarray:
-        """Words that explain the toxic labels, the most convincing first.
-
-        A word's evidence is the log-likelihood ratio of its texts' labels against chance. Once a
-        word is picked its texts count for less, which exposes words that merely accompany it.
-        """
-        text, word = self._uses
-        toxic = self._toxic[text]
-        chance, against = toxic.mean(), np.bincount(word[~toxic], minlength=len(self.vocabulary))
-        support = np.bincount(word[toxic], minlength=len(against))
-        telling = (support >= _TELLING_PRECISION * (support + against))[word] & toxic
-        candidates, word = np.unique(word[telling], return_inverse=True)
-        text, against = text[telling], against[candidates]
-        unexplained, picked = np.ones(len(self._toxic)), []
-        while len(picked) < min(limit, len(candidates)):
-            support = np.bincount(word, unexplained[text])
-            share = (support + 1e-9) / (support + against + 2e-9)
-            evidence = support * np.log(share / chance)
-            evidence += against * np.log((1 - share) / (1 - chance))
-            evidence[picked] = -np.inf
-            best = evidence.argmax()
-            if support[best] < 1:
-                break
-            picked.append(best)
-            unexplained[text[word == best]] *= _EXPLAINED_WEIGHT
-        return candidates[picked]
-
-
 def _landmark_weights(
     kernel: LandmarkKernel, vocabulary: list[str], toxic: list, clean: list, cost: float
 ) -> np.ndarray:
@@ -144,48 +81,73 @@ def _landmark_weights(
     return whitening @ fit_svm(features, signs, cost)[:-1]
 
 
+class _Machine:
+    """The support vector machine for one sample that has both labels."""
+
+    def __init__(self, sample: LabelledWords, landmarks: int, cost: float, seed: int):
+        self._random = random = np.random.default_rng(seed)
+        insults, vocabulary = find_insults(sample, landmarks // 2), sample.vocabulary
+        self._insults = set(insults)
+        insulting = sample.insulting(self._insults)
+        likeness = LandmarkKernel(insults).weighted(vocabulary, np.ones(len(insults)))
+        likeness[sample.words[insulting]] = len(insults) + 1
+        closest = np.argsort(-likeness, kind="stable")[:landmarks]
+        self.kernel = LandmarkKernel([vocabulary[at] for at in closest])
+
+        versions = [sample.words, *(sample.disguised(insulting, random) for _ in range(_DISGUISES))]
+        found = random.permutation(np.flatnonzero(sample.sentence_sums(insulting)))
+        each = min(len(found), _TOXIC_SENTENCES // len(versions))
+        dealt = np.resize(found, (len(versions), each))
+        positives = [row for rows in map(sample.cut_out, versions, dealt) for row in rows]
+        # Clean sentences that resemble no insult lie far outside the margin and shape nothing.
+        clean = np.flatnonzero(sample.sentence_sums(sample.in_toxic_text) == 0)
+        hardest = np.argsort(-sample.sentence_sums(likeness[sample.words])[clean], kind="stable")
+        negatives = sample.cut_out(sample.words, clean[hardest[:_CLEAN_SENTENCES]])
+        release_memory()
+        self.weights = _landmark_weights(self.kernel, vocabulary, positives, negatives, cost)
+
+    def margins(self, sample: LabelledWords) -> tuple[np.ndarray, np.ndarray]:
+        """``_worst_margins`` and labels of all texts, and of the toxic ones again in disguise."""
+        versions = sample.words, sample.disguised(sample.insulting(self._insults), self._random)
+        values, toxic = self.kernel.weighted(sample.vocabulary, self.weights), sample.toxic
+        plain, disguised = (
+            _worst_margins(values[words], sample.sentences, sample.texts) for words in versions
+        )
+        return np.vstack([plain, disguised[toxic]]), np.append(toxic, toxic[toxic])
+
+
 def fit_toxicity(
     texts: list[str], labels: list[bool], landmarks: int = 384, cost: float = 1.0, seed: int = 0
 ) -> ToxicityModel:
     """Fit the model to a sample of labelled sentences, or of longer texts.
 
     Every sentence of a clean text is labelled clean, and those sentences of a toxic text that
-    hold a telling word are labelled toxic. These are learnt again with characters inserted into
-    those words. The landmarks are the telling words and the other words most like them. With only
-    one label or none, the model gives every text the smoothed share of toxic ones.
+    hold a word from ``find_insults`` are labelled toxic. These are learnt again with characters
+    inserted into those words. The landmarks are those words and the other words most like them.
+
+    Scores are calibrated on the margins that texts get from machines that haven't seen them, unless
+    a label has too few texts to spare any. With only one label or none, the model gives every text
+    the smoothed share of toxic ones.
     """
-    toxic = np.array(labels, bool)
+    toxic, texts = np.array(labels, bool), pa.array(texts, pa.large_string())
     if toxic.all() or not toxic.any():
         odds = (toxic.sum() + 1) / ((~toxic).sum() + 1)
         return ToxicityModel(LandmarkKernel([]), np.zeros(0), np.array([np.log(odds), 0, 0]))
-    random, sample = np.random.default_rng(seed), _Sample(pa.array(texts, pa.large_string()), toxic)
-    vocabulary = sample.vocabulary
-
-    insults = sample.telling_words(landmarks // 2)
-    by_insults = LandmarkKernel([vocabulary[at] for at in insults])
-    likeness = by_insults.weighted(vocabulary, np.ones(len(insults)))
-    likeness[insults] = len(insults) + 1
-    closest = np.argsort(-likeness, kind="stable")[:landmarks]
-    kernel = LandmarkKernel([vocabulary[at] for at in closest])
-
-    insulting = np.isin(sample.words, insults) & sample.in_toxic_text
-    versions = [sample.words]
-    versions += [sample.disguised(np.flatnonzero(insulting), random) for _ in range(_DISGUISES)]
-    found = random.permutation(np.flatnonzero(sample.sentence_sums(insulting)))
-    dealt = np.resize(found, (len(versions), min(len(found), _TOXIC_SENTENCES // len(versions))))
-    positives = [row for rows in map(sample.cut_out, versions, dealt) for row in rows]
-    # Clean sentences that resemble no insult lie far outside the margin and would shape nothing.
-    clean = np.flatnonzero(sample.sentence_sums(sample.in_toxic_text) == 0)
-    hardest = np.argsort(-sample.sentence_sums(likeness[sample.words])[clean], kind="stable")
-    negatives = sample.cut_out(sample.words, clean[hardest[:_CLEAN_SENTENCES]])
-    weights = _landmark_weights(kernel, vocabulary, positives, negatives, cost)
-
-    values = kernel.weighted(vocabulary, weights)
-    plain, disguised = (
-        _worst_margins(values[words], sample.sentences, sample.texts) for words in versions[:2]
-    )
-    curve = fit_platt(np.vstack([plain, disguised[toxic]]), np.append(toxic, toxic[toxic]))
-    return ToxicityModel(kernel, weights, curve)
+
+    def part(chosen: np.ndarray) -> LabelledWords:
+        return LabelledWords(texts.filter(chosen), toxic[chosen])
+
+    machine = _Machine(LabelledWords(texts, toxic), landmarks, cost, seed)
+    if min(toxic.sum(), (~toxic).sum()) < _CALIBRATION_FOLDS:
+        scored = [machine.margins(LabelledWords(texts, toxic))]
+    else:
+        folds = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % _CALIBRATION_FOLDS
+        scored = [
+            _Machine(part(folds != fold), landmarks, cost, seed).margins(part(folds == fold))
+            for fold in range(_CALIBRATION_FOLDS)
+        ]
+    curve = fit_platt(*map(np.concatenate, zip(*scored)))
+    return ToxicityModel(machine.kernel, machine.weights, curve)
 
 
 def train_toxicity_model(
