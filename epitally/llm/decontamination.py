@@ -2,8 +2,8 @@
 
 Windows of an item's size are embedded by CGK walks and looked up in bit-sampling hash tables of
 the items (see ``cgk``). Each collision names an item, whose edit distance is then computed
-exactly. Before that, a lossless screen spares the embedding of windows that hold too few of the
-benchmark's character grams to be close to any item. Documents are never shuffled.
+exactly. Before that, a lossless screen spares the embedding of windows whose character grams are
+too foreign to the benchmark for them to be close to any item. The search never shuffles documents.
 """
 
 from __future__ import annotations
@@ -12,14 +12,18 @@ import math
 from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import WordFolder, gram_hashes, per_text, ranges
+from epitally.llm.arrays import WordFolder, gram_hashes, per_text, ranges, run_offsets
 from epitally.llm.cgk import WalkHashes, hashes_for_recall, symbols_of
+from epitally.llm.columns import unused_name
+from epitally.operators.joins import lookup_join
 from epitally.workspace import checkpoint
 
 _MATCHES = "array<struct<item_id: long, edits: int>>"
@@ -49,6 +53,12 @@ def edits_to_substring(item: str, text: str) -> int:
     return fewest
 
 
+def _has_most_pieces(item: str, text: str, edits: int) -> bool:
+    """Whether ``text`` has all pieces of ``item`` but ``edits`` of them, as a close copy must."""
+    step = max(len(item) // (2 * edits + 1), 1)
+    return sum(item[at : at + step] not in text for at in range(0, len(item), step)) <= edits
+
+
 def _as_text(codes: np.ndarray) -> str:
     return codes.tobytes().decode("utf-32-le")
 
@@ -100,6 +110,27 @@ class _WindowTables:
         earliest = np.maximum(earliest, np.append(0, latest + 1)[:-1])
         return ranges(earliest, latest + 1 - earliest)
 
+    def within_edits(self, starts: np.ndarray, known_grams: np.ndarray, gram: int) -> np.ndarray:
+        """The windows whose unknown grams lie so close together that the edits could spoil them.
+
+        Each edit is spent on the first unknown gram that is left, and the ``gram`` from there on.
+        """
+        runs = run_offsets(known_grams - np.arange(len(known_grams)))
+        run_starts = np.append(-1, known_grams[runs[:-1]])
+        run_ends = np.append(0, known_grams[runs[1:] - 1] + 1)
+
+        def next_unknown(places: np.ndarray) -> np.ndarray:
+            return np.maximum(places, run_ends[np.searchsorted(run_starts, places, "right") - 1])
+
+        # Windows that start in one run of known grams reach equally far.
+        reach = next_unknown(starts)
+        alike = run_offsets(reach)
+        reach = reach[alike[:-1]]
+        for _ in range(self.edits):
+            reach = next_unknown(reach + gram)
+        # Deletions shorten a copy, so the window's last grams may lie behind it.
+        return starts[reach.repeat(np.diff(alike)) > starts + self.length - self.edits - gram]
+
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[_Passage, int]]:
         """Each passage and window start that share a key in some table."""
         batch = max(_WALKS_AT_ONCE // self.hashes.walks, 1)
@@ -143,7 +174,8 @@ class BenchmarkIndex:
         known = np.flatnonzero(sizes != 0)
         sizes, symbols, spans = sizes[known], symbols_of(codes), []
         for number, tables in enumerate(self._tables):
-            starts = tables.windows(known[sizes & (1 << number % 16) != 0], self._gram)
+            grams = known[sizes & (1 << number % 16) != 0]
+            starts = tables.within_edits(tables.windows(grams, self._gram), grams, self._gram)
             for passage, start in tables.collisions(symbols, starts):
                 length = len(self._items[passage.item])
                 begin, slack = start - passage.offset, length // 4 + int(self._edit_rate * length)
@@ -163,9 +195,11 @@ class BenchmarkIndex:
             item = self._items[number]
             first, last = np.searchsorted(offsets[:-1], [begin, end], side="right") - 1
             for text in range(first, last + 1):
-                stretch = codes[max(begin, offsets[text]) : min(end, offsets[text + 1])]
-                edits = edits_to_substring(item, _as_text(stretch))
-                if edits <= found[text].get(number, self._edit_rate * len(item)):
+                stretch = _as_text(codes[max(begin, offsets[text]) : min(end, offsets[text + 1])])
+                allowed = found[text].get(number, int(self._edit_rate * len(item)))
+                if not _has_most_pieces(item, stretch, allowed):
+                    continue
+                if (edits := edits_to_substring(item, stretch)) <= allowed:
                     found[text][number] = edits
         rows = [[(self._ids[number], edits) for number, edits in row.items()] for row in found]
         return pa.array(rows, pa.list_(pa.struct({"item_id": pa.int64(), "edits": pa.int32()})))
@@ -198,6 +232,19 @@ def _item_blocks(
             yield [rows[number].item_id for number in usable], [folded[number] for number in usable]
 
 
+def _matches_by_block(docs: DataFrame, indexes: Iterator[BenchmarkIndex]) -> DataFrame:
+    """Add ``matches``, null if there are none. A pass stores only its hits, by a text's digest."""
+    key, digest = unused_name(docs, "digest"), F.unhex(F.sha2("text", 256))
+    hits = []
+    for index in indexes:
+        found = docs.select("text", F.explode(index.matches()).alias("match"))
+        hits.append(checkpoint(found.select(digest.alias(key), "match").distinct()))
+    by_text = reduce(DataFrame.union, hits).groupBy(key)
+    by_text = checkpoint(by_text.agg(F.collect_list("match").alias("matches")))
+    keyed = docs.drop("matches").withColumn(key, digest)
+    return lookup_join(keyed, by_text, [key], "left").drop(key)
+
+
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -214,7 +261,8 @@ def find_contamination(
     character away. No match is false. Copies that use up all those edits are found with
     probability ``recall``, closer ones more often, and unedited ones always. Higher edit rates
     weaken the screen and need more walks, so they cost far more. A benchmark of more than
-    ``block_chars`` characters is searched for block by block, in one pass each.
+    ``block_chars`` characters is searched for block by block, in one pass each; only the hits are
+    stored, and then joined to the documents.
 
     Null and empty texts match nothing. Items that are null or shorter than ``min_item_chars``
     would match by chance and are ignored. Repeated items count once, and repeated documents each
@@ -223,11 +271,15 @@ def find_contamination(
     """
     if not 0 <= edit_rate <= 0.25:
         raise ValueError("the edit rate must be between 0 and 0.25")
-    marked = docs.withColumn("matches", F.array().cast(_MATCHES))
-    for block, (ids, items) in enumerate(_item_blocks(benchmark, min_item_chars, block_chars)):
-        marked = checkpoint(marked) if block else marked
-        found = BenchmarkIndex(ids, items, edit_rate, recall, seed).matches()
-        marked = marked.withColumn("matches", F.sort_array(F.concat("matches", found)))
+    blocks = _item_blocks(benchmark, min_item_chars, block_chars)
+    first_blocks, none = list(islice(blocks, 2)), F.array().cast(_MATCHES)
+    indexes = (BenchmarkIndex(*one, edit_rate, recall, seed) for one in chain(first_blocks, blocks))
+    if len(first_blocks) > 1:
+        marked = _matches_by_block(docs, indexes)
+    else:
+        marked = docs.withColumn("matches", next(indexes).matches() if first_blocks else none)
+    in_order = F.sort_array(F.array_distinct(F.coalesce("matches", none)))
+    marked = marked.withColumn("matches", in_order)
     return marked.withColumn("contaminated", F.size("matches") > 0)
 
 

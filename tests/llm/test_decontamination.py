@@ -8,8 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from epitally.llm import decontamination
+from epitally.llm.arrays import code_points
 from epitally.llm.cgk import WalkHashes
 from epitally.llm.decontamination import drop_contaminated, edits_to_substring, find_contamination
+from epitally.sources import files
+from epitally.workspace import shared_root
 from tests.build import frame
 from tests.compare import plan_of
 from tests.llm.corpus import (
@@ -79,6 +83,21 @@ def test_the_screen_passes_a_copy_whose_edits_spoil_the_most_grams(spark):
     assert matches(spark, copies, items) == [{number: 2 + number} for number in range(10)]
 
 
+def test_the_screen_loses_no_copy_wherever_its_edits_fall(monkeypatch):
+    def every_window(tables, symbols, starts):
+        return ((passage, int(start)) for passage in tables.passages for start in starts)
+
+    monkeypatch.setattr(decontamination._WindowTables, "collisions", every_window)
+    chance = random.Random(2)
+    for length in (20, 39, 40, 100, 260):
+        item = prose(length, 99)[:length]
+        copies = [edited(item, length // 20, chance) for _ in range(300)]
+        copies += [item[length // 20 :], item[: -(length // 20)]]
+        index = decontamination.BenchmarkIndex([0], [code_points([item])[0]], 0.05, 0.95, seed=0)
+        found = index.search(*code_points([f"{'0' * 99}{copy}{'1' * 400}" for copy in copies]))
+        assert all(found.to_pylist())
+
+
 def test_what_counts_as_a_copy(spark):
     item, long_item = prose(1, 30) + " straße", prose(2, 400)
     expected = {
@@ -100,9 +119,19 @@ def test_a_large_benchmark_is_searched_in_blocks(spark):
     assert found == [*({number: 0} for number in range(12)), dict.fromkeys(range(12), 0), {}]
 
 
-def test_odd_rows_and_items(spark):
+def test_blocks_store_their_hits_and_not_the_documents(spark, as_if_huge):
+    items = [prose(seed, 12) for seed in range(6)]
+    texts = [items[0]] * 20 + [prose(seed, 20_000) for seed in range(100, 110)]
+    before = files.size(spark, shared_root(spark))
+    found = find_contamination(documents(spark, texts), benchmark(spark, items), block_chars=200)
+    assert bag(found.filter("contaminated"), "doc_id") == bag(zip(range(20)))
+    assert files.size(spark, shared_root(spark)) - before < len(texts[-1])
+
+
+@pytest.mark.parametrize("block_chars", [2_000_000, 100])
+def test_odd_rows_and_items(spark, block_chars):
     items = benchmark(spark, [None, "", "one", prose(6, 30), prose(3, 30)])
-    found = find_contamination(odd_documents(spark), items.union(items))
+    found = find_contamination(odd_documents(spark), items.union(items), block_chars=block_chars)
     assert bag(found.filter("contaminated"), "doc_id") == {(-7,): 3, (None,): 1}
     assert max(len(row.matches) for row in found.select("matches").collect()) == 1
     assert_extras_pass_through(found, "matches", "contaminated")
