@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import run_offsets
+from epitally.llm.arrays import offsets_of, run_offsets
 
 REQUESTS = "kind int, sender int, node int, gaps binary, counts binary"
 MAX_FAN_OUT = 4096
@@ -28,37 +28,55 @@ _ANSWERS = "kind int, sender int, node int, counts binary"
 _MAX_TASKS = 100_000
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """Compress 64-bit numbers by planes of bytes, so that their leading zeros cost nothing."""
-    planes = numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=planes.size)
-    end_plane = zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    parts = [stream.compress(plane.tobytes()) + stream.flush(end_plane) for plane in planes]
-    return b"".join(parts) + stream.flush()
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """A message per row of a ragged array: its width in bytes, and that many compressed planes."""
+    numbers = numbers.astype("<u8")
+    largest = np.maximum.reduceat(numbers, offsets[:-1]).tolist()
+    planes = numbers.view(np.uint8).reshape(-1, 8).T.copy()
+    compressor, end_plane = zstandard.ZstdCompressor(level=1), zstandard.COMPRESSOBJ_FLUSH_BLOCK
 
+    def message(start: int, end: int, highest: int) -> bytes:
+        *lower, top = used = planes[: max((highest.bit_length() + 7) // 8, 1), start:end]
+        stream = compressor.compressobj(size=used.size)
+        parts = [stream.compress(plane) + stream.flush(end_plane) for plane in lower]
+        return b"".join([bytes([len(used)]), *parts, stream.compress(top), stream.flush()])
 
-def _unpacked(messages: pa.ChunkedArray) -> list[np.ndarray]:
-    planes = (np.frombuffer(zstandard.decompress(one), np.uint8) for one in messages.to_pylist())
-    return [plane.reshape(8, -1).T.copy().view("<u8").ravel() for plane in planes]
+    return pa.array(map(message, offsets.tolist(), offsets[1:].tolist(), largest), pa.binary())
+
+
+def _unpacked(messages: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The inverse of ``_packed``."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    rows = [
+        np.frombuffer(decompress(message[1:]), np.uint8).reshape(message[0], -1)
+        for message in messages.to_pylist()
+    ]
+    offsets = offsets_of([row.shape[1] for row in rows])
+    planes = np.zeros((8, offsets[-1]), np.uint8)
+    for row, start in zip(rows, offsets.tolist()):
+        planes[: len(row), start : start + row.shape[1]] = row
+    return planes.T.copy().view("<u8").ravel(), offsets
 
 
 def answered_counts(answers: pa.Table) -> np.ndarray:
     """The totals for one sender's keys of one kind, in ascending order of the keys."""
-    return np.concatenate([np.empty(0, np.uint64), *_unpacked(answers.sort_by("node")["counts"])])
+    return _unpacked(answers.sort_by("node")["counts"])[0]
 
 
 class _Merged:
     """The distinct ``keys`` of the requests to one node, and their summed ``counts``."""
 
     def __init__(self, requests: pa.Table):
-        asked = [np.cumsum(gaps) for gaps in _unpacked(requests["gaps"])]
-        self.keys, self._numbers = np.unique(np.concatenate(asked), return_inverse=True)
-        self.counts = np.bincount(self._numbers, np.concatenate(_unpacked(requests["counts"])))
-        self._ends, self._senders = np.cumsum(list(map(len, asked))), requests.select(range(3))
+        gaps, self._offsets = _unpacked(requests["gaps"])
+        # Each message's sums start anew. Totals may wrap around, which the subtraction undoes.
+        asked, firsts = np.cumsum(gaps), self._offsets[:-1]
+        asked -= (asked[firsts] - gaps[firsts]).repeat(np.diff(self._offsets))
+        self.keys, self._numbers = np.unique(asked, return_inverse=True)
+        self.counts = np.bincount(self._numbers, _unpacked(requests["counts"])[0])
+        self._senders = requests.select(range(3))
 
     def answers(self, totals: np.ndarray) -> pa.Table:
-        parts = np.split(totals[self._numbers], self._ends[:-1])
-        return self._senders.append_column("counts", pa.array(map(_packed, parts), pa.binary()))
+        return self._senders.append_column("counts", _packed(totals[self._numbers], self._offsets))
 
 
 def _answer(requests: pa.Table) -> pa.Table:
@@ -98,15 +116,16 @@ class CountExchange:
         first_node = kind * self._nodes_per_kind + sender % self._nodes_per_kind
         first_node -= first_node % key_ranges
         nodes = first_node + ((keys >> self._key_bits[kind] - 32) * key_ranges >> 32)
-        starts = run_offsets(nodes)[:-1]
-        gaps = (np.diff(part, prepend=np.uint64(0)) for part in np.split(keys, starts[1:]))
+        offsets, gaps = run_offsets(nodes), np.diff(keys, prepend=np.uint64(0))
+        starts = offsets[:-1]
+        gaps[starts] = keys[starts]
         return pa.table(
             {
                 "kind": np.full(len(starts), kind, np.int32),
                 "sender": np.full(len(starts), sender, np.int32),
                 "node": nodes[starts].astype(np.int32),
-                "gaps": list(map(_packed, gaps)),
-                "counts": list(map(_packed, np.split(counts, starts[1:]))),
+                "gaps": _packed(gaps, offsets),
+                "counts": _packed(counts, offsets),
             }
         )
 
