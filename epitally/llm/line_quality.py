@@ -15,19 +15,25 @@ from pyspark.sql import functions as F
 from epitally.functions.arrays import count_at_most
 from epitally.llm.columns import WORD, text_or_empty, unused_name, with_fields, words
 from epitally.operators.joins import lookup_join
-from epitally.workspace import checkpoint
+from epitally.sources import files
+from epitally.workspace import checkpoint, scratch_folder
 
 _SYMBOL = r"[#*$%&|<>]"
 _WINDOW_WORDS = 5
+_END_CHARS = 32
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """The limits of ``assess_quality``.
 
-    A line is boilerplate if it is in more than ``max_line_documents`` of a host's documents and in
-    more than ``max_line_share`` of them. The share also bounds a host's list of such lines, to
-    its mean number of lines per document divided by that share.
+    A line is boilerplate if it is in more than ``max_line_documents`` of a host's documents,
+    however large the host. Lines of at most ``short_line_chars`` characters recur by chance, so
+    they must also be in more than ``max_line_share`` of them.
+
+    A document is a near copy if at most ``max_own_share`` of its words are in lines of its own,
+    which neither begin nor end like a line of more than ``max_line_documents`` documents. It keeps
+    the lines that are mostly found in near copies of one text, so these don't empty each other.
     """
 
     max_line_documents: int = 5
@@ -35,6 +41,8 @@ class QualityRules:
     min_words: int = 10
     max_repeat_pct: int = 20
     min_kept_share: float = 0.25
+    short_line_chars: int = 10
+    max_own_share: float = 0.05
 
     def __post_init__(self):
         if not 0 < self.max_line_share <= 1:
@@ -46,11 +54,30 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _line_hashes(text: Column) -> Column:
-    """A hash of each line that ignores case, digits' values and spacing; null for a blank line."""
+def _lines(text: Column) -> Column:
+    """The ``place``, ``chars``, ``words`` and ``keys`` of each line that isn't blank.
+
+    The keys are hashes of the line, its opening and its end. They ignore case, digits' values and
+    spacing. An edited line mostly keeps one of the last two.
+    """
+
+    def described(line: Column, place: Column) -> Column:
+        parts = line, F.left(line, F.lit(_END_CHARS)), F.right(line, F.lit(_END_CHARS))
+        spaces = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" ")))
+        return F.struct(
+            place.alias("place"),
+            F.length(line).alias("chars"),
+            (spaces + 1).alias("words"),
+            F.array(*(F.xxhash64(F.lit(n), part) for n, part in enumerate(parts))).alias("keys"),
+        )
+
     spaced = F.regexp_replace(F.lower(text), r"[ \t\x0B-\x0D]{2,}|[\t\x0B-\x0D]", " ")
     lines = F.transform(F.split(F.regexp_replace(spaced, "[0-9]+", "0"), "\n"), lambda x: F.trim(x))
-    return F.transform(lines, lambda line: F.when(line != "", F.xxhash64(line)))
+    return F.filter(F.transform(lines, described), lambda line: line["chars"] > 0)
+
+
+def _words_in(lines: str) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda n, line: n + line["words"])
 
 
 def _is_among(value: Column, ascending: Column) -> Column:
@@ -110,36 +137,73 @@ def text_statistics(text: Column) -> Column:
     return _using(words(text), counts)
 
 
-def boilerplate_lines(docs: DataFrame, host: Column, rules: QualityRules) -> DataFrame:
-    """The hashes of each ``host`` and ``line`` above the limits, with its ``documents``.
+def _stored_lines(docs: DataFrame, host: Column) -> DataFrame:
+    """Each text's ``host``, ``document`` and ``lines``, stored so that texts are parsed once."""
+    texts = docs.select(
+        host.alias("host"),
+        F.xxhash64("text").alias("document"),
+        _lines(text_or_empty()).alias("lines"),
+    )
+    location = files.child(scratch_folder(docs.sparkSession, "lines"), "hashes")
+    texts.write.parquet(location)
+    return docs.sparkSession.read.schema(texts.schema).parquet(location)
 
-    Documents with the same text count as one, so mere copies don't turn a text into boilerplate.
-    """
-    # Every document also lists a null line, whose count is then the size of its host.
-    listed = F.array_union(_line_hashes(text_or_empty()), F.array(F.lit(None).cast("long")))
-    lines = docs.select(host.alias("host"), F.xxhash64("text").alias("document"), "text")
-    lines = lines.select("host", "document", F.explode(listed).alias("line"))
-    counts = lines.groupBy("host", "line").agg(F.count_distinct("document").alias("documents"))
+
+def _repeated_keys(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each ``host`` and ``key`` in too many ``documents``; ``common`` if above the share too."""
+    # Every document also lists a null key, whose count is then the size of its host.
+    listed = F.array_union(F.flatten("lines.keys"), F.array(F.lit(None).cast("long")))
+    keys = texts.select("host", "document", F.explode(listed).alias("key"))
+    counts = keys.groupBy("host", "key").agg(F.count_distinct("document").alias("documents"))
     frequent = checkpoint(counts.filter(F.col("documents") > rules.max_line_documents))
-    sizes = frequent.filter(F.isnull("line")).select("host", F.col("documents").alias("size"))
-    sized = lookup_join(frequent.dropna(subset="line"), sizes, ["host"])
-    return sized.filter(F.col("documents") > rules.max_line_share * F.col("size")).drop("size")
+    sizes = frequent.filter(F.isnull("key")).select("host", F.col("documents").alias("size"))
+    sized = lookup_join(frequent.dropna(subset="key"), sizes, ["host"])
+    common = F.col("documents") > rules.max_line_share * F.col("size")
+    return sized.select("host", "key", "documents", common.alias("common"))
 
 
-def _without_lines(text: Column, unwanted: Column) -> Column:
-    def split_up(lines: Column) -> Column:
-        kept = F.filter(lines, lambda line: ~line["removed"])["text"]
-        removed = F.filter(lines, lambda line: line["removed"])["text"]
-        return F.struct(
-            F.array_join(kept, "\n").alias("clean_text"),
-            F.size(removed).cast("long").alias("n_removed_lines"),
-            F.size(words(F.array_join(removed, " "))).cast("long").alias("n_removed_words"),
-        )
+def _repeated_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
+    """Each distinct text's lines above the limits, with its ``family`` if it is a near copy.
 
-    def judge(line: Column, line_hash: Column) -> Column:
-        return F.struct(line.alias("text"), _is_among(line_hash, unwanted).alias("removed"))
+    A family is known by the openings of its two longest shared lines.
+    """
+    lines = texts.withColumn("total", _words_in("lines"))
+    lines = lines.select("host", "document", "total", F.inline("lines"))
+    keys = lines.select("*", F.posexplode("keys").alias("part", "key"))
+    keys = keys.withColumn("opening", F.col("keys")[1]).drop("keys")
+    hits = lookup_join(keys, _repeated_keys(texts, rules), ["host", "key"])
+
+    above = (F.col("part") == 0) & (F.col("common") | (F.col("chars") > rules.short_line_chars))
+    by_text = hits.groupBy("host", "document", "total").agg(
+        F.collect_set(F.struct("words", "place", "opening")).alias("shared"),
+        F.collect_set(F.when(above, F.struct("place", "words", "key", "documents"))).alias("lines"),
+    )
+    near_copy = F.col("total") - _words_in("shared") <= rules.max_own_share * F.col("total")
+    longest = F.slice(F.sort_array("shared", asc=False), 1, 2)
+    family = F.when(near_copy, F.xxhash64(F.sort_array(longest["opening"]))).alias("family")
+    by_text = by_text.filter(F.size("lines") > 0).select("host", "document", family, "lines")
+    return checkpoint(by_text).select("host", "document", "family", F.inline("lines"))
 
-    return _using(F.zip_with(F.split(text, "\n"), _line_hashes(text), judge), split_up)
+
+def boilerplate_lines(docs: DataFrame, host: Column, rules: QualityRules) -> DataFrame:
+    """By the hashes of ``host`` and ``document``: the ``places`` and ``words`` of lines to remove.
+
+    Documents with the same text count as one, so mere copies don't turn a text into boilerplate.
+    Lines are joined one by one to their counts, so a host may repeat any number of them.
+    """
+    lines = _repeated_lines(_stored_lines(docs, host), rules)
+    families = lines.dropna(subset="family").groupBy("host", "key", "documents", "family").count()
+    copied = families.filter(2 * F.col("count") > F.col("documents"))
+    copied = checkpoint(copied.select("host", "key", F.lit(True).alias("copied")))
+    lines = lookup_join(lines, copied, ["host", "key"], "left")
+    by_text = lines.filter(F.isnull("family") | F.isnull("copied")).groupBy("host", "document")
+    places = F.sort_array(F.collect_list("place")).alias("places")
+    return checkpoint(by_text.agg(places, F.sum("words").alias("words")))
+
+
+def _without_lines(text: Column, places: Column) -> Column:
+    kept = F.filter(F.split(text, "\n"), lambda _, place: ~_is_among(place, places))
+    return F.when(places.isNull(), text).otherwise(F.array_join(kept, "\n"))
 
 
 def assess_quality(
@@ -156,12 +220,20 @@ def assess_quality(
     Repeated rows each keep their row, and an empty table stays empty. Other columns pass through;
     the new ones replace columns of the same names.
     """
-    host_key, unwanted = unused_name(docs, "host_key"), unused_name(docs, "unwanted")
-    lists = boilerplate_lines(docs, F.xxhash64(host), rules).groupBy(F.col("host").alias(host_key))
-    lists = checkpoint(lists.agg(F.sort_array(F.collect_list("line")).alias(unwanted)))
-    rows = lookup_join(docs.withColumn(host_key, F.xxhash64(host)), lists, [host_key], "left")
-    rows = with_fields(rows, _without_lines(text_or_empty(), F.col(unwanted)))
-    rows = with_fields(rows.drop(host_key, unwanted), text_statistics(text_or_empty()))
+    stems = "host_key", "text_key", "unwanted", "unwanted_words", "statistics"
+    host_key, text_key, places, lost, counts = working = [unused_name(docs, x) for x in stems]
+    keys = {host_key: F.xxhash64(host), text_key: F.xxhash64("text")}
+    unwanted = boilerplate_lines(docs, keys[host_key], rules).toDF(*keys, places, lost)
+    # Counting comes before the join, so texts pass through it only if the caller reads them.
+    rows = docs.withColumns({**keys, counts: text_statistics(text_or_empty())})
+    rows = lookup_join(rows, unwanted, list(keys), "left").withColumns(
+        {
+            "clean_text": _without_lines(text_or_empty(), F.col(places)),
+            "n_removed_lines": F.zeroifnull(F.array_size(places)).cast("long"),
+            "n_removed_words": F.zeroifnull(F.col(lost)),
+        }
+    )
+    rows = with_fields(rows, F.col(counts)).drop(*working)
 
     total = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_pct * total

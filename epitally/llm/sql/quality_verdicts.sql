@@ -16,12 +16,33 @@ WITH docs AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
            trim(regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'),
                                '[0-9]+', '0', 'g'), ' ') AS normal
-    FROM (SELECT doc_id, source, hash(text) AS content, unnest(string_split(body, chr(10))) AS line
+    FROM (SELECT doc_id, source, hash(text) AS content, unnest(string_split(body, chr(10))) AS line,
+                 generate_subscripts(string_split(body, chr(10)), 1) AS place
           FROM docs)
-), judged AS (
-    SELECT *, line_words > 0 AND count(DISTINCT content) OVER (PARTITION BY source, normal)
-              > greatest(5, 0.005 * count(DISTINCT content) OVER (PARTITION BY source)) AS removed
+), counted AS (
+    SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normal) AS holders,
+           count(DISTINCT content) OVER (PARTITION BY source) AS host_size,
+           line_words > 0 AND greatest(
+               count(DISTINCT content) OVER (PARTITION BY source, left(normal, 32)),
+               count(DISTINCT content) OVER (PARTITION BY source, right(normal, 32))) > 5 AS shared
     FROM lines
+), near_copies AS (
+    SELECT source, content,
+           list_sort((list(left(normal, 32) ORDER BY line_words DESC, place DESC)
+                      FILTER (shared))[1:2]) AS kin
+    FROM (SELECT DISTINCT source, content, place, normal, line_words, shared FROM counted)
+    GROUP BY source, content
+    HAVING coalesce(sum(line_words) FILTER (NOT shared), 0) <= 0.05 * sum(line_words)
+), related AS (
+    SELECT c.*, kin, count(DISTINCT n.content) OVER (PARTITION BY c.source, normal, kin) AS members
+    FROM counted c
+    LEFT JOIN near_copies n ON c.source IS NOT DISTINCT FROM n.source AND c.content = n.content
+), judged AS (
+    SELECT *, line_words > 0 AND holders > 5
+              AND (length(normal) > 10 OR holders > 0.005 * host_size)
+              AND (kin IS NULL OR 2 * max(members) OVER (PARTITION BY source, normal) <= holders)
+              AS removed
+    FROM related
 ), by_document AS (
     SELECT doc_id,
            count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0)

@@ -76,6 +76,29 @@ def test_a_line_must_also_exceed_the_share(spark):
         assert assessed.filter("n_removed_lines > 0").count() == removed
 
 
+def test_a_large_host_loses_long_lines_below_the_share(spark, as_if_huge):
+    passage = prose(-1, 40)
+    texts = [f"{prose(10 + n, 20)}\nYes.\n{passage}" for n in range(6)] + [passage]
+    docs = documents(spark, texts + [prose(100 + n, 10) for n in range(1500)])
+    changed = assess_quality(docs).filter("n_removed_lines > 0")
+    expected = [(f"{prose(10 + n, 20)}\nYes.", True) for n in range(6)] + [("", False)]
+    assert bag(changed, "clean_text", "kept") == bag(expected)
+
+
+def test_near_copies_keep_their_text_and_lose_the_footer(spark):
+    lines = [prose(500 + n, 20 + 2 * n) for n in range(8)]
+    copies = ["\n".join(lines).replace(line, f"{line} edited") for line in lines]
+    texts = copies + [prose(n, 30) for n in range(10)]
+    docs = documents(spark, [f"{text}\nAll rights reserved." for text in texts])
+    assert bag(keep_good_documents(docs), "text") == bag(zip(texts))
+
+
+def test_texts_made_of_stock_lines_are_no_near_copies(spark):
+    chance, stock = random.Random(0), [prose(n, 12 + n) for n in range(20)]
+    docs = documents(spark, ["\n".join(chance.sample(stock, 3)) for _ in range(200)])
+    assert keep_good_documents(docs).count() == 0
+
+
 def test_depleted_documents_are_rejected(spark):
     menu = "\n".join(prose(1000 + line, 3) for line in range(20))
     docs = documents(spark, [f"{menu}\n{prose(n, n)}" for n in (0, 9, 19, 20, 50, 80)])
