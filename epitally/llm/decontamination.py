@@ -2,8 +2,8 @@
 
 Windows of an item's size are embedded by CGK walks and looked up in bit-sampling hash tables of
 the items (see ``cgk``). Each collision names an item, whose edit distance is then computed
-exactly. Before that, a lossless screen spares the embedding of windows whose character grams are
-too foreign to the benchmark for them to be close to any item. The search never shuffles documents.
+exactly. Before that, a lossless screen spares the embedding of windows that hold too few pieces of
+any one item, in their places, to be close to it. The search never shuffles documents.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.arrays import WordFolder, gram_hashes, per_text, ranges, run_offsets
+from epitally.llm.arrays import WordFolder, gram_hashes, offsets_of, per_text, ranges, run_offsets
 from epitally.llm.cgk import WalkHashes, hashes_for_recall, symbols_of
 from epitally.llm.columns import unused_name
 from epitally.operators.joins import lookup_join
@@ -29,7 +29,9 @@ from epitally.workspace import checkpoint
 _MATCHES = "array<struct<item_id: long, edits: int>>"
 _LONGEST_WINDOW = 512
 _SIZE_RATIO = 1.25
-_LONGEST_GRAM = 12
+_LONGEST_PIECE = 12
+_PIECES_PER_EDIT = 1.25
+_HITS_AT_ONCE = 1 << 17
 _WALKS_AT_ONCE = 1 << 16
 
 
@@ -94,43 +96,11 @@ class _WindowTables:
     def __init__(self, passages: list[_Passage], edit_rate: float, recall: float, seed: int):
         strings = [symbols_of(passage.codes) for passage in passages]
         self.passages = passages
-        self.length, self.edits = len(strings[0]), int(edit_rate * len(strings[-1]))
         self.hashes: WalkHashes = hashes_for_recall(strings, edit_rate, recall, seed)
         keys = self.hashes.keys_of_strings(strings).ravel()
         order = np.argsort(keys)
         self._keys, self._owners = keys[order], (order % len(passages)).astype(np.int32)
 
-    def windows(self, known_grams: np.ndarray, gram: int) -> np.ndarray:
-        """The starts of all windows with enough known grams: an edit spoils at most ``gram``."""
-        needed = self.length - gram + 1 - self.edits * gram
-        earliest = known_grams[needed - 1 :] - (self.length - gram)
-        latest = known_grams[: len(earliest)]
-        possible = earliest <= latest
-        earliest, latest = earliest[possible], latest[possible]
-        earliest = np.maximum(earliest, np.append(0, latest + 1)[:-1])
-        return ranges(earliest, latest + 1 - earliest)
-
-    def within_edits(self, starts: np.ndarray, known_grams: np.ndarray, gram: int) -> np.ndarray:
-        """The windows whose unknown grams lie so close together that the edits could spoil them.
-
-        Each edit is spent on the first unknown gram that is left, and the ``gram`` from there on.
-        """
-        runs = run_offsets(known_grams - np.arange(len(known_grams)))
-        run_starts = np.append(-1, known_grams[runs[:-1]])
-        run_ends = np.append(0, known_grams[runs[1:] - 1] + 1)
-
-        def next_unknown(places: np.ndarray) -> np.ndarray:
-            return np.maximum(places, run_ends[np.searchsorted(run_starts, places, "right") - 1])
-
-        # Windows that start in one run of known grams reach equally far.
-        reach = next_unknown(starts)
-        alike = run_offsets(reach)
-        reach = reach[alike[:-1]]
-        for _ in range(self.edits):
-            reach = next_unknown(reach + gram)
-        # Deletions shorten a copy, so the window's last grams may lie behind it.
-        return starts[reach.repeat(np.diff(alike)) > starts + self.length - self.edits - gram]
-
     def collisions(self, symbols: np.ndarray, starts: np.ndarray) -> Iterator[tuple[_Passage, int]]:
         """Each passage and window start that share a key in some table."""
         batch = max(_WALKS_AT_ONCE // self.hashes.walks, 1)
@@ -146,6 +116,64 @@ class _WindowTables:
                 yield self.passages[number], int(start)
 
 
+class _PieceScreen:
+    """Finds where copies may start, by cutting each passage into more pieces than it has edits.
+
+    An edit spoils one piece at most, and moves those behind it by one place at most. So a copy has
+    all the other pieces, and the starts that they point to lie within its edits of each other.
+    """
+
+    def __init__(self, groups: list[list[_Passage]], edit_rate: float):
+        strings = [passage.codes for group in groups for passage in group]
+        lengths = np.array(list(map(len, strings)))
+        self._groups = offsets_of(list(map(len, groups)))
+        self._edits = (edit_rate * lengths).astype(int)
+        selective = int(1 / max(_PIECES_PER_EDIT * edit_rate, 1 / _LONGEST_PIECE))
+        self._chars = min(selective, int((lengths // (self._edits + 1)).min()))
+        pieces = lengths // self._chars
+        self._intact = pieces - self._edits
+        self._bits = min(int(pieces.sum()).bit_length() + 6, 22)
+        slots = np.concatenate([self._slots(codes)[:: self._chars] for codes in strings])
+        self._firsts = offsets_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
+        self._known = np.diff(self._firsts) > 0
+        # Adding the place of a hit gives the passage in the high bits and its start in the low.
+        passages = np.arange(len(strings)).repeat(pieces) << 32
+        places = self._chars * ranges(np.zeros(len(strings), int), pieces)
+        self._votes = (passages + _LONGEST_WINDOW - places)[np.argsort(slots)]
+
+    def _slots(self, codes: np.ndarray) -> np.ndarray:
+        return deque(gram_hashes(codes, self._chars), 1).pop() >> (32 - self._bits)
+
+    def _agreeing(self, votes: np.ndarray) -> np.ndarray:
+        """Passages and the earliest and latest starts on which enough of the sorted votes agree."""
+        edges = np.searchsorted(votes, np.arange(len(self._edits) + 1) << 32)
+        edits, intact = self._edits.repeat(np.diff(edges)), self._intact.repeat(np.diff(edges))
+        lasts = np.arange(len(votes)) + intact - 1
+        spread = np.append(votes, 1 << 62).take(lasts, mode="clip") - votes
+        close = np.flatnonzero(spread <= edits)
+        passage, start = np.divmod(votes[close], 1 << 32)
+        start -= _LONGEST_WINDOW
+        return np.stack([passage, start + spread[close] - edits[close], start + edits[close]])
+
+    def windows(self, codes: np.ndarray) -> Iterator[np.ndarray]:
+        """For each group of passages, the ascending places at which a copy of one may start."""
+        slots = self._slots(codes)
+        places = np.flatnonzero(self._known.take(slots))
+        firsts = self._firsts.take(slots := slots[places])
+        hits = self._firsts.take(slots + 1) - firsts
+        edges, spans = run_offsets(offsets_of(hits)[:-1] // _HITS_AT_ONCE), [np.zeros((3, 0), int)]
+        for begin, end in zip(edges, edges[1:]):
+            some = slice(begin, np.searchsorted(places, places[end - 1] + 2 * _LONGEST_WINDOW))
+            votes = self._votes.take(ranges(firsts[some], hits[some]))
+            spans.append(self._agreeing(np.sort(votes + places[some].repeat(hits[some]))))
+        passage, earliest, latest = np.hstack(spans)
+        for first, last in zip(self._groups, self._groups[1:]):
+            own = (first <= passage) & (passage < last)
+            ends = np.sort(latest[own] + 1).clip(0, len(codes))
+            begins = np.maximum(np.sort(earliest[own]), np.append(0, ends)[:-1])
+            yield ranges(begins, np.maximum(ends - begins, 0))
+
+
 class BenchmarkIndex:
     """A bounded block of benchmark items, ready to be searched for inside a task."""
 
@@ -153,29 +181,14 @@ class BenchmarkIndex:
         self, ids: list, items: list[np.ndarray], edit_rate: float, recall: float, seed: int
     ):
         self._ids, self._items, self._edit_rate = ids, list(map(_as_text, items)), edit_rate
-        self._tables = [
-            _WindowTables(group, edit_rate, recall, seed) for group in _passages_by_size(items)
-        ]
-        selective = int(0.5 / max(edit_rate, 0.5 / _LONGEST_GRAM))
-        self._gram = min(selective, *(size.length // (size.edits + 1) for size in self._tables))
-        self._screen_bits = min(sum(map(len, items)).bit_length() + 4, 24)
-        # Bit n of a gram's slot says that an item of the nth window size may hold that gram.
-        self._screen = np.zeros(1 << self._screen_bits, np.uint16)
-        for number, tables in enumerate(self._tables):
-            for passage in tables.passages:
-                self._screen[self._slots(passage.codes)] |= 1 << number % 16
-
-    def _slots(self, codes: np.ndarray) -> np.ndarray:
-        return deque(gram_hashes(codes, self._gram), 1).pop() >> (32 - self._screen_bits)
+        groups = _passages_by_size(items)
+        self._tables = [_WindowTables(group, edit_rate, recall, seed) for group in groups]
+        self._screen = _PieceScreen(groups, edit_rate)
 
     def _suspects(self, codes: np.ndarray) -> list[list[int]]:
         """Item, start and end of the stretches around collisions, with overlaps joined."""
-        sizes = self._screen.take(self._slots(codes))
-        known = np.flatnonzero(sizes != 0)
-        sizes, symbols, spans = sizes[known], symbols_of(codes), []
-        for number, tables in enumerate(self._tables):
-            grams = known[sizes & (1 << number % 16) != 0]
-            starts = tables.within_edits(tables.windows(grams, self._gram), grams, self._gram)
+        symbols, spans = symbols_of(codes), []
+        for tables, starts in zip(self._tables, self._screen.windows(codes)):
             for passage, start in tables.collisions(symbols, starts):
                 length = len(self._items[passage.item])
                 begin, slack = start - passage.offset, length // 4 + int(self._edit_rate * length)
@@ -248,7 +261,7 @@ def _matches_by_block(docs: DataFrame, indexes: Iterator[BenchmarkIndex]) -> Dat
 def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
-    edit_rate: float = 0.05,
+    edit_rate: float = 0.12,
     recall: float = 0.95,
     min_item_chars: int = 20,
     block_chars: int = 2_000_000,

@@ -98,6 +98,30 @@ def test_the_screen_loses_no_copy_wherever_its_edits_fall(monkeypatch):
         assert all(found.to_pylist())
 
 
+@pytest.mark.parametrize("rate", [0, 0.12, 0.25])
+def test_the_screen_passes_the_start_of_every_copy_across_its_batches(monkeypatch, rate):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", 50)
+    chance, items = random.Random(3), [prose(n, 99)[:n] for n in (20, 41, 100, 260, 500)]
+    groups = decontamination._passages_by_size([code_points([item])[0] for item in items])
+    copies = [edited(item, int(rate * len(item)), chance) + "0" * 99 for item in items * 50]
+    codes, offsets = code_points(copies)
+    for number, starts in enumerate(decontamination._PieceScreen(groups, rate).windows(codes)):
+        assert np.isin(offsets[number : -1 : len(items)], starts).all()
+
+
+def test_copies_with_a_few_changed_words_are_found(spark):
+    # Made up for the test: items that lose two words, lose their last three, or have two replaced.
+    items = [prose(seed, 38) for seed in range(40)]
+    copies = [
+        " ".join(copy)
+        for w in map(str.split, items)
+        for copy in (w[:9] + w[10:25] + w[26:], w[:-3], [*w[:7], "other", *w[8:30], "new", *w[31:]])
+    ]
+    found = matches(spark, [f"{prose(100, 9)} {copy} {prose(101, 9)}" for copy in copies], items)
+    assert all(set(hits) <= {number // 3} for number, hits in enumerate(found))
+    assert sum(map(len, found)) >= 0.95 * len(copies)
+
+
 def test_what_counts_as_a_copy(spark):
     item, long_item = prose(1, 30) + " straße", prose(2, 400)
     expected = {
