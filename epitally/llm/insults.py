@@ -127,3 +127,22 @@ def find_insults(sample: LabelledWords, limit: int) -> list[str]:
         insults.append(candidates.pick(shortlist[merit.argmax()]))
         kinship = np.maximum(kinship, cosines(insults[-1]))
     return insults
+
+
+def gapped_spellings(insults: set[str], clean_texts: pa.Array) -> list[str]:
+    """What two neighbouring words may join to: an insult, as it is or with a character inserted.
+
+    Where clean texts join to one of an insult's spellings by chance, only the plain one is kept,
+    and not even that if they join to it too.
+    """
+    inserted = string.ascii_lowercase + string.digits
+    forms = {
+        word: {word, *(word[:at] + x + word[at:] for at in range(1, len(word)) for x in inserted)}
+        for word in insults
+    }
+    listed, innocent = pa.array(list(set().union(*forms.values())), pa.large_string()), set()
+    for rows in chunks(clean_texts, 1 << 20):
+        *_, which = Sentences.of(clean_texts[rows]).pairs_spelling(listed)
+        innocent.update(listed.take(which).to_pylist())
+    telling = (some if innocent.isdisjoint(some) else {word} for word, some in forms.items())
+    return sorted(set().union(*telling) - innocent)

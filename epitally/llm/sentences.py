@@ -79,3 +79,16 @@ class Sentences:
         sentences = np.flatnonzero(np.append(opens, True))
         sentences = np.sort(np.append(sentences, _steps_within(sentences, _SENTENCE_WORDS)))
         return cls(as_strings(letters, starts), sentences, np.searchsorted(sentences, first_words))
+
+    def pairs_spelling(self, spellings: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places of two neighbouring words of a text that join to a spelling, and to which."""
+        letters, offsets = utf8_bytes(self.words)
+        filled = np.flatnonzero(np.diff(offsets))
+        edges, which = np.append(offsets[filled], offsets[-1]), np.full(len(filled), -1)
+        for first in range(min(len(filled), 2)):
+            joined = as_strings(letters, edges[first::2].copy())
+            which[first:-1:2] = pc.index_in(joined, spellings).fill_null(-1).to_numpy()
+        found = np.flatnonzero(which >= 0)
+        pairs = np.stack([filled[found], filled[found + 1]])
+        in_one_text = np.equal(*np.searchsorted(self.sentences[self.texts], pairs, side="right"))
+        return *pairs[:, in_one_text], which[found[in_one_text]]

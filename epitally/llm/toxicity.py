@@ -3,12 +3,13 @@
 The kernel of two sentences is the sum of ``string_kernel`` over their pairs of words. It is
 approximated through Nyström landmarks, which are single words, so a sentence's margin is a sum of
 one value per word and each distinct word is compared with the landmarks only once. A text's score
-follows from the margins of its two worst sentences.
+follows from the margins of its two worst sentences. Two neighbouring words that together spell an
+insult are scored as one word, so that its subsequences cross the gap.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import ArrayFunction, Memo, offsets_of, per_text, release_memory
-from epitally.llm.insults import LabelledWords, find_insults
+from epitally.llm.insults import LabelledWords, find_insults, gapped_spellings
 from epitally.llm.sampling import labelled_sample
 from epitally.llm.sentences import Sentences
 from epitally.llm.string_kernel import LandmarkKernel
@@ -50,14 +51,22 @@ class ToxicityModel:
     kernel: LandmarkKernel
     weights: np.ndarray
     curve: np.ndarray
+    gapped: list[str] = field(default_factory=list)
 
     def start_task(self) -> ArrayFunction:
         """A function from texts without nulls to their scores."""
         values = Memo(lambda new: pa.array(self.kernel.weighted(new.to_pylist(), self.weights)))
+        gapped = pa.array(self.gapped, pa.large_string())
 
         def score(texts: pa.Array) -> pa.Array:
             split = Sentences.of(texts)
-            margins = _worst_margins(values(split.words).to_numpy(), split.sentences, split.texts)
+            first, second, which = split.pairs_spelling(gapped)
+            scored = values(pa.concat_arrays([split.words, gapped.take(which)]))
+            by_word, joined = np.split(scored.to_numpy().copy(), [len(split.words)])
+            worse = joined > by_word[first] + by_word[second]
+            by_word[second[worse]] = 0
+            by_word[first[worse]] = joined[worse]
+            margins = _worst_margins(by_word, split.sentences, split.texts)
             return pa.array(sigmoid(margins @ self.curve))
 
         return score
@@ -87,8 +96,8 @@ class _Machine:
     def __init__(self, sample: LabelledWords, landmarks: int, cost: float, seed: int):
         self._random = random = np.random.default_rng(seed)
         insults, vocabulary = find_insults(sample, landmarks // 2), sample.vocabulary
-        self._insults = set(insults)
-        insulting = sample.insulting(self._insults)
+        self.insults = set(insults)
+        insulting = sample.insulting(self.insults)
         likeness = LandmarkKernel(insults).weighted(vocabulary, np.ones(len(insults)))
         likeness[sample.words[insulting]] = len(insults) + 1
         closest = np.argsort(-likeness, kind="stable")[:landmarks]
@@ -108,7 +117,7 @@ class _Machine:
 
     def margins(self, sample: LabelledWords) -> tuple[np.ndarray, np.ndarray]:
         """``_worst_margins`` and labels of all texts, and of the toxic ones again in disguise."""
-        versions = sample.words, sample.disguised(sample.insulting(self._insults), self._random)
+        versions = sample.words, sample.disguised(sample.insulting(self.insults), self._random)
         values, toxic = self.kernel.weighted(sample.vocabulary, self.weights), sample.toxic
         plain, disguised = (
             _worst_margins(values[words], sample.sentences, sample.texts) for words in versions
@@ -147,7 +156,8 @@ def fit_toxicity(
             for fold in range(_CALIBRATION_FOLDS)
         ]
     curve = fit_platt(*map(np.concatenate, zip(*scored)))
-    return ToxicityModel(machine.kernel, machine.weights, curve)
+    gapped = gapped_spellings(machine.insults, texts.filter(~toxic))
+    return ToxicityModel(machine.kernel, machine.weights, curve, gapped)
 
 
 def train_toxicity_model(

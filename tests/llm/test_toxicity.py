@@ -80,6 +80,14 @@ def test_disguised_insults_are_caught_and_clean_texts_left_alone(spark, model):
     assert max(scores(spark, model, [prose(7000 + n, 3000) for n in range(20)])) < 0.7
 
 
+def test_an_insult_is_caught_across_a_gap_but_not_across_texts(spark, model):
+    # Made up for the test: the stand-in insults, deliberately broken in two.
+    broken = ["grun kle", "dorf/ling", "blort, head", "sniv\nelwit", "sniv exlwit"]
+    texts = [f"{prose(5000 + n, 30 + n)} {word} {prose(n, 3)}" for n, word in enumerate(broken)]
+    assert min(scores(spark, model, texts)) >= 0.7
+    assert max(model.start_task()(pa.array(["gru", "nkle"])).to_pylist()) < 0.7
+
+
 def test_held_out_accuracy_and_no_use_of_held_out_labels(spark, small_tables, tmp_path):
     found = queries.toxicity_scores(spark, small_tables).cache()
     labels = spark.read.parquet(f"{small_tables}/labels.parquet")
