@@ -1,5 +1,6 @@
 """What the publishing jobs write, from CSV inputs, when run twice and when stopped."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +8,14 @@ import pytest
 
 from epitally.catalog import equivalent_sql, named_queries
 from epitally.jobs import mortality, panel_layout, profile_join, publish_all, recovery, sql_reports
+from epitally.plans.recovery import recovery_growth, sorted_by_growth
 from epitally.sources.csv_files import write_csv
 from epitally.sources.inputs import MissingInputError, open_table
 from epitally.sources.lines import restore_files
+from epitally.sources.parquet import publish
 from epitally.sources.schemas import COUNTRY_DAILY, SNAPSHOT_LINES
 from tests.awkward import write_table
-from tests.compare import ask_duckdb, assert_same_table, rows_of
+from tests.compare import ask_duckdb, assert_same_table, plan_of, rows_of, stored_files
 
 # Each dataset, the query whose rows it holds, and its number of columns.
 DATASETS = {
@@ -188,3 +191,26 @@ def test_views_stay_open_to_the_caller(spark, tiny_tables, tmp_path):
     output = sql_reports.run(spark, *inputs, str(tmp_path))
     assert spark.sql("SELECT * FROM country_latest").count() == output.result.count()
     assert spark.sql("SELECT max(deaths) FROM global_daily").first()[0] > 0
+
+
+def test_the_raw_export_is_compressed_and_holds_the_same_rows(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr(publish_all, "run", lambda _, raw, *zones: publish_all.JobOutput(raw))
+    raw = named_queries()["publish_all_job"](spark, awkward_tables)
+    panel = open_table(spark, f"{raw}/country_daily", COUNTRY_DAILY)
+    assert {name.rpartition(".")[2] for name in panel.inputFiles()} == {"gz"}
+    assert_same_table(panel.toArrow(), COUNTRY_DAILY.load(spark, awkward_tables).toArrow())
+
+
+def test_names_of_many_places_are_stored_once_per_file(spark, tmp_path):
+    panel = spark.range(0, 300_000, 1, 1).selectExpr("md5(string(id % 30000)) AS country")
+    publish(spark, str(tmp_path), {"panel": panel})
+    (part,) = stored_files(tmp_path)
+    assert pq.read_metadata(part).row_group(0).column(0).has_dictionary_page
+    assert part.stat().st_size < 5 * 300_000
+
+
+def test_recovery_shuffles_carry_no_column_that_follows_from_the_counts(spark, raw):
+    plan = plan_of(sorted_by_growth(recovery_growth(open_table(spark, raw[0], COUNTRY_DAILY))))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert len(shuffled) == 2
+    assert not re.search("recovery_pct|recovery_growth", "".join(shuffled))
