@@ -171,7 +171,7 @@ def _repeated_lines(texts: DataFrame, rules: QualityRules) -> DataFrame:
     lines = lines.select("host", "document", "total", F.inline("lines"))
     keys = lines.select("*", F.posexplode("keys").alias("part", "key"))
     keys = keys.withColumn("opening", F.col("keys")[1]).drop("keys")
-    hits = lookup_join(keys, _repeated_keys(texts, rules), ["host", "key"])
+    hits = lookup_join(keys, _repeated_keys(texts, rules), ["host", "key"], selective=True)
 
     above = (F.col("part") == 0) & (F.col("common") | (F.col("chars") > rules.short_line_chars))
     by_text = hits.groupBy("host", "document", "total").agg(

@@ -33,6 +33,35 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_shuffled(frame: DataFrame) -> int:
+    """Compute a frame, and tell how many rows its shuffles moved."""
+    frame.collect()
+    steps, moved = [frame._jdf.queryExecution().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.nodeName() == "AdaptiveSparkPlan":
+            steps.append(step.executedPlan())
+        elif step.nodeName().endswith("QueryStage"):
+            steps.append(step.plan())
+        elif step.nodeName() == "Exchange":
+            moved += step.metrics().apply("shuffleRecordsWritten").value()
+        steps.extend(step.children().apply(at) for at in range(step.children().size()))
+    return moved
+
+
+def calls_of(monkeypatch, owner: object, name: str) -> list[tuple[tuple, object]]:
+    """A list that receives the positional arguments and the result of each call of a function."""
+    function, calls = getattr(owner, name), []
+
+    def recorded(*arguments, **options):
+        result = function(*arguments, **options)
+        calls.append((arguments, result))
+        return result
+
+    monkeypatch.setattr(owner, name, recorded)
+    return calls
+
+
 def stored_files(folder: Path) -> dict[Path, int]:
     """When each Parquet file under a folder was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("part-*.parquet")}

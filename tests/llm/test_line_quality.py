@@ -5,9 +5,9 @@ import re
 from collections import Counter
 
 from epitally.catalog import equivalent_sql
-from epitally.llm import queries
+from epitally.llm import line_quality, queries
 from epitally.llm.line_quality import QualityRules, assess_quality, keep_good_documents
-from tests.compare import assert_same_table, plan_of, rows_of
+from tests.compare import assert_same_table, calls_of, plan_of, rows_of, rows_shuffled
 from tests.llm.corpus import (
     ask_about_documents,
     assert_extras_pass_through,
@@ -115,3 +115,13 @@ def test_the_query_runs_no_python_and_agrees_with_sql(spark, small_tables):
 
 def test_an_empty_table(spark):
     assert keep_good_documents(documents(spark, [])).count() == 0
+
+
+def test_lines_that_no_host_repeats_are_not_shuffled_to_the_counts(spark, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joins = calls_of(monkeypatch, line_quality, "lookup_join")
+    texts = ["\n".join(prose(20 * n + line, 12) for line in range(20)) for n in range(50)]
+    docs = documents(spark, [f"{text}\nAll rights reserved." for text in texts])
+    assert bag(keep_good_documents(docs), "text") == bag(zip(texts))
+    (hits,) = (joined for _, joined in joins if "opening" in joined.columns)
+    assert 150 <= rows_shuffled(hits) < 300

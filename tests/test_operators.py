@@ -221,3 +221,14 @@ def test_no_way_down_the_pivot_tree_meets_a_tenth_of_the_pivots():
     pivots = np.random.default_rng(0).random((5000, 8))
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     assert most_met(_pivot_tree(pivots, np.arange(5000))) < 500
+
+
+@pytest.mark.parametrize(("null_safe", "masks"), [(False, 1000), (True, 1000), (True, 1)])
+def test_a_selective_lookup_loses_no_match(spark, skewed, configure, monkeypatch, null_safe, masks):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1, skew.GROUP_ROWS_SETTING: 1000})
+    monkeypatch.setattr("epitally.operators.joins._MAX_MASKS", masks)
+    keys = [None, *range(-70, 700, 7)]
+    wanted = frame(spark, "key bigint", zip(keys))
+    found = lookup_join(skewed, wanted, ["key"], null_safe=null_safe, selective=True)
+    matching = set(keys if null_safe else keys[1:])
+    assert rows_of(found) == [row for row in rows_of(skewed) if row[0] in matching]
