@@ -92,8 +92,8 @@ class ReportIngest(StreamJob):
         side_by_side(
             self.spark,
             {
-                "timely": partial(self.timely.append_new, timely, ARRIVAL_ORDER),
-                "late": partial(self.late.append_new, late, ARRIVAL_ORDER),
+                "timely": partial(self.timely.append_new, timely, ARRIVAL_ORDER, same_folder=True),
+                "late": partial(self.late.append_new, late, ARRIVAL_ORDER, same_folder=True),
             },
         )
 

@@ -255,3 +255,12 @@ def test_scratch_folders_are_new_and_shared(spark):
     first, second = (workspace.scratch_folder(spark, "trial") for _ in range(2))
     assert first != second
     assert first.startswith(spark.sparkContext.getCheckpointDir())
+
+
+@pytest.mark.parametrize("same_folder", [False, True])
+def test_appending_drops_only_copies_and_stored_keys(spark, tmp_path, as_if_huge, same_folder):
+    stored = PartitionedDataset(spark, str(tmp_path), VERSIONS, "part")
+    first = [(None, 1, 0), (5, 1, 0), (5, 2, 0)]
+    for rows in (first * 2, [(None, 2, 0), (5, 3, 0), (6, None, 0)] * 10):
+        stored.append_new(frame(spark, VERSIONS, rows), ["key"], same_folder)
+    assert rows_of(stored.read()) == [first[0], (None, 2, 0), *first[1:], (6, None, 0)]

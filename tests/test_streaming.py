@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from epitally.catalog import equivalent_sql, named_queries
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE, COUNTY_DAILY, COUNTY_REVISIONS
+from epitally.sources.stored import PartitionedDataset
 from epitally.streaming import queries
 from epitally.streaming.alerts import SilenceAlerts, SpikeAlerts
 from epitally.streaming.base import StreamJob
@@ -16,7 +17,7 @@ from epitally.streaming.feeds import backfill, replay, watch_table, watch_text
 from epitally.streaming.intake import ReportIngest, SnapshotUpsert
 from epitally.streaming.matching import RevisionMatch
 from tests.build import day, hour, table
-from tests.compare import ask_duckdb, assert_same_table, rows_of, rows_written
+from tests.compare import ask_duckdb, assert_same_table, calls_of, plan_of, rows_of, rows_written
 
 STREAMED = {name: q for name, q in named_queries().items() if q.__module__ == queries.__name__}
 
@@ -192,3 +193,15 @@ def test_a_late_report_still_finds_its_correction(spark, tmp_path, deliver):
     reports = deliver(COUNTY_DAILY, "county_id report_date received_at confirmed", rows)
     job.catch_up(revisions, reports)
     assert rows_of(job.result(), "revision_id", "confirmed_change") == [(7, 28), (7, 29)]
+
+
+def test_reports_are_shuffled_once_however_many_are_stored(spark, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    writes = calls_of(monkeypatch, PartitionedDataset, "_writer")
+    job = ReportIngest(spark, str(tmp_path))
+    for batch_id, ids in enumerate([[1, 2, 2], [2, 3, 3, 1, 4]]):
+        rows = [(number, day(0), 10**number) for number in ids]
+        job.process(table(spark, COUNTY_DAILY, "report_id report_date confirmed", rows), batch_id)
+    assert rows_of(job.result()) == [(day(0), 4, 0, 11110)]
+    (_, appended), _ = writes[-1]
+    assert plan_of(appended).count(") Exchange") == 1 and "Aggregate" not in plan_of(appended)
