@@ -27,7 +27,7 @@ def revision_impact(
     ).dropna(subset=["withdraws"])
     corrections = checkpoint(last_row(valid, day, ISSUE_ORDER))
     reports = county_daily.select(*day, *ARRIVAL_ORDER, "confirmed")
-    reports = last_arrival(lookup_join(reports, corrections.select(*day), day), day)
+    reports = last_arrival(lookup_join(reports, corrections.select(*day), day, selective=True), day)
 
     sets, reported = ~F.col("withdraws"), F.col("report_id").isNotNull()
     change = F.zeroifnull(F.when(sets, F.col("corrected") - F.col("confirmed")))

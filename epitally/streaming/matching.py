@@ -13,7 +13,7 @@ from epitally.operators.latest import last_row
 from epitally.sources.logs import BatchLog
 from epitally.sources.schemas import COUNTY_DAILY, COUNTY_REVISIONS
 from epitally.streaming.base import StreamJob
-from epitally.workspace import side_by_side
+from epitally.workspace import checkpoint, side_by_side
 
 _COUNTY_DAY = ["county_id", "report_date"]
 _EVENT = "id bigint, county_id bigint, report_date date, at bigint, confirmed bigint, deaths bigint"
@@ -108,8 +108,8 @@ class RevisionMatch(StreamJob):
         key = [*_COUNTY_DAY, "slot"]
         slot = floor_div(F.col("at"), self.reach)
         revisions = revisions.withColumn("slot", F.explode(F.array(slot - 1, slot)))
-        wanted = revisions.select(*key).distinct()
-        reports = lookup_join(reports.withColumn("slot", slot), wanted, key)
+        wanted = checkpoint(revisions.select(*key).distinct())
+        reports = lookup_join(reports.withColumn("slot", slot), wanted, key, selective=True)
         # A report is new only if no earlier batch brought a copy of it.
         reports = reports.groupBy(*reports.drop("new").columns).agg(F.every("new").alias("new"))
         revision, report = F.col("revision"), F.col("report")

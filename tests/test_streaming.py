@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from epitally.catalog import equivalent_sql, named_queries
 from epitally.sources.schemas import COUNTRY_DAILY, COUNTRY_PROFILE, COUNTY_DAILY, COUNTY_REVISIONS
 from epitally.sources.stored import PartitionedDataset
-from epitally.streaming import queries
+from epitally.streaming import matching, queries
 from epitally.streaming.alerts import SilenceAlerts, SpikeAlerts
 from epitally.streaming.base import StreamJob
 from epitally.streaming.boards import ContinentWindows, GlobalFatalityBoard, StateBoard
@@ -17,7 +17,15 @@ from epitally.streaming.feeds import backfill, replay, watch_table, watch_text
 from epitally.streaming.intake import ReportIngest, SnapshotUpsert
 from epitally.streaming.matching import RevisionMatch
 from tests.build import day, hour, table
-from tests.compare import ask_duckdb, assert_same_table, calls_of, plan_of, rows_of, rows_written
+from tests.compare import (
+    ask_duckdb,
+    assert_same_table,
+    calls_of,
+    plan_of,
+    rows_of,
+    rows_shuffled,
+    rows_written,
+)
 
 STREAMED = {name: q for name, q in named_queries().items() if q.__module__ == queries.__name__}
 
@@ -205,3 +213,19 @@ def test_reports_are_shuffled_once_however_many_are_stored(spark, tmp_path, conf
     assert rows_of(job.result()) == [(day(0), 4, 0, 11110)]
     (_, appended), _ = writes[-1]
     assert plan_of(appended).count(") Exchange") == 1 and "Aggregate" not in plan_of(appended)
+
+
+def test_reports_without_a_correction_are_not_shuffled(
+    spark, tmp_path, deliver, configure, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    joins = calls_of(monkeypatch, matching, "lookup_join")
+    job = RevisionMatch(spark, str(tmp_path / "job"))
+    corrections = [(n, 100 * n, day(0), hour(1)) for n in range(20)]
+    job.catch_up(
+        deliver(COUNTY_REVISIONS, "revision_id county_id report_date issued_at", corrections),
+        deliver(COUNTY_DAILY, "county_id report_date", [(n, day(0)) for n in range(2000)]),
+    )
+    assert rows_of(job.result(), "revision_id", "report_id") == [(n, 100 * n) for n in range(20)]
+    ((_, near),) = joins
+    assert 20 <= rows_shuffled(near) < 200
