@@ -15,7 +15,8 @@ from epitally.operators.nearest import _pivot_tree, nearest_neighbours
 from epitally.operators.ranking import ranked
 from epitally.operators.spelling import close_spellings
 from epitally.operators.windows import SplitGroups, WholeGroups, trailing
-from epitally.sources.schemas import COUNTRY_DAILY
+from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
+from epitally.trends.states import state_case_concentration
 from tests.brute_force import edit_distance
 from tests.build import day, frame, hour, table
 from tests.compare import assert_same_table, plan_of, rows_of
@@ -232,3 +233,13 @@ def test_a_selective_lookup_loses_no_match(spark, skewed, configure, monkeypatch
     found = lookup_join(skewed, wanted, ["key"], null_safe=null_safe, selective=True)
     matching = set(keys if null_safe else keys[1:])
     assert rows_of(found) == [row for row in rows_of(skewed) if row[0] in matching]
+
+
+@pytest.mark.parametrize("states", [10, 40])
+def test_more_states_make_more_tasks_and_not_larger_ones(spark, monkeypatch, states):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 100)
+    rows = [(n, str(n // 5), day(at), 1) for n in range(5 * states) for at in range(20)]
+    reports = table(spark, COUNTY_DAILY, "county_id province_state report_date confirmed", rows)
+    found = state_case_concentration(reports).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(found) == 20 * states and set(found.counties_for_half) == {3}
+    assert found.groupby("task").county_count.sum().max() <= 200
