@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.latest import SERIES_ORDER, last_row
+from epitally.operators.latest import SERIES_ORDER, newest_report
 from epitally.workspace import checkpoint
 
 MEAN_BOUNDS = (1e-6, 0.999999)
@@ -79,7 +79,7 @@ def county_fatality_shrinkage(county_daily: DataFrame) -> DataFrame:
     """
     possible = county_daily.filter("confirmed > 0 AND deaths BETWEEN 0 AND confirmed")
     reports = possible.select("county_id", *SERIES_ORDER, "confirmed", "deaths")
-    counties = checkpoint(last_row(reports, ["county_id"], SERIES_ORDER).drop(*SERIES_ORDER))
+    counties = checkpoint(newest_report(reports, "county_id").drop(*SERIES_ORDER))
     mean, weight = fit_beta_binomial(counties)
     shrunk = (F.col("deaths") + mean * weight) / (F.col("confirmed") + weight)
     return counties.withColumns(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.names import plain_name
 from epitally.functions.rates import percent
-from epitally.operators.latest import SERIES_ORDER, last_row
+from epitally.operators.latest import SERIES_ORDER, newest_report
 from epitally.operators.spelling import close_spellings
 from epitally.workspace import checkpoint
 
@@ -94,7 +94,7 @@ def matched_continent_fatality(country_daily: DataFrame, country_profile: DataFr
     """
     figures = [*SERIES_ORDER, "confirmed", "deaths"]
     reports = country_daily.dropna(subset=["country", "confirmed", "deaths"])
-    spellings = checkpoint(last_row(reports.select("country", *figures), ["country"], SERIES_ORDER))
+    spellings = checkpoint(newest_report(reports.select("country", *figures), "country"))
     countries = (
         spellings.join(country_name_matching(spellings, country_profile), "country")
         .groupBy(F.col("profile_country").alias("country"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
 from epitally.functions.rates import per_100k, percent, rate
-from epitally.operators.latest import SERIES_ORDER, daily_series, last_row
+from epitally.operators.latest import SERIES_ORDER, daily_series, newest_report
 from epitally.operators.windows import over_groups
 
 SCORECARD_RANKS = {
@@ -55,7 +55,7 @@ def country_scorecard(country_daily: DataFrame, country_profile: DataFrame) -> D
     )
     places = country_profile.select("country", "continent", "population")
     rates = (
-        last_row(reports, ["country"], SERIES_ORDER)
+        newest_report(reports, "country")
         .join(places, "country")
         .select(
             "country",

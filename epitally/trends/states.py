@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import utc_date
 from epitally.functions.rates import rate
 from epitally.operators.joins import lookup_join
-from epitally.operators.latest import SERIES_ORDER, daily_series, last_row
+from epitally.operators.latest import SERIES_ORDER, daily_series, last_row, on_last_day
 from epitally.operators.windows import Groups, over_groups
 from epitally.trends.counties import week_before, weekly_cases
 from epitally.workspace import checkpoint
@@ -32,7 +32,8 @@ def current_totals_drilldown(county_daily: DataFrame) -> DataFrame:
         F.sum("confirmed").alias("confirmed"),
         F.sum("deaths").alias("deaths"),
     ]
-    newest = newest_county_reports(county_daily).drop(*SERIES_ORDER)
+    last_days = on_last_day(county_daily.dropna(subset=["confirmed"]), "county_id")
+    newest = newest_county_reports(last_days).drop(*SERIES_ORDER)
     counties = checkpoint(newest.withColumn("county_count", F.lit(1).cast("long")))
     states = checkpoint(counties.groupBy("province_state").agg(*sums))
     nation = states.agg(*sums)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.operators import skew
+from epitally.models.shrinkage import county_fatality_shrinkage
+from epitally.operators import latest, skew
 from epitally.operators.graphs import connected_components, follow_to_roots
 from epitally.operators.joins import lookup_join, strategy_for
 from epitally.operators.latest import daily_series
@@ -19,7 +20,7 @@ from epitally.sources.schemas import COUNTRY_DAILY, COUNTY_DAILY
 from epitally.trends.states import state_case_concentration
 from tests.brute_force import edit_distance
 from tests.build import day, frame, hour, table
-from tests.compare import assert_same_table, plan_of, rows_of
+from tests.compare import assert_same_table, calls_of, plan_of, rows_of
 
 
 @pytest.fixture
@@ -243,3 +244,17 @@ def test_more_states_make_more_tasks_and_not_larger_ones(spark, monkeypatch, sta
     found = state_case_concentration(reports).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(found) == 20 * states and set(found.counties_for_half) == {3}
     assert found.groupby("task").county_count.sum().max() <= 200
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_last_days_are_sorted_for_the_newest_figures(
+    spark, configure, monkeypatch, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    sorts = calls_of(monkeypatch, latest, "_extreme_row")
+    rows = [(county, day(at), 100 + at, 1) for county in (None, 1, 2) for at in range(50)]
+    rows += [(1, day(49), 7, 2), (2, day(50), 5, 6), (2, None, 8, 0), (3, None, 9, 3)]
+    reports = table(spark, COUNTY_DAILY, "county_id report_date confirmed deaths", rows)
+    found = rows_of(county_fatality_shrinkage(reports), "county_id", "confirmed", "deaths")
+    assert found == [(None, 149, 1), (1, 7, 2), (2, 149, 1), (3, 9, 3)]
+    assert [arguments[0].count() for arguments, _ in sorts] == [5]
